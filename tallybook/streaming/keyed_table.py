@@ -1,0 +1,35 @@
+"""A stored table with one current row per key, for streams that update a few keys of many."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallybook.sources.store import Store
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """An upsert writes only the changed rows, so its cost follows the batch and not the table.
+
+    A read takes the latest row of each key. After `compact_after` upserts the table is rewritten with only those,
+    which keeps the rows per key below that number.
+    """
+
+    store: Store
+    name: str
+    key: str = "full_name"
+    compact_after: int = 16
+
+    def upsert(self, changed: DataFrame, epoch: int) -> None:
+        """A sink for `foreachBatch`. An epoch that is delivered again takes the place of its first attempt."""
+        self.store.replace_batches(self.name, changed, [f"epoch-{epoch:012d}"])
+        if len(self.store.folders_in_use(self.name)) > self.compact_after:
+            self.store.rewrite(self.name, self._latest())
+
+    def read(self) -> DataFrame:
+        return self._latest().drop("batch_id")
+
+    def _latest(self) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch_id")))
+        return self.store.read(self.name).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
