@@ -1,19 +1,22 @@
 """What counts as a usable email address."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybook.functions.text import WHITE_SPACE, strip
+from tallybook.functions.text import WHITE_SPACE_CLASS, strip
 
-# Any character that a mailing list does not accept in an address.
-FORBIDDEN_CHARACTER = "[^a-zA-Z0-9.@_-]"
+# The characters that a mailing list accepts in an address. They are spelled out because Java matches a negated
+# class of single characters about ten times faster than one of ranges.
+ADDRESS_CHARACTERS = string.ascii_letters + string.digits + ".@_-"
 
 # What people put between and around addresses when they type several into one field.
-ADDRESS_SEPARATOR = f"[{WHITE_SPACE},;/<>]"
+ADDRESS_SEPARATOR = f"[{WHITE_SPACE_CLASS},;/<>]"
 
 
 def has_bad_email_chars(email: Column | str) -> Column:
-    return F.rlike(email, F.lit(FORBIDDEN_CHARACTER))
+    return F.rlike(email, F.lit(f"[^{ADDRESS_CHARACTERS}]"))
 
 
 def has_multiple_at(email: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Calendar months, as columns and as job parameters."""
 
 from calendar import monthrange
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -16,6 +16,12 @@ class Month(NamedTuple):
     year: int
     number: int
 
+    @classmethod
+    def parse(cls, text: str) -> "Month":
+        """Read 2025-7 or 2025-07."""
+        first_day = datetime.strptime(text, "%Y-%m")
+        return cls(first_day.year, first_day.month)
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.number:02d}"
 

@@ -13,6 +13,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same characters for use inside a regex class. Java tests a category much faster than a list of its members.
+WHITE_SPACE_CLASS = r"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\p{Z}"
+
 
 def scrub(text: Column | str) -> Column:
     """Replace each troublesome character by one space."""
@@ -34,7 +37,7 @@ def has_content(text: Column | str) -> Column:
 
     This stops at the first ordinary character, so a filter on it is much cheaper than one on the cleaned text.
     """
-    return F.rlike(text, F.lit(f"[^{TROUBLESOME}{WHITE_SPACE}]"))
+    return F.rlike(text, F.lit(f"[^{TROUBLESOME}{WHITE_SPACE_CLASS}]"))
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -43,10 +46,10 @@ def empty_to_null(text: Column | str) -> Column:
 
 def plain_form(name: Column | str) -> Column:
     """A name without differences of case and spacing."""
-    return F.trim(F.regexp_replace(F.lower(name), f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(name), f"[{WHITE_SPACE_CLASS}]+", " "))
 
 
 def phone_digits(phone: Column | str, min_digits: int = 10) -> Column:
     """The digits of a phone number, or null if there are too few to dial."""
-    digits = F.regexp_replace(phone, "[^0-9]", "")
+    digits = F.regexp_replace(phone, r"\D", "")
     return F.when(F.length(digits) >= min_digits, digits)

@@ -36,6 +36,8 @@ def read_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Colu
 
 def _as_iso(text: Column, date_format: str) -> Column:
     parts = re.findall(r"yyyy|MM?|dd?|.", date_format)
+    if sorted(part[0] for part in parts if part in _DATE_PARTS) != ["M", "d", "y"]:
+        raise ValueError(f"The date format {date_format} must have yyyy, M or MM, and d or dd, each once")
     shape = "^" + "".join(_DATE_PARTS.get(part, re.escape(part)) for part in parts) + r"\z"
     iso = text if date_format == ISO_DATE else F.regexp_replace(text, shape, "${year}-${month}-${day}")
     return F.when(text.rlike(shape), iso)

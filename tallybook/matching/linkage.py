@@ -8,16 +8,17 @@ No pair is ever formed. The n rows that share the values of a set of fields make
 of the fifteen sets counts all pairs exactly. Scoring groups in the same way, and links a row to its group's first.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.emails import email_key
-from tallybook.functions.text import clean, empty_to_null, phone_digits
+from tallybook.functions.text import has_content, phone_digits, scrub
 from tallybook.functions.values import read_client_id
 from tallybook.operators.combine import stack
 from tallybook.scale.lookup import lookup
@@ -26,8 +27,10 @@ from tallybook.sources.local_rows import local_table
 
 FIELDS = ("name", "email", "phone", "address")
 
-# A pattern is a set of agreeing fields. They are numbered by their place here; the first is the empty one.
-PATTERNS = tuple(frozenset(fields) for size in range(len(FIELDS) + 1) for fields in combinations(FIELDS, size))
+# A pattern is a set of agreeing fields. Its number, which is its place here, has a bit set for each of them.
+PATTERNS = tuple(
+    frozenset(field for bit, field in enumerate(FIELDS) if number >> bit & 1) for number in range(2 ** len(FIELDS))
+)
 
 # A value that occurs with more different details than this, such as "Walk-in Customer", is no evidence of identity.
 PLACEHOLDER_PROFILES = 20
@@ -64,15 +67,17 @@ def likely_duplicates(snapshot: DataFrame, clients: DataFrame, min_probability:
 
 
 def comparable_records(snapshot: DataFrame, clients: DataFrame) -> DataFrame:
-    """The distinct client rows as a struct `record`, with a hash for each field; null where it is no evidence."""
+    """The distinct client rows as a struct `record` and a unique `id`, with a hash for each field.
+
+    A hash is null where the field is no evidence.
+    """
     exported = snapshot.withColumn("client_id", read_client_id("client_id"))
     rows = stack({"stored": clients, "snapshot": exported}, "origin")
-    street = _letters_and_digits(F.concat("address", F.coalesce("address_2", F.lit(""))))
     values = {
         "name": _name_key(F.col("full_name")),
-        "email": email_key(clean("email_address")),
+        "email": email_key(scrub("email_address")),
         "phone": F.coalesce(phone_digits("phone_mobile"), phone_digits("phone_other")),
-        "address": F.concat(street, F.coalesce(_letters_and_digits(F.col("city")), F.lit(""))),
+        "address": F.when(has_content("address"), _words(F.concat_ws(" ", "address", "address_2", "city"))),
     }
     keyed = rows.select(F.struct(*_RECORD).alias("record"), *[value.alias(field) for field, value in values.items()])
     hashes = {field: F.when(F.isnotnull(field), F.xxhash64(F.lit(field), field)) for field in FIELDS}
@@ -84,7 +89,7 @@ def comparable_records(snapshot: DataFrame, clients: DataFrame) -> DataFrame:
     for field in FIELDS:
         flagged = lookup(records, placeholders.withColumnRenamed("value", field), field)
         records = flagged.withColumn(field, F.when(F.isnull("count"), F.col(field))).drop("count")
-    return materialized(records, "records")
+    return materialized(records.withColumn("id", F.monotonically_increasing_id()), "records")
 
 
 def count_pairs(records: DataFrame) -> list[int]:
@@ -126,44 +131,41 @@ def best_matches(records: DataFrame, model: MatchModel, min_probability: float)
         for number, pattern in enumerate(PATTERNS)
         if pattern and (probability := model.probability(pattern)) >= min_probability
     ]
-    # Stored rows have no position, and so sort first.
-    ordered = records.withColumn("record", F.struct("record.row_pos", "record", *FIELDS))
-    members = _by_pattern(ordered, [score[0] for score in scores]).select("pattern", "values", "record")
-    groups = members.groupBy("pattern", "values").agg(F.min("record").alias("first"), F.count("*").alias("size"))
+    # A hash orders the records in the same way in every run, and its sign puts the stored ones first.
+    order = F.shiftrightunsigned(F.xxhash64("record", *FIELDS), 1)
+    ranked = records.withColumn("rank", F.when(F.col("record.origin") == "stored", F.bitwise_not(order)).otherwise(order))
+    members = _by_pattern(ranked, [score[0] for score in scores]).select("pattern", "values", "id", "rank")
+    groups = members.groupBy("pattern", "values").agg(F.min_by("id", "rank").alias("first"), F.count("*").alias("size"))
     groups = materialized(groups.where(F.col("size") > 1).drop("size"), "groups")
-    links = lookup(members, groups, ["pattern", "values"], "inner").where(F.col("record") != F.col("first"))
+    links = lookup(members, groups, ["pattern", "values"], "inner").where(F.col("id") != F.col("first"))
 
+    weight = F.lit([model.weight(pattern) for pattern in PATTERNS])[F.col("pattern")]
+    best = links.groupBy("id").agg(*[F.max_by(column, weight).alias(column) for column in ("pattern", "first")])
+    partners = records.select(F.col("id").alias("first"), F.col("record").alias("partner"))
+    pairs = lookup(best.join(records.select("id", "record"), "id"), partners, "first", "inner")
     schema = "pattern int, agreement string, match_weight double, probability double"
-    scored = lookup(links, local_table(records.sparkSession, scores, schema), "pattern", "inner")
-    strength = F.struct("match_weight", "probability", "agreement", F.col("first.record").alias("partner"))
-    best = scored.groupBy("record").agg(F.max(strength).alias("best"))
-    return best.select(
-        "record.record.*",
-        *[F.col(f"best.partner.{column}").alias(f"match_{column}") for column in _RECORD],
-        "best.agreement",
-        "best.match_weight",
-        "best.probability",
+    return lookup(pairs, local_table(records.sparkSession, scores, schema), "pattern", "inner").select(
+        "record.*",
+        *[F.col(f"partner.{column}").alias(f"match_{column}") for column in _RECORD],
+        "agreement",
+        "match_weight",
+        "probability",
     )
 
 
 def _by_pattern(records: DataFrame, numbers: Sequence[int]) -> DataFrame:
     """Each record once for each of these patterns in whose fields it has values, with the hash of those `values`."""
     rows = records.withColumn("pattern", F.explode(F.lit(list(numbers)).cast("array<int>")))
-    values = [
-        F.when(F.col("pattern").isin([n for n in numbers if field in PATTERNS[n]]), F.col(field)).otherwise(0)
-        for field in FIELDS
-    ]
-    for value in values:
-        rows = rows.where(value.isNotNull())
-    return rows.withColumn("values", F.xxhash64(*values))
+    values = [F.when(F.getbit("pattern", F.lit(bit)) == 1, F.col(field)).otherwise(0) for bit, field in enumerate(FIELDS)]
+    is_complete = reduce(operator.and_, map(F.isnotnull, values))
+    return rows.where(is_complete).withColumn("values", F.xxhash64(*values))
 
 
-def _letters_and_digits(text: Column) -> Column:
-    return empty_to_null(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", ""))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{javaLetterOrDigit}+)"))
 
 
 def _name_key(name: Column) -> Column:
     """A name up to case, punctuation, the order of its words and swapped letters within a word."""
-    words = F.regexp_extract_all(F.lower(name), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
-    anagrams = F.transform(words, lambda word: F.array_join(F.sort_array(F.split(word, "")), ""))
-    return empty_to_null(F.array_join(F.sort_array(anagrams), " "))
+    anagrams = F.transform(_words(name), lambda word: F.array_join(F.sort_array(F.split(word, "")), ""))
+    return F.when(name.rlike(r"\p{javaLetterOrDigit}"), F.sort_array(anagrams))

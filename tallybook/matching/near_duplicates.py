@@ -23,18 +23,20 @@ from tallybook.scale.sizing import shuffle_partitions
 MIN_SIMILARITY = Decimal("0.8")
 BANDS = 32
 TRIGRAMS_PER_BUCKET = 6
-CROWDED_BUCKET = 200
+CROWDED_BUCKET = 2000
+
+_MEMBER = ("form", "spellings", "size", "bits")
 
 
 def near_duplicate_names(clients: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """`(name_a, name_b, similarity)` for different stored names. Names with the same plain form are never missed."""
     names = distinct_names(clients).withColumn("form", plain_form("full_name")).where(F.length("form") >= 3)
     forms = names.groupBy("form").agg(F.count("*").alias("spellings"))
-    forms = forms.repartition(shuffle_partitions(clients.sparkSession), "form", "spellings")
-    forms = materialized(_with_buckets(forms), "forms")
+    spread = forms.repartition(shuffle_partitions(clients.sparkSession), "form", "spellings")
+    members = materialized(_bucket_members(spread), "members")
 
     same = forms.where(F.col("spellings") > 1).select("form", "spellings", "form", "spellings", F.lit(1.0))
-    alike = _similar_forms(forms, crowded_bucket).union(same)
+    alike = _similar_forms(members, crowded_bucket).union(same)
     alike = materialized(alike.withColumn("bucket", F.struct("form_a", "form_b")), "alike")
 
     def spellings(side: str, *columns: str) -> DataFrame:
@@ -55,28 +57,29 @@ def _fewest_shared(size: Column) -> Column:
     return F.ceil(size * F.lit(MIN_SIMILARITY)).cast("int")
 
 
-def _with_buckets(forms: DataFrame) -> DataFrame:
-    """Add the array `buckets`. A short name uses half its trigrams, and also what a shorter partner would use."""
+def _bucket_members(forms: DataFrame) -> DataFrame:
+    """Each form in each of its buckets, with its number of trigrams and a 64-bit summary of them.
+
+    A short name uses half its trigrams for a bucket, and also as many as a shorter partner would.
+    """
 
     def taken(size: Column) -> Column:
         return F.least(F.lit(TRIGRAMS_PER_BUCKET), F.shiftright(size + 1, 1))
 
     hashed = forms.withColumn("hashes", F.transform(_trigrams("form"), lambda trigram: F.xxhash64(trigram)))
-    size = F.size("hashes")
-    hashed = hashed.withColumn("lengths", F.sequence(taken(_fewest_shared(size)), taken(size)))
-
-    def bucket(band: Column, length: Column) -> Column:
-        shuffled = F.sort_array(F.transform("hashes", lambda trigram: F.xxhash64(band, trigram)))
-        return F.xxhash64(F.slice(shuffled, 1, length))
-
-    bands = F.sequence(F.lit(1), F.lit(BANDS))
-    buckets = F.transform("lengths", lambda length: F.transform(bands, lambda band: bucket(band, length)))
-    return hashed.select("form", "spellings", F.flatten(buckets).alias("buckets"))
-
-
-def _similar_forms(forms: DataFrame, crowded_bucket: int) -> DataFrame:
+    bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63)))")
+    size = F.col("size")
+    banded = (
+        hashed.withColumns({"size": F.size("hashes"), "bits": bits})
+        .withColumn("length", F.explode(F.sequence(taken(_fewest_shared(size)), taken(size))))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    )
+    shuffled = F.sort_array(F.transform("hashes", lambda trigram: F.xxhash64("band", trigram)))
+    return banded.select(F.xxhash64(F.slice(shuffled, 1, "length")).alias("bucket"), *_MEMBER)
+
+
+def _similar_forms(members: DataFrame, crowded_bucket: int) -> DataFrame:
     """Pairs of different forms that reach the threshold, each form with its number of spellings."""
-    members = forms.select(F.explode("buckets").alias("bucket"), "form", "spellings")
     sizes = _bucket_sizes(members)
     crowded = sizes.where(F.col("left_rows") > crowded_bucket).select("bucket")
     candidates = _candidates(members, sizes.where(F.col("left_rows") <= crowded_bucket))
@@ -84,9 +87,11 @@ def _similar_forms(forms: DataFrame, crowded_bucket: int) -> DataFrame:
         split = materialized(_split_by_rare_trigrams(lookup(members, crowded, "bucket", "left_semi")), "split")
         candidates = candidates.union(_candidates(split, _bucket_sizes(split)))
 
-    sets = candidates.distinct().withColumns({"a": _trigrams("form_a"), "b": _trigrams("form_b")})
-    scored = sets.withColumn("similarity", F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b")))
-    return scored.where(F.col("similarity") >= float(MIN_SIMILARITY)).drop("a", "b")
+    shared = F.size(F.array_intersect(_trigrams("form_a"), _trigrams("form_b")))
+    # A generator keeps Spark from copying this costly expression into the filter.
+    counted = candidates.distinct().withColumn("shared", F.explode(F.array(shared)))
+    scored = counted.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+    return scored.where(F.col("similarity") >= float(MIN_SIMILARITY)).drop("shared", "sizes")
 
 
 def _bucket_sizes(members: DataFrame) -> DataFrame:
@@ -95,17 +100,25 @@ def _bucket_sizes(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    left, right = members.toDF("bucket", "form_a", "spellings_a"), members.toDF("bucket", "form_b", "spellings_b")
-    pairs = meet_in_buckets(left, right, buckets).where(F.col("form_a") < F.col("form_b"))
-    return pairs.drop("bucket").toDF("form_a", "left_rows", "form_b", "right_rows")
+    """The pairs within buckets that their summaries do not rule out.
+
+    Each bit in which two summaries differ takes a trigram that only one of the names has. That refutes nearly all
+    chance meetings, at the price of one comparison and before they are shuffled.
+    """
+    left, right = (members.toDF("bucket", *(f"{column}_{side}" for column in _MEMBER)) for side in "ab")
+    sizes = F.col("size_a") + F.col("size_b")
+    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    may_be_similar = differing <= F.ceil(sizes * float((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)))
+    pairs = meet_in_buckets(left, right, buckets).where(may_be_similar & (F.col("form_a") < F.col("form_b")))
+    described = pairs.select("form_a", "spellings_a", "form_b", "spellings_b", sizes)
+    return described.toDF("form_a", "left_rows", "form_b", "right_rows", "sizes")
 
 
 def _split_by_rare_trigrams(members: DataFrame) -> DataFrame:
     """Two similar names must share a trigram among the few that, within their bucket, are each one's rarest."""
-    sets = materialized(members, "crowded").withColumn("trigrams", _trigrams("form"))
-    tokens = sets.select(*members.columns, F.size("trigrams").alias("size"), F.explode("trigrams").alias("trigram"))
-    frequencies = materialized(tokens.groupBy("bucket", "trigram").count(), "frequencies")
+    tokens = materialized(members, "crowded").withColumn("trigram", F.explode(_trigrams("form")))
+    frequencies = tokens.groupBy("bucket", "trigram").count()
     rarity = F.row_number().over(Window.partitionBy("bucket", "form").orderBy("count", "trigram"))
-    ranked = lookup(tokens, frequencies, ["bucket", "trigram"], "inner").withColumn("rarity", rarity)
-    rarest = ranked.where(F.col("rarity") <= F.col("size") - _fewest_shared(F.col("size")) + 1)
-    return rarest.select(F.xxhash64("bucket", "trigram").alias("bucket"), "form", "spellings")
+    ranked = lookup(tokens, materialized(frequencies, "frequencies"), ["bucket", "trigram"], "inner")
+    rarest = ranked.withColumn("rarity", rarity).where(F.col("rarity") <= F.col("size") - _fewest_shared(F.col("size")) + 1)
+    return rarest.select(F.xxhash64("bucket", "trigram").alias("bucket"), *_MEMBER)

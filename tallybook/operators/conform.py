@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from tallybook.functions.text import clean, has_content, scrub, strip
 from tallybook.functions.values import DATE_FORMATS, is_unreadable, read_amount, read_client_id, read_date
 from tallybook.schemas import CLEANED_CLIENT_FIELDS, CLIENT_HEADERS, DATE_FIELDS, ESTIMATES, INVOICES, LINEAGE
-from tallybook.schemas import DocumentKind, export_schema
+from tallybook.schemas import MALFORMED, DocumentKind, export_schema
 
 
 def add_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -38,7 +38,7 @@ def map_invoice_columns(records: DataFrame) -> DataFrame:
     return map_columns(records, INVOICES.headers)
 
 
-def clean_all_strings(rows: DataFrame, keep: Collection[str] = LINEAGE) -> DataFrame:
+def clean_all_strings(rows: DataFrame, keep: Collection[str] = (*LINEAGE, MALFORMED)) -> DataFrame:
     """The cleaner of the first load: scrub every text column but those in `keep`, without stripping it."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name not in keep]
     return rows.withColumns({column: scrub(column) for column in texts})

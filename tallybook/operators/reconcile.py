@@ -1,20 +1,23 @@
 """Linking documents to clients. The name is the only link, and it must match exactly.
 
-`estimates` and `snapshot` are exported text, whose names are cleaned here; `clients` are stored and taken as they
-are. Names are made distinct before every join, so a client with a third of all documents costs one row.
+`estimates`, `export` and `snapshot` are exported text, whose names are cleaned here; `clients` are stored and taken
+as they are. Only names are shuffled, each once per task, so a client with a third of all documents costs one row.
+Whole rows then meet the exceptions, the names that are not stored, which are few beside all the clients.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.text import clean
 from tallybook.functions.values import DATE_FORMATS, read_date
-from tallybook.operators.combine import stack
+from tallybook.operators.combine import stack, union_all
 from tallybook.operators.conform import named_rows
 from tallybook.operators.versions import current_clients
 from tallybook.scale.lookup import lookup
-from tallybook.schemas import CLEANED_CLIENT_FIELDS, CLIENT_FIELDS, STUB_SOURCE
+from tallybook.scale.scratch import materialized
+from tallybook.schemas import CLEANED_CLIENT_FIELDS, CLIENT_FIELDS, ESTIMATES, INVOICES, STUB_SOURCE, DocumentKind
 
 LOADED, UNREADABLE, UNKNOWN_CLIENT = "loaded", "unreadable", "unknown_client"
 
@@ -24,47 +27,54 @@ def distinct_names(rows: DataFrame) -> DataFrame:
     return rows.select("full_name").where(F.isnotnull("full_name")).distinct()
 
 
+def _occurrences(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """Each non-null name of any side, with a flag per side. One shuffle answers every set operation between them."""
+    sightings = stack({side: rows.select("full_name") for side, rows in sides.items()}, "side")
+    flags = [F.bool_or(F.col("side") == side).alias(side) for side in sides]
+    return sightings.groupBy("full_name").agg(*flags).where(F.isnotnull("full_name"))
+
+
+def classify_names(estimates: DataFrame, clients: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Where each usable name occurs, and its `status`: what a monthly load does with it."""
+    stored = clients.where(F.col("full_name") != "")
+    names = _occurrences({"in_batch": named_rows(estimates), "in_store": stored, "in_snapshot": named_rows(snapshot)})
+    status = (
+        F.when(F.col("in_store"), "stored")
+        .when(F.col("in_batch") & F.col("in_snapshot"), "insertable")
+        .when(F.col("in_batch"), "orphan")
+        .otherwise("unused")
+    )
+    return names.withColumn("status", status)
+
+
 def known_names(clients: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The names that are stored or in the snapshot."""
     return distinct_names(clients.select("full_name").union(named_rows(snapshot).select("full_name")))
 
 
+def names_without_client(documents: DataFrame, clients: DataFrame) -> DataFrame:
+    """The non-null names of cleaned documents that are not stored."""
+    return _occurrences({"in_documents": documents, "in_store": clients}).where("NOT in_store").select("full_name")
+
+
 def new_names(estimates: DataFrame, clients: DataFrame) -> DataFrame:
-    """The estimate names that are not stored yet."""
-    return distinct_names(named_rows(estimates)).join(distinct_names(clients), "full_name", "left_anti")
+    """The usable estimate names that are not stored yet."""
+    return names_without_client(named_rows(estimates), clients)
 
 
 def insertable_names(estimates: DataFrame, clients: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The new names for which the snapshot has a client."""
-    return new_names(estimates, clients).join(distinct_names(named_rows(snapshot)), "full_name", "left_semi")
+    return classify_names(estimates, clients, snapshot).where("status = 'insertable'").select("full_name")
 
 
 def orphan_names(estimates: DataFrame, clients: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The new names that the snapshot does not know either."""
-    return distinct_names(named_rows(estimates)).join(known_names(clients, snapshot), "full_name", "left_anti")
+    return classify_names(estimates, clients, snapshot).where("status = 'orphan'").select("full_name")
 
 
-def classify_names(estimates: DataFrame, clients: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Where each name occurs and what a monthly load does with it; all of the sets above in a single shuffle."""
-    sides = {
-        "in_batch": named_rows(estimates),
-        "in_store": clients.where(F.col("full_name") != ""),
-        "in_snapshot": named_rows(snapshot),
-    }
-    sightings = stack({side: rows.select("full_name") for side, rows in sides.items()}, "side")
-    names = sightings.groupBy("full_name").agg(*[F.bool_or(F.col("side") == side).alias(side) for side in sides])
-    status = (
-        F.when(F.col("in_store"), "stored")
-        .when(F.col("in_batch") & F.col("in_snapshot"), "insertable")
-        .when(F.col("in_batch"), "orphan")
-        .otherwise("unused")
-    )
-    return names.withColumn("status", status)
-
-
-def orphan_estimates(estimates: DataFrame, clients: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The estimates, with cleaned names, whose client is neither stored nor in the snapshot."""
-    return lookup(named_rows(estimates), known_names(clients, snapshot), "full_name", "left_anti")
+def orphan_estimates(estimates: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The estimates, with cleaned names, that bear one of the orphan names."""
+    return lookup(named_rows(estimates), orphans.select("full_name"), "full_name", "left_semi")
 
 
 def case_mismatches(new: DataFrame, known: DataFrame) -> DataFrame:
@@ -72,20 +82,54 @@ def case_mismatches(new: DataFrame, known: DataFrame) -> DataFrame:
 
     Other columns of `new` pass through. The spellings of a name are summarised first, so none is paired with another.
     """
-    name = F.col("full_name")
-    spellings = known.select(F.lower(name).alias("folded"), name)
-    firsts = spellings.groupBy("folded").agg(F.min(name).alias("first"), F.count("*").alias("known_spellings"))
-    summary = (
-        lookup(spellings, firsts, "folded", "inner")
-        .groupBy("folded", "first", "known_spellings")
-        .agg(F.min(F.when(name != F.col("first"), name)).alias("second"))
-    )
-    flagged = new.join(known.withColumn("is_known", F.lit(True)), "full_name", "left")
-    return lookup(flagged.withColumn("folded", F.lower(name)), summary, "folded", "inner").select(
+    name, first = F.col("full_name"), F.col("first")
+    folded_new = new.withColumn("folded", F.lower(name))
+    wanted = folded_new.select("folded").distinct()
+    spellings = materialized(lookup(known.withColumn("folded", F.lower(name)), wanted, "folded", "left_semi"), "names")
+
+    firsts = spellings.groupBy("folded").agg(F.min(name).alias("first"))
+    summary = lookup(spellings, firsts, "folded", "inner").groupBy("folded", first)
+    summary = summary.agg(F.count("*").alias("known_spellings"), F.min(F.when(name != first, name)).alias("second"))
+    flagged = folded_new.join(spellings.select(name, F.lit(True).alias("is_known")), "full_name", "left")
+    return lookup(flagged, summary, "folded", "inner").select(
         *new.columns,
         F.isnotnull("is_known").alias("exact_match"),
         "known_spellings",
-        F.when(name == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("other_spelling"),
+        F.when(name == first, F.col("second")).otherwise(first).alias("other_spelling"),
+    )
+
+
+def newcomers(
+    documents: Mapping[DocumentKind, DataFrame], clients: DataFrame, snapshot: DataFrame, batches: Sequence[str]
+) -> DataFrame:
+    """The document names that were not stored before `batches`, and what becomes of them if those load in order.
+
+    first_batch: the first batch in which the name has an estimate.
+    client_since: the batch from which on it has a client. Null if the snapshot lacks it or it has no estimate.
+    is_added: an earlier attempt at these batches has stored the client already.
+    """
+    in_order = F.lit(sorted(batches)).cast("array<string>")
+    # Numbers, unlike text, can be aggregated in a hash table. A client of any other batch gets 0.
+    place = F.coalesce(F.array_position(in_order, F.col("batch_id")), F.lit(0)).cast("int")
+    name = clean("full_name").alias("full_name")
+    sides = [
+        documents[ESTIMATES].select(name, place.alias("estimated")),
+        documents[INVOICES].select(name, place.alias("invoiced")),
+        clients.select("full_name", place.alias("stored")),
+        named_rows(snapshot).select("full_name", F.lit(0).alias("listed")),
+    ]
+    events = ("estimated", "invoiced", "stored", "listed")
+    names = union_all(sides).groupBy("full_name").agg(*[F.min(event).alias(event) for event in events])
+
+    def batch(number: Column) -> Column:
+        return F.get(in_order, number - 1)
+
+    is_new = F.isnotnull(F.coalesce("estimated", "invoiced")) & ~F.col("stored").eqNullSafe(0)
+    return names.where(F.isnotnull("full_name") & is_new).select(
+        "full_name",
+        batch(F.col("estimated")).alias("first_batch"),
+        batch(F.coalesce("stored", F.when(F.isnotnull("listed"), F.col("estimated")))).alias("client_since"),
+        F.isnotnull("stored").alias("is_added"),
     )
 
 
@@ -100,47 +144,42 @@ def attach_join_date(clients: DataFrame, first_dates: DataFrame, column: str = "
 
 
 def select_new_clients(
+    names: DataFrame,
     estimates: DataFrame,
-    clients: DataFrame,
     snapshot: DataFrame,
     cleaned: Collection[str] = CLEANED_CLIENT_FIELDS,
     date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
-    """The newest version of each snapshot client who has an estimate and is not stored.
+    """The newest snapshot version of each of the `newcomers` that gets a client and does not have it yet.
 
-    The estimates may span several batches. A client belongs to the first `batch_id` in which its name appears, and
-    joins on the earliest readable creation date of its estimates in that batch.
+    A client belongs to the `batch_id` of its first estimates, and joins on their earliest readable creation date.
     """
-    dated = named_rows(estimates).withColumn("date_created", read_date("date_created", date_formats))
-    per_batch = first_estimate_date(dated, "date_created", by=["batch_id"])
-    debuts = per_batch.groupBy("full_name").agg(F.min(F.struct("batch_id", "join_date")).alias("debut"))
-    wanted = debuts.join(distinct_names(clients), "full_name", "left_anti")
-    return current_clients(snapshot, cleaned).join(wanted, "full_name").select(*CLIENT_FIELDS, "debut.*")
+    wanted = names.where("client_since IS NOT NULL AND NOT is_added")
+    wanted = wanted.select("full_name", F.col("client_since").alias("batch_id"))
+    first_estimates = lookup(named_rows(estimates), wanted, ["full_name", "batch_id"], "left_semi")
+    dated = first_estimates.withColumn("date_created", read_date("date_created", date_formats))
+    clients = current_clients(lookup(named_rows(snapshot), wanted, "full_name", "left_semi"), cleaned)
+    joined = clients.join(first_estimate_date(dated, "date_created", by=["batch_id"]), "full_name")
+    return joined.select(*CLIENT_FIELDS, "join_date", "batch_id")
 
 
 def stub_clients(documents: DataFrame, clients: DataFrame) -> DataFrame:
     """A name-only client for each name of the cleaned documents that has no client."""
-    missing = distinct_names(documents).join(distinct_names(clients), "full_name", "left_anti")
-    return missing.withColumn("source", F.lit(STUB_SOURCE))
+    return names_without_client(documents, clients).withColumn("source", F.lit(STUB_SOURCE))
 
 
-def check_documents(documents: DataFrame, clients: DataFrame, open_batches: Collection[str] = ()) -> DataFrame:
+def check_documents(documents: DataFrame, unstored: DataFrame) -> DataFrame:
     """Add the flag `unknown_client` to conformed documents, and their `outcome`: unreadable, unknown_client or loaded.
 
-    A null name refers to nobody and so loads. A client that one of the `open_batches` added counts only for the
-    documents of that batch and later ones, just as if the batches were loaded one after the other.
+    `unstored` holds their names that have no client, or none before the batch in `client_since` if it has that
+    column. A null name refers to nobody, and so loads.
     """
-    if len(open_batches) > 1:
-        first_batch = F.when(F.col("batch_id").isin(*open_batches), F.col("batch_id")).otherwise("")
-        known = clients.groupBy("full_name").agg(F.min(first_batch).alias("_known"))
-        is_known = F.col("_known") <= F.col("batch_id")
-    else:
-        known = distinct_names(clients).withColumn("_known", F.lit(True))
-        is_known = F.col("_known")
-    is_unknown = F.isnotnull("full_name") & ~F.coalesce(is_known, F.lit(False))
+    is_unknown = F.isnotnull("_unstored")
+    if "client_since" in unstored.columns:
+        is_unknown &= F.isnull("client_since") | (F.col("batch_id") < F.col("client_since"))
     outcome = F.when(F.col(UNREADABLE), UNREADABLE).when(is_unknown, UNKNOWN_CLIENT).otherwise(LOADED)
-    checked = lookup(documents, known, "full_name").withColumns({UNKNOWN_CLIENT: is_unknown, "outcome": outcome})
-    return checked.drop("_known")
+    checked = lookup(documents, unstored.withColumn("_unstored", F.lit(True)), "full_name")
+    return checked.withColumns({UNKNOWN_CLIENT: is_unknown, "outcome": outcome}).drop("_unstored", "client_since")
 
 
 def foreign_key_violations(documents: DataFrame, clients: DataFrame) -> DataFrame:

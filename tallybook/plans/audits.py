@@ -1,20 +1,45 @@
-"""Checks whose findings are kept in the store. They change none of the main tables."""
+"""Checks whose findings are saved. They change none of the main tables."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallybook.operators import export_audit
-from tallybook.plans.monthly_load import Delivery
+from tallybook.plans.delivery import Delivery
+from tallybook.scale.concurrency import run_together
 from tallybook.schemas import ESTIMATES, INVOICES
+from tallybook.sources.csv_reports import write_csv_report
+from tallybook.sources.export_folder import ExportFolder
 from tallybook.sources.store import Store
 
+FOLDER_CHECKS = {
+    "headers": export_audit.header_drift,
+    "months": export_audit.month_coverage,
+    "repeated_records": export_audit.repeated_records,
+    "malformed_records": export_audit.malformed_records,
+}
+
+
+def check_export_folder(folder: ExportFolder, output: str) -> dict[str, DataFrame]:
+    """Run all `FOLDER_CHECKS` over an export folder, write each as `<output>/<name>/`, and return them by name."""
+    archive = folder.to_archive()
+
+    def publish(name: str) -> DataFrame:
+        findings = FOLDER_CHECKS[name](*archive)
+        return write_csv_report(findings.orderBy(*findings.columns), f"{output}/{name}")
+
+    return dict(zip(FOLDER_CHECKS, run_together(folder.spark, [partial(publish, name) for name in FOLDER_CHECKS])))
+
 
 def quarantine_malformed_records(store: Store, files: DataFrame, records: DataFrame) -> DataFrame:
     """Check every record of an archived export folder, and keep the malformed ones in `export_quarantine`."""
-    return store.rewrite("export_quarantine", export_audit.malformed_records(files, records))
+    store.rewrite("export_quarantine", export_audit.malformed_records(files, records))
+    return store.read("export_quarantine")
 
 
 def audit_month(store: Store, delivery: Delivery) -> DataFrame:
     """Count what loading one month would do to the clients, and keep that in `load_audit` as the month's batch."""
     estimates, invoices = delivery.documents[ESTIMATES], delivery.documents[INVOICES]
     counts = export_audit.load_audit(estimates, invoices, delivery.snapshot, store.read("clients"))
-    return store.replace_batches("load_audit", counts, delivery.batches)
+    store.replace_batches("load_audit", counts, delivery.batches)
+    return store.read("load_audit", delivery.batches)

@@ -9,24 +9,24 @@ Besides `clients`, `dup_name_clients`, `estimates` and `invoices`, it writes wha
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.errors import LoadRefused
-from tallybook.functions.text import scrub
 from tallybook.operators.combine import union_all
-from tallybook.operators.conform import blank_name_reason, conform_documents, conform_first_snapshot, keep_raw_values
-from tallybook.operators.conform import map_client_columns, map_columns, stamp_batch
+from tallybook.operators.conform import blank_name_reason, clean_all_strings, conform_documents
+from tallybook.operators.conform import conform_first_snapshot, keep_raw_values, map_client_columns, map_columns
+from tallybook.operators.conform import stamp_batch
 from tallybook.operators.reconcile import LOADED, UNREADABLE, stub_clients
 from tallybook.operators.versions import duplicate_name_clients, first_client_version
 from tallybook.plans.options import LoadOptions
 from tallybook.scale.concurrency import run_together
-from tallybook.scale.scratch import cached
-from tallybook.schemas import CLIENT_FIELDS, DOCUMENT_KINDS, DocumentKind
-from tallybook.sources.export_folder import FIRST_SNAPSHOT, MALFORMED, ExportFolder, malformed_rows, well_formed
+from tallybook.scale.scratch import materialized
+from tallybook.schemas import DOCUMENT_KINDS, MALFORMED, DocumentKind
+from tallybook.sources.export_folder import FIRST_SNAPSHOT, ExportFolder, malformed_rows, well_formed
+from tallybook.sources.local_rows import local_table
 from tallybook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,14 @@ MALFORMED_RECORD, NO_NAME = "malformed", "no_name"
 
 
 def run_first_load(store: Store, folder: ExportFolder, options: LoadOptions) -> None:
-    """Load clients, then estimates and invoices. After a stop, run it again: it completes and doubles nothing."""
-    load_clients_full(store, folder, options)
-    load_documents_full(store, folder, options)
+    """Load clients, then estimates and invoices. After a stop, run it again: it completes and doubles nothing.
+
+    All files are read and checked before the first write, so a strict load that is refused leaves the store as it was.
+    """
+    checks = [partial(History, folder, kind, options) for kind in DOCUMENT_KINDS]
+    snapshot, *histories = run_together(store.spark, [partial(_read_snapshot, folder, options), *checks])
+    _store_clients(store, snapshot, options)
+    _store_histories(store, histories, options)
 
 
 def load_clients_full(store: Store, folder: ExportFolder, options: LoadOptions) -> None:
@@ -46,112 +51,112 @@ def load_clients_full(store: Store, folder: ExportFolder, options: LoadOptions)
 
     A name that is stored already is left alone. A missing snapshot is only a warning.
     """
-    if not folder.has_file(FIRST_SNAPSHOT):
-        log.warning("No clients loaded: %s is not in the export folder", FIRST_SNAPSHOT)
-        return
-
-    with cached(folder.read_client_snapshot()) as records:
-        malformed = malformed_rows(records)
-        if options.strict and not malformed.isEmpty():
-            raise LoadRefused(f"{FIRST_SNAPSHOT} has {malformed.count()} malformed records")
-
-        clients = conform_first_snapshot(map_client_columns(well_formed(records)))
-        stored = store.read("clients").select(F.col("full_name").alias("stored_name")).distinct()
-        new = first_client_version(clients).join(stored, F.equal_null("full_name", "stored_name"), "left_anti")
-        new = stamp_batch(new.select(*CLIENT_FIELDS), options.load_date)
-        repeated = stamp_batch(duplicate_name_clients(clients), options.load_date)
-        writes = [
-            partial(store.append, "clients", new, [SNAPSHOT_BATCH]),
-            partial(store.replace_batches, "dup_name_clients", repeated, [SNAPSHOT_BATCH]),
-            partial(store.replace_batches, "malformed_records", malformed, [SNAPSHOT_BATCH]),
-        ]
-        run_together(store.spark, writes)
+    _store_clients(store, _read_snapshot(folder, options), options)
 
 
-def add_stub_clients(store: Store, documents: DataFrame, options: LoadOptions) -> DataFrame:
-    """Give every name of the cleaned documents a client, and return the stubs that this took."""
-    stubs = stamp_batch(stub_clients(documents, store.read("clients")), options.load_date)
-    return store.append("clients", stubs, [f"stubs-{options.load_date}"])
-
-
-def load_documents_full(
-    store: Store, folder: ExportFolder, options: LoadOptions, kinds: Sequence[DocumentKind] = DOCUMENT_KINDS
-) -> None:
-    """Load every history file of these kinds, after adding a stub for each name that has no client.
+def load_documents_full(store: Store, folder: ExportFolder, kind: DocumentKind, options: LoadOptions) -> None:
+    """Load every history file of one kind, after adding a stub for each name that has no client.
 
     Rows without a name are dropped. A file with a malformed record or an unreadable value is skipped whole, so that
     it can be corrected and loaded by a rerun. A rerun replaces the rows of each file that it accepts.
     """
-    spark = store.spark
-    with ExitStack() as caches:
-        plans = run_together(spark, [partial(_checked_history, folder, kind, options) for kind in kinds])
-        history = {kind: caches.enter_context(cached(rows)) for kind, rows in zip(kinds, plans)}
-        if options.strict:
-            _refuse_bad_files(union_all(_file_report(rows) for rows in history.values()))
-
-        reports = run_together(spark, [partial(_report_files, store, kind, rows) for kind, rows in history.items()])
-        accepted = {
-            kind: rows.where(F.col("file_path").isin(files) & (F.col("outcome") == LOADED))
-            for (kind, rows), files in zip(history.items(), reports)
+    _store_histories(store, [History(folder, kind, options)], options)
+
+
+def add_stub_clients(store: Store, documents: DataFrame, options: LoadOptions) -> None:
+    """Give every name of the cleaned documents a client."""
+    stubs = stub_clients(documents, store.read("clients"))
+    store.append("clients", stamp_batch(stubs, options.load_date), [f"stubs-{options.load_date}"])
+
+
+class History:
+    """The history files of one kind: parsed once, with an `outcome` for each record and a verdict on each file."""
+
+    def __init__(self, folder: ExportFolder, kind: DocumentKind, options: LoadOptions):
+        self._kind = kind
+        self._options = options
+        self._batches = [f"history-{kind.name}"]
+        self._paths = folder.history_paths(kind)
+        self._records = materialized(self._checked(folder.read_export_folder(kind)), "history")
+
+        counts = {"malformed_records": MALFORMED_RECORD, "unreadable_rows": UNREADABLE, "dropped_rows": NO_NAME}
+        files = self._records.groupBy("file_path").agg(
+            F.count("*").alias("records"),
+            *[F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in counts.items()],
+            F.bool_or(F.col("outcome").isin(MALFORMED_RECORD, UNREADABLE)).alias("skipped"),
+        )
+        verdicts = files.collect()
+        self._report = local_table(folder.spark, verdicts, files.schema).coalesce(1)
+        self._skipped = sorted(file.file_path for file in verdicts if file.skipped)
+        if self._skipped and options.strict:
+            raise LoadRefused(f"Malformed records or unreadable values in {', '.join(self._skipped)}")
+        if self._skipped:
+            log.warning("Skipping files with malformed records or unreadable values: %s", ", ".join(self._skipped))
+        log.info("Dropping %d %s without a name", sum(file.dropped_rows for file in verdicts), kind.name)
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The documents to store."""
+        is_accepted = (F.col("outcome") == LOADED) & ~F.col("file_path").isin(self._skipped)
+        return self._records.where(is_accepted).drop("outcome", "raw", MALFORMED)
+
+    def store_documents(self, store: Store) -> None:
+        table, documents = self._kind.name, stamp_batch(self.accepted, self._options.load_date)
+        if store.batches(table).issuperset(self._batches):
+            replaced = F.col("file_path").isin([path for path in self._paths if path not in self._skipped])
+            documents = union_all([documents, store.read(table, self._batches).where(~replaced).drop("batch_id")])
+        store.replace_batches(table, documents, self._batches)
+
+    def store_findings(self, store: Store) -> None:
+        findings = {
+            "history_files": self._report,
+            "malformed_records": malformed_rows(self._records),
+            self._kind.quarantine: self._records.where(F.col("outcome").isin(NO_NAME, UNREADABLE)).drop(MALFORMED),
         }
-        add_stub_clients(store, union_all(rows.select("full_name") for rows in accepted.values()), options)
-
-        writes = [partial(_store_files, store, kind, accepted[kind], files, options) for kind, files in zip(kinds, reports)]
-        run_together(spark, [*writes, *(partial(_set_aside, store, kind, rows) for kind, rows in history.items())])
-
-
-def _history_batch(kind: DocumentKind) -> list[str]:
-    return [f"history-{kind.name}"]
-
-
-def _checked_history(folder: ExportFolder, kind: DocumentKind, options: LoadOptions) -> DataFrame:
-    """Every record of a kind's history, typed, with its `outcome`."""
-    records = keep_raw_values(map_columns(folder.read_export_folder(kind), kind.headers), kind)
-    scrubbed = records.withColumns({field: scrub(field) for field in kind.export_fields if field != "full_name"})
-    outcome = (
-        F.when(F.isnotnull(MALFORMED), MALFORMED_RECORD)
-        .when(blank_name_reason().isNotNull(), NO_NAME)
-        .when(F.col(UNREADABLE), UNREADABLE)
-        .otherwise(LOADED)
-    )
-    checked = conform_documents(scrubbed, kind, options.date_formats).withColumn("outcome", outcome)
-    return checked.withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw")))
-
-
-def _file_report(history: DataFrame) -> DataFrame:
-    counts = {"malformed_records": MALFORMED_RECORD, "unreadable_rows": UNREADABLE, "dropped_rows": NO_NAME}
-    files = history.groupBy("file_path").agg(
-        F.count("*").alias("records"),
-        *[F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in counts.items()],
-    )
-    return files.withColumn("skipped", F.col("malformed_records") + F.col("unreadable_rows") > 0)
-
-
-def _refuse_bad_files(report: DataFrame) -> None:
-    if bad := sorted(file.file_path for file in report.where("skipped").collect()):
-        raise LoadRefused(f"Malformed records or unreadable values in {', '.join(bad)}")
-
+        writes = [partial(store.replace_batches, table, rows, self._batches) for table, rows in findings.items()]
+        run_together(store.spark, writes)
 
-def _report_files(store: Store, kind: DocumentKind, history: DataFrame) -> list[str]:
-    """Save the verdict on each file, one row per file, and return the paths of the accepted ones."""
-    files = store.replace_batches("history_files", _file_report(history), _history_batch(kind)).collect()
-    for file in files:
-        if file.skipped:
-            problems = f"{file.malformed_records} malformed records, {file.unreadable_rows} unreadable rows"
-            log.warning("Skipped %s: %s", file.file_path, problems)
-    log.info("Dropped %d %s without a name", sum(file.dropped_rows for file in files), kind.name)
-    return [file.file_path for file in files if not file.skipped]
+    def _checked(self, records: DataFrame) -> DataFrame:
+        scrubbed = clean_all_strings(keep_raw_values(map_columns(records, self._kind.headers), self._kind))
+        outcome = (
+            F.when(F.isnotnull(MALFORMED), MALFORMED_RECORD)
+            .when(blank_name_reason().isNotNull(), NO_NAME)
+            .when(F.col(UNREADABLE), UNREADABLE)
+            .otherwise(LOADED)
+        )
+        checked = conform_documents(scrubbed, self._kind, self._options.date_formats).withColumn("outcome", outcome)
+        return checked.withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw"))).drop(UNREADABLE)
 
 
-def _store_files(store: Store, kind: DocumentKind, rows: DataFrame, files: list[str], options: LoadOptions) -> None:
-    batch = _history_batch(kind)
-    loaded = stamp_batch(rows.select(*kind.fields, "file_path", "row_pos"), options.load_date)
-    from_other_files = store.read(kind.name, batch).where(~F.col("file_path").isin(files)).drop("batch_id")
-    store.replace_batches(kind.name, union_all([loaded, from_other_files]), batch)
+def _read_snapshot(folder: ExportFolder, options: LoadOptions) -> DataFrame | None:
+    if not folder.has_file(FIRST_SNAPSHOT):
+        log.warning("No clients are loaded: %s is not in the export folder", FIRST_SNAPSHOT)
+        return None
+    records = materialized(conform_first_snapshot(map_client_columns(folder.read_client_snapshot())), "snapshot")
+    if options.strict and (malformed := malformed_rows(records).count()):
+        raise LoadRefused(f"{FIRST_SNAPSHOT} has {malformed} malformed records")
+    return records
 
 
-def _set_aside(store: Store, kind: DocumentKind, history: DataFrame) -> None:
-    rejected = history.where(F.col("outcome").isin(NO_NAME, UNREADABLE))
-    rejected = rejected.select("outcome", *kind.fields, "raw", "file_path", "row_pos")
-    store.replace_batches(kind.quarantine, rejected, _history_batch(kind))
-    store.replace_batches("malformed_records", malformed_rows(history), _history_batch(kind))
+def _store_clients(store: Store, records: DataFrame | None, options: LoadOptions) -> None:
+    if records is None:
+        return
+    clients = well_formed(records)
+    stored = store.read("clients").select(F.col("full_name").alias("stored_name")).distinct()
+    new = first_client_version(clients).join(stored, F.equal_null("full_name", "stored_name"), "left_anti")
+    new = stamp_batch(new.drop("file_path", "row_pos"), options.load_date)
+    repeated = stamp_batch(duplicate_name_clients(clients), options.load_date)
+    writes = [
+        partial(store.append, "clients", new, [SNAPSHOT_BATCH]),
+        partial(store.replace_batches, "dup_name_clients", repeated, [SNAPSHOT_BATCH]),
+        partial(store.replace_batches, "malformed_records", malformed_rows(records), [SNAPSHOT_BATCH]),
+    ]
+    run_together(store.spark, writes)
+
+
+def _store_histories(store: Store, histories: Sequence[History], options: LoadOptions) -> None:
+    def store_tables() -> None:
+        add_stub_clients(store, union_all(history.accepted for history in histories), options)
+        run_together(store.spark, [partial(history.store_documents, store) for history in histories])
+
+    run_together(store.spark, [store_tables, *(partial(history.store_findings, store) for history in histories)])

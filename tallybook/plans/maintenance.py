@@ -28,7 +28,8 @@ MONTHLY_TOTALS = "monthly_totals"
 def backfill_join_dates(store: Store, load_date: date) -> int:
     """Set the join date of the clients loaded on one day from their estimates, and return how many those are."""
     updated = merges.backfill_join_date(store.read("clients"), store.read("estimates"), load_date)
-    selected = filter_batch(store.rewrite("clients", updated), load_date).count()
+    store.rewrite("clients", updated)
+    selected = filter_batch(store.read("clients"), load_date).count()
     log.info("Set the join date of %d clients loaded on %s", selected, load_date)
     return selected
 
@@ -36,7 +37,8 @@ def backfill_join_dates(store: Store, load_date: date) -> int:
 def upsert_snapshot(store: Store, snapshot: DataFrame, options: LoadOptions) -> DataFrame:
     """Merge the newest version of every snapshot client into the store. Returns the table with each row's `change`."""
     current = materialized(current_clients(snapshot, options.cleaned_fields), "clients")
-    return store.rewrite("clients", merges.upsert_clients(store.read("clients"), current, options.load_date))
+    store.rewrite("clients", merges.upsert_clients(store.read("clients"), current, options.load_date))
+    return store.last_written("clients")
 
 
 def merge_reexported(store: Store, export: DataFrame, options: LoadOptions, kind: DocumentKind = INVOICES) -> DataFrame:
@@ -53,7 +55,8 @@ def merge_reexported(store: Store, export: DataFrame, options: LoadOptions, kind
             partial(store.rewrite, kind.name, merges.upsert_documents(store.read(kind.name), winners, kind)),
             partial(store.replace_batches, kind.quarantine, set_aside, [f"merge-{options.load_date}"]),
         ]
-        return run_together(store.spark, writes)[0]
+        run_together(store.spark, writes)
+    return store.last_written(kind.name)
 
 
 def consolidate_names(store: Store) -> DataFrame:

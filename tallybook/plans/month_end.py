@@ -59,4 +59,5 @@ def close_month(
         "reports": rows_written(reports),
     }
     summary = stack(steps, "step").groupBy("step", "item", "metric").agg(F.sum("n").alias("n"))
-    return store.replace_batches("month_end_closes", summary, [str(month)]).drop("batch_id")
+    store.replace_batches("month_end_closes", summary, [str(month)])
+    return store.last_written("month_end_closes").drop("batch_id")

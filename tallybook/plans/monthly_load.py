@@ -9,27 +9,24 @@ Each month is a batch, named like 2025-07. Besides the three main tables, a load
 """
 
 import logging
-import operator
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.errors import LoadRefused
-from tallybook.functions.months import Month, after_file, file_batch, in_file
+from tallybook.functions.months import Month, after_file
 from tallybook.operators import reconcile
-from tallybook.operators.combine import stack, union_all
-from tallybook.operators.conform import conform_documents, keep_raw_values, map_client_columns, map_estimate_columns
-from tallybook.operators.conform import map_invoice_columns, named_rows, stamp_batch
-from tallybook.operators.reconcile import LOADED, UNKNOWN_CLIENT, UNREADABLE
+from tallybook.operators.combine import union_all
+from tallybook.operators.conform import stamp_batch
+from tallybook.plans.delivery import Delivery
+from tallybook.plans.document_load import checked_export, load_documents_month, refuse_rejects
 from tallybook.plans.options import LoadOptions
 from tallybook.scale.concurrency import run_together
-from tallybook.scale.scratch import cached, materialized
-from tallybook.schemas import DOCUMENT_KINDS, ESTIMATES, INVOICES, LINEAGE, LOAD_COUNTERS, DocumentKind
-from tallybook.sources.export_folder import ExportFolder, malformed_rows, snapshot_path, well_formed
-from tallybook.sources.local_rows import local_table
+from tallybook.scale.scratch import materialized
+from tallybook.schemas import DOCUMENT_KINDS, ESTIMATES, LOAD_COUNTERS, MAIN_TABLES, DocumentKind
+from tallybook.sources.export_folder import ExportFolder
 from tallybook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -37,39 +34,6 @@ log = logging.getLogger(__name__)
 LOAD_COUNTS = "load_counts"
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The exported text of one or more months. Document rows name their month in `batch_id`."""
-
-    batches: tuple[str, ...]
-    snapshot: DataFrame
-    documents: Mapping[DocumentKind, DataFrame]
-    malformed: DataFrame | None = None
-
-    @classmethod
-    def from_tables(
-        cls, snapshot: DataFrame, exports: Mapping[DocumentKind, DataFrame], months: Sequence[Month]
-    ) -> "Delivery":
-        """Some months out of exports that are already split into fields."""
-        chosen = reduce(operator.or_, map(in_file, months), F.lit(False))
-        documents = {kind: rows.where(chosen).withColumn("batch_id", file_batch()) for kind, rows in exports.items()}
-        return cls(tuple(map(str, months)), snapshot, documents)
-
-    @classmethod
-    def from_folder(cls, folder: ExportFolder, month: Month) -> "Delivery":
-        """A month's three files. Each is parsed once, so later steps read only the columns they need."""
-        readers = [
-            lambda: map_client_columns(folder.read_client_snapshot(snapshot_path(month.year))),
-            lambda: map_estimate_columns(folder.read_month_estimates(month)),
-            lambda: map_invoice_columns(folder.read_month_invoices(month)),
-        ]
-        files = run_together(folder.spark, [lambda read=read: materialized(read(), "parsed") for read in readers])
-        origin = {"batch_id": F.lit(str(month)), "file_year": F.lit(month.year), "file_month": F.lit(month.number)}
-        snapshot, estimates, invoices = map(well_formed, files)
-        documents = {ESTIMATES: estimates.withColumns(origin), INVOICES: invoices.withColumns(origin)}
-        return cls((str(month),), snapshot, documents, union_all(map(malformed_rows, files)))
-
-
 def run_month(
     store: Store, folder: ExportFolder, month: Month, options: LoadOptions, reload: bool = False
 ) -> DataFrame:
@@ -78,7 +42,7 @@ def run_month(
     A finished month is left as it is. With `reload`, corrected files take the place of its documents.
     """
     if reload or str(month) not in store.batches(LOAD_COUNTS):
-        load_delivery(store, Delivery.from_folder(folder, month), options, reload)
+        MonthlyLoad(store, Delivery.from_folder(folder, month), options).run(reload)
     return store.read(LOAD_COUNTS, [str(month)])
 
 
@@ -87,171 +51,119 @@ def catch_up(
 ) -> DataFrame:
     """Load every unfinished month later than `after`, and return the counts of all those later months.
 
-    The outcome is that of loading them one by one in calendar order, but every table is read once for all of them.
+    The outcome is that of loading them one by one in calendar order, but the work is that of a single load.
     """
     files = union_all(rows.where(after_file(after)).select("file_year", "file_month") for rows in exports.values())
     months = sorted(Month(*file) for file in files.distinct().collect())
     finished = store.batches(LOAD_COUNTS)
     outstanding = [month for month in months if str(month) not in finished]
-    load_delivery(store, Delivery.from_tables(snapshot, exports, outstanding), options)
+    MonthlyLoad(store, Delivery.from_tables(snapshot, exports, outstanding), options).run()
     return store.read(LOAD_COUNTS, [str(month) for month in months])
 
 
-def load_delivery(store: Store, delivery: Delivery, options: LoadOptions, reload: bool = False) -> None:
-    """Take whichever steps of the load the store does not show as done, so that a restart picks up where it stopped."""
-
-    def unless_done(step: Callable[[], object], *tables: str) -> Callable[[], object]:
-        is_done = all(store.batches(table).issuperset(delivery.batches) for table in tables)
-        return partial(log.info, "Already written: %s", ", ".join(tables)) if is_done and not reload else step
-
-    def load_tables() -> None:
-        unless_done(partial(add_new_clients, store, delivery, options), "clients")()
-        loads = {kind: partial(load_documents_month, store, kind, delivery, options) for kind in DOCUMENT_KINDS}
-        run_together(store.spark, [unless_done(load, kind.name, kind.quarantine) for kind, load in loads.items()])
-
-    if options.strict:
-        unless_done(partial(_refuse_bad_delivery, store, delivery, options), LOAD_COUNTS)()
-    steps = [load_tables, unless_done(partial(report_names, store, delivery), "orphan_estimates", "case_mismatches")]
-    if delivery.malformed is not None:
-        quarantine = partial(store.replace_batches, "malformed_records", delivery.malformed, delivery.batches)
-        steps.append(unless_done(quarantine, "malformed_records"))
-    run_together(store.spark, steps)
-    unless_done(partial(_record_counts, store, delivery), LOAD_COUNTS)()
-
-
-def load_new_clients(store: Store, delivery: Delivery, options: LoadOptions) -> DataFrame:
-    """The client step on its own: add the new clients, report doubtful names, and return the added rows."""
-    steps = [partial(add_new_clients, store, delivery, options), partial(report_names, store, delivery)]
-    return run_together(store.spark, steps)[0]
-
-
-def add_new_clients(store: Store, delivery: Delivery, options: LoadOptions) -> DataFrame:
-    """Append the snapshot's clients who have an estimate in the delivery and are not stored. Stored ones never change."""
-    new = stamp_batch(_new_clients(store, delivery, options), options.load_date)
-    return store.append("clients", new, delivery.batches)
-
-
-def report_names(store: Store, delivery: Delivery) -> None:
-    """Save the orphan estimates and the possible case mismatches, as seen before this delivery added any client."""
-    estimates, batch = delivery.documents[ESTIMATES], F.col("batch_id")
-    earlier = store.read("clients").where(batch.isNull() | ~batch.isin(*delivery.batches))
-    orphans = reconcile.orphan_estimates(estimates, earlier, delivery.snapshot)
-    debuts = named_rows(estimates).groupBy("full_name").agg(F.min(batch).alias("batch_id"))
-    new = debuts.join(reconcile.distinct_names(earlier), "full_name", "left_anti")
-    reports = {
-        "orphan_estimates": orphans.select(batch, "row_pos", "estimate_number", "full_name"),
-        "case_mismatches": reconcile.case_mismatches(new, reconcile.known_names(earlier, delivery.snapshot)),
-    }
-    writes = [partial(store.replace_batches, table, rows, delivery.batches) for table, rows in reports.items()]
-    run_together(store.spark, writes)
-
-
-def load_documents_month(store: Store, kind: DocumentKind, delivery: Delivery, options: LoadOptions) -> None:
-    """Check the delivery's documents of one kind, append the good ones and quarantine the rest. No client is added."""
-    load_documents(store, kind, delivery.documents[kind], delivery.batches, options)
-
-
-def load_documents(
-    store: Store, kind: DocumentKind, export: DataFrame, batches: Collection[str], options: LoadOptions
-) -> None:
-    """Load exported rows as the content of `batches`, in place of whatever an earlier attempt left under that name."""
-    with cached(_checked(export, kind, store.read("clients"), batches, options)) as checked:
-        if options.strict:
-            _refuse_rejects(checked, kind)
-        is_loaded = F.col("outcome") == LOADED
-        rejected = checked.where(~is_loaded).select("outcome", *kind.fields, "raw", *_lineage(checked))
-        writes = [
-            partial(_store_documents, store, kind, checked.where(is_loaded), batches, options),
-            partial(store.replace_batches, kind.quarantine, rejected, batches),
-        ]
-        run_together(store.spark, writes)
-
-
-def load_files_all_or_nothing(store: Store, kind: DocumentKind, export: DataFrame, options: LoadOptions) -> DataFrame:
-    """Load each monthly file only if all of its rows are good, and return the verdict on every file."""
-    file = ["batch_id", "file_year", "file_month"]
-    rows = export.withColumn("batch_id", file_batch())
-    with cached(_checked(rows, kind, store.read("clients"), (), options).drop("raw")) as checked:
-        counts = checked.groupBy(*file).agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(UNREADABLE).alias("unreadable_rows"),
-            F.count_if(UNKNOWN_CLIENT).alias("unknown_client_rows"),
-            F.bool_and(F.col("outcome") == LOADED).alias("accepted"),
+class MonthlyLoad:
+    """The steps of loading a delivery. Each can be taken again without doubling a row."""
+
+    def __init__(self, store: Store, delivery: Delivery, options: LoadOptions):
+        self.store = store
+        self.delivery = delivery
+        self.options = options
+
+    def run(self, reload: bool = False) -> None:
+        """Take the steps that the store does not show as done, or with `reload` all of them."""
+
+        def is_due(*tables: str) -> bool:
+            return reload or not all(self.store.batches(table).issuperset(self.delivery.batches) for table in tables)
+
+        if not is_due(LOAD_COUNTS):
+            log.info("Nothing is left to load")
+            return
+        if self.options.strict:
+            self.refuse_bad_input()
+
+        self.add_clients()
+        steps = [partial(self.add_documents, kind) for kind in DOCUMENT_KINDS if is_due(kind.name, kind.quarantine)]
+        run_together(self.store.spark, [*steps, self.report_names, self.quarantine_malformed])
+        self.record_counts()
+        log.info("Loaded %s", ", ".join(self.delivery.batches))
+
+    def refuse_bad_input(self) -> None:
+        """Raise unless every row would load, given the clients that are about to be added."""
+        malformed = self.delivery.malformed
+        if malformed is not None and not malformed.isEmpty():
+            raise LoadRefused(f"The files have {malformed.count()} malformed records")
+        for kind, export in self.delivery.documents.items():
+            refuse_rejects(checked_export(self.store, kind, export, self.options, self._unstored), kind)
+
+    def add_clients(self) -> None:
+        """Append the snapshot's clients who have an estimate and are not stored. Stored clients never change."""
+        options, estimates = self.options, self.delivery.documents[ESTIMATES]
+        new = reconcile.select_new_clients(
+            self._newcomers, estimates, self.delivery.snapshot, options.cleaned_fields, options.date_formats
         )
-        verdicts = counts.collect()
-        accepted = [verdict.batch_id for verdict in verdicts if verdict.accepted]
-        written = _store_documents(store, kind, checked.where(F.col("batch_id").isin(accepted)), accepted, options)
-
-    rows_written = written.groupBy("batch_id").agg(F.count("*").alias("rows_written"))
-    report = local_table(store.spark, verdicts, counts.schema).join(rows_written, "batch_id", "left")
-    return report.fillna({"rows_written": 0}).drop("batch_id")
-
-
-def document_outcomes(store: Store, kind: DocumentKind, batches: Collection[str]) -> DataFrame:
-    """What became of every row of these batches: the stored rows and the quarantined ones, with their `outcome`."""
-    loaded = store.read(kind.name, batches).withColumn("outcome", F.lit(LOADED))
-    return union_all([loaded, store.read(kind.quarantine, batches)])
-
-
-def _new_clients(store: Store, delivery: Delivery, options: LoadOptions) -> DataFrame:
-    estimates, clients = delivery.documents[ESTIMATES], store.read("clients")
-    return reconcile.select_new_clients(
-        estimates, clients, delivery.snapshot, options.cleaned_fields, options.date_formats
-    )
-
-
-def _checked(
-    export: DataFrame, kind: DocumentKind, clients: DataFrame, batches: Collection[str], options: LoadOptions
-) -> DataFrame:
-    documents = conform_documents(keep_raw_values(export, kind), kind, options.date_formats)
-    checked = reconcile.check_documents(documents, clients, batches)
-    return checked.withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw")))
-
-
-def _lineage(rows: DataFrame) -> list[str]:
-    return [column for column in rows.columns if column in LINEAGE]
-
-
-def _store_documents(
-    store: Store, kind: DocumentKind, rows: DataFrame, batches: Collection[str], options: LoadOptions
-) -> DataFrame:
-    stamped = stamp_batch(rows.select(*kind.fields, *_lineage(rows)), options.load_date)
-    return store.replace_batches(kind.name, stamped, batches)
-
-
-def _refuse_rejects(checked: DataFrame, kind: DocumentKind) -> None:
-    if rejects := dict(checked.where(F.col("outcome") != LOADED).groupBy("outcome").count().collect()):
-        raise LoadRefused(f"Some {kind.name} cannot be loaded: {rejects}")
-
-
-def _refuse_bad_delivery(store: Store, delivery: Delivery, options: LoadOptions) -> None:
-    """Check everything against the client table as it will be, before the first write."""
-    if delivery.malformed is not None and not delivery.malformed.isEmpty():
-        raise LoadRefused(f"The files have {delivery.malformed.count()} malformed records")
-    clients = union_all([store.read("clients"), _new_clients(store, delivery, options)])
-    for kind, export in delivery.documents.items():
-        _refuse_rejects(_checked(export, kind, clients, delivery.batches, options), kind)
-
-
-def _record_counts(store: Store, delivery: Delivery) -> None:
-    """Count what is on storage, so that the figures are the same whether or not the load was interrupted."""
-    batches = delivery.batches
-
-    def tally(table: str, *counters: str, target=None) -> DataFrame:
-        rows = store.read(table, batches).withColumn("target", F.lit(table if target is None else target))
-        value = [F.col("total").alias("value_added")] if table in (ESTIMATES.name, INVOICES.name) else []
-        return rows.select("batch_id", "target", *[F.lit(1).alias(counter) for counter in counters], *value)
-
-    every_batch = F.explode(F.lit(list(batches))).alias("batch_id")
-    targets = [(batch, kind.name) for batch in batches for kind in DOCUMENT_KINDS]
-    tallies = [
-        local_table(store.spark, targets, "batch_id string, target string"),
-        stack({"clients": delivery.snapshot.agg(F.count("*").alias("rows_read")).select(every_batch, "*")}, "target"),
-        tally("clients", "rows_added"),
-        *[tally(kind.name, "rows_read", "rows_added") for kind in DOCUMENT_KINDS],
-        *[tally(kind.quarantine, "rows_read", "rows_rejected", target=kind.name) for kind in DOCUMENT_KINDS],
-        tally("malformed_records", "rows_read", "rows_malformed", target=F.substring_index("file_path", "/", 1)),
-    ]
-    counters = (*LOAD_COUNTERS, "value_added")
-    counts = union_all(tallies).groupBy("batch_id", "target").agg(*[F.sum(name).alias(name) for name in counters])
-    store.replace_batches(LOAD_COUNTS, counts.fillna(0), batches)
+        self.store.append("clients", stamp_batch(new, options.load_date), self.delivery.batches)
+
+    def add_documents(self, kind: DocumentKind) -> None:
+        """Append the good documents of one kind, and quarantine the rest."""
+        if not self.store.batches("clients").issuperset(self.delivery.batches):
+            raise RuntimeError("Documents cannot be added before their clients")
+        export = self.delivery.documents[kind]
+        load_documents_month(self.store, kind, export, self.delivery.batches, self.options, self._unstored)
+
+    def report_names(self) -> None:
+        """Save the orphan estimates, and the new names that may be known ones in another case."""
+        new = self._newcomers.where(F.isnotnull("first_batch") & (F.col("full_name") != ""))
+
+        def report_orphans() -> None:
+            orphans = reconcile.orphan_estimates(self.delivery.documents[ESTIMATES], new.where(F.isnull("client_since")))
+            self._save("orphan_estimates", orphans.select("batch_id", "row_pos", "estimate_number", "full_name"))
+
+        def report_case() -> None:
+            known = reconcile.known_names(self.store.read("clients"), self.delivery.snapshot)
+            debuts = new.select(F.col("first_batch").alias("batch_id"), "full_name")
+            self._save("case_mismatches", reconcile.case_mismatches(debuts, known))
+
+        run_together(self.store.spark, [report_orphans, report_case])
+
+    def quarantine_malformed(self) -> None:
+        if self.delivery.malformed is not None:
+            self._save("malformed_records", self.delivery.malformed)
+
+    def record_counts(self) -> None:
+        """Count what is on storage, so that the figures are the same whether or not the load was interrupted."""
+        batches = self.delivery.batches
+
+        def tally(table: str, *columns: str) -> DataFrame:
+            return self.store.read(table, batches).selectExpr("batch_id", *columns)
+
+        snapshot_rows = self.delivery.snapshot.agg(F.count("*").alias("rows_read"))
+        every_line = (
+            snapshot_rows.withColumn("batch_id", F.explode(F.lit(list(batches))))
+            .withColumn("target", F.explode(F.lit(list(MAIN_TABLES))))
+            .withColumn("rows_read", F.when(F.col("target") == "clients", F.col("rows_read")))
+        )
+        read, added = "1 AS rows_read", "1 AS rows_added"
+        tallies = [
+            every_line,
+            tally("clients", "'clients' AS target", added),
+            tally("malformed_records", "split_part(file_path, '/', 1) AS target", read, "1 AS rows_malformed"),
+        ]
+        for kind in DOCUMENT_KINDS:
+            tallies.append(tally(kind.name, f"'{kind.name}' AS target", read, added, "total AS value_added"))
+            tallies.append(tally(kind.quarantine, f"'{kind.name}' AS target", read, "1 AS rows_rejected"))
+        sums = [F.sum(counter).alias(counter) for counter in (*LOAD_COUNTERS, "value_added")]
+        self._save(LOAD_COUNTS, union_all(tallies).groupBy("batch_id", "target").agg(*sums).fillna(0))
+
+    @cached_property
+    def _newcomers(self) -> DataFrame:
+        """The one comparison with the whole client table. Every step works from its small result."""
+        delivery = self.delivery
+        names = reconcile.newcomers(delivery.documents, self.store.read("clients"), delivery.snapshot, delivery.batches)
+        return materialized(names, "newcomers")
+
+    @property
+    def _unstored(self) -> DataFrame:
+        return self._newcomers.select("full_name", "client_since")
+
+    def _save(self, table: str, rows: DataFrame) -> None:
+        self.store.replace_batches(table, rows, self.delivery.batches)

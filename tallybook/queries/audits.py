@@ -6,7 +6,7 @@ from tallybook.functions.months import Month
 from tallybook.operators import export_audit, reconcile, store_audit
 from tallybook.operators.combine import for_each_kind
 from tallybook.plans import audits
-from tallybook.plans.monthly_load import Delivery
+from tallybook.plans.delivery import Delivery
 from tallybook.queries.defaults import NEW_MONTH
 from tallybook.schemas import INVOICES
 from tallybook.sources.tables import DataFolder

@@ -39,7 +39,8 @@ def classify_estimate_names(spark: SparkSession, data_dir: str, month: Month = N
 
 def orphan_estimates(spark: SparkSession, data_dir: str, month: Month = NEW_MONTH) -> DataFrame:
     """A month's estimates whose client is in neither the store nor the snapshot."""
-    orphans = reconcile.orphan_estimates(*_month_names(spark, data_dir, month))
+    estimates, clients, snapshot = _month_names(spark, data_dir, month)
+    orphans = reconcile.orphan_estimates(estimates, reconcile.orphan_names(estimates, clients, snapshot))
     return orphans.select("row_pos", "estimate_number", "full_name")
 
 

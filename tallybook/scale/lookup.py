@@ -9,9 +9,10 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.scale.scratch import materialized
 from tallybook.scale.sizing import fits_broadcast, shuffle_partitions
 from tallybook.sources.local_rows import local_table
 
@@ -33,6 +34,9 @@ def lookup(
     is dealt over as many tasks as its share calls for, and only the table rows of those keys are replicated.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if not fits_broadcast(table):
+        # The estimate is only the size of the table's sources. Once written, its true size is known.
+        table = materialized(table, "lookup")
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
 
@@ -43,9 +47,9 @@ def lookup(
     hot = F.broadcast(local_table(rows.sparkSession, slices.items(), "_key_hash bigint, _slices int"))
     slice_count = F.coalesce("_slices", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(hot, "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
+        return hashed.join(hot, "_key_hash", "left").withColumn("_salt", salt).drop("_key_hash", "_slices")
 
     # The input partition spreads even identical rows, and unlike a random salt it is the same when a task is retried.
     spread = salted(rows, F.spark_partition_id() % slice_count)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Compressed input per task; about 128 MB once it is written out as text.
-BYTES_PER_TASK = 32 * 1024 * 1024
+# Compressed input per task. Less is not worth a task, and the most is about 128 MB once written out as text.
+MIN_BYTES_PER_TASK = 256 * 1024
+MAX_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,8 +19,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def task_count(rows: DataFrame) -> int:
-    """Enough tasks to use every core, and to keep each task's share of a large scan small."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_TASK)
+    """A task for every core, but more if they would be too large and fewer if they would be too small."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return max(size // MAX_BYTES_PER_TASK, min(cores, size // MIN_BYTES_PER_TASK + 1))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

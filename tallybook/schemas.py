@@ -76,6 +76,9 @@ CLIENT_COLUMNS = (*CLIENT_FIELDS, "join_date", "source", *STAMPS)
 # Where a stored document came from, as far as known: the load that wrote it, its file and its place in that file.
 LINEAGE = ("batch_id", "file_path", "file_year", "file_month", "row_pos")
 
+# The raw text of a record that has more or fewer fields than its header; null for any other record.
+MALFORMED = "malformed_text"
+
 LOAD_COUNTERS = ("rows_read", "rows_added", "rows_rejected", "rows_malformed")
 
 

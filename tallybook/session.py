@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets adaptive execution size the partitions of cached rows, and so of the files written from them.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One load compiles more than the default of 100 classes, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

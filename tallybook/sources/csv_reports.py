@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
 
 from tallybook.functions.csv_text import COMMAS
 from tallybook.scale.scratch import checkpointed
@@ -16,6 +17,8 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_CELL_TYPES = (BooleanType, DateType, NumericType, StringType, TimestampNTZType)
+
 # What Spark leaves in the folder of a report, finished or not.
 _REPORT_FILE = re.compile(r"part-\d+-.*\.csv|_SUCCESS|_temporary")
 
@@ -32,5 +35,16 @@ def write_csv_report(report: DataFrame, path: str, single_file: bool = False) ->
         raise FileExistsError(f"{path} is not a report and will not be replaced: it holds {foreign[0]}")
 
     finished = checkpointed(report)
-    (finished.coalesce(1) if single_file else finished).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    cells = _flat(finished.coalesce(1) if single_file else finished)
+    cells.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return finished
+
+
+def _flat(report: DataFrame) -> DataFrame:
+    """Turn arrays and the like into text. Spark would refuse them, but only after clearing the earlier report."""
+    is_flat = [isinstance(field.dataType, _CELL_TYPES) for field in report.schema]
+    if all(is_flat):
+        return report
+    places = [f"_{place}" for place in range(len(is_flat))]
+    cells = [place if flat else f"string({place})" for place, flat in zip(places, is_flat)]
+    return report.toDF(*places).selectExpr(*cells).toDF(*report.columns)

@@ -2,8 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +12,6 @@ SETTINGS_PREFIX = "spark.tallybook.jdbc"
 ROWS_PER_TRIP = 10_000
 
 
-class Spread(NamedTuple):
-    """A column by which a read is cut into parallel ranges. Nulls and values beyond the bounds are read too."""
-
-    column: str
-    low: date | int
-    high: date | int
-
-
 @dataclass(frozen=True)
 class Database:
     """How to reach a database. The URL and the properties can hold a password, so neither is ever printed."""
@@ -59,15 +49,20 @@ class Database:
         writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
 
     def read_table(
-        self, spark: SparkSession, table: str, columns: Sequence[str] = ("*",), spread: Spread | None = None
+        self, spark: SparkSession, table: str, columns: Sequence[str] = ("*",), spread_by: str | None = None
     ) -> DataFrame:
-        """Read some columns of a table; only those are fetched. Without a `spread`, one task reads all rows."""
-        reader = spark.read.options(fetchsize=ROWS_PER_TRIP, preferTimestampNTZ=True)
-        if spread:
-            reader = reader.options(
-                partitionColumn=spread.column,
-                lowerBound=str(spread.low),
-                upperBound=str(spread.high),
-                numPartitions=self.max_connections,
-            )
-        return reader.jdbc(self.url, table, properties=dict(self.properties)).select(*columns)
+        """Read some columns of a table; only those are fetched.
+
+        `spread_by` names a date or number whose range is shared among the connections. Without it one task reads all.
+        """
+
+        def read(**options) -> DataFrame:
+            reader = spark.read.options(fetchsize=ROWS_PER_TRIP, preferTimestampNTZ=True, **options)
+            return reader.format("jdbc").options(url=self.url, **self.properties).load()
+
+        ranges = {}
+        if spread_by:
+            low, high = read(query=f'SELECT MIN("{spread_by}") AS lo, MAX("{spread_by}") AS hi FROM {table}').first()
+            if low is not None:
+                ranges = {"partitionColumn": spread_by, "lowerBound": str(low), "upperBound": str(high)}
+        return read(dbtable=table, numPartitions=self.max_connections, **ranges).select(*columns)

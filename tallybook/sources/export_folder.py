@@ -16,21 +16,20 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallybook.functions.csv_text import BYTE_ORDER_MARK, COMMAS, NULL_TOKENS, SPECIAL_DIALECTS, Dialect
 from tallybook.functions.months import Month
-from tallybook.schemas import CLIENT_HEADERS, ESTIMATES, INVOICES, DocumentKind
+from tallybook.schemas import CLIENT_HEADERS, ESTIMATES, INVOICES, MALFORMED, DocumentKind, export_schema
 from tallybook.sources.filesystem import Entry, FileSystem
-from tallybook.sources.local_rows import local_table
+from tallybook.sources.local_rows import empty_table, local_table
 from tallybook.sources.long_files import split_into_records
 
 log = logging.getLogger(__name__)
 
 FIRST_SNAPSHOT = "clients/clients.csv"
-MALFORMED = "malformed_text"
 
 # A file up to this size is parsed by one task, without a shuffle. A longer one is split.
 LONG_FILE_BYTES = 512 * 1024 * 1024
@@ -73,7 +72,7 @@ class ExportFolder:
     """Reads export files as text, each by its own header.
 
     Every reader returns the records with `file_path`, relative to the folder; `row_pos`, which rises through a file;
-    a column for each known header that some file has; and `malformed_text`, which is the raw record if it has more
+    a column for each known header, null where a file lacks it; and `malformed_text`, which is the raw record if it has more
     or fewer fields than its header, and null otherwise.
 
     `dialects` maps path patterns to the dialect of files that are not plain CSV. `header_aliases` maps other
@@ -107,35 +106,38 @@ class ExportFolder:
     def read_month_invoices(self, month: Month) -> DataFrame:
         return self.read_files([month_path(INVOICES, month)], INVOICES.headers)
 
-    def read_export_folder(self, kind: DocumentKind) -> DataFrame:
-        """The history of one kind: every .csv file directly in its folder."""
+    def history_paths(self, kind: DocumentKind) -> list[str]:
+        """Every .csv file directly in a kind's folder."""
         names = [entry.name for entry in self._files.entries(f"{self.root}/{kind.name}")]
-        return self.read_files([f"{kind.name}/{name}" for name in names if name.endswith(".csv")], kind.headers)
+        return [f"{kind.name}/{name}" for name in names if name.endswith(".csv")]
+
+    def read_export_folder(self, kind: DocumentKind) -> DataFrame:
+        """All history files of one kind."""
+        return self.read_files(self.history_paths(kind), kind.headers)
 
     def read_files(self, file_paths: Sequence[str], known_headers: Collection[str]) -> DataFrame:
         """Read files whose headers may differ. One scan applies one header by position, so each layout gets its own."""
         files = [self._describe(file_path) for file_path in file_paths]
-        scans = [local_table(self.spark, [], f"uri string, row_pos bigint, {MALFORMED} string")]
+        common = ["uri", "row_pos", MALFORMED]
+        scans = []
         for layout, parts in _parts_by_layout(files).items():
-            short = [part for part in parts if part.size <= self._long_file_bytes]
-            long = [part for part in parts if part.size > self._long_file_bytes]
-            columns = ["uri", "row_pos", MALFORMED, *self._known_columns(layout, known_headers)]
-            if short:
-                scans.append(self._parse_whole(layout, short).select(*columns))
-            if long:
-                scans.append(self._parse_split(layout, long).select(*columns))
-
-        records = self._located(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans), files)
-        tokens = [F.lit(token) for token in NULL_TOKENS]
-        fields = {header: records[f"`{header}`"] for header in records.columns if header in known_headers}
-        return records.withColumns({header: F.when(~field.isin(tokens), field) for header, field in fields.items()})
+            columns = [*common, *self._known_columns(layout, known_headers)]
+            if short := [part for part in parts if part.size <= self._long_file_bytes]:
+                scans.append(self._parse_whole(layout, short).selectExpr(*columns))
+            if long := [part for part in parts if part.size > self._long_file_bytes]:
+                scans.append(self._parse_split(layout, long).selectExpr(*columns))
+
+        records = reduce(DataFrame.union, scans or [empty_table(self.spark, export_schema(*common, *known_headers))])
+        tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+        values = [f"CASE WHEN `{header}` NOT IN ({tokens}) THEN `{header}` END AS `{header}`" for header in known_headers]
+        return self._located(records, files).selectExpr("file_path", "row_pos", MALFORMED, *values)
 
     def to_archive(self) -> tuple[DataFrame, DataFrame]:
         """The whole folder, unparsed, as the two tables that the export audits take: its files and their records."""
         files = [self._describe(path) for kind in ("clients", "estimates", "invoices") for path in self._walk(kind)]
         listing = [(file_id, file.file_path, file.layout.header_line) for file_id, file in enumerate(files)]
         listing = local_table(self.spark, listing, "file_id bigint, file_path string, header_line string")
-        scans = [local_table(self.spark, [], "uri string, row_pos bigint, record_text string")]
+        scans = [empty_table(self.spark, export_schema("uri", "row_pos", "record_text"))]
         for line_end in ("\n", "\r\n"):
             for dialect in {file.layout.dialect for file in files}:
                 alike = [file for file in files if (file.layout.dialect, file.layout.line_end) == (dialect, line_end)]
@@ -166,11 +168,13 @@ class ExportFolder:
         layout = Layout(dialect, first_line.removesuffix("\r"), "\r\n" if first_line.endswith("\r") else "\n")
         return ExportFile(file_path, tuple(parts), layout)
 
-    def _known_columns(self, layout: Layout, known_headers: Collection[str]) -> list[Column]:
+    def _known_columns(self, layout: Layout, known_headers: Collection[str]) -> list[str]:
+        """For each known header, the SQL that takes it from its position in this layout."""
         headers = [self._aliases.get(header, header) for header in layout.headers]
         if unknown := sorted(set(headers).difference(known_headers)):
             log.info("Ignoring unknown columns: %s", unknown)
-        return [F.col(f"_c{headers.index(header)}").alias(header) for header in known_headers if header in headers]
+        fields = {header: f"_c{headers.index(header)}" for header in headers}
+        return [f"{fields.get(header, 'string(NULL)')} AS `{header}`" for header in known_headers]
 
     def _parse_whole(self, layout: Layout, parts: list[Entry]) -> DataFrame:
         positional = _positional_names(layout)
@@ -187,9 +191,9 @@ class ExportFolder:
             columnPruning=False,
         )
         scan = reader.csv(_literal_paths(parts))
-        located = scan.select("_metadata.file_path", F.monotonically_increasing_id() % _ROWS_PER_TASK, "*")
+        located = scan.selectExpr("_metadata.file_path", f"monotonically_increasing_id() % {_ROWS_PER_TASK}", "*")
         # Spark refuses a scan that needs no field but the raw text, so that text is made to depend on a field.
-        raw_text = F.when(F.isnotnull(MALFORMED) | F.isnull("_c0"), F.col(MALFORMED))
+        raw_text = F.expr(f"CASE WHEN {MALFORMED} IS NOT NULL OR _c0 IS NULL THEN {MALFORMED} END")
         return located.toDF("uri", "row_pos", *positional).withColumn(MALFORMED, raw_text)
 
     def _parse_split(self, layout: Layout, parts: list[Entry]) -> DataFrame:

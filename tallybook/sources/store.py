@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallybook.schemas import STORE_SCHEMAS
 from tallybook.sources.filesystem import FileSystem
-from tallybook.sources.local_rows import local_table
+from tallybook.sources.local_rows import empty_table
 
 COMMIT_FILE = "_commit.json"
 ORIGINS_FILE = "_origins.json"
@@ -79,20 +79,28 @@ class Store:
                 replaced |= commit.batches
 
         scans = [self._scan(paths, schema, outdated) for outdated, paths in paths_by_outdated.items()]
-        rows = reduce(DataFrame.union, scans) if scans else local_table(self.spark, [], schema)
+        rows = reduce(DataFrame.union, scans) if scans else empty_table(self.spark, schema)
         return rows if batches is None else rows.where(F.col("batch_id").isin(*batches))
 
-    def append(self, table: str, rows: DataFrame, batches: Collection[str]) -> DataFrame:
-        """Add the rows of `batches`, by column name; absent columns read as null. Returns the written rows."""
-        return self._write(table, rows, APPEND, batches)
+    def append(self, table: str, rows: DataFrame, batches: Collection[str]) -> None:
+        """Add the rows of `batches`, by column name; absent columns read as null.
 
-    def replace_batches(self, table: str, rows: DataFrame, batches: Collection[str]) -> DataFrame:
+        Rows of a single batch need not bring a `batch_id`.
+        """
+        self._write(table, rows, APPEND, batches)
+
+    def replace_batches(self, table: str, rows: DataFrame, batches: Collection[str]) -> None:
         """Like `append`, but the rows take the place of whatever these batches held before."""
-        return self._write(table, rows, REPLACE_BATCHES, batches)
+        self._write(table, rows, REPLACE_BATCHES, batches)
 
-    def rewrite(self, table: str, rows: DataFrame, batches: Collection[str] = ()) -> DataFrame:
+    def rewrite(self, table: str, rows: DataFrame, batches: Collection[str] = ()) -> None:
         """Replace the whole table. `rows` may be derived from it. `batches` are recorded as done in the same step."""
-        return self._write(table, rows, REWRITE, batches)
+        self._write(table, rows, REWRITE, batches)
+
+    def last_written(self, table: str) -> DataFrame:
+        """The rows of a table's latest write, with any further columns that the job put beside them."""
+        commit = self._commits(table)[-1]
+        return self._scan([commit.path], commit.schema)
 
     def batches(self, table: str) -> set[str]:
         """The batches whose write to this table has finished, with or without rows."""
@@ -110,7 +118,7 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows.where(F.isnull("batch_id") | ~F.col("batch_id").isin(*outdated)) if outdated else rows
 
-    def _write(self, table: str, rows: DataFrame, mode: str, batches: Collection[str]) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, mode: str, batches: Collection[str]) -> None:
         declared = {field.name: field.dataType for field in STORE_SCHEMAS.get(table, ())}
         clashes = [field.name for field in rows.schema if declared.get(field.name, field.dataType) != field.dataType]
         if clashes:
@@ -125,7 +133,6 @@ class Store:
         rows.write.parquet(path)
         record = {"mode": mode, "batches": sorted(batches), "schema": rows.schema.jsonValue()}
         self._files.create_text(f"{path}/{COMMIT_FILE}", json.dumps(record))
-        return self._scan([path], rows.schema)
 
     def _since_last_rewrite(self, table: str) -> list[Commit]:
         commits = self._commits(table)

@@ -18,7 +18,7 @@ from tallybook.operators.conform import cast_columns, clean_columns, named_rows
 from tallybook.operators.monthly import invoice_totals
 from tallybook.operators.reconcile import UNREADABLE
 from tallybook.operators.versions import current_clients
-from tallybook.plans.monthly_load import load_documents
+from tallybook.plans.document_load import load_documents_month
 from tallybook.plans.options import LoadOptions
 from tallybook.schemas import DocumentKind
 from tallybook.sources.store import Store
@@ -59,7 +59,7 @@ class Streams:
         """Append documents to their table, or to its quarantine. Each batch is checked against the current clients."""
 
         def write(rows: DataFrame, epoch: int) -> None:
-            load_documents(self.store, kind, rows, [f"stream-{epoch}"], options)
+            load_documents_month(self.store, kind, rows, [f"stream-{epoch}"], options)
 
         return self._start(kind.name, export, "append", write)
 
