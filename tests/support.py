@@ -1,13 +1,18 @@
 """Helpers that build small tables and compare results."""
 
+import csv
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.sources.local_rows import local_table
+from tallybook.sources.store import Store
 from tallybook.sources.tables import TABLE_SCHEMAS
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -60,3 +65,48 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def _same(value, other) -> bool:
     both_doubles = isinstance(value, float) and isinstance(other, float)
     return math.isclose(value, other, rel_tol=1e-12) if both_doubles else value == other
+
+
+def physical_plan(frame: DataFrame) -> str:
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def write_files(root: Path, files: Mapping[str, str]) -> str:
+    """Write text files under a folder, byte for byte, and return the folder."""
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
+def read_report(folder: Path) -> list[list[str]]:
+    """A written CSV report as Python's own reader sees it: the header, then the rows of all parts in order."""
+    texts = [part.read_bytes().decode() for part in sorted(folder.glob("part-*.csv"))]
+    parts = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+    assert len({tuple(part[0]) for part in parts}) == 1
+    return [parts[0][0], *(row for part in parts for row in part[1:])]
+
+
+def contents(store: Store) -> dict[str, Counter]:
+    """All rows of all tables, for comparing two states of a store."""
+    return {name: Counter(store.read(name).collect()) for name in store.tables()}
+
+
+class Interrupted(Exception):
+    """Stands for a job that dies."""
+
+
+class DyingStore(Store):
+    """A store whose job dies as it turns to one table."""
+
+    def __init__(self, store: Store, fatal_table: str):
+        super().__init__(store.spark, store.root)
+        self._fatal_table = fatal_table
+
+    def _write(self, table, *arguments):
+        if table == self._fatal_table:
+            raise Interrupted(table)
+        super()._write(table, *arguments)
