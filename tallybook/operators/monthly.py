@@ -22,8 +22,11 @@ def per_month(rows: DataFrame, day: str, *aggregates: Column, by: Sequence[str]
 
 
 def order_report(report: DataFrame, *columns: str) -> DataFrame:
-    """Sort for reading: ascending by code point, nulls last."""
-    return report.orderBy(*[F.asc_nulls_last(column) for column in columns])
+    """Sort for reading: ascending by code point, nulls last.
+
+    Ties are broken by the partition that a row came from, so even a heap of equal rows is sorted by many tasks.
+    """
+    return report.orderBy(*[F.asc_nulls_last(column) for column in columns], F.spark_partition_id())
 
 
 def clients_per_month(clients: DataFrame) -> DataFrame:

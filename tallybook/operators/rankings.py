@@ -6,34 +6,26 @@ from pyspark.sql import functions as F
 from tallybook.functions.values import sum_or_zero
 from tallybook.operators.combine import union_all
 from tallybook.operators.monthly import per_month
-from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
 from tallybook.schemas import MONEY_SUM
 
 RANKING_SIZE = 5
 
 
-def _rows_per_client(clients: DataFrame) -> DataFrame:
-    return clients.groupBy("full_name").agg(F.count("*").alias("client_rows"))
+def invoices_with_clients(sums: DataFrame, clients: DataFrame) -> DataFrame:
+    """Keep the invoice sums whose name has a client, and add the number of `client_rows` with that name.
 
-
-def invoices_with_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
-    """The invoices that have a client, with the number of `client_rows` of that name.
-
-    A plain join would repeat an invoice for each of those rows. The count carries the same information, and the
-    result cannot grow beyond the invoices.
+    Joining the tables themselves would repeat every invoice for each of those rows. The count says the same, and
+    sums per name and month leave even the largest client only a few rows to join.
     """
-    return lookup(invoices, _rows_per_client(clients), "full_name", "inner")
+    return sums.join(clients.groupBy("full_name").agg(F.count("*").alias("client_rows")), "full_name")
 
 
 def client_month_value(invoices: DataFrame, clients: DataFrame) -> DataFrame:
-    """Invoiced value per month and known client. A client who is stored twice counts twice, as in a join.
-
-    Invoices are summed first, which leaves the join at most one row per month for any name.
-    """
+    """Invoiced value per month and known client. A client who is stored twice counts twice."""
     sums = per_month(invoices, "date_issued", F.sum("total").alias("total"), by=["full_name"])
     value = (F.col("total") * F.col("client_rows")).cast(MONEY_SUM)
-    return sums.join(_rows_per_client(clients), "full_name").select("month", "full_name", value.alias("total_value"))
+    return invoices_with_clients(sums, clients).select("month", "full_name", value.alias("total_value"))
 
 
 def positive_client_months(client_months: DataFrame) -> DataFrame:

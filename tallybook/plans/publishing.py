@@ -39,8 +39,7 @@ def publish_contact_list(store: Store, name: str, output: str, single_file: bool
     """Write one of `CONTACT_LISTS`, sorted by name, and return its rows."""
     select_rows, tables = CONTACT_LISTS[name]
     rows = select_rows(store.read("clients").select(*CLIENT_COLUMNS), *map(store.read, tables))
-    # Further sort columns fix the order within a name, and let the rows of a very frequent one span several files.
-    ordered = monthly.order_report(rows, *rows.columns)
+    ordered = monthly.order_report(rows, "full_name", "email_address")
     return write_csv_report(ordered, f"{output}/{name}", single_file)
 
 

@@ -75,13 +75,17 @@ class Streams:
 
     def pass_distinct_invoices(self, invoices: DataFrame) -> StreamingQuery:
         """Append each invoice to `distinct_invoices` when its number, name, date and total are first seen."""
-        typed = clean_columns(_readable(invoices), ["full_name"])
-        first_seen = typed.select("invoice_number", "full_name", "date_issued", "total").dropDuplicates()
+        # Unlike `dropDuplicates`, an aggregation merges copies before the shuffle. The time is that of the batch,
+        # which the checkpoint keeps, so a batch that is run again finds the same invoices to be new.
+        typed = clean_columns(_readable(invoices), ["full_name"]).withColumn("batch_time", F.current_timestamp())
+        sightings = typed.groupBy("invoice_number", "full_name", "date_issued", "total")
+        is_new = F.min("batch_time") == F.max("batch_time")
+        first_seen = sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
         def write(rows: DataFrame, epoch: int) -> None:
             self.store.replace_batches("distinct_invoices", rows, [f"stream-{epoch}"])
 
-        return self._start("distinct_invoices", first_seen, "append", write, STATE_ON_DISK)
+        return self._start("distinct_invoices", first_seen, "update", write, STATE_ON_DISK)
 
     def track_client_status(self, estimates: DataFrame, invoices: DataFrame) -> StreamingQuery:
         """Keep `client_status` current. The streams are merged and not joined, so the state is one row per name."""
