@@ -1,30 +1,34 @@
 """Load exports of clients, estimates and invoices into a store, and write lists and reports from it."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.errors import LoadRefused
 from tallybook.functions.months import Month
 from tallybook.functions.values import DATE_FORMATS
-from tallybook.plans import audits, database_copy, first_load, maintenance, month_end, monthly_load, publishing
+from tallybook.plans import audits, database_copy, first_load, maintenance, month_end, monthly_load, publishing, staging
 from tallybook.plans.options import LoadOptions, parse_load_date
 from tallybook.queries.catalog import all_queries
-from tallybook.schemas import DOCUMENT_KINDS
+from tallybook.schemas import DOCUMENT_KINDS, INVOICES
 from tallybook.session import build_session
 from tallybook.sources.csv_reports import write_csv_report
 from tallybook.sources.database import SETTINGS_PREFIX, Database
 from tallybook.sources.export_folder import ExportFolder
 from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.store import Store
+from tallybook.streaming.jobs import STREAMED_TABLES, Streams
 
 log = logging.getLogger("tallybook")
 
+ROWS_SHOWN = 200
+
 
 def _first_load(spark: SparkSession, args: Namespace) -> None:
     """Build the store from the client snapshot and the history of monthly files."""
@@ -37,6 +41,12 @@ def _monthly_load(spark: SparkSession, args: Namespace) -> None:
     counts.orderBy("target").show(truncate=False)
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Load every month of the export folder that is not loaded yet, in calendar order."""
+    counts = monthly_load.run_new_months(_store(spark, args), _exports(spark, args), _options(args))
+    counts.orderBy("batch_id", "target").show(ROWS_SHOWN, truncate=False)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Set the join date of the clients loaded on one day from their earliest estimate."""
     maintenance.backfill_join_dates(_store(spark, args), args.date)
@@ -49,6 +59,30 @@ def _release(spark: SparkSession, args: Namespace) -> None:
         log.info("Released %d %s", released.count(), kind.name)
 
 
+def _merge_clients(spark: SparkSession, args: Namespace) -> None:
+    """Update the stored clients from the newest snapshot, and add its other clients."""
+    snapshot = staging.newest_snapshot(_exports(spark, args))
+    _show_changes(maintenance.upsert_snapshot(_store(spark, args), snapshot, _options(args)))
+
+
+def _merge_invoices(spark: SparkSession, args: Namespace) -> None:
+    """Update the stored invoices, by number, from months that were exported again."""
+    export = staging.monthly_files(_exports(spark, args), INVOICES, args.months)
+    _show_changes(maintenance.merge_reexported(_store(spark, args), export, _options(args)))
+
+
+def _merge_names(spark: SparkSession, args: Namespace) -> None:
+    """Merge clients whose names differ only in case or spacing, and save a list of the merged names."""
+    write_csv_report(maintenance.consolidate_names(_store(spark, args)).orderBy("old_name"), args.output)
+
+
+def _remove_doubles(spark: SparkSession, args: Namespace) -> None:
+    """Keep one row of each document that was loaded several times."""
+    for kind in DOCUMENT_KINDS:
+        removed = maintenance.drop_double_loads(_store(spark, args), kind)
+        log.info("Removed %d %s", sum(month.rows_removed for month in removed.collect()), kind.name)
+
+
 def _contacts(spark: SparkSession, args: Namespace) -> None:
     """Write the six contact and email-quality lists."""
     publishing.run_contact_exports(_store(spark, args), args.output, args.single_file)
@@ -68,7 +102,7 @@ def _close(spark: SparkSession, args: Namespace) -> None:
     """Load one month, backfill join dates, and write all lists and reports."""
     store, folder = _store(spark, args), _exports(spark, args)
     summary = month_end.close_month(store, folder, args.month, _options(args), args.output, args.years)
-    summary.orderBy("step", "item", "metric").show(100, truncate=False)
+    summary.orderBy("step", "item", "metric").show(ROWS_SHOWN, truncate=False)
 
 
 def _check_exports(spark: SparkSession, args: Namespace) -> None:
@@ -76,6 +110,17 @@ def _check_exports(spark: SparkSession, args: Namespace) -> None:
     audits.check_export_folder(_exports(spark, args), args.output)
 
 
+def _stage_exports(spark: SparkSession, args: Namespace) -> None:
+    """Copy the export folder into the store as text, for the named queries that look at exports."""
+    staging.stage_exports(_store(spark, args), _exports(spark, args))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the store current from the export rows that arrive in an inbox."""
+    streams = Streams(Store(spark, args.store), args.every)
+    streams.follow_inbox(args.table, _existing(spark, args.inbox), _options(args)).awaitTermination()
+
+
 def _import_database(spark: SparkSession, args: Namespace) -> None:
     """Copy clients, estimates and invoices from a database into the store."""
     database_copy.import_tables(Store(spark, args.store), _database(spark), dict(args.rename))
@@ -87,18 +132,27 @@ def _export_database(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of Parquet tables and save its result."""
-    write_csv_report(all_queries()[args.name](spark, args.data), args.output)
+    """Run a named query over a store or a folder of Parquet tables, which it never changes, and save its result."""
+    query = all_queries()[args.name]
+    given = {name: value for name in ("month", "year", "as_of") if (value := getattr(args, name))}
+    if unknown := sorted(set(given).difference(inspect.signature(query).parameters)):
+        raise SystemExit(f"The query {args.name} takes no --{unknown[0].replace('_', '-')}")
+    write_csv_report(query(spark, _existing(spark, args.data), **given), args.output)
 
 
 OPTIONS = {
     "--store": {"required": True, "help": "the folder of the store"},
     "--exports": {"required": True, "help": "the folder that holds clients/, estimates/ and invoices/"},
     "--output": {"required": True, "help": "the folder for the CSV output"},
-    "--data": {"required": True, "help": "the folder of Parquet tables"},
-    "--month": {"required": True, "type": Month.parse, "help": "the month to load, such as 2025-7"},
+    "--data": {"required": True, "help": "a store, or a folder of Parquet tables"},
+    "--inbox": {"required": True, "help": "the folder that holds client_export/, estimate_export/ or invoice_export/"},
+    "--every": {"help": "how often to look for new files, such as '1 minute'; by default, stop once caught up"},
+    "--month": {"required": True, "type": Month.parse, "help": "the month to work on, such as 2025-7"},
+    "--months": {"required": True, "nargs": "+", "type": Month.parse, "help": "the months that were exported again"},
+    "--year": {"type": int, "help": "the year to work on"},
+    "--as-of": {"type": parse_load_date, "help": "the day to report on"},
     "--date": {"type": parse_load_date, "help": "the day of the run, as YYYY_MM_DD or YYYY-MM-DD; today by default"},
-    "--strict": {"action": "store_true", "help": "fail before writing if any input is bad, instead of setting it aside"},
+    "--strict": {"action": "store_true", "help": "fail before writing if any input is bad; set nothing aside"},
     "--reload": {"action": "store_true", "help": "replace the documents of a month that is loaded already"},
     "--date-formats": {"nargs": "+", "default": DATE_FORMATS, "help": "how the exports write dates, such as d.M.yyyy"},
     "--rename": {
@@ -112,6 +166,7 @@ OPTIONS = {
     "--years": {"nargs": "+", "type": int, "help": "the years of the grid; all by default"},
     "--batches": {"nargs": "+", "help": "only these batches, such as 2025-07"},
     "query": {"help": "the text of the query"},
+    "table": {"choices": STREAMED_TABLES, "help": "the table to keep current"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -120,27 +175,39 @@ _LOAD = ("--exports", "--store", "--date", "--strict", "--date-formats", "--rena
 COMMANDS = {
     "first-load": (_first_load, _LOAD),
     "monthly-load": (_monthly_load, (*_LOAD, "--month", "--reload")),
+    "catch-up": (_catch_up, _LOAD),
     "backfill": (_backfill, ("--store", "--date")),
     "release": (_release, ("--store", "--date")),
+    "merge-clients": (_merge_clients, ("--exports", "--store", "--date", "--rename")),
+    "merge-invoices": (_merge_invoices, ("--exports", "--store", "--months", "--date", "--date-formats", "--rename")),
+    "merge-names": (_merge_names, ("--store", "--output")),
+    "remove-doubles": (_remove_doubles, ("--store",)),
     "contacts": (_contacts, ("--store", "--output", "--single-file")),
     "reports": (_reports, ("--store", "--output", "--date", "--years")),
     "sql": (_sql, ("--store", "--output", "query")),
     "close": (_close, (*_LOAD, "--month", "--output", "--years")),
     "check-exports": (_check_exports, ("--exports", "--output")),
+    "stage-exports": (_stage_exports, ("--exports", "--store", "--rename")),
+    "stream": (_stream, ("table", "--inbox", "--store", "--every", "--date")),
     "import-database": (_import_database, ("--store", "--rename")),
     "export-database": (_export_database, ("--store", "--batches")),
-    "query": (_query, ("name", "--data", "--output")),
+    "query": (_query, ("name", "--data", "--output", "--month", "--year", "--as-of")),
 }
 
+# Options that a command can do without, although others require them.
+OPTIONAL = {("query", "--month")}
+
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of `COMMANDS`, whose help is the docstring of its function."""
     parser = argparse.ArgumentParser(prog="tallybook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options:
-            command.add_argument(option, **OPTIONS[option])
-        command.set_defaults(run=run, date=date.today(), rename=[])
+            relaxed = {"required": False} if (name, option) in OPTIONAL else {}
+            command.add_argument(option, **(OPTIONS[option] | relaxed))
+        command.set_defaults(run=run, date=date.today(), rename=[], strict=False, date_formats=DATE_FORMATS)
     return parser
 
 
@@ -176,6 +243,10 @@ def _options(args: Namespace) -> LoadOptions:
     return LoadOptions(args.date, args.strict, tuple(args.date_formats))
 
 
+def _show_changes(merged: DataFrame) -> None:
+    merged.groupBy("change").count().orderBy("change").show()
+
+
 def _database(spark: SparkSession) -> Database:
     if database := Database.from_session(spark):
         return database

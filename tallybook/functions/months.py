@@ -23,7 +23,7 @@ class Month(NamedTuple):
         return cls(first_day.year, first_day.month)
 
     def __str__(self) -> str:
-        return f"{self.year:04d}-{self.number:02d}"
+        return f"{self.year}-{self.number:02d}"
 
     @property
     def last_day(self) -> date:
@@ -36,6 +36,7 @@ def month_start(day: Column | str) -> Column:
 
 
 def month_text(day: Column | str) -> Column:
+    """The month as reports show it, such as 2025-07."""
     return F.date_format(day, "yyyy-MM")
 
 
@@ -52,4 +53,4 @@ def after_file(month: Month) -> Column:
 
 def file_batch() -> Column:
     """The batch of an exported row; equal to the text form of its `Month`."""
-    return F.format_string("%04d-%02d", "file_year", "file_month")
+    return F.expr("concat(file_year, IF(file_month BETWEEN 0 AND 9, '-0', '-'), file_month)")

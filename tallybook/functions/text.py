@@ -16,10 +16,15 @@ WHITE_SPACE = (
 # The same characters for use inside a regex class. Java tests a category much faster than a list of its members.
 WHITE_SPACE_CLASS = r"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
+# Finds every character that cleaning may have to replace or strip, except the plain space.
+_UNUSUAL = rf"[{TROUBLESOME}\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680-\u3000]"
+
 
 def scrub(text: Column | str) -> Column:
     """Replace each troublesome character by one space."""
-    return F.regexp_replace(text, f"[{TROUBLESOME}]", " ")
+    text = F.col(text) if isinstance(text, str) else text
+    # Most values have none, and looking is less than half the price of replacing.
+    return F.when(text.rlike(f"[{TROUBLESOME}]"), _replace_troublesome(text)).otherwise(text)
 
 
 def strip(text: Column | str) -> Column:
@@ -29,7 +34,11 @@ def strip(text: Column | str) -> Column:
 
 def clean(text: Column | str) -> Column:
     """Scrub, then strip. Inner runs of spaces stay."""
-    return strip(scrub(text))
+    return F.when(F.rlike(text, F.lit(_UNUSUAL)), strip(_replace_troublesome(text))).otherwise(F.trim(text))
+
+
+def _replace_troublesome(text: Column | str) -> Column:
+    return F.regexp_replace(text, f"[{TROUBLESOME}]", " ")
 
 
 def has_content(text: Column | str) -> Column:

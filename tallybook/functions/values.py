@@ -12,13 +12,7 @@ ISO_DATE = "yyyy-MM-dd"
 DATE_FORMATS = (ISO_DATE, "M/d/yyyy")
 
 # The digits that each part of a format stands for. Years before 1900 are typing errors.
-_DATE_PARTS = {
-    "yyyy": r"(?<year>19\d{2}|[2-9]\d{3})",
-    "MM": r"(?<month>\d{2})",
-    "M": r"(?<month>\d{1,2})",
-    "dd": r"(?<day>\d{2})",
-    "d": r"(?<day>\d{1,2})",
-}
+_DATE_PARTS = {"yyyy": r"((?:19|[2-9]\d)\d\d)", "MM": r"(\d\d)", "M": r"(\d\d?)", "dd": r"(\d\d)", "d": r"(\d\d?)"}
 
 
 def read_amount(text: Column | str) -> Column:
@@ -35,11 +29,14 @@ def read_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Colu
 
 
 def _as_iso(text: Column, date_format: str) -> Column:
+    """Text of this format as year-month-day, and null for other text. Spark's own parser would throw on each misfit."""
     parts = re.findall(r"yyyy|MM?|dd?|.", date_format)
-    if sorted(part[0] for part in parts if part in _DATE_PARTS) != ["M", "d", "y"]:
+    units = [part[0] for part in parts if part in _DATE_PARTS]
+    if sorted(units) != ["M", "d", "y"]:
         raise ValueError(f"The date format {date_format} must have yyyy, M or MM, and d or dd, each once")
     shape = "^" + "".join(_DATE_PARTS.get(part, re.escape(part)) for part in parts) + r"\z"
-    iso = text if date_format == ISO_DATE else F.regexp_replace(text, shape, "${year}-${month}-${day}")
+    reordered = "-".join(f"${units.index(unit) + 1}" for unit in "yMd")
+    iso = text if date_format == ISO_DATE else F.regexp_replace(text, shape, reordered)
     return F.when(text.rlike(shape), iso)
 
 
@@ -49,6 +46,7 @@ def read_whole_number(text: Column) -> Column:
 
 
 def read_client_id(text: Column | str) -> Column:
+    """A whole number, with or without spaces around it."""
     return read_whole_number(F.trim(text))
 
 
@@ -58,6 +56,7 @@ def is_unreadable(text: Column | str, value: Column | str) -> Column:
 
 
 def money_or_zero(amount: Column | str) -> Column:
+    """The amount in the type of a sum, and 0 for null."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY_SUM)
 
 

@@ -142,7 +142,7 @@ def best_matches(records: DataFrame, model: MatchModel, min_probability: float)
     weight = F.lit([model.weight(pattern) for pattern in PATTERNS])[F.col("pattern")]
     best = links.groupBy("id").agg(*[F.max_by(column, weight).alias(column) for column in ("pattern", "first")])
     partners = records.select(F.col("id").alias("first"), F.col("record").alias("partner"))
-    pairs = lookup(best.join(records.select("id", "record"), "id"), partners, "first", "inner")
+    pairs = lookup(materialized(best, "links"), partners, "first", "inner").join(records.select("id", "record"), "id")
     schema = "pattern int, agreement string, match_weight double, probability double"
     return lookup(pairs, local_table(records.sparkSession, scores, schema), "pattern", "inner").select(
         "record.*",

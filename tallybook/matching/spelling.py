@@ -10,7 +10,7 @@ be quadratic. Those are matched on wildcard patterns instead, at a cost per name
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.combine import stack
+from tallybook.operators.combine import stack, union_all
 from tallybook.operators.conform import named_rows
 from tallybook.scale.buckets import meet_in_buckets
 from tallybook.scale.lookup import lookup
@@ -40,10 +40,9 @@ def nearest_known(names: DataFrame, pattern_cost: float = 1.0) -> DataFrame:
     """
     names = materialized(names.withColumn("text", F.lower("full_name")), "names")
     unknown = names.where(~F.col("is_known"))
-    tasks = shuffle_partitions(names.sparkSession)
     targets = names.where("is_known").select(F.col("text").alias("target"), F.col("full_name").alias("suggestion"))
-    target_keys = _segment_buckets(targets.repartition(tasks, "suggestion"), "target", max_shift=0)
-    probe_keys = _segment_buckets(unknown.select("text").distinct().repartition(tasks, "text"), "text", max_shift=1)
+    target_keys = _segment_buckets(_spread(targets), "target", max_shift=0)
+    probe_keys = _segment_buckets(_spread(unknown.select("text")).distinct(), "text", max_shift=1)
 
     buckets = materialized(_shared_buckets(probe_keys, target_keys, pattern_cost), "buckets")
     candidates = meet_in_buckets(probe_keys, target_keys, buckets.where(~F.col("is_crowded"))).drop("bucket")
@@ -58,6 +57,14 @@ def nearest_known(names: DataFrame, pattern_cost: float = 1.0) -> DataFrame:
     return unknown.join(nearest, "text", "left").select("full_name", "nearest.suggestion", "nearest.distance")
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """Deal names over all tasks before each becomes many keys. Judging by their size, Spark would use too few.
+
+    Call `distinct` after this and not before, or Spark keeps only the shuffle of `distinct` and shrinks that.
+    """
+    return names.repartition(shuffle_partitions(names.sparkSession), *names.columns)
+
+
 def _numbers(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
@@ -91,11 +98,13 @@ def _segment_buckets(names: DataFrame, text: str, max_shift: int) -> DataFrame:
 
 def _shared_buckets(probe_keys: DataFrame, target_keys: DataFrame, pattern_cost: float) -> DataFrame:
     """The buckets with names on both sides. One is crowded if its pairs would cost more than its patterns."""
-    both = probe_keys.select("bucket", F.length("text").alias("length")).union(target_keys.select("bucket", F.lit(None)))
+    both = union_all([probe_keys.select("bucket", F.length("text").alias("length")), target_keys.select("bucket")])
     left, right = F.count("length"), F.count_if(F.isnull("length"))
     patterns_per_name = 2 * F.pow(F.max("length") + 1, 2)
     is_crowded = left.cast("double") * right > (left + right) * patterns_per_name * pattern_cost
-    sizes = both.groupBy("bucket").agg(left.alias("left_rows"), right.alias("right_rows"), is_crowded.alias("is_crowded"))
+    sizes = both.groupBy("bucket").agg(
+        left.alias("left_rows"), right.alias("right_rows"), is_crowded.alias("is_crowded")
+    )
     return sizes.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
 
 
@@ -114,7 +123,7 @@ def _wildcard_patterns(names: DataFrame, text: str) -> DataFrame:
     A wildcard has a place from 0 to twice the length: an even place lies between characters, and an odd one covers
     a character. The place after the last stands for no wildcard.
     """
-    distinct = names.distinct().repartition(shuffle_partitions(names.sparkSession), *names.columns)
+    distinct = _spread(names).distinct()
     none = 2 * F.length(text) + 1
     first, second = F.col("first"), F.col("second")
     places = distinct.withColumn("first", _numbers(0, none)).withColumn("second", _numbers(first, none))

@@ -1,7 +1,9 @@
 """From exported text to the columns and types of the store."""
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,23 +67,25 @@ def split_blank_names(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return documents.where(reason.isNull()), documents.withColumn("reason", reason).where(reason.isNotNull())
 
 
-def cast_columns(documents: DataFrame, fields: Collection[str], date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+def cast_columns(
+    documents: DataFrame, fields: Collection[str], date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Give the amounts and dates among `fields` their types, and add `unreadable`: true if one of them would not read.
 
     Where there is a `sales_tax` column, it stands in for a null `tax`.
     """
     if "tax" in fields and "sales_tax" in documents.columns:
         documents = documents.withColumn("tax", F.coalesce("tax", "sales_tax")).drop("sales_tax")
+    return documents.withColumns(_typed_columns(tuple(fields), tuple(date_formats)))
+
+
+@cache
+def _typed_columns(fields: tuple[str, ...], date_formats: tuple[str, ...]) -> dict[str, Column]:
+    """Kept, because they take a thousand calls into the JVM to build, and a stream needs them for every batch."""
     values = {field: read_amount(field) for field in INVOICES.amounts if field in fields}
     values |= {field: read_date(field, date_formats) for field in DATE_FIELDS if field in fields}
-
-    # Two projections, so that each value is parsed once and then used for both its column and the flag.
-    parsed = documents.withColumns({f"_{field}": value for field, value in values.items()})
-    unreadable = F.lit(False)
-    for field in values:
-        unreadable |= is_unreadable(field, f"_{field}")
-    flagged = parsed.withColumn("unreadable", unreadable).drop(*values)
-    return flagged.withColumnsRenamed({f"_{field}": field for field in values})
+    failures = [is_unreadable(field, value) for field, value in values.items()]
+    return values | {"unreadable": reduce(operator.or_, failures, F.lit(False))}
 
 
 def keep_raw_values(export: DataFrame, kind: DocumentKind) -> DataFrame:

@@ -71,6 +71,18 @@ def conversion_by_cohort(estimates: DataFrame, invoices: DataFrame) -> DataFrame
     return cohorts.withColumnRenamed("month", "cohort")
 
 
+def retention_by_cohort(invoices: DataFrame) -> DataFrame:
+    """For the names first invoiced in each year: how many are invoiced in each later year, and for how much."""
+    years = _dated(invoices).groupBy("full_name", F.year("date_issued").alias("year"))
+    cohort = F.min("year").over(Window.partitionBy("full_name"))
+    active = years.agg(F.sum("total").alias("total")).withColumn("cohort", cohort)
+    cohorts = active.groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_later")).agg(
+        F.count("*").alias("customers"), sum_or_zero("total").alias("invoiced")
+    )
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("retention", F.col("customers") / cohort_size)
+
+
 def match_invoices_to_estimates(invoices: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each invoice beside the latest estimate that its client was issued on or before the same day."""
     key = ["full_name", "date_issued"]

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.text import plain_form
 from tallybook.operators.combine import union_all
-from tallybook.operators.conform import loaded_on, stamp_batch
+from tallybook.operators.conform import filter_batch, loaded_on, stamp_batch
 from tallybook.operators.reconcile import attach_join_date, distinct_names, first_estimate_date
-from tallybook.scale.lookup import lookup
+from tallybook.scale.lookup import lookup, narrowed
 from tallybook.schemas import CLIENT_DETAILS, CLIENT_FIELDS, DocumentKind
 
 
 def backfill_join_date(clients: DataFrame, estimates: DataFrame, load_date: date) -> DataFrame:
     """Give the clients loaded on one day the issue date of their earliest estimate, and null if they have none."""
-    dated = attach_join_date(clients, first_estimate_date(estimates, "date_issued"), "_first_estimate")
+    relevant = narrowed(estimates, filter_batch(clients, load_date), "full_name")
+    dated = attach_join_date(clients, first_estimate_date(relevant, "date_issued"), "_first_estimate")
     join_date = F.when(loaded_on(load_date), F.col("_first_estimate")).otherwise(F.col("join_date"))
     return dated.withColumn("join_date", join_date).drop("_first_estimate")
 
@@ -52,6 +53,19 @@ def upsert_documents(stored: DataFrame, winners: DataFrame, kind: DocumentKind)
     return union_all([kept, incoming]).select(*kept.columns)
 
 
+def without_double_loads(documents: DataFrame, kind: DocumentKind) -> DataFrame:
+    """Of rows that agree in their number and all their values, the one loaded first; `copies` counts them.
+
+    Rows without a number all stay, since two different jobs can well look alike.
+    """
+    stamps = [column for column in documents.columns if column not in kind.fields]
+    loaded = F.coalesce("ingested_time", F.col("ingested_date").cast("timestamp_ntz"))
+    numbered = documents.where(F.isnotnull(kind.number)).groupBy(*kind.fields)
+    firsts = numbered.agg(F.min(F.struct(loaded, *stamps)).alias("first"), F.count("*").alias("copies"))
+    unnumbered = documents.where(F.isnull(kind.number)).withColumn("copies", F.lit(1))
+    return firsts.select("*", "first.*").select(*unnumbered.columns).union(unnumbered)
+
+
 def name_variants(clients: DataFrame) -> DataFrame:
     """Stored names that differ from another only in case or spacing, as `(full_name, surviving_name)`.
 
@@ -60,12 +74,14 @@ def name_variants(clients: DataFrame) -> DataFrame:
     names = clients.groupBy("full_name").agg(F.max("client_id").alias("client_id"))
     names = names.withColumn("form", plain_form("full_name")).where(F.col("form") != "")
     preference = F.struct(F.isnull("client_id"), F.bitwise_not("client_id"), "full_name")
-    forms = names.groupBy("form").agg(F.min_by("full_name", preference).alias("surviving_name"), F.count("*").alias("n"))
-    grouped = lookup(names, forms.where(F.col("n") > 1), "form", "inner")
+    forms = names.groupBy("form").agg(
+        F.min_by("full_name", preference).alias("surviving_name"), F.count("*").alias("spellings")
+    )
+    grouped = lookup(names, forms.where(F.col("spellings") > 1), "form", "inner")
     return grouped.where(F.col("full_name") != F.col("surviving_name")).select("full_name", "surviving_name")
 
 
 def rename_documents(documents: DataFrame, variants: DataFrame) -> DataFrame:
     """Move documents to the surviving name."""
-    renamed = lookup(documents, variants, "full_name").withColumn("full_name", F.coalesce("surviving_name", "full_name"))
-    return renamed.drop("surviving_name")
+    matched = lookup(documents, variants, "full_name")
+    return matched.withColumn("full_name", F.coalesce("surviving_name", "full_name")).drop("surviving_name")

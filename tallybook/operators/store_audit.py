@@ -1,12 +1,15 @@
-"""Checks of stored documents: repeated numbers, missing numbers and sums that do not add up."""
+"""Checks of the stored tables: repeated or missing numbers, sums that do not add up, and outdated values."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.values import read_whole_number
 from tallybook.operators.combine import stack
+from tallybook.operators.conform import conform_documents
+from tallybook.operators.merges import newest_per_number
+from tallybook.operators.reconcile import UNREADABLE, attach_join_date, first_estimate_date
 from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
 from tallybook.schemas import MONEY_SUM, DocumentKind
@@ -43,6 +46,34 @@ def number_gaps(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     )
 
 
+def changes_since_load(stored: DataFrame, export: DataFrame, kind: DocumentKind) -> DataFrame:
+    """Each field in which a stored document differs from the newest readable export of its number, as text."""
+    fields = [field for field in kind.fields if field != kind.number]
+    readable = conform_documents(export.where(F.isnotnull(kind.number)), kind).where(~F.col(UNREADABLE))
+    newest = newest_per_number(readable, kind).select(kind.number, F.struct(*fields).alias("exported"))
+    compared = lookup(stored.select(kind.number, F.struct(*fields).alias("stored")), newest, kind.number, "inner")
+
+    def as_text(side: str) -> Column:
+        return F.array(*[F.col(side)[field].cast("string") for field in fields]).alias(f"{side}_value")
+
+    by_field = F.arrays_zip(F.lit(fields).alias("column_name"), as_text("stored"), as_text("exported"))
+    changed = compared.where(F.col("stored") != F.col("exported")).select(kind.number, F.inline(by_field))
+    return changed.where(~F.equal_null("stored_value", "exported_value")).distinct()
+
+
+def join_date_drift(clients: DataFrame, estimates: DataFrame) -> DataFrame:
+    """For each day on which clients were loaded, how many join dates a backfill would fill in, move and clear."""
+    stamped = clients.select("full_name", "join_date", F.to_date("ingested_time").alias("load_date"))
+    dated = attach_join_date(stamped, first_estimate_date(estimates, "date_issued"), "first_estimate")
+    stored, due = F.col("join_date"), F.col("first_estimate")
+    return dated.groupBy("load_date").agg(
+        F.count("*").alias("clients"),
+        F.count_if(stored.isNull() & due.isNotNull()).alias("to_fill"),
+        F.count_if(stored != due).alias("to_move"),
+        F.count_if(stored.isNotNull() & due.isNull()).alias("to_clear"),
+    )
+
+
 def load_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows, distinct names and value of each table and `ingested_date`. Clients have no value."""
     per_name = stack(tables, "target").groupBy("target", "ingested_date", "full_name")

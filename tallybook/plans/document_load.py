@@ -1,7 +1,6 @@
 """Appending exported documents to the store once they are checked. No client is added here."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,6 @@ from tallybook.operators.combine import union_all
 from tallybook.operators.conform import clean_columns, conform_documents, keep_raw_values, stamp_batch
 from tallybook.operators.reconcile import LOADED, UNKNOWN_CLIENT, UNREADABLE, check_documents, names_without_client
 from tallybook.plans.options import LoadOptions
-from tallybook.scale.concurrency import run_together
-from tallybook.scale.scratch import cached
 from tallybook.schemas import DocumentKind
 from tallybook.sources.local_rows import local_table
 from tallybook.sources.store import Store
@@ -32,31 +29,27 @@ def load_documents_month(
     Both take the place of whatever an earlier attempt left under these batches. A caller that already knows the
     names without a client passes them as `unstored`, which saves reading the client table.
     """
-    with cached(checked_export(store, kind, export, options, unstored)) as checked:
-        if options.strict:
-            refuse_rejects(checked, kind)
-        is_loaded = F.col("outcome") == LOADED
-        rejected = checked.where(~is_loaded).drop(UNREADABLE, UNKNOWN_CLIENT)
-        writes = [
-            partial(_store_documents, store, kind, checked.where(is_loaded), batches, options),
-            partial(store.replace_batches, kind.quarantine, rejected, batches),
-        ]
-        run_together(store.spark, writes)
+    checked = checked_export(store, kind, export, options, unstored)
+    if options.strict:
+        refuse_rejects(checked, kind)
+    table = F.when(F.col("outcome") == LOADED, kind.name).otherwise(kind.quarantine)
+    routed = stamp_batch(checked.drop(UNREADABLE, UNKNOWN_CLIENT), options.load_date).withColumn("table", table)
+    store.replace_batches_of([kind.name, kind.quarantine], routed, batches)
 
 
 def load_files_all_or_nothing(store: Store, kind: DocumentKind, export: DataFrame, options: LoadOptions) -> DataFrame:
     """Load each monthly file only if all of its rows are good, and return the verdicts, one row per file."""
     rows = export.withColumn("batch_id", file_batch())
-    with cached(checked_export(store, kind, rows, options).drop("raw")) as checked:
-        counts = checked.groupBy("batch_id", "file_year", "file_month").agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(UNREADABLE).alias("unreadable_rows"),
-            F.count_if(UNKNOWN_CLIENT).alias("unknown_client_rows"),
-            F.bool_and(F.col("outcome") == LOADED).alias("accepted"),
-        )
-        verdicts = counts.collect()
-        accepted = [verdict.batch_id for verdict in verdicts if verdict.accepted]
-        _store_documents(store, kind, checked.where(F.col("batch_id").isin(accepted)), accepted, options)
+    counts = checked_export(store, kind, rows, options).groupBy("batch_id", "file_year", "file_month").agg(
+        F.count("*").alias("rows_read"),
+        F.count_if(UNREADABLE).alias("unreadable_rows"),
+        F.count_if(UNKNOWN_CLIENT).alias("unknown_client_rows"),
+        F.bool_and(F.col("outcome") == LOADED).alias("accepted"),
+    )
+    verdicts = counts.collect()
+    accepted = [verdict.batch_id for verdict in verdicts if verdict.accepted]
+    documents = conform_documents(rows.where(F.col("batch_id").isin(accepted)), kind, options.date_formats)
+    store.replace_batches(kind.name, stamp_batch(documents.drop(UNREADABLE), options.load_date), accepted)
 
     written = store.read(kind.name, accepted).groupBy("batch_id").agg(F.count("*").alias("rows_written"))
     report = local_table(store.spark, verdicts, counts.schema).join(written, "batch_id", "left")
@@ -82,10 +75,3 @@ def checked_export(
 def refuse_rejects(checked: DataFrame, kind: DocumentKind) -> None:
     if rejects := dict(checked.where(F.col("outcome") != LOADED).groupBy("outcome").count().collect()):
         raise LoadRefused(f"Some {kind.name} cannot be loaded: {rejects}")
-
-
-def _store_documents(
-    store: Store, kind: DocumentKind, checked: DataFrame, batches: Collection[str], options: LoadOptions
-) -> None:
-    documents = checked.drop("outcome", "raw", UNREADABLE, UNKNOWN_CLIENT)
-    store.replace_batches(kind.name, stamp_batch(documents, options.load_date), batches)

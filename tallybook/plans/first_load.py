@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.errors import LoadRefused
-from tallybook.operators.combine import union_all
+from tallybook.operators.combine import stack, union_all
 from tallybook.operators.conform import blank_name_reason, clean_all_strings, conform_documents
 from tallybook.operators.conform import conform_first_snapshot, keep_raw_values, map_client_columns, map_columns
 from tallybook.operators.conform import stamp_batch
@@ -42,8 +42,7 @@ def run_first_load(store: Store, folder: ExportFolder, options: LoadOptions) ->
     """
     checks = [partial(History, folder, kind, options) for kind in DOCUMENT_KINDS]
     snapshot, *histories = run_together(store.spark, [partial(_read_snapshot, folder, options), *checks])
-    _store_clients(store, snapshot, options)
-    _store_histories(store, histories, options)
+    _store_all(store, snapshot, histories, options)
 
 
 def load_clients_full(store: Store, folder: ExportFolder, options: LoadOptions) -> None:
@@ -51,7 +50,7 @@ def load_clients_full(store: Store, folder: ExportFolder, options: LoadOptions)
 
     A name that is stored already is left alone. A missing snapshot is only a warning.
     """
-    _store_clients(store, _read_snapshot(folder, options), options)
+    _store_all(store, _read_snapshot(folder, options), [], options)
 
 
 def load_documents_full(store: Store, folder: ExportFolder, kind: DocumentKind, options: LoadOptions) -> None:
@@ -60,13 +59,12 @@ def load_documents_full(store: Store, folder: ExportFolder, kind: DocumentKind,
     Rows without a name are dropped. A file with a malformed record or an unreadable value is skipped whole, so that
     it can be corrected and loaded by a rerun. A rerun replaces the rows of each file that it accepts.
     """
-    _store_histories(store, [History(folder, kind, options)], options)
+    _store_all(store, None, [History(folder, kind, options)], options)
 
 
 def add_stub_clients(store: Store, documents: DataFrame, options: LoadOptions) -> None:
     """Give every name of the cleaned documents a client."""
-    stubs = stub_clients(documents, store.read("clients"))
-    store.append("clients", stamp_batch(stubs, options.load_date), [f"stubs-{options.load_date}"])
+    _add_clients(store, None, [documents], options)
 
 
 class History:
@@ -101,6 +99,7 @@ class History:
         return self._records.where(is_accepted).drop("outcome", "raw", MALFORMED)
 
     def store_documents(self, store: Store) -> None:
+        """Write the accepted files in place of their earlier rows. What other files brought before stays."""
         table, documents = self._kind.name, stamp_batch(self.accepted, self._options.load_date)
         if store.batches(table).issuperset(self._batches):
             replaced = F.col("file_path").isin([path for path in self._paths if path not in self._skipped])
@@ -108,6 +107,7 @@ class History:
         store.replace_batches(table, documents, self._batches)
 
     def store_findings(self, store: Store) -> None:
+        """Write the verdicts on the files, and the records that were set aside."""
         findings = {
             "history_files": self._report,
             "malformed_records": malformed_rows(self._records),
@@ -138,25 +138,32 @@ def _read_snapshot(folder: ExportFolder, options: LoadOptions) -> DataFrame | No
     return records
 
 
-def _store_clients(store: Store, records: DataFrame | None, options: LoadOptions) -> None:
-    if records is None:
-        return
-    clients = well_formed(records)
-    stored = store.read("clients").select(F.col("full_name").alias("stored_name")).distinct()
-    new = first_client_version(clients).join(stored, F.equal_null("full_name", "stored_name"), "left_anti")
-    new = stamp_batch(new.drop("file_path", "row_pos"), options.load_date)
-    repeated = stamp_batch(duplicate_name_clients(clients), options.load_date)
-    writes = [
-        partial(store.append, "clients", new, [SNAPSHOT_BATCH]),
-        partial(store.replace_batches, "dup_name_clients", repeated, [SNAPSHOT_BATCH]),
-        partial(store.replace_batches, "malformed_records", malformed_rows(records), [SNAPSHOT_BATCH]),
-    ]
-    run_together(store.spark, writes)
-
+def _store_all(store: Store, snapshot: DataFrame | None, histories: Sequence[History], options: LoadOptions) -> None:
+    """Documents wait for their clients. What is only reported depends on neither, and is written meanwhile."""
 
-def _store_histories(store: Store, histories: Sequence[History], options: LoadOptions) -> None:
     def store_tables() -> None:
-        add_stub_clients(store, union_all(history.accepted for history in histories), options)
+        _add_clients(store, snapshot, [history.accepted for history in histories], options)
         run_together(store.spark, [partial(history.store_documents, store) for history in histories])
 
-    run_together(store.spark, [store_tables, *(partial(history.store_findings, store) for history in histories)])
+    writes = [store_tables, *(partial(history.store_findings, store) for history in histories)]
+    if snapshot is not None:
+        repeated = stamp_batch(duplicate_name_clients(well_formed(snapshot)), options.load_date)
+        findings = {"dup_name_clients": repeated, "malformed_records": malformed_rows(snapshot)}
+        writes += [partial(store.replace_batches, table, rows, [SNAPSHOT_BATCH]) for table, rows in findings.items()]
+    run_together(store.spark, writes)
+
+
+def _add_clients(
+    store: Store, snapshot: DataFrame | None, documents: Sequence[DataFrame], options: LoadOptions
+) -> None:
+    """In one write, append the snapshot's clients that are not stored, and a stub for each other document name."""
+    known, added = store.read("clients").select("full_name"), {}
+    if snapshot is not None:
+        stored, is_stored = known.toDF("stored_name").distinct(), F.equal_null("full_name", "stored_name")
+        firsts = first_client_version(well_formed(snapshot).drop("file_path")).drop("row_pos")
+        added[SNAPSHOT_BATCH] = firsts.join(stored, is_stored, "left_anti")
+        known = known.union(well_formed(snapshot).select("full_name"))
+    if documents:
+        added[f"stubs-{options.load_date}"] = stub_clients(union_all(documents), known)
+    if added:
+        store.append("clients", stamp_batch(stack(added, "batch_id"), options.load_date), added)

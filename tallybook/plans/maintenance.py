@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.months import Month, file_batch, in_file
+from tallybook.functions.values import sum_or_zero
 from tallybook.operators import merges, monthly
 from tallybook.operators.combine import union_all
 from tallybook.operators.conform import cast_columns, conform_documents, filter_batch, keep_raw_values, stamp_batch
@@ -27,9 +28,10 @@ MONTHLY_TOTALS = "monthly_totals"
 
 def backfill_join_dates(store: Store, load_date: date) -> int:
     """Set the join date of the clients loaded on one day from their estimates, and return how many those are."""
-    updated = merges.backfill_join_date(store.read("clients"), store.read("estimates"), load_date)
-    store.rewrite("clients", updated)
-    selected = filter_batch(store.read("clients"), load_date).count()
+    per_batch = _rows_per_batch(filter_batch(store.read("clients"), load_date))
+    backfill = partial(merges.backfill_join_date, estimates=store.read("estimates"), load_date=load_date)
+    store.update("clients", backfill, per_batch)
+    selected = sum(per_batch.values())
     log.info("Set the join date of %d clients loaded on %s", selected, load_date)
     return selected
 
@@ -47,7 +49,9 @@ def merge_reexported(store: Store, export: DataFrame, options: LoadOptions, kind
     Rows without a number or with an unreadable value go to the quarantine. Clients are not checked.
     """
     outcome = F.when(F.isnull(kind.number), "no_number").when(F.col(UNREADABLE), UNREADABLE)
-    with cached(conform_documents(keep_raw_values(export, kind), kind).withColumn("outcome", outcome)) as rows:
+    checked = conform_documents(keep_raw_values(export, kind), kind, options.date_formats)
+    checked = checked.withColumns({"outcome": outcome, "raw": F.when(outcome.isNotNull(), F.col("raw"))})
+    with cached(checked) as rows:
         winners = merges.newest_per_number(rows.where(F.isnull("outcome")).drop("raw", "outcome", UNREADABLE), kind)
         winners = stamp_batch(winners, options.load_date).withColumn("batch_id", file_batch())
         set_aside = rows.where(F.isnotnull("outcome")).drop(UNREADABLE)
@@ -79,6 +83,18 @@ def consolidate_names(store: Store) -> DataFrame:
     return moved.fillna(0).withColumnRenamed("full_name", "old_name")
 
 
+def drop_double_loads(store: Store, kind: DocumentKind) -> DataFrame:
+    """Keep one row of each document that was loaded several times. Returns what each month of issue loses by that."""
+    store.rewrite(kind.name, merges.without_double_loads(store.read(kind.name), kind))
+    surplus = F.col("copies") - 1
+    return monthly.per_month(
+        store.last_written(kind.name).where(F.col("copies") > 1),
+        "date_issued",
+        F.sum(surplus).alias("rows_removed"),
+        sum_or_zero(F.col("total") * surplus).alias("value_removed"),
+    )
+
+
 def release_quarantined(store: Store, kind: DocumentKind, options: LoadOptions) -> DataFrame:
     """Load the quarantined documents whose client has been added since, and return them.
 
@@ -87,18 +103,19 @@ def release_quarantined(store: Store, kind: DocumentKind, options: LoadOptions)
     quarantine = store.read(kind.quarantine)
     waiting = quarantine.where(F.col("outcome") == UNKNOWN_CLIENT).select(*kind.fields, *LINEAGE)
     ready = materialized(lookup(waiting, distinct_names(store.read("clients")), "full_name", "left_semi"), "released")
-    batches = [row.batch_id for row in ready.select("batch_id").distinct().collect()]
-    if batches:
+    if batches := _rows_per_batch(ready):
         row = ["batch_id", "file_year", "file_month", "row_pos"]
         missing = ready.join(store.read(kind.name, batches), row, "left_anti")
         store.append(kind.name, stamp_batch(missing, options.load_date), batches)
-        store.replace_batches(kind.quarantine, store.read(kind.quarantine, batches).join(ready, row, "left_anti"), batches)
+        store.update(kind.quarantine, lambda rejected: rejected.join(ready, row, "left_anti"), batches)
     return ready
 
 
 def save_monthly_totals(store: Store) -> None:
     """Summarise all stored invoices per month of issue. The months loaded so far count as applied."""
-    store.rewrite(MONTHLY_TOTALS, monthly.invoice_totals(store.read("invoices")), store.batches("invoices"))
+    invoices = store.read("invoices")
+    summary = monthly.add_to_totals(monthly.invoice_totals(invoices), invoices.limit(0))
+    store.rewrite(MONTHLY_TOTALS, summary, store.batches("invoices"))
 
 
 def refresh_monthly_totals(store: Store, export: DataFrame, month: Month) -> DataFrame:
@@ -111,3 +128,8 @@ def refresh_monthly_totals(store: Store, export: DataFrame, month: Month) -> Dat
         saved = store.read(MONTHLY_TOTALS).select("month", "invoices_count", "total_invoices")
         store.rewrite(MONTHLY_TOTALS, monthly.add_to_totals(saved, typed.where(~F.col(UNREADABLE))), [str(month)])
     return store.read(MONTHLY_TOTALS)
+
+
+def _rows_per_batch(rows: DataFrame) -> dict[str | None, int]:
+    """One entry for each load that wrote some of these rows."""
+    return dict(rows.groupBy("batch_id").count().collect())

@@ -10,7 +10,7 @@ Each month is a batch, named like 2025-07. Besides the three main tables, a load
 
 import logging
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from tallybook.operators.conform import stamp_batch
 from tallybook.plans.delivery import Delivery
 from tallybook.plans.document_load import checked_export, load_documents_month, refuse_rejects
 from tallybook.plans.options import LoadOptions
-from tallybook.scale.concurrency import run_together
+from tallybook.scale.concurrency import once, run_together
 from tallybook.scale.scratch import materialized
 from tallybook.schemas import DOCUMENT_KINDS, ESTIMATES, LOAD_COUNTERS, MAIN_TABLES, DocumentKind
 from tallybook.sources.export_folder import ExportFolder
@@ -46,10 +46,18 @@ def run_month(
     return store.read(LOAD_COUNTS, [str(month)])
 
 
+def run_new_months(store: Store, folder: ExportFolder, options: LoadOptions) -> DataFrame:
+    """Load the unfinished months of the export folder in calendar order, and return the counts of all its months."""
+    months = folder.new_months()
+    for month in months:
+        run_month(store, folder, month, options)
+    return store.read(LOAD_COUNTS, [str(month) for month in months])
+
+
 def catch_up(
     store: Store, snapshot: DataFrame, exports: Mapping[DocumentKind, DataFrame], after: Month, options: LoadOptions
 ) -> DataFrame:
-    """Load every unfinished month later than `after`, and return the counts of all those later months.
+    """From export tables, load every unfinished month later than `after`, and return the counts of all those months.
 
     The outcome is that of loading them one by one in calendar order, but the work is that of a single load.
     """
@@ -68,6 +76,7 @@ class MonthlyLoad:
         self.store = store
         self.delivery = delivery
         self.options = options
+        self._newcomers = once(self._find_newcomers)
 
     def run(self, reload: bool = False) -> None:
         """Take the steps that the store does not show as done, or with `reload` all of them."""
@@ -81,9 +90,12 @@ class MonthlyLoad:
         if self.options.strict:
             self.refuse_bad_input()
 
-        self.add_clients()
-        steps = [partial(self.add_documents, kind) for kind in DOCUMENT_KINDS if is_due(kind.name, kind.quarantine)]
-        run_together(self.store.spark, [*steps, self.report_names, self.quarantine_malformed])
+        def add_rows() -> None:
+            self.add_clients()
+            kinds = [kind for kind in DOCUMENT_KINDS if is_due(kind.name, kind.quarantine)]
+            run_together(self.store.spark, [partial(self.add_documents, kind) for kind in kinds])
+
+        run_together(self.store.spark, [add_rows, self.report_names, self.quarantine_malformed])
         self.record_counts()
         log.info("Loaded %s", ", ".join(self.delivery.batches))
 
@@ -99,7 +111,7 @@ class MonthlyLoad:
         """Append the snapshot's clients who have an estimate and are not stored. Stored clients never change."""
         options, estimates = self.options, self.delivery.documents[ESTIMATES]
         new = reconcile.select_new_clients(
-            self._newcomers, estimates, self.delivery.snapshot, options.cleaned_fields, options.date_formats
+            self._newcomers(), estimates, self.delivery.snapshot, options.cleaned_fields, options.date_formats
         )
         self.store.append("clients", stamp_batch(new, options.load_date), self.delivery.batches)
 
@@ -112,10 +124,11 @@ class MonthlyLoad:
 
     def report_names(self) -> None:
         """Save the orphan estimates, and the new names that may be known ones in another case."""
-        new = self._newcomers.where(F.isnotnull("first_batch") & (F.col("full_name") != ""))
+        new = self._newcomers().where(F.isnotnull("first_batch") & (F.col("full_name") != ""))
 
         def report_orphans() -> None:
-            orphans = reconcile.orphan_estimates(self.delivery.documents[ESTIMATES], new.where(F.isnull("client_since")))
+            nowhere_known = new.where(F.isnull("client_since"))
+            orphans = reconcile.orphan_estimates(self.delivery.documents[ESTIMATES], nowhere_known)
             self._save("orphan_estimates", orphans.select("batch_id", "row_pos", "estimate_number", "full_name"))
 
         def report_case() -> None:
@@ -154,8 +167,7 @@ class MonthlyLoad:
         sums = [F.sum(counter).alias(counter) for counter in (*LOAD_COUNTERS, "value_added")]
         self._save(LOAD_COUNTS, union_all(tallies).groupBy("batch_id", "target").agg(*sums).fillna(0))
 
-    @cached_property
-    def _newcomers(self) -> DataFrame:
+    def _find_newcomers(self) -> DataFrame:
         """The one comparison with the whole client table. Every step works from its small result."""
         delivery = self.delivery
         names = reconcile.newcomers(delivery.documents, self.store.read("clients"), delivery.snapshot, delivery.batches)
@@ -163,7 +175,7 @@ class MonthlyLoad:
 
     @property
     def _unstored(self) -> DataFrame:
-        return self._newcomers.select("full_name", "client_since")
+        return self._newcomers().select("full_name", "client_since")
 
     def _save(self, table: str, rows: DataFrame) -> None:
         self.store.replace_batches(table, rows, self.delivery.batches)

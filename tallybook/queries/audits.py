@@ -43,6 +43,11 @@ def blank_name_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_kind(DataFolder(spark, data_dir).exports, export_audit.blank_names)
 
 
+def late_document_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their issue documents are exported, and so how long a monthly report keeps changing."""
+    return for_each_kind(DataFolder(spark, data_dir).exports, lambda rows, _: export_audit.arrival_delays(rows))
+
+
 def client_cleaning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each client field, what the two text cleaners change, empty or make equal."""
     return export_audit.cleaning_profile(DataFolder(spark, data_dir).snapshot)
@@ -71,6 +76,18 @@ def document_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_kind(DataFolder(spark, data_dir).documents, store_audit.amount_mismatches)
 
 
+def reexported_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored invoice values that a later export contradicts: a preview of what merging it would overwrite."""
+    data = DataFolder(spark, data_dir)
+    return store_audit.changes_since_load(data.invoices, data.export(INVOICES), INVOICES)
+
+
+def stale_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load days whose clients need a backfill, with the number of join dates that it would change."""
+    data = DataFolder(spark, data_dir)
+    return store_audit.join_date_drift(data.clients, data.estimates)
+
+
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in the stored invoice numbers, which point to invoices that were deleted or never loaded."""
     return store_audit.number_gaps(DataFolder(spark, data_dir).invoices, INVOICES)

@@ -113,3 +113,28 @@ SELECT lag(n) OVER (ORDER BY n) + 1 AS first_missing, n - 1 AS last_missing, n -
 FROM (SELECT CAST(invoice_number AS BIGINT) AS n FROM stored_invoices
       WHERE regexp_full_match(invoice_number, '[0-9]{1,18}'))
 QUALIFY missing_count > 0"""
+
+_EXPORTED_DOCUMENTS = """(SELECT 'estimates' AS kind, * FROM estimate_export
+    UNION ALL BY NAME SELECT 'invoices' AS kind, * FROM invoice_export)"""
+
+LATE_DOCUMENT_PROFILE = f"""
+SELECT kind, CAST(date_diff('month', date_issued, make_date(file_year, file_month, 1)) AS INT) AS months_late,
+    count(*) AS documents, {t.sum_or_zero("total")} AS value,
+    sum(documents) OVER (PARTITION BY kind ORDER BY months_late) / sum(documents) OVER (PARTITION BY kind)
+        AS share_arrived
+FROM {t.typed(_EXPORTED_DOCUMENTS, ["total"], ["date_issued"])} WHERE date_issued IS NOT NULL GROUP BY 1, 2"""
+
+_CHANGED_FIELD = """
+SELECT invoice_number, '<name>' AS column_name, CAST(s.<name> AS TEXT) AS stored_value,
+    CAST(n.<name> AS TEXT) AS exported_value
+FROM stored_invoices s JOIN newest n USING (invoice_number) WHERE s.<name> IS DISTINCT FROM n.<name>"""
+
+REEXPORTED_INVOICE_CHANGES = f"""
+WITH newest AS {t.NEWEST_INVOICES} {t.each(_CHANGED_FIELD, t.INVOICE_FIELDS.split(", ")[1:], " UNION ")}"""
+
+STALE_JOIN_DATES = """
+SELECT CAST(ingested_time AS DATE) AS load_date, count(*) AS clients,
+    count(due) FILTER (join_date IS NULL) AS to_fill, count(*) FILTER (join_date <> due) AS to_move,
+    count(join_date) FILTER (due IS NULL) AS to_clear
+FROM stored_clients
+LEFT JOIN (SELECT full_name, min(date_issued) AS due FROM stored_estimates GROUP BY 1) USING (full_name) GROUP BY 1"""

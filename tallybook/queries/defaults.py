@@ -6,6 +6,7 @@ from tallybook.functions.months import Month
 
 LAST_STORED_MONTH = Month(2025, 6)
 NEW_MONTH = Month(2025, 7)
+FORECAST_MONTH = Month(2025, 1)
 AS_OF = LAST_STORED_MONTH.last_day
 
 FIRST_LOAD_DATE = date(2025, 7, 11)

@@ -19,9 +19,7 @@ FROM stored_clients s LEFT JOIN newest n ON n.full_name = s.full_name
 UNION ALL SELECT {t.TEXT_FIELDS}, client_id, NULL, 'inserted' FROM newest WHERE NOT {t.name_in("stored_clients")}"""
 
 MERGE_REEXPORTED_INVOICES = f"""
-WITH winners AS (
-    SELECT * FROM {t.typed_invoices()} WHERE invoice_number IS NOT NULL AND NOT unreadable
-    QUALIFY row_number() OVER (PARTITION BY invoice_number ORDER BY file_year DESC, file_month DESC, row_pos DESC) = 1)
+WITH winners AS {t.NEWEST_INVOICES}
 SELECT {t.INVOICE_FIELDS},
     if(invoice_number IN (SELECT invoice_number FROM stored_invoices), 'replaced', 'inserted') AS change
 FROM winners
@@ -36,6 +34,13 @@ FROM (SELECT DISTINCT full_name AS old_name, {t.plain_form("full_name")} AS form
       FROM stored_clients)
 WHERE form <> '' AND old_name <> surviving_name"""
 
+REMOVE_DOUBLE_LOADS = f"""
+SELECT kind, {t.month("date_issued")} AS month, count(*) AS rows_removed, {t.sum_or_zero("total")} AS value_removed
+FROM (SELECT * FROM {t.STORED_DOCUMENTS} WHERE document_number IS NOT NULL
+      QUALIFY 1 < row_number() OVER (
+          PARTITION BY kind, document_number, full_name, subtotal, tax, total, {t.PAID}, date_issued, date_created))
+GROUP BY 1, 2"""
+
 REFRESH_MONTHLY_TOTALS = f"""
 SELECT {t.month("date_issued")} AS month, count(*) FILTER (NOT is_new) AS count_before,
     {t.sum_or_zero("total", "NOT is_new")} AS value_before, count(*) AS count_after,

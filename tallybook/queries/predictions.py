@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.functions.months import Month
 from tallybook.models import conversion, forecast, segments
-from tallybook.queries.defaults import AS_OF
+from tallybook.queries.defaults import AS_OF, FORECAST_MONTH
 from tallybook.sources.tables import DataFolder
 
 
@@ -16,10 +17,10 @@ def lead_conversion_model(spark: SparkSession, data_dir: str, year: int = AS_OF.
     return conversion.predict_conversion(leads, date(year, 1, 1), date(year, 12, 31))
 
 
-def monthly_value_forecast(spark: SparkSession, data_dir: str, first_month: date = date(AS_OF.year, 1, 1)) -> DataFrame:
-    """Six months of invoiced value per client state, forecast from earlier invoices, beside what really happened."""
+def monthly_value_forecast(spark: SparkSession, data_dir: str, month: Month = FORECAST_MONTH) -> DataFrame:
+    """Invoiced value per client state for six months from `month` on, as forecast and as it really turned out."""
     data = DataFolder(spark, data_dir)
-    return forecast.forecast_by_state(data.invoices, data.clients, first_month)
+    return forecast.forecast_by_state(data.invoices, data.clients, date(month.year, month.number, 1))
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -21,6 +21,11 @@ def lead_conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.conversion_by_cohort(data.estimates, data.invoices)
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new customers come back in the years after, and what that repeat business is worth."""
+    return funnel.retention_by_cohort(DataFolder(spark, data_dir).invoices)
+
+
 def invoice_to_estimate_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice beside its client's latest preceding estimate, to compare what was billed with what was quoted."""
     data = DataFolder(spark, data_dir)

@@ -83,3 +83,11 @@ SELECT CASE grouping(state, quarter) WHEN 0 THEN 'quarter' WHEN 1 THEN 'state' E
     count(*) AS invoices_count, {t.sum_or_zero("subtotal")} AS subtotal_sum, {t.sum_or_zero("tax")} AS tax_sum
 FROM (SELECT *, strftime(date_issued, '%Y-Q') || quarter(date_issued) AS quarter FROM {INVOICES_WITH_STATE})
 GROUP BY ROLLUP (state, quarter)"""
+
+CUSTOMER_RETENTION = f"""
+SELECT CAST(cohort AS INT) AS cohort, CAST(year(date_issued) - cohort AS INT) AS years_later,
+    count(DISTINCT full_name) AS customers, {t.sum_or_zero("total")} AS invoiced,
+    customers / first(customers) OVER (PARTITION BY cohort ORDER BY years_later) AS retention
+FROM (SELECT *, year(min(date_issued) OVER (PARTITION BY full_name)) AS cohort
+      FROM stored_invoices WHERE full_name IS NOT NULL AND date_issued IS NOT NULL)
+GROUP BY cohort, years_later"""

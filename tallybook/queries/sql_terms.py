@@ -116,6 +116,10 @@ NEW_ESTIMATES = f"(SELECT * FROM {typed_estimates()} WHERE {IN_NEW_MONTH})"
 NEW_INVOICES = f"(SELECT * FROM {typed_invoices()} WHERE {IN_NEW_MONTH})"
 READABLE_INVOICES = f"(SELECT * FROM {typed('invoice_export', ['total'], ['date_issued'])} WHERE NOT unreadable)"
 
+NEWEST_INVOICES = f"""(SELECT * FROM {typed_invoices()} WHERE invoice_number IS NOT NULL AND NOT unreadable
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY invoice_number ORDER BY file_year DESC, file_month DESC, row_pos DESC))"""
+
 STORED_DOCUMENTS = """(SELECT 'estimates' AS kind, estimate_number AS document_number, * FROM stored_estimates
     UNION ALL BY NAME SELECT 'invoices' AS kind, invoice_number AS document_number, * FROM stored_invoices)"""
 

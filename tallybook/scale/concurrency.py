@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,3 +18,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
         futures = [pool.submit(target) for target in targets]
     return [future.result() for future in futures]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Share a step between actions that run together: the first caller takes it, and the others get its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

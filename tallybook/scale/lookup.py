@@ -57,6 +57,15 @@ def lookup(
     return _join(spread, replicated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Drop the rows whose key is not in `wanted` if that takes no shuffle, and otherwise keep them all.
+
+    It saves work ahead of an aggregation whose result is going to be joined to `wanted` anyway.
+    """
+    keys = wanted.select(on)
+    return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else rows
+
+
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would fill over half a shuffle partition, and the number of slices it needs."""
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)

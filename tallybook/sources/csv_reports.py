@@ -1,6 +1,7 @@
 """Lists and reports as CSV, for people and their spreadsheets."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
@@ -17,6 +18,8 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+REPLACED_FOLDER = "_replaced"
+
 _CELL_TYPES = (BooleanType, DateType, NumericType, StringType, TimestampNTZType)
 
 # What Spark leaves in the folder of a report, finished or not.
@@ -26,22 +29,26 @@ _REPORT_FILE = re.compile(r"part-\d+-.*\.csv|_SUCCESS|_temporary")
 def write_csv_report(report: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write the rows in their order as CSV parts with a header, in place of an earlier report, and return them.
 
-    The report is computed in full before the earlier one is touched, so a query that fails leaves that intact. A
-    path that holds anything but a report is refused. Ask for a `single_file` only if one task can write it.
+    The report is written beside `path` and takes that name only when it is complete, so a job that fails leaves the
+    earlier one intact. Nothing is deleted: the earlier report is kept in `_replaced/` beside `path`, and a path that
+    holds anything but a report is refused. Ask for a `single_file` only if one task can write it.
     """
-    entries = FileSystem(report.sparkSession, path).entries(path)
-    foreign = [entry.name for entry in entries if not _REPORT_FILE.fullmatch(entry.name)]
-    if foreign:
+    files = FileSystem(report.sparkSession, path)
+    if foreign := [entry.name for entry in files.entries(path) if not _REPORT_FILE.fullmatch(entry.name)]:
         raise FileExistsError(f"{path} is not a report and will not be replaced: it holds {foreign[0]}")
 
+    parent, _, name = files.qualified(path).rpartition("/")
+    version = f"{name}-{uuid4().hex[:8]}"
     finished = checkpointed(report)
-    cells = _flat(finished.coalesce(1) if single_file else finished)
-    cells.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    _flat(finished.coalesce(1) if single_file else finished).write.options(**WRITE_OPTIONS).csv(f"{parent}/_{version}")
+    if files.exists(path):
+        files.rename(path, f"{parent}/{REPLACED_FOLDER}/{version}")
+    files.rename(f"{parent}/_{version}", path)
     return finished
 
 
 def _flat(report: DataFrame) -> DataFrame:
-    """Turn arrays and the like into text. Spark would refuse them, but only after clearing the earlier report."""
+    """Turn arrays and the like, which CSV cannot hold, into text. Columns go by position, since names may repeat."""
     is_flat = [isinstance(field.dataType, _CELL_TYPES) for field in report.schema]
     if all(is_flat):
         return report

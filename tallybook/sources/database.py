@@ -1,15 +1,22 @@
 """Tables in a relational database, over JDBC."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.scale.scratch import is_single_process
+from tallybook.sources.local_rows import empty_table
+
+log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.tallybook.jdbc"
 ROWS_PER_TRIP = 10_000
+APPEND_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -22,13 +29,11 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
-        """The database named by `spark.tallybook.jdbc.url`, `.user`, `.password` and `.connections`, if any."""
-        names = ("url", "user", "password", "connections")
-        settings = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in names}
-        if not settings["url"]:
-            return None
-        login = {name: settings[name] for name in ("user", "password") if settings[name]}
-        return cls(settings["url"], login, int(settings["connections"] or cls.max_connections))
+        """The database named by `spark.tallybook.jdbc.url`, `.user`, `.password`, `.driver` and `.connections`."""
+        names = ("url", "user", "password", "driver", "connections")
+        settings = {name: value for name in names if (value := spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None))}
+        url, connections = settings.pop("url", None), int(settings.pop("connections", cls.max_connections))
+        return cls(url, settings, connections) if url else None
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
@@ -38,15 +43,35 @@ class Database:
         # Derby would otherwise write its log into the working directory.
         system = spark.sparkContext._jvm.java.lang.System
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{uuid4().hex};create=true")
+        # More writers than this mostly wait for each other's locks.
+        return cls(f"jdbc:derby:memory:{uuid4().hex};create=true", max_connections=4)
 
     def append_table(self, table: str, rows: DataFrame) -> None:
-        """Append by column name, creating the table if it is absent.
+        """Append by column name, all or nothing, creating the table if it is absent.
 
-        Each partition is one transaction, so a task that fails leaves no rows behind.
+        Each task commits on its own, and one whose executor is lost just afterwards is run again. So the tasks write
+        to a staging table. Once that is seen to hold the right number of rows, one statement copies them over.
         """
-        writer = rows.write.options(batchsize=ROWS_PER_TRIP, numPartitions=self.max_connections)
-        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
+        spark, expected = rows.sparkSession, rows.count()
+        self._write(table, empty_table(spark, rows.schema))
+        spelling = {column.lower(): column for column in self.read_table(spark, table).columns}
+        rows = rows.toDF(*[spelling[column.lower()] for column in rows.columns])
+
+        with self._connection(spark) as connection:
+            statement, quote = connection.createStatement(), connection.getMetaData().getIdentifierQuoteString()
+            columns = ", ".join(quote + column.replace(quote, quote * 2) + quote for column in rows.columns)
+            for _ in range(APPEND_ATTEMPTS):
+                staging = f"tallybook_{uuid4().hex[:16]}"
+                self._write(staging, empty_table(spark, rows.schema))
+                try:
+                    self._write(staging, rows)
+                    if (staged := _row_count(statement, staging)) == expected:
+                        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                        return
+                    log.warning("%d rows were staged for %s instead of %d", staged, table, expected)
+                finally:
+                    statement.executeUpdate(f"DROP TABLE {staging}")
+        raise RuntimeError(f"Nothing was appended to {table}: no attempt staged every row exactly once")
 
     def read_table(
         self, spark: SparkSession, table: str, columns: Sequence[str] = ("*",), spread_by: str | None = None
@@ -66,3 +91,24 @@ class Database:
             if low is not None:
                 ranges = {"partitionColumn": spread_by, "lowerBound": str(low), "upperBound": str(high)}
         return read(dbtable=table, numPartitions=self.max_connections, **ranges).select(*columns)
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        writer = rows.write.options(batchsize=ROWS_PER_TRIP, numPartitions=self.max_connections)
+        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        java = spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            yield connection
+        finally:
+            connection.close()
+
+
+def _row_count(statement: JavaObject, table: str) -> int:
+    result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+    result.next()
+    return result.getLong(1)

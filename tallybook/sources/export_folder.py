@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallybook.functions.csv_text import BYTE_ORDER_MARK, COMMAS, NULL_TOKENS, SPECIAL_DIALECTS, Dialect
 from tallybook.functions.months import Month
-from tallybook.schemas import CLIENT_HEADERS, ESTIMATES, INVOICES, MALFORMED, DocumentKind, export_schema
+from tallybook.schemas import CLIENT_HEADERS, DOCUMENT_KINDS, ESTIMATES, INVOICES, MALFORMED, DocumentKind, export_schema
 from tallybook.sources.filesystem import Entry, FileSystem
 from tallybook.sources.local_rows import empty_table, local_table
 from tallybook.sources.long_files import split_into_records
@@ -111,6 +111,21 @@ class ExportFolder:
         names = [entry.name for entry in self._files.entries(f"{self.root}/{kind.name}")]
         return [f"{kind.name}/{name}" for name in names if name.endswith(".csv")]
 
+    def month_files(self, kind: DocumentKind) -> dict[str, Month]:
+        """The path and month of every file of one kind that is named after a month, at any depth."""
+        named = [re.fullmatch(r".*/(\d{4})-(1[0-2]|[1-9])\.csv", path) for path in self._walk(kind.name)]
+        return {match[0]: Month(int(match[1]), int(match[2])) for match in named if match}
+
+    def new_months(self) -> list[Month]:
+        """The months that have a file in their year's folder, where a monthly load looks, in calendar order."""
+        files = [(kind, *file) for kind in DOCUMENT_KINDS for file in self.month_files(kind).items()]
+        return sorted({month for kind, path, month in files if path == month_path(kind, month)})
+
+    def newest_snapshot_path(self) -> str:
+        """The client snapshot of the latest year, or that of the first load if no year has one."""
+        yearly = [path for path in self._walk("clients") if re.fullmatch(r"clients/\d{4}/Clients\.csv", path)]
+        return max(yearly, default=FIRST_SNAPSHOT)
+
     def read_export_folder(self, kind: DocumentKind) -> DataFrame:
         """All history files of one kind."""
         return self.read_files(self.history_paths(kind), kind.headers)

@@ -8,7 +8,9 @@ One job at a time may change a table.
 """
 
 import json
-from collections.abc import Collection, Mapping
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
@@ -21,6 +23,8 @@ from tallybook.schemas import STORE_SCHEMAS
 from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.local_rows import empty_table
 
+log = logging.getLogger(__name__)
+
 COMMIT_FILE = "_commit.json"
 ORIGINS_FILE = "_origins.json"
 
@@ -29,32 +33,46 @@ APPEND, REPLACE_BATCHES, REWRITE = "append", "replace_batches", "rewrite"
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write: where its rows lie, what it does to earlier rows, and the batches that it covers."""
 
     path: str
     mode: str
     batches: frozenset[str]
     schema: StructType
 
+    @classmethod
+    def from_record(cls, path: str, record: Mapping) -> "Commit":
+        return cls(path, record["mode"], frozenset(record["batches"]), StructType.fromJson(record["schema"]))
+
+    @property
+    def record(self) -> dict:
+        """The JSON form. It leaves out the path, so that a store can be moved."""
+        return {"mode": self.mode, "batches": sorted(self.batches), "schema": self.schema.jsonValue()}
+
 
 class Store:
-    """The tables under one root folder. Rows name the load that wrote them in `batch_id`."""
+    """The tables under one root folder. Rows name the load that wrote them, their batch, in `batch_id`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        origins = f"{self.root}/{ORIGINS_FILE}"
-        self._origins = json.loads(self._files.first_line(origins)) if self._files.exists(origins) else {}
+        self._origins = self._read_json(f"{self.root}/{ORIGINS_FILE}") or {}
         self._seen: dict[str, Commit] = {}
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, root: str, tables: Mapping[str, str]) -> "Store":
-        """A new store that starts as a copy of existing Parquet tables, given by name and path.
+    def copy_of(cls, spark: SparkSession, root: str, tables: Mapping[str, "str | Store"]) -> "Store":
+        """A new store that starts as a copy of existing tables, each from a Parquet path or from another store.
 
         The copy is made on write: no row is moved until a job rewrites its table, and the originals never change.
         """
-        origins = {table: FileSystem(spark, path).qualified(path) for table, path in tables.items()}
+        origins = {}
+        for table, source in tables.items():
+            if isinstance(source, Store):
+                commits = source._commits(table)
+            else:
+                commits = [Commit(FileSystem(spark, source).qualified(source), REWRITE, frozenset(), StructType())]
+            origins[table] = {commit.path: commit.record for commit in commits}
         FileSystem(spark, root).create_text(f"{root}/{ORIGINS_FILE}", json.dumps(origins))
         return cls(spark, root)
 
@@ -64,21 +82,8 @@ class Store:
         if table not in STORE_SCHEMAS and not commits:
             raise FileNotFoundError(f"The store at {self.root} has no table {table}")
         schema = STORE_SCHEMAS.get(table) or commits[-1].schema
-        if table in self._origins and batches is None and not any(commit.mode == REWRITE for commit in commits):
-            commits.insert(0, Commit(self._origins[table], REWRITE, frozenset(), schema))
-
-        paths_by_outdated: dict[frozenset[str], list[str]] = {}
-        replaced: frozenset[str] = frozenset()
-        for commit in reversed(commits):
-            current = commit.batches - replaced
-            if commit.mode == REWRITE:
-                paths_by_outdated.setdefault(replaced, []).append(commit.path)
-            elif current and (batches is None or current.intersection(batches)):
-                paths_by_outdated.setdefault(commit.batches & replaced, []).append(commit.path)
-            if commit.mode == REPLACE_BATCHES:
-                replaced |= commit.batches
-
-        scans = [self._scan(paths, schema, outdated) for outdated, paths in paths_by_outdated.items()]
+
+        scans = [self._scan(paths, schema, outdated) for outdated, paths in _folders_to_read(commits, batches).items()]
         rows = reduce(DataFrame.union, scans) if scans else empty_table(self.spark, schema)
         return rows if batches is None else rows.where(F.col("batch_id").isin(*batches))
 
@@ -87,16 +92,43 @@ class Store:
 
         Rows of a single batch need not bring a `batch_id`.
         """
-        self._write(table, rows, APPEND, batches)
+        self._write(table, _with_batch_id(rows, batches), APPEND, batches)
 
     def replace_batches(self, table: str, rows: DataFrame, batches: Collection[str]) -> None:
         """Like `append`, but the rows take the place of whatever these batches held before."""
-        self._write(table, rows, REPLACE_BATCHES, batches)
+        self._write(table, _with_batch_id(rows, batches), REPLACE_BATCHES, batches)
+
+    def replace_batches_of(self, tables: Sequence[str], rows: DataFrame, batches: Collection[str]) -> None:
+        """`replace_batches` for several tables in one pass over the rows. The column `table` says where each belongs.
+
+        The tables change one after the other, in the order given.
+        """
+        rows = _with_batch_id(rows, batches)
+        schema = rows.drop("table").schema
+        for table in tables:
+            _check_types(table, schema)
+        staging = f"{self.root}/_staging/{uuid4().hex}"
+        rows.write.partitionBy("table").parquet(staging)
+        for table in tables:
+            path, written = self._next_folder(table), f"{staging}/table={table}"
+            if self._files.exists(written):
+                self._files.rename(written, path)
+            self._commit(table, Commit(path, REPLACE_BATCHES, frozenset(batches), schema))
 
     def rewrite(self, table: str, rows: DataFrame, batches: Collection[str] = ()) -> None:
         """Replace the whole table. `rows` may be derived from it. `batches` are recorded as done in the same step."""
         self._write(table, rows, REWRITE, batches)
 
+    def update(self, table: str, change: Callable[[DataFrame], DataFrame], batches: Collection[str | None]) -> None:
+        """Replace the rows of some batches by what `change` makes of them, without rewriting the other batches.
+
+        None stands for rows from before the store, which have no batch. `change` then gets the whole table.
+        """
+        if None in batches:
+            self.rewrite(table, change(self.read(table)))
+        elif batches:
+            self.replace_batches(table, change(self.read(table, batches)), batches)
+
     def last_written(self, table: str) -> DataFrame:
         """The rows of a table's latest write, with any further columns that the job put beside them."""
         commit = self._commits(table)[-1]
@@ -107,11 +139,12 @@ class Store:
         return {batch for commit in self._commits(table) for batch in commit.batches}
 
     def tables(self) -> list[str]:
-        written = {entry.name for entry in self._files.entries(self.root) if entry.is_folder}
+        """The names of all tables that can be read."""
+        written = {entry.name for entry in self._files.entries(self.root) if entry.is_folder and entry.name[0] != "_"}
         return sorted({table for table in written if self._commits(table)} | set(STORE_SCHEMAS))
 
     def folders_in_use(self, table: str) -> list[str]:
-        """The folders that a read may open. The table's other folders can be removed when no job is running."""
+        """The folders that a read may open. The Parquet files in the table's other folders are no longer needed."""
         return [commit.path for commit in self._since_last_rewrite(table)]
 
     def _scan(self, paths: list[str], schema: StructType, outdated: frozenset[str] = frozenset()) -> DataFrame:
@@ -119,30 +152,66 @@ class Store:
         return rows.where(F.isnull("batch_id") | ~F.col("batch_id").isin(*outdated)) if outdated else rows
 
     def _write(self, table: str, rows: DataFrame, mode: str, batches: Collection[str]) -> None:
-        declared = {field.name: field.dataType for field in STORE_SCHEMAS.get(table, ())}
-        clashes = [field.name for field in rows.schema if declared.get(field.name, field.dataType) != field.dataType]
-        if clashes:
-            raise TypeError(f"Columns {clashes} do not have the types of table {table}")
-        if mode != REWRITE and "batch_id" not in rows.columns:
-            (batch,) = batches
-            rows = rows.withColumn("batch_id", F.lit(batch))
+        _check_types(table, rows.schema)
+        path = self._next_folder(table)
+        rows.write.parquet(path)
+        self._commit(table, Commit(path, mode, frozenset(batches), rows.schema))
 
+    def _next_folder(self, table: str) -> str:
         folder = f"{self.root}/{table}"
         numbers = [int(entry.name.partition("-")[0]) for entry in self._files.entries(folder) if entry.is_folder]
-        path = f"{folder}/{max(numbers, default=0) + 1:010d}-{uuid4().hex[:8]}"
-        rows.write.parquet(path)
-        record = {"mode": mode, "batches": sorted(batches), "schema": rows.schema.jsonValue()}
-        self._files.create_text(f"{path}/{COMMIT_FILE}", json.dumps(record))
+        return f"{folder}/{max(numbers, default=0) + 1:010d}-{uuid4().hex[:8]}"
+
+    def _commit(self, table: str, commit: Commit) -> None:
+        self._files.create_text(f"{commit.path}/{COMMIT_FILE}", json.dumps(commit.record))
+        self._seen[commit.path] = commit
+        log.debug("Changed %s by %s of %s", table, commit.mode, sorted(commit.batches))
 
     def _since_last_rewrite(self, table: str) -> list[Commit]:
         commits = self._commits(table)
-        return commits[max((index for index, commit in enumerate(commits) if commit.mode == REWRITE), default=0) :]
+        rewrites = [index for index, commit in enumerate(commits) if commit.mode == REWRITE]
+        return commits[max(rewrites, default=0) :]
 
     def _commits(self, table: str) -> list[Commit]:
-        paths = [entry.path for entry in self._files.entries(f"{self.root}/{table}") if entry.is_folder]
-        for path in paths:
-            if path not in self._seen and self._files.exists(f"{path}/{COMMIT_FILE}"):
-                record = json.loads(self._files.first_line(f"{path}/{COMMIT_FILE}"))
-                schema = StructType.fromJson(record["schema"])
-                self._seen[path] = Commit(path, record["mode"], frozenset(record["batches"]), schema)
-        return [self._seen[path] for path in paths if path in self._seen]
+        """The table's finished writes, oldest first, beginning with those of the table that it is a copy of."""
+        commits = [Commit.from_record(path, record) for path, record in self._origins.get(table, {}).items()]
+        for path in [entry.path for entry in self._files.entries(f"{self.root}/{table}") if entry.is_folder]:
+            if path not in self._seen and (record := self._read_json(f"{path}/{COMMIT_FILE}")):
+                self._seen[path] = Commit.from_record(path, record)
+            if path in self._seen:
+                commits.append(self._seen[path])
+        return commits
+
+    def _read_json(self, path: str) -> dict | None:
+        return json.loads(self._files.first_line(path)) if self._files.exists(path) else None
+
+
+def _folders_to_read(commits: Sequence[Commit], wanted: Collection[str] | None) -> dict[frozenset[str], list[str]]:
+    """The folders that may hold current rows of the wanted batches, grouped by the batches that are outdated there."""
+    folders = defaultdict(list)
+    replaced: frozenset[str] = frozenset()
+    for commit in reversed(commits):
+        current = commit.batches - replaced
+        if commit.mode == REWRITE:
+            # A rewritten table can hold rows of any batch, if it has batches at all.
+            if wanted is None or "batch_id" in commit.schema.names:
+                folders[replaced].append(commit.path)
+        elif current and (wanted is None or current.intersection(wanted)):
+            folders[commit.batches & replaced].append(commit.path)
+        if commit.mode == REPLACE_BATCHES:
+            replaced |= commit.batches
+    return folders
+
+
+def _with_batch_id(rows: DataFrame, batches: Collection[str]) -> DataFrame:
+    if "batch_id" in rows.columns:
+        return rows
+    if len(batches) != 1:
+        raise ValueError(f"Rows without a batch_id must belong to one batch, not to {sorted(batches)}")
+    return rows.withColumn("batch_id", F.lit(next(iter(batches))))
+
+
+def _check_types(table: str, schema: StructType) -> None:
+    declared = {field.name: field.dataType for field in STORE_SCHEMAS.get(table, ())}
+    if clashes := [field.name for field in schema if declared.get(field.name, field.dataType) != field.dataType]:
+        raise TypeError(f"Columns {clashes} do not have the types of table {table}")

@@ -1,12 +1,18 @@
-"""A data folder: the exports and the stored tables, each as `<name>.parquet`."""
+"""A data folder: the input of the named queries.
+
+It either holds each of `TABLE_SCHEMAS` as `<name>.parquet`, or it is a store that the loads built. A store has the
+export tables once `tallybook.plans.staging.stage_exports` has run.
+"""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.scale.scratch import scratch_folder
 from tallybook.schemas import CLIENT_COLUMNS, CLIENT_FIELDS, ESTIMATES, INVOICES, STAMPS, DocumentKind
 from tallybook.schemas import export_schema, stored_schema
+from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.store import Store
 
 TABLE_SCHEMAS = {
@@ -30,11 +36,12 @@ class DataFolder:
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
     def read_table(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        """One of `TABLE_SCHEMAS`."""
+        schema = TABLE_SCHEMAS[table]
+        if self._store:
+            return self._store.read(table.removeprefix("stored_")).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
     @property
     def clients(self) -> DataFrame:
@@ -73,5 +80,10 @@ class DataFolder:
 
     def working_copy(self, *tables: str) -> Store:
         """A new store in the shared scratch folder that starts with these stored tables, and is otherwise empty."""
-        origins = {table: self.path(f"stored_{table}") for table in tables}
+        origins = {table: self._store or f"{self.folder}/stored_{table}.parquet" for table in tables}
         return Store.copy_of(self.spark, scratch_folder(self.spark, "store"), origins)
+
+    @cached_property
+    def _store(self) -> Store | None:
+        is_store = FileSystem(self.spark, self.folder).exists(f"{self.folder}/clients")
+        return Store(self.spark, self.folder) if is_store else None

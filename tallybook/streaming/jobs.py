@@ -7,6 +7,7 @@ late. State therefore grows with the number of keys, and is kept in RocksDB, on
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from tallybook.operators.reconcile import UNREADABLE
 from tallybook.operators.versions import current_clients
 from tallybook.plans.document_load import load_documents_month
 from tallybook.plans.options import LoadOptions
-from tallybook.schemas import DocumentKind
+from tallybook.schemas import DOCUMENT_KINDS, DocumentKind
 from tallybook.sources.store import Store
+from tallybook.sources.tables import TABLE_SCHEMAS
+from tallybook.streaming.inbox import read_inbox
 from tallybook.streaming.keyed_table import KeyedTable
 
 STATE_ON_DISK = {
@@ -31,6 +34,16 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The tables that a stream can keep current, and the export tables from which each is made.
+STREAMED_TABLES = {
+    "estimates": ("estimate_export",),
+    "invoices": ("invoice_export",),
+    "invoice_value": ("invoice_export",),
+    "distinct_invoices": ("invoice_export",),
+    "client_versions": ("client_export",),
+    "client_status": ("estimate_export", "invoice_export"),
+}
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -49,12 +62,26 @@ class Streams:
 
     @property
     def client_versions(self) -> KeyedTable:
+        """The table that `track_client_versions` keeps."""
         return KeyedTable(self.store, "client_versions")
 
     @property
     def client_status(self) -> KeyedTable:
+        """The table that `track_client_status` keeps."""
         return KeyedTable(self.store, "client_status")
 
+    def follow_inbox(self, table: str, inbox: str, options: LoadOptions) -> StreamingQuery:
+        """Start the job for one of `STREAMED_TABLES`. The inbox has a folder of Parquet files for each export table."""
+        jobs = {
+            **{kind.name: partial(self.load, kind=kind, options=options) for kind in DOCUMENT_KINDS},
+            "invoice_value": self.track_invoice_value,
+            "distinct_invoices": self.pass_distinct_invoices,
+            "client_versions": self.track_client_versions,
+            "client_status": self.track_client_status,
+        }
+        spark, exports = self.store.spark, STREAMED_TABLES[table]
+        return jobs[table](*[read_inbox(spark, f"{inbox}/{export}", TABLE_SCHEMAS[export]) for export in exports])
+
     def load(self, export: DataFrame, kind: DocumentKind, options: LoadOptions) -> StreamingQuery:
         """Append documents to their table, or to its quarantine. Each batch is checked against the current clients."""
 
@@ -65,11 +92,14 @@ class Streams:
 
     def track_invoice_value(self, invoices: DataFrame) -> StreamingQuery:
         """Keep `invoice_value` current: the number and value of invoices per month of issue."""
-        totals = invoice_totals(_readable(invoices))
-        return self._start("invoice_value", totals, "complete", lambda rows, _: self.store.rewrite("invoice_value", rows))
+
+        def write(totals: DataFrame, _epoch: int) -> None:
+            self.store.rewrite("invoice_value", totals)
+
+        return self._start("invoice_value", invoice_totals(_readable(invoices)), "complete", write)
 
     def track_client_versions(self, snapshot: DataFrame) -> StreamingQuery:
-        """Keep `client_versions` at the newest version of each name. An older one that arrives later changes nothing."""
+        """Keep `client_versions` at the newest version of each name. An older one that comes late changes nothing."""
         table = self.client_versions
         return self._start(table.name, current_clients(snapshot), "update", table.upsert, STATE_ON_DISK)
 

@@ -100,13 +100,13 @@ class Interrupted(Exception):
 
 
 class DyingStore(Store):
-    """A store whose job dies as it turns to one table."""
+    """A store whose job dies just before its write to one table would count."""
 
     def __init__(self, store: Store, fatal_table: str):
         super().__init__(store.spark, store.root)
         self._fatal_table = fatal_table
 
-    def _write(self, table, *arguments):
+    def _commit(self, table, commit):
         if table == self._fatal_table:
             raise Interrupted(table)
-        super()._write(table, *arguments)
+        super()._commit(table, commit)

@@ -3,7 +3,8 @@
 import pytest
 
 from tallybook.cli import COMMANDS, main
-from tests.support import read_report, write_files
+from tallybook.streaming.jobs import Streams
+from tests.support import read_report, rows_of, table, write_files
 
 FILES = {
     "clients/clients.csv": "Customer,Email Address\nAnn,ann@x.example\n",
@@ -40,6 +41,46 @@ def test_from_the_first_load_to_the_reports(run, tmp_path):
     assert read_report(output / "sum_invoices_per_month")[1:] == [["2025-06", "2.00"], ["2025-07", "3.00"]]
 
 
+def test_catching_up_correcting_and_querying_a_store(run, store, tmp_path):
+    def query(arguments):
+        assert run(f"query {arguments} --output", "--data", str(tmp_path / "store")) == 0
+        return sorted(read_report(tmp_path / "output")[1:])
+
+    invoices = "Invoice #,Client Name,Total,Date Issued,Payment Received Less Refunds\n"
+    files = {
+        "invoices/2025-6.csv": invoices + "1,ANN,9,6/1/2025,\n" * 2 + "2,Ann,5,6/2/2025,\n",
+        "clients/2026/Clients.csv": "Name,City\nBo,Elmton\nCy,\n",
+        "estimates/2026/2026-1.csv": "Client Name\nCy\nCyy\n",
+        "invoices/2026/2026-1.csv": "Client Name\n",
+    }
+    write_files(tmp_path / "exports", files)
+    assert run("first-load --exports --store --rename Customer Name") == 0
+    assert run("catch-up --exports --store") == 0
+    assert store.batches("load_counts") == {"2025-07", "2026-01"}
+
+    write_files(tmp_path / "exports", {"invoices/2025-6.csv": invoices + "2,Ann,5,6/2/2025,4\n"})
+    assert run("merge-invoices --exports --store --months 2025-5") == 1
+    assert run("merge-invoices --exports --store --months 2025-6") == 0
+    assert run("merge-clients --exports --store") == 0
+    assert run("merge-names --store --output") == 0
+    assert run("remove-doubles --store") == 0
+    assert rows_of(store.read("clients"), "full_name", "city") == [("ANN", None), ("Bo", "Elmton"), ("Cy", None)]
+
+    assert run("stage-exports --exports --store") == 0
+    assert [row[:3] for row in query("receivables_aging --as-of 2025-07-01")] == [["ANN", "2", "10.00"]]
+    assert [row[2] for row in query("orphan_estimates --month 2026-1")] == ["Cyy"]
+    assert query("invoices_per_month") == [["2025-06", "2"], ["2025-07", "1"]]
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        query("client_overview --as-of 2025-07-01")
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, run, store, tmp_path):
+    for name, clients in {"estimate_export": ["Ann", "Bo"], "invoice_export": ["Ann"]}.items():
+        table(spark, name, [{"full_name": client} for client in clients]).write.parquet(f"{tmp_path}/inbox/{name}")
+    assert run("stream client_status --store", "--inbox", f"{tmp_path}/inbox") == 0
+    assert rows_of(Streams(store).client_status.read(), "full_name", "status") == [("Ann", "customer"), ("Bo", "lead")]
+
+
 def test_checking_an_export_folder(run, tmp_path):
     assert run("check-exports --exports --output") == 0
     months, malformed, repeated, headers = (

@@ -1,12 +1,15 @@
 """JDBC, against a database inside the test process. The passwords here are made up."""
 
 from collections import Counter
+from contextlib import nullcontext
+
+import pytest
 
 from tallybook.plans import database_copy
 from tallybook.schemas import LINEAGE, MAIN_TABLES
-from tallybook.sources.database import Database
+from tallybook.sources.database import APPEND_ATTEMPTS, Database
 from tallybook.sources.tables import DataFolder
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of, values_of
 
 
 def test_all_tables_survive_the_way_there_and_back(spark, awkward_dir, store):
@@ -19,6 +22,31 @@ def test_all_tables_survive_the_way_there_and_back(spark, awkward_dir, store):
         assert found == expected
 
 
+@pytest.mark.parametrize("lost_tasks", [1, APPEND_ATTEMPTS])
+def test_a_task_that_is_run_again_after_it_committed_doubles_no_row(spark, lost_tasks):
+    repeats = iter(range(lost_tasks))
+
+    class Unlucky(Database):
+        def _write(self, table, rows):
+            super()._write(table, rows)
+            if not rows.isEmpty() and next(repeats, None) is not None:
+                super()._write(table, rows.limit(1))
+
+    database, gives_up = Unlucky.in_process(spark), lost_tasks == APPEND_ATTEMPTS
+    with pytest.raises(RuntimeError, match="Nothing was appended") if gives_up else nullcontext():
+        database.append_table("numbers", spark.range(3))
+    assert values_of(database.read_table(spark, "numbers"), "id") == ([] if gives_up else [0, 1, 2])
+    catalog = rows_of(database.read_table(spark, "SYS.SYSTABLES"), "TABLETYPE", "TABLENAME")
+    assert [name for kind, name in catalog if kind == "T"] == ["NUMBERS"]
+
+
+def test_columns_are_matched_by_name_whatever_their_order_and_case(spark):
+    database = Database.in_process(spark)
+    database.append_table("pairs", spark.sql("SELECT 1 AS a, 2 AS b, 3 AS c"))
+    database.append_table("pairs", spark.sql("SELECT 6 AS C, 4 AS a"))
+    assert rows_of(database.read_table(spark, "pairs")) == [(1, 2, 3), (4, None, 6)]
+
+
 def test_a_read_is_parallel_and_shows_no_password(spark, awkward_dir):
     database = Database(Database.in_process(spark).url, {"user": "app", "password": "made-up"}, max_connections=3)
     database.append_table("invoices", DataFolder(spark, awkward_dir).invoices)

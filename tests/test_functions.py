@@ -33,6 +33,13 @@ def test_cleaning_also_strips(check):
     check(text.clean, {" Ann;": "Ann", "a\r\nb": "a  b", "\xa0Bo": "Bo", '%\0\t\\"': "", "a_b@x": "a b@x", None: None})
 
 
+def test_no_character_slips_through_the_shortcuts_of_the_cleaners(check):
+    spaces = str.maketrans(dict.fromkeys("\0\n\r\t'\"\\%_;", " "))
+    samples = [f"{chr(code)} a{chr(code)}b{chr(code)}" for code in range(0x3100)]
+    check(text.scrub, {sample: sample.translate(spaces) for sample in samples})
+    check(text.clean, {sample: sample.translate(spaces).strip() for sample in samples})
+
+
 def test_white_space_is_exactly_pythons(check):
     spaces = [character for character in map(chr, range(sys.maxunicode)) if character.isspace()]
     assert sorted(text.WHITE_SPACE) == spaces

@@ -212,4 +212,5 @@ def test_the_month_end_close_publishes_the_updated_store_and_can_be_run_again(st
     assert first == second
     assert {("backfill", "clients", "rows_selected", 2), ("contacts", "email_issues", "rows_written", 1)} < set(first)
     assert read_report(output / "reports/clients_per_month") == [["month", "clients_joined"], ["2025-06", "1"]]
-    assert [len(list((output / kind).iterdir())) for kind in ("contacts", "reports")] == [6, 7]
+    for pattern in ("[!_]*", "_replaced/*"):
+        assert [len(list((output / kind).glob(pattern))) for kind in ("contacts", "reports")] == [6, 7]

@@ -71,6 +71,14 @@ def test_a_sql_report_replaces_the_earlier_one_and_keeps_the_order_of_its_query(
     assert read_report(tmp_path) == [["client_id"], ["10"], ["9"]]
 
 
+def test_a_replaced_report_is_kept_and_no_draft_is_left(store, tmp_path):
+    for number in (1, 2):
+        publishing.sql_report(store, f"SELECT {number} AS n", f"{tmp_path}/report/")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "report"]
+    assert read_report(tmp_path / "report") == [["n"], ["2"]]
+    assert [read_report(earlier) for earlier in (tmp_path / "_replaced").iterdir()] == [[["n"], ["1"]]]
+
+
 def test_a_report_without_rows_still_has_its_header(store, tmp_path):
     publishing.sql_report(store, "SELECT city FROM clients WHERE false", str(tmp_path))
     assert read_report(tmp_path) == [["city"]]

@@ -46,6 +46,40 @@ def test_replacing_a_batch_leaves_the_others_of_the_same_write(store, names):
     assert (stored(store), store.batches("clients")) == ("d", {"1", "2"})
 
 
+def test_one_pass_replaces_a_batch_in_several_tables_even_by_nothing(store, names):
+    def route(table):
+        store.replace_batches_of(["clients", "others"], names("a1", "b1").withColumn("table", table), ["1"])
+        return stored(store), values_of(store.read("others"), "full_name")
+
+    assert route(F.expr("if(full_name = 'a', 'clients', 'others')")) == ("a", ["b"])
+    assert route(F.lit("clients")) == ("ab", [])
+
+
+def test_an_update_writes_only_its_batches(store, names):
+    def shout(rows):
+        return rows.withColumn("full_name", F.upper("full_name"))
+
+    store.append("clients", names("a1", "b2", "c3"), ["1", "2", "3"])
+    store.update("clients", shout, ["1"])
+    assert (stored(store), store.last_written("clients").count()) == ("Abc", 1)
+    store.update("clients", shout, [None])
+    assert stored(store) == "ABC"
+
+
+def test_rows_of_several_batches_must_say_which(store, names):
+    with pytest.raises(ValueError, match="batch_id"):
+        store.append("clients", names("a1").drop("batch_id"), ["1", "2"])
+
+
+def test_a_copy_of_a_store_and_its_original_go_their_own_ways(spark, tmp_path, store, names):
+    store.append("clients", names("a1", "b2"), ["1", "2"])
+    store.replace_batches("clients", names("c1"), ["1"])
+    copy = Store.copy_of(spark, str(tmp_path / "copy"), {"clients": store})
+    copy.replace_batches("clients", names("d2"), ["2"])
+    store.append("clients", names("e3"), ["3"])
+    assert (stored(store), stored(copy), stored(copy, ["1"])) == ("bce", "cd", "c")
+
+
 def test_batches_outlast_a_rewrite(store, names):
     store.append("clients", names("a1", "b2"), ["1", "2"])
     store.rewrite("clients", store.read("clients").withColumn("full_name", F.upper("full_name")))

@@ -18,8 +18,8 @@ from tests.support import Interrupted, rows_of, table, values_of
 
 
 class StoreThatDiesAfterWriting(Store):
-    def _write(self, *arguments):
-        super()._write(*arguments)
+    def _commit(self, *arguments):
+        super()._commit(*arguments)
         raise Interrupted
 
 
