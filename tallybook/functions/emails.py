@@ -16,10 +16,12 @@ ADDRESS_SEPARATOR = f"[{WHITE_SPACE_CLASS},;/<>]"
 
 
 def has_bad_email_chars(email: Column | str) -> Column:
+    """True if any character is not in `ADDRESS_CHARACTERS`, such as a comma, a space or a plus sign."""
     return F.rlike(email, F.lit(f"[^{ADDRESS_CHARACTERS}]"))
 
 
 def has_multiple_at(email: Column | str) -> Column:
+    """True for two or more @, which mostly means several addresses in one field."""
     return F.rlike(email, F.lit("@[^@]*+@"))
 
 

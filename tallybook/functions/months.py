@@ -27,6 +27,7 @@ class Month(NamedTuple):
 
     @property
     def last_day(self) -> date:
+        """The day as of which this month is reported."""
         return date(self.year, self.number, monthrange(self.year, self.number)[1])
 
 

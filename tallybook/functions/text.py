@@ -50,6 +50,7 @@ def has_content(text: Column | str) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """Null for the empty string, and any other text as it is."""
     return F.nullif(text, F.lit(""))
 
 

@@ -56,6 +56,7 @@ class MatchModel:
         return float(np.log2(ratios).sum())
 
     def probability(self, pattern: frozenset[str]) -> float:
+        """The chance that two rows with this pattern are one person."""
         odds = self.match_share / (1 - self.match_share) * 2 ** self.weight(pattern)
         return odds / (1 + odds)
 
@@ -119,7 +120,8 @@ def fit_match_model(pair_counts: Sequence[int], iterations: int = 200) -> MatchM
     is_match = (agrees.sum(axis=1) >= 2).astype(float)
     for _ in range(iterations):
         matches = counts * is_match
-        model = MatchModel(float((matches.sum() + 0.5) / (counts.sum() + 1)), chances(matches), chances(counts - matches))
+        match_share = float((matches.sum() + 0.5) / (counts.sum() + 1))
+        model = MatchModel(match_share, chances(matches), chances(counts - matches))
         is_match = np.array([model.probability(pattern) for pattern in PATTERNS])
     return model
 
@@ -133,7 +135,8 @@ def best_matches(records: DataFrame, model: MatchModel, min_probability: float)
     ]
     # A hash orders the records in the same way in every run, and its sign puts the stored ones first.
     order = F.shiftrightunsigned(F.xxhash64("record", *FIELDS), 1)
-    ranked = records.withColumn("rank", F.when(F.col("record.origin") == "stored", F.bitwise_not(order)).otherwise(order))
+    is_stored = F.col("record.origin") == "stored"
+    ranked = records.withColumn("rank", F.when(is_stored, F.bitwise_not(order)).otherwise(order))
     members = _by_pattern(ranked, [score[0] for score in scores]).select("pattern", "values", "id", "rank")
     groups = members.groupBy("pattern", "values").agg(F.min_by("id", "rank").alias("first"), F.count("*").alias("size"))
     groups = materialized(groups.where(F.col("size") > 1).drop("size"), "groups")
@@ -156,7 +159,8 @@ def best_matches(records: DataFrame, model: MatchModel, min_probability: float)
 def _by_pattern(records: DataFrame, numbers: Sequence[int]) -> DataFrame:
     """Each record once for each of these patterns in whose fields it has values, with the hash of those `values`."""
     rows = records.withColumn("pattern", F.explode(F.lit(list(numbers)).cast("array<int>")))
-    values = [F.when(F.getbit("pattern", F.lit(bit)) == 1, F.col(field)).otherwise(0) for bit, field in enumerate(FIELDS)]
+    in_pattern = {field: F.getbit("pattern", F.lit(bit)) == 1 for bit, field in enumerate(FIELDS)}
+    values = [F.when(in_pattern[field], F.col(field)).otherwise(0) for field in FIELDS]
     is_complete = reduce(operator.and_, map(F.isnotnull, values))
     return rows.where(is_complete).withColumn("values", F.xxhash64(*values))
 

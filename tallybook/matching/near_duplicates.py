@@ -120,5 +120,6 @@ def _split_by_rare_trigrams(members: DataFrame) -> DataFrame:
     frequencies = tokens.groupBy("bucket", "trigram").count()
     rarity = F.row_number().over(Window.partitionBy("bucket", "form").orderBy("count", "trigram"))
     ranked = lookup(tokens, materialized(frequencies, "frequencies"), ["bucket", "trigram"], "inner")
-    rarest = ranked.withColumn("rarity", rarity).where(F.col("rarity") <= F.col("size") - _fewest_shared(F.col("size")) + 1)
+    prefix_length = F.col("size") - _fewest_shared(F.col("size")) + 1
+    rarest = ranked.withColumn("rarity", rarity).where(F.col("rarity") <= prefix_length)
     return rarest.select(F.xxhash64("bucket", "trigram").alias("bucket"), *_MEMBER)

@@ -13,7 +13,9 @@ from tallybook.operators.accounts import UNKNOWN_STATE
 from tallybook.operators.funnel import CONVERSION_DAYS, days_to_conversion
 from tallybook.scale.scratch import materialized
 
-PREDICTORS = ("size", "is_priced", "is_taxed", "is_backdated", "variants", "has_email", "has_phone", "has_address", "state")
+ESTIMATE_PREDICTORS = ("size", "is_priced", "is_taxed", "is_backdated", "variants")
+CLIENT_PREDICTORS = ("has_email", "has_phone", "has_address", "state")
+PREDICTORS = (*ESTIMATE_PREDICTORS, *CLIENT_PREDICTORS)
 
 # States are hashed into this many slots, so the model keeps its size however many spellings there are.
 FEATURE_SLOTS = 1024

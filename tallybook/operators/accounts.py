@@ -59,4 +59,5 @@ def tax_by_state(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     quarters = quarters.withColumn("quarter", F.date_format("quarter", "yyyy-'Q'Q"))
 
     # Unlike a rollup, this yields the overall row even without invoices. The levels share the shuffles above.
-    return stack({"quarter": quarters, "state": quarters.groupBy("state").agg(*sums), "all": quarters.agg(*sums)}, "level")
+    levels = {"quarter": quarters, "state": quarters.groupBy("state").agg(*sums), "all": quarters.agg(*sums)}
+    return stack(levels, "level")

@@ -11,8 +11,17 @@ from pyspark.sql.types import StringType, StructType
 
 from tallybook.functions.text import clean, has_content, scrub, strip
 from tallybook.functions.values import DATE_FORMATS, is_unreadable, read_amount, read_client_id, read_date
-from tallybook.schemas import CLEANED_CLIENT_FIELDS, CLIENT_HEADERS, DATE_FIELDS, ESTIMATES, INVOICES, LINEAGE
-from tallybook.schemas import MALFORMED, DocumentKind, export_schema
+from tallybook.schemas import (
+    CLEANED_CLIENT_FIELDS,
+    CLIENT_HEADERS,
+    DATE_FIELDS,
+    ESTIMATES,
+    INVOICES,
+    LINEAGE,
+    MALFORMED,
+    DocumentKind,
+    export_schema,
+)
 
 
 def add_missing_columns(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -28,6 +37,7 @@ def map_columns(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def map_client_columns(records: DataFrame) -> DataFrame:
+    """Snapshot records under the column names of `clients`."""
     return map_columns(records, CLIENT_HEADERS)
 
 
@@ -37,6 +47,7 @@ def map_estimate_columns(records: DataFrame) -> DataFrame:
 
 
 def map_invoice_columns(records: DataFrame) -> DataFrame:
+    """Invoice records under the column names of `invoices`."""
     return map_columns(records, INVOICES.headers)
 
 
@@ -116,4 +127,5 @@ def loaded_on(load_date: date) -> Column:
 
 
 def filter_batch(rows: DataFrame, load_date: date) -> DataFrame:
+    """The rows that were loaded on one day."""
     return rows.where(loaded_on(load_date))

@@ -20,15 +20,18 @@ def name_segments(estimates: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def clients_with_invoices(clients: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The rows of customers. Further invoices do not repeat a row."""
     return lookup(clients, distinct_names(invoices), "full_name", "left_semi")
 
 
 def clients_with_only_estimates(clients: DataFrame, estimates: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The rows of leads."""
     leads = name_segments(estimates, invoices).where(~F.col("is_customer")).select("full_name")
     return lookup(clients, leads, "full_name", "left_semi")
 
 
 def valid_contacts(clients: DataFrame) -> DataFrame:
+    """The name and address of each client row whose address a mailing list accepts."""
     return clients.select("full_name", "email_address").where(is_valid_email("email_address"))
 
 
@@ -46,6 +49,7 @@ def one_row_per_email(clients: DataFrame) -> DataFrame:
 
 
 def customer_contacts(clients: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The mailing list of customers, one row per address."""
     return one_row_per_email(clients_with_invoices(valid_contacts(clients), invoices))
 
 
@@ -55,18 +59,22 @@ def lead_contacts(clients: DataFrame, estimates: DataFrame, invoices: DataFrame)
 
 
 def all_contacts(clients: DataFrame) -> DataFrame:
+    """The mailing list of all clients, with or without documents, one row per address."""
     return one_row_per_email(valid_contacts(clients))
 
 
 def missing_email_clients(clients: DataFrame) -> DataFrame:
+    """The rows with a null address. An empty one or a placeholder is not missing."""
     return clients.where(F.isnull("email_address"))
 
 
 def malformed_email_clients(clients: DataFrame) -> DataFrame:
+    """The rows whose address holds a forbidden character, repeats included."""
     return clients.where(has_bad_email_chars("email_address"))
 
 
 def multi_email_clients(clients: DataFrame) -> DataFrame:
+    """One row for each address field that holds several @."""
     return one_row_per_email(clients.where(has_multiple_at("email_address")))
 
 

@@ -30,18 +30,22 @@ def order_report(report: DataFrame, *columns: str) -> DataFrame:
 
 
 def clients_per_month(clients: DataFrame) -> DataFrame:
+    """The client rows per month of joining. Those without a join date are left out."""
     return per_month(clients.where(F.isnotnull("join_date")), "join_date", F.count("*").alias("clients_joined"))
 
 
 def estimates_per_month(estimates: DataFrame) -> DataFrame:
+    """The estimates per month of issue. Each revision counts."""
     return per_month(estimates, "date_issued", F.count("*").alias("estimates_count"))
 
 
 def invoices_per_month(invoices: DataFrame) -> DataFrame:
+    """The invoices per month of issue."""
     return invoice_totals(invoices).select("month", "invoices_count")
 
 
 def invoice_value_per_month(invoices: DataFrame) -> DataFrame:
+    """The sum of the totals per month of issue; null if the month's invoices have none."""
     return invoice_totals(invoices).select("month", "total_invoices")
 
 

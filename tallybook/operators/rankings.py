@@ -29,6 +29,7 @@ def client_month_value(invoices: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def positive_client_months(client_months: DataFrame) -> DataFrame:
+    """Leave out the months in which a client's invoices and credits come to nothing, or less."""
     return client_months.where(F.col("total_value") > 0)
 
 

@@ -73,5 +73,6 @@ def checked_export(
 
 
 def refuse_rejects(checked: DataFrame, kind: DocumentKind) -> None:
+    """Raise `LoadRefused`, with the number of rows for each reason, unless every checked row would load."""
     if rejects := dict(checked.where(F.col("outcome") != LOADED).groupBy("outcome").count().collect()):
         raise LoadRefused(f"Some {kind.name} cannot be loaded: {rejects}")

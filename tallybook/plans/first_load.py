@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 
 from tallybook.errors import LoadRefused
 from tallybook.operators.combine import stack, union_all
-from tallybook.operators.conform import blank_name_reason, clean_all_strings, conform_documents
-from tallybook.operators.conform import conform_first_snapshot, keep_raw_values, map_client_columns, map_columns
-from tallybook.operators.conform import stamp_batch
+from tallybook.operators.conform import (
+    blank_name_reason,
+    clean_all_strings,
+    conform_documents,
+    conform_first_snapshot,
+    keep_raw_values,
+    map_client_columns,
+    map_columns,
+    stamp_batch,
+)
 from tallybook.operators.reconcile import LOADED, UNREADABLE, stub_clients
 from tallybook.operators.versions import duplicate_name_clients, first_client_version
 from tallybook.plans.options import LoadOptions

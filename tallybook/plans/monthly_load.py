@@ -139,6 +139,7 @@ class MonthlyLoad:
         run_together(self.store.spark, [report_orphans, report_case])
 
     def quarantine_malformed(self) -> None:
+        """Save the records that could not be split into fields."""
         if self.delivery.malformed is not None:
             self._save("malformed_records", self.delivery.malformed)
 

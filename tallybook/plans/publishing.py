@@ -11,8 +11,9 @@ from tallybook.operators import contacts, monthly, rankings
 from tallybook.operators.combine import stack
 from tallybook.scale.concurrency import run_together
 from tallybook.scale.scratch import cached
-from tallybook.schemas import CLIENT_COLUMNS, MONEY_SUM
+from tallybook.schemas import CLIENT_COLUMNS, KEYED_TABLES, MONEY_SUM
 from tallybook.sources.csv_reports import write_csv_report
+from tallybook.sources.keyed_table import KeyedTable
 from tallybook.sources.store import Store
 
 # Each list's operator, and the tables that it takes after the clients.
@@ -85,7 +86,8 @@ def sql_report(store: Store, query: str, path: str, args: Mapping[str, object] |
     Each table of the store becomes a temporary view under its name. `args` fill markers such as `:year`.
     """
     for table in store.tables():
-        store.read(table).createOrReplaceTempView(table)
+        rows = KeyedTable(store, table).read() if table in KEYED_TABLES else store.read(table)
+        rows.createOrReplaceTempView(table)
     # In parentheses only a query parses, so a statement that would change something is refused and not run.
     return write_csv_report(store.spark.sql(f"({query.strip().rstrip(';')}\n)", args=args), path)
 

@@ -4,7 +4,6 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallybook.functions.months import Month
 from tallybook.operators.conform import map_client_columns, map_columns

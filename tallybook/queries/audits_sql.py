@@ -49,7 +49,8 @@ WHERE kind <> 'clients' AND file_path <> first_seen_in GROUP BY ALL"""
 
 
 def _unreadable(kind: str, amounts: list[str]) -> str:
-    values = {name: t.amount(name) for name in amounts} | {name: t.day(name) for name in ("date_issued", "date_created")}
+    values = {name: t.amount(name) for name in amounts}
+    values |= {name: t.day(name) for name in ("date_issued", "date_created")}
     return " UNION ALL ".join(
         f"""SELECT '{kind}s' AS kind, row_pos, '{name}' AS column_name, {name} AS raw_value
             FROM {kind}_export WHERE trim({name}, ' ') <> '' AND {value} IS NULL"""

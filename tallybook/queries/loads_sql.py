@@ -31,7 +31,8 @@ def _well_formed(kind: str, path_pattern: str, prepare=str) -> str:
 
 def _history(kind: str) -> str:
     return f"""(SELECT * FROM {_TYPED[kind](_records(kind, f"{kind}/[^/]*", t.scrub))}
-        QUALIFY {t.IS_NAMED} AND NOT bool_or(malformed OR (unreadable AND {t.IS_NAMED})) OVER (PARTITION BY file_path))"""
+        QUALIFY {t.IS_NAMED}
+            AND NOT bool_or(malformed OR (unreadable AND {t.IS_NAMED})) OVER (PARTITION BY file_path))"""
 
 
 def _loads(clients: str) -> str:

@@ -26,28 +26,34 @@ def each(template: str, names, separator: str = ", ") -> str:
 
 
 def scrub(text: str) -> str:
+    """A space for each troublesome character."""
     return rf"""regexp_replace({text}, '[\x00\n\r\t''"\\%_;]', ' ', 'g')"""
 
 
 def strip(text: str) -> str:
+    """Without outer white space."""
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
 def clean(text: str) -> str:
+    """Scrubbed and stripped."""
     return strip(scrub(text))
 
 
 def plain_form(name: str) -> str:
+    """In lower case, with single spaces."""
     return f"regexp_replace({strip(f'lower({name})')}, '{SPACE}+', ' ', 'g')"
 
 
 def amount(text: str) -> str:
+    """The amount in the text, or null."""
     number = f"regexp_replace(trim({text}, ' '), '[$,]', '', 'g')"
     shape = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
     return f"CASE WHEN regexp_full_match({number}, '{shape}') THEN TRY_CAST({number} AS DECIMAL(18, 2)) END"
 
 
 def day(text: str) -> str:
+    """The date in the text, or null."""
     trimmed = f"trim({text}, ' ')"
     year = "(19|[2-9][0-9])[0-9][0-9]"
     return f"""CAST(CASE
@@ -57,18 +63,22 @@ def day(text: str) -> str:
 
 
 def client_id(text: str) -> str:
+    """The id in the text, or null."""
     return f"CASE WHEN regexp_full_match({text}, ' *[0-9]{{1,18}} *') THEN TRY_CAST({text} AS BIGINT) END"
 
 
 def month(date: str) -> str:
+    """The month as yyyy-MM."""
     return f"strftime({date}, '%Y-%m')"
 
 
 def money(value: str) -> str:
+    """In the type of a sum of amounts."""
     return f"CAST({value} AS DECIMAL(28, 2))"
 
 
 def sum_or_zero(value: str, condition: str = "true") -> str:
+    """The sum over the rows that meet the condition, or 0."""
     return money(f"coalesce(sum({value}) FILTER ({condition}), 0)")
 
 
@@ -87,15 +97,18 @@ def typed(rows: str, amounts: list[str], dates: list[str]) -> str:
 
 
 def typed_estimates(rows: str = "estimate_export") -> str:
+    """Exported estimates with all values typed."""
     with_tax = f"(SELECT * REPLACE (coalesce(tax, sales_tax) AS tax) FROM {rows})"
     return typed(with_tax, ["subtotal", "tax", "total"], ["date_issued", "date_created"])
 
 
 def typed_invoices(rows: str = "invoice_export") -> str:
+    """Exported invoices with all values typed."""
     return typed(rows, ["subtotal", "tax", "total", PAID], ["date_issued", "date_created"])
 
 
 def cleaned_names(rows: str) -> str:
+    """The rows with a cleaned name."""
     return f"(SELECT * REPLACE ({clean('full_name')} AS full_name) FROM {rows})"
 
 

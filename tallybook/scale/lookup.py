@@ -4,7 +4,6 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 always an aggregate, such as the distinct client names, so hot keys are salted explicitly.
 """
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -16,9 +15,6 @@ from tallybook.scale.scratch import materialized
 from tallybook.scale.sizing import fits_broadcast, shuffle_partitions
 from tallybook.sources.local_rows import local_table
 
-# Any key that is not among this many most frequent ones holds at most 0.01% of the rows.
-HOT_KEYS_TRACKED = 10_000
-
 # The share of keys that is counted to find the hot ones. It decides where rows are joined, not which.
 PROBE_FRACTION = 0.01
 
@@ -67,12 +63,15 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
 
 
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would fill over half a shuffle partition, and the number of slices it needs."""
+    """The hash of each key that would fill over half a shuffle partition, and the number of slices it needs.
+
+    So there are fewer than two such keys per partition, whatever the size of the data.
+    """
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-    largest = probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(HOT_KEYS_TRACKED + 1)
-    counts = dict(largest.collect())
-    rows_per_slice = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
-    return {key: math.ceil(count / rows_per_slice) for key, count in counts.items() if count > max(rows_per_slice, 1)}
+    counts = probe.groupBy("key_hash").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    slices = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession))
+    return dict(counts.where((F.col("count") > 1) & (slices > 1)).select("key_hash", slices).collect())
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:

@@ -40,7 +40,9 @@ def ordered_scan(
     }
     if previous:
         added["previous"] = F.coalesce(F.lag(F.struct(*previous)).over(in_range), "_last_before")
-    return ranged.join(handovers, ["_range", *group], "left").withColumns(added).select(*rows.columns, *added)
+    # Each range was written as one file. Hashing would give some tasks several ranges, and others none.
+    one_per_task = ranged.repartitionById(max(len(ranged.inputFiles()), 1), "_range")
+    return one_per_task.join(handovers, ["_range", *group], "left").withColumns(added).select(*rows.columns, *added)
 
 
 def _handovers(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def is_single_process(spark: SparkSession) -> bool:
+    """True for a local session, whose tasks all see the same memory and disk."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 

@@ -25,4 +25,5 @@ def task_count(rows: DataFrame) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,8 +3,17 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 MONEY = DecimalType(18, 2)
 MONEY_SUM = DecimalType(28, 2)
@@ -93,6 +102,7 @@ class DocumentKind:
 
     @property
     def amounts(self) -> tuple[str, ...]:
+        """The columns that hold money."""
         return ("subtotal", "tax", "total", *self.payments)
 
     @property
@@ -116,6 +126,9 @@ INVOICES = DocumentKind("invoices", "invoice_number", INVOICE_HEADERS, payments=
 DOCUMENT_KINDS = (ESTIMATES, INVOICES)
 MAIN_TABLES = ("clients", "estimates", "invoices")
 
+# Streams keep these as a `KeyedTable`, of which only the latest row of each name counts.
+KEYED_TABLES = ("client_status", "client_versions")
+
 _POSITION_TYPES = {
     "file_id": LongType(),
     "file_year": IntegerType(),

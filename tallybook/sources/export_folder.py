@@ -22,7 +22,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallybook.functions.csv_text import BYTE_ORDER_MARK, COMMAS, NULL_TOKENS, SPECIAL_DIALECTS, Dialect
 from tallybook.functions.months import Month
-from tallybook.schemas import CLIENT_HEADERS, DOCUMENT_KINDS, ESTIMATES, INVOICES, MALFORMED, DocumentKind, export_schema
+from tallybook.schemas import (
+    CLIENT_HEADERS,
+    DOCUMENT_KINDS,
+    ESTIMATES,
+    INVOICES,
+    MALFORMED,
+    DocumentKind,
+    export_schema,
+)
 from tallybook.sources.filesystem import Entry, FileSystem
 from tallybook.sources.local_rows import empty_table, local_table
 from tallybook.sources.long_files import split_into_records
@@ -35,14 +43,16 @@ FIRST_SNAPSHOT = "clients/clients.csv"
 LONG_FILE_BYTES = 512 * 1024 * 1024
 
 # The low bits of `monotonically_increasing_id` count the rows of a task.
-_ROWS_PER_TASK = 1 << 33
+ROWS_PER_TASK = 1 << 33
 
 
 def snapshot_path(year: int) -> str:
+    """Where the monthly loads of a year find their client snapshot."""
     return f"clients/{year}/Clients.csv"
 
 
 def month_path(kind: DocumentKind, month: Month) -> str:
+    """Where a monthly load finds its estimates or invoices."""
     return f"{kind.name}/{month.year}/{month.year}-{month.number}.csv"
 
 
@@ -56,6 +66,7 @@ class Layout:
 
     @property
     def headers(self) -> list[str]:
+        """The column names in the header line."""
         escape = None if self.dialect.escape == '"' else self.dialect.escape
         line = self.header_line.removeprefix(BYTE_ORDER_MARK)
         return next(csv.reader([line], delimiter=self.dialect.separator, escapechar=escape)) or [""]
@@ -63,6 +74,8 @@ class Layout:
 
 @dataclass(frozen=True)
 class ExportFile:
+    """A file by its path in the export folder. It is its own only part, unless it is a folder of parts."""
+
     file_path: str
     parts: tuple[Entry, ...]
     layout: Layout
@@ -72,8 +85,8 @@ class ExportFolder:
     """Reads export files as text, each by its own header.
 
     Every reader returns the records with `file_path`, relative to the folder; `row_pos`, which rises through a file;
-    a column for each known header, null where a file lacks it; and `malformed_text`, which is the raw record if it has more
-    or fewer fields than its header, and null otherwise.
+    a column for each known header, null where a file lacks it; and `malformed_text`, which is the raw record if it has
+    more or fewer fields than its header, and null otherwise.
 
     `dialects` maps path patterns to the dialect of files that are not plain CSV. `header_aliases` maps other
     spellings of a header to the known one.
@@ -95,15 +108,19 @@ class ExportFolder:
         self._long_file_bytes = long_file_bytes
 
     def has_file(self, file_path: str) -> bool:
+        """True if this path exists in the folder."""
         return self._files.exists(f"{self.root}/{file_path}")
 
     def read_client_snapshot(self, file_path: str = FIRST_SNAPSHOT) -> DataFrame:
+        """The records of a snapshot of all clients; by default that of the first load."""
         return self.read_files([file_path], CLIENT_HEADERS)
 
     def read_month_estimates(self, month: Month) -> DataFrame:
+        """The estimates of a new month."""
         return self.read_files([month_path(ESTIMATES, month)], ESTIMATES.headers)
 
     def read_month_invoices(self, month: Month) -> DataFrame:
+        """The invoices of a new month."""
         return self.read_files([month_path(INVOICES, month)], INVOICES.headers)
 
     def history_paths(self, kind: DocumentKind) -> list[str]:
@@ -144,7 +161,7 @@ class ExportFolder:
 
         records = reduce(DataFrame.union, scans or [empty_table(self.spark, export_schema(*common, *known_headers))])
         tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-        values = [f"CASE WHEN `{header}` NOT IN ({tokens}) THEN `{header}` END AS `{header}`" for header in known_headers]
+        values = [f"CASE WHEN `{name}` NOT IN ({tokens}) THEN `{name}` END AS `{name}`" for name in known_headers]
         return self._located(records, files).selectExpr("file_path", "row_pos", MALFORMED, *values)
 
     def to_archive(self) -> tuple[DataFrame, DataFrame]:
@@ -206,7 +223,7 @@ class ExportFolder:
             columnPruning=False,
         )
         scan = reader.csv(_literal_paths(parts))
-        located = scan.selectExpr("_metadata.file_path", f"monotonically_increasing_id() % {_ROWS_PER_TASK}", "*")
+        located = scan.selectExpr("_metadata.file_path", f"monotonically_increasing_id() % {ROWS_PER_TASK}", "*")
         # Spark refuses a scan that needs no field but the raw text, so that text is made to depend on a field.
         raw_text = F.expr(f"CASE WHEN {MALFORMED} IS NOT NULL OR _c0 IS NULL THEN {MALFORMED} END")
         return located.toDF("uri", "row_pos", *positional).withColumn(MALFORMED, raw_text)
@@ -224,7 +241,7 @@ class ExportFolder:
             first_pos = 0
             for part in file.parts:
                 parts.append((self._files.uri(part.path), file.file_path, first_pos))
-                first_pos += max(part.size + 1, _ROWS_PER_TASK)
+                first_pos += max(part.size + 1, ROWS_PER_TASK)
         # This listing is no larger than the one Spark keeps for the scan itself.
         listing = F.broadcast(local_table(self.spark, parts, "uri string, file_path string, first_pos bigint"))
         file_path = F.coalesce("file_path", F.raise_error(F.concat(F.lit("A file that was not listed: "), "uri")))
@@ -233,6 +250,7 @@ class ExportFolder:
 
 
 def well_formed(records: DataFrame) -> DataFrame:
+    """The records that have as many fields as their header."""
     return records.where(F.isnull(MALFORMED)).drop(MALFORMED)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or folder in a listing. `path` is absolute, and `size` is in bytes."""
+
     name: str
     path: str
     is_folder: bool
@@ -28,6 +30,7 @@ class FileSystem:
         return self._path(qualified_path).toUri().toString()
 
     def exists(self, path: str) -> bool:
+        """True for a file or a folder."""
         return self._fs.exists(self._path(path))
 
     def entries(self, folder: str) -> list[Entry]:
@@ -62,6 +65,7 @@ class FileSystem:
         self.rename(draft, path)
 
     def make_folder(self, path: str) -> None:
+        """Create a folder with its parents, unless it exists."""
         self._fs.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:

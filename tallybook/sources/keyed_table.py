@@ -28,6 +28,7 @@ class KeyedTable:
             self.store.rewrite(self.name, self._latest())
 
     def read(self) -> DataFrame:
+        """The current row of each key."""
         return self._latest().drop("batch_id")
 
     def _latest(self) -> DataFrame:

@@ -7,7 +7,7 @@ it began inside. Chaining the blocks' outcomes, one row per block, then tells ea
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.functions.csv_text import Dialect
@@ -86,6 +86,6 @@ def _chained(steps: DataFrame, window: WindowSpec) -> DataFrame:
     return steps.withColumns(states).drop("flips", "fixed")
 
 
-def _joined_lines():
+def _joined_lines() -> Column:
     in_order = F.sort_array(F.collect_list(F.struct("row_pos", "text")))
     return F.array_join(in_order["text"], "\n").alias("text")

@@ -42,6 +42,7 @@ class Commit:
 
     @classmethod
     def from_record(cls, path: str, record: Mapping) -> "Commit":
+        """The opposite of `record`."""
         return cls(path, record["mode"], frozenset(record["batches"]), StructType.fromJson(record["schema"]))
 
     @property

@@ -10,8 +10,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.scale.scratch import scratch_folder
-from tallybook.schemas import CLIENT_COLUMNS, CLIENT_FIELDS, ESTIMATES, INVOICES, STAMPS, DocumentKind
-from tallybook.schemas import export_schema, stored_schema
+from tallybook.schemas import (
+    CLIENT_COLUMNS,
+    CLIENT_FIELDS,
+    ESTIMATES,
+    INVOICES,
+    STAMPS,
+    DocumentKind,
+    export_schema,
+    stored_schema,
+)
 from tallybook.sources.filesystem import FileSystem
 from tallybook.sources.store import Store
 
@@ -45,14 +53,17 @@ class DataFolder:
 
     @property
     def clients(self) -> DataFrame:
+        """The stored clients."""
         return self.read_table("stored_clients")
 
     @property
     def estimates(self) -> DataFrame:
+        """The stored estimates."""
         return self.read_table("stored_estimates")
 
     @property
     def invoices(self) -> DataFrame:
+        """The stored invoices."""
         return self.read_table("stored_invoices")
 
     @property
@@ -76,6 +87,7 @@ class DataFolder:
 
     @property
     def exports(self) -> dict[DocumentKind, DataFrame]:
+        """The exported documents of each kind."""
         return {kind: self.export(kind) for kind in EXPORT_TABLES}
 
     def working_copy(self, *tables: str) -> Store:

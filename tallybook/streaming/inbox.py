@@ -40,6 +40,7 @@ class Replay:
         self.stream = read_inbox(spark, self._inbox, table.schema, files_per_delivery)
 
     def deliver(self, count: int) -> None:
+        """Let the next deliveries arrive, as far as there are any."""
         for _ in range(min(count, len(self._waiting))):
             self._files.rename(self._waiting.pop(), f"{self._inbox}/{len(self._waiting)}")
 

@@ -22,10 +22,10 @@ from tallybook.operators.versions import current_clients
 from tallybook.plans.document_load import load_documents_month
 from tallybook.plans.options import LoadOptions
 from tallybook.schemas import DOCUMENT_KINDS, DocumentKind
+from tallybook.sources.keyed_table import KeyedTable
 from tallybook.sources.store import Store
 from tallybook.sources.tables import TABLE_SCHEMAS
 from tallybook.streaming.inbox import read_inbox
-from tallybook.streaming.keyed_table import KeyedTable
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -3,7 +3,6 @@
 import pytest
 
 from tallybook.cli import COMMANDS, main
-from tallybook.streaming.jobs import Streams
 from tests.support import read_report, rows_of, table, write_files
 
 FILES = {
@@ -74,11 +73,14 @@ def test_catching_up_correcting_and_querying_a_store(run, store, tmp_path):
         query("client_overview --as-of 2025-07-01")
 
 
-def test_a_stream_catches_up_with_its_inbox(spark, run, store, tmp_path):
-    for name, clients in {"estimate_export": ["Ann", "Bo"], "invoice_export": ["Ann"]}.items():
-        table(spark, name, [{"full_name": client} for client in clients]).write.parquet(f"{tmp_path}/inbox/{name}")
-    assert run("stream client_status --store", "--inbox", f"{tmp_path}/inbox") == 0
-    assert rows_of(Streams(store).client_status.read(), "full_name", "status") == [("Ann", "customer"), ("Bo", "lead")]
+def test_a_stream_catches_up_with_its_inbox_and_sql_sees_only_current_rows(spark, run, tmp_path):
+    for delivery in ({"estimate_export": "AB", "invoice_export": "C"}, {"invoice_export": "A"}):
+        for export, names in delivery.items():
+            rows = table(spark, export, [{"full_name": name} for name in names])
+            rows.write.mode("append").parquet(f"{tmp_path}/inbox/{export}")
+        assert run("stream client_status --store", "--inbox", f"{tmp_path}/inbox") == 0
+    assert run("sql --store --output", "SELECT full_name, status FROM client_status ORDER BY 1") == 0
+    assert read_report(tmp_path / "output")[1:] == [["A", "customer"], ["B", "lead"], ["C", "customer"]]
 
 
 def test_checking_an_export_folder(run, tmp_path):

@@ -148,6 +148,6 @@ class TestClusters:
     @pytest.mark.parametrize(("totals", "clusters"), [([5], 1), ([5, 5, 5], 1), ([5, 5, 900], 2)])
     def test_fewer_distinct_customers_than_clusters(self, spark, totals, clusters):
         day = date(2025, 1, 1)
-        rows = [{"full_name": str(name), "total": Decimal(total), "date_issued": day} for name, total in enumerate(totals)]
+        rows = [{"full_name": str(n), "total": Decimal(total), "date_issued": day} for n, total in enumerate(totals)]
         found = segments.value_clusters(table(spark, "stored_invoices", rows), day)
         assert len(set(values_of(found, "cluster"))) == clusters

@@ -84,11 +84,13 @@ def test_email_rules(check):
 
     expected = dict.fromkeys(["a@x.example", "A_b-9@x", "none", ""], [True, False, False])
     expected |= dict.fromkeys(["a+b@x", "a b@x", "a@x\n", "\xe9@x", "a^@x"], [False, True, False])
-    check(verdicts, expected | {"a@@x": [False, False, True], "a@x,\nb@x": [False, True, True], None: [False, None, None]})
+    expected |= {"a@@x": [False, False, True], "a@x,\nb@x": [False, True, True], None: [False, None, None]}
+    check(verdicts, expected)
 
 
 def test_addresses_in_free_text(check):
-    check(emails.addresses_in, {"Al <A@x.example>; b@y.z/a@X.example": ["a@x.example", "b@y.z"], "a@b @c.d e@.f g@h.": []})
+    check(emails.addresses_in, {"Al <A@x.example>; b@y.z/a@X.example": ["a@x.example", "b@y.z"]})
+    check(emails.addresses_in, {"a@b @c.d e@.f g@h.": []})
 
 
 @pytest.mark.parametrize(

@@ -81,11 +81,12 @@ class TestNearDuplicates:
 
     @pytest.mark.parametrize("crowded_bucket", [10_000, 1], ids=["plain", "split"])
     def test_short_names_and_a_large_family(self, spark, crowded_bucket):
-        pick = random.Random(0)
-        words = ["".join(pick.choices("abcdefghijklmnop\U0001f600", k=length)) for length in range(1, 25) for _ in "123"]
+        pick, letters = random.Random(0), "abcdefghijklmnop\U0001f600"
+        words = ["".join(pick.choices(letters, k=length)) for length in range(1, 25) for _ in "123"]
         names = [word + ending for word in words for ending in ("", "x", "xy", "xyz")]
         names += [f"Harbour View Property Group {number}" for number in range(150)]
-        names += [None, "", "Al", "AL", "aaa", "AAAA", *map("".join, product(["ann", "ANN"], [" ", "\xa0 "], ["lee", "Lee\n"]))]
+        names += [None, "", "Al", "AL", "aaa", "AAAA"]
+        names += map("".join, product(["ann", "ANN"], [" ", "\xa0 "], ["lee", "Lee\n"]))
         stored = table(spark, "stored_clients", [{"full_name": name} for name in names * 2])
         self.assert_nearly_all(rows_of(near_duplicate_names(stored, crowded_bucket)), similar_by_brute_force(names))
 
@@ -116,7 +117,8 @@ class TestLinkage:
             for person in stored[:300]
         ]
         again = [person | {"full_name": ", ".join(person["full_name"].upper().split()[::-1])} for person in again]
-        return linkage.comparable_records(table(spark, "client_export", [*again, {}]), table(spark, "stored_clients", stored))
+        snapshot = table(spark, "client_export", [*again, {}])
+        return linkage.comparable_records(snapshot, table(spark, "stored_clients", stored))
 
     def test_pairs_are_counted_exactly_without_forming_them(self, records):
         profiles = records.select("record.origin", *linkage.FIELDS).distinct().collect()

@@ -18,7 +18,9 @@ def store(spark, awkward_dir):
 
 def as_text(frame):
     def text(value):
-        return value.isoformat(" ", "microseconds") if isinstance(value, datetime) else "" if value is None else str(value)
+        if isinstance(value, datetime):
+            return value.isoformat(" ", "microseconds")
+        return "" if value is None else str(value)
 
     return [frame.columns, *([text(value) for value in row] for row in frame.collect())]
 

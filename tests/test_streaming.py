@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallybook.plans.options import LoadOptions
 from tallybook.schemas import INVOICES
+from tallybook.sources.keyed_table import KeyedTable
 from tallybook.sources.local_rows import local_table
 from tallybook.sources.store import Store
 from tallybook.sources.tables import TABLE_SCHEMAS
 from tallybook.streaming.inbox import read_inbox, replay
 from tallybook.streaming.jobs import Streams
-from tallybook.streaming.keyed_table import KeyedTable
 from tests.support import Interrupted, rows_of, table, values_of
 
 
