@@ -18,12 +18,14 @@ from tallybook.schemas import MONEY_SUM, DocumentKind
 def repeated_numbers(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     """Numbers that are stored more than once. `versions` is 1 for a double load, and more if the rows disagree."""
     # Most numbers occur once. Counting the numbers alone first keeps those rows out of the wider shuffles.
-    repeated = documents.groupBy(kind.number).count().where(F.col("count") > 1).select(kind.number)
-    versions = lookup(documents, repeated, kind.number, "left_semi").groupBy(*kind.fields).count()
+    numbered = documents.where(F.isnotnull(kind.number))
+    repeated = numbered.groupBy(kind.number).count().where(F.col("count") > 1)
+    versions = narrowed(numbered, repeated, kind.number).groupBy(*kind.fields).count()
     names = versions.groupBy(kind.number, "full_name").agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
-    return names.groupBy(F.col(kind.number).alias("document_number")).agg(
+    numbers = names.groupBy(F.col(kind.number).alias("document_number")).agg(
         F.sum("rows").alias("row_count"), F.sum("versions").alias("versions"), F.count("full_name").alias("name_count")
     )
+    return numbers.where(F.col("row_count") > 1)
 
 
 def amount_mismatches(documents: DataFrame, kind: DocumentKind) -> DataFrame:

@@ -30,9 +30,7 @@ def lookup(
     is dealt over as many tasks as its share calls for, and only the table rows of those keys are replicated.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(table):
-        # The estimate is only the size of the table's sources. Once written, its true size is known.
-        table = materialized(table, "lookup")
+    table = _measured(table)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
 
@@ -56,9 +54,9 @@ def lookup(
 def narrowed(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """Drop the rows whose key is not in `wanted` if that takes no shuffle, and otherwise keep them all.
 
-    It saves work ahead of an aggregation whose result is going to be joined to `wanted` anyway.
+    It saves work ahead of an aggregation of whose result only the wanted keys are used.
     """
-    keys = wanted.select(on)
+    keys = _measured(wanted.select(on).distinct())
     return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else rows
 
 
@@ -74,6 +72,11 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(counts.where((F.col("count") > 1) & (slices > 1)).select("key_hash", slices).collect())
 
 
+def _measured(table: DataFrame) -> DataFrame:
+    """Spark's estimate is only the size of the table's sources. If that is large, writing it tells the true size."""
+    return table if fits_broadcast(table) else materialized(table, "lookup")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     matches = [

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from pathlib import Path
 
 import pytest
 
@@ -18,7 +19,7 @@ def sql_of(name: str) -> str | None:
 
 EXACT = [name for name in QUERIES if sql_of(name)]
 
-# One query for each use of the salted join and of the ordered scan.
+# One query for each step that takes another way when a table is large.
 SKEW_PROOF = [
     "load_clients_full",
     "catch_up_months",
@@ -29,6 +30,8 @@ SKEW_PROOF = [
     "client_version_history",
     "revenue_concentration",
     "invoice_number_gaps",
+    "repeated_document_numbers",
+    "backfill_join_date",
 ]
 
 
@@ -66,3 +69,5 @@ def test_a_month_without_its_files_is_an_error(spark, empty_dir):
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())
+    guide = (Path(__file__).parent.parent / "docs/queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
