@@ -27,15 +27,17 @@ def close_month(
     output: str,
     years: Collection[int] | None = None,
 ) -> DataFrame:
-    """Load the month, set the join dates of the clients loaded that day, and write all lists and reports afresh.
+    """Load the month, set the join dates of its new clients, and write all lists and reports afresh.
 
-    Lists go to `<output>/contacts` and reports to `<output>/reports`. After a stop, run it again with the same load
-    date: the load resumes, and the later steps give the same result however often they run.
+    Lists go to `<output>/contacts` and reports to `<output>/reports`. After a stop, run it again, on any day:
+    the load resumes, and the later steps give the same result however often they run.
 
     Returns what was done as `(step, item, metric, n)`, which is also kept in the table `month_end_closes`.
     """
     counts = run_month(store, folder, month, options)
-    backfilled = backfill_join_dates(store, options.load_date)
+    # An attempt on an earlier day may have added the clients, so the store says which days to backfill.
+    load_days = store.read("clients", [str(month)]).select("ingested_date").distinct().collect()
+    backfilled = sum(backfill_join_dates(store, day) for (day,) in load_days)
     lists, reports = run_together(
         store.spark,
         [

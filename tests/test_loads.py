@@ -207,8 +207,10 @@ class TestCatchingUp:
 
 
 def test_the_month_end_close_publishes_the_updated_store_and_can_be_run_again(store, folder, tmp_path):
-    output = tmp_path / "output"
-    first, second = (rows_of(month_end.close_month(store, folder(MONTH), JULY, OPTIONS, str(output))) for _ in range(2))
+    output, next_day = tmp_path / "output", LoadOptions.on("2025_08_27")
+    with pytest.raises(Interrupted):
+        month_end.close_month(DyingStore(store, "load_counts"), folder(MONTH), JULY, OPTIONS, str(output))
+    first, second = (rows_of(month_end.close_month(store, folder({}), JULY, next_day, str(output))) for _ in range(2))
     assert first == second
     assert {("backfill", "clients", "rows_selected", 2), ("contacts", "email_issues", "rows_written", 1)} < set(first)
     assert read_report(output / "reports/clients_per_month") == [["month", "clients_joined"], ["2025-06", "1"]]
