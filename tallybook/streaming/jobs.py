@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ STREAMED_TABLES = {
     "client_status": ("estimate_export", "invoice_export"),
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -143,7 +146,7 @@ class Streams:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         # A stream copies the session's settings when it starts, so they need to hold for that moment only.
-        with _session_settings(rows.sparkSession, {**(settings or {}), **sizing}):
+        with _starting, _session_settings(rows.sparkSession, {**(settings or {}), **sizing}):
             return writer.start()
 
 

@@ -11,6 +11,8 @@ from tests import awkward_data
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # No test runs long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -35,27 +36,51 @@ SKEW_PROOF = [
 ]
 
 
+@pytest.fixture(scope="module")
+def runs():
+    """The runs of each test function's queries, by the name of the query."""
+    return {}
+
+
+@pytest.fixture
+def result_on(spark, request, runs, name):
+    """Gives the result of the query under test on a folder.
+
+    One query leaves most cores idle, so the first case of a test runs the queries of all its cases, four at a time.
+    """
+    test = request.function
+
+    def result_on(folder):
+        if test not in runs:
+            names = [case.callspec.params["name"] for case in request.session.items if case.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                runs[test] = {each: pool.submit(QUERIES[each], spark, folder) for each in names}
+        return runs[test][name].result()
+
+    return result_on
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
+def test_on_sample_data(result_on, sample_dir, name):
+    result = result_on(sample_dir)
     assert_matches_sql(result, sql_of(name), sample_dir)
     plan = physical_plan(result)
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir)
+def test_on_awkward_data(result_on, awkward_dir, name):
+    assert_matches_sql(result_on(awkward_dir), sql_of(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", SKEW_PROOF)
-def test_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir)
+def test_without_broadcasts(result_on, awkward_dir, as_if_large, name):
+    assert_matches_sql(result_on(awkward_dir), sql_of(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in ("run_monthly_load", "run_month_end_close")])
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_empty_tables(result_on, empty_dir, name):
+    result = result_on(empty_dir)
     if sql := sql_of(name):
         assert_matches_sql(result, sql, empty_dir)
     else:
