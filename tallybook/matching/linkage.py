@@ -33,6 +33,7 @@ PATTERNS = tuple(
 )
 
 # A value that occurs with more different details than this, such as "Walk-in Customer", is no evidence of identity.
+# Its rows are still matched on their other fields. The bound saves no work, since no step forms pairs.
 PLACEHOLDER_PROFILES = 20
 
 _RECORD = ("origin", "row_pos", "client_id", "full_name")
@@ -67,7 +68,9 @@ def likely_duplicates(snapshot: DataFrame, clients: DataFrame, min_probability:
     return best_matches(records, fit_match_model(count_pairs(records)), min_probability)
 
 
-def comparable_records(snapshot: DataFrame, clients: DataFrame) -> DataFrame:
+def comparable_records(
+    snapshot: DataFrame, clients: DataFrame, placeholder_profiles: int = PLACEHOLDER_PROFILES
+) -> DataFrame:
     """The distinct client rows as a struct `record` and a unique `id`, with a hash for each field.
 
     A hash is null where the field is no evidence.
@@ -85,7 +88,7 @@ def comparable_records(snapshot: DataFrame, clients: DataFrame) -> DataFrame:
     records = materialized(keyed.withColumns(hashes).distinct(), "records")
 
     occurrences = records.select(*FIELDS).distinct().select(F.explode(F.array(*FIELDS)).alias("value")).dropna()
-    placeholders = occurrences.groupBy("value").count().where(F.col("count") > PLACEHOLDER_PROFILES)
+    placeholders = occurrences.groupBy("value").count().where(F.col("count") > placeholder_profiles)
     placeholders = materialized(placeholders, "placeholders")
     for field in FIELDS:
         flagged = lookup(records, placeholders.withColumnRenamed("value", field), field)

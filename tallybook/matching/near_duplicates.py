@@ -18,7 +18,7 @@ from tallybook.operators.reconcile import distinct_names
 from tallybook.scale.buckets import meet_in_buckets
 from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
-from tallybook.scale.sizing import shuffle_partitions
+from tallybook.scale.sizing import spread
 
 MIN_SIMILARITY = Decimal("0.8")
 BANDS = 32
@@ -32,8 +32,7 @@ def near_duplicate_names(clients: DataFrame, crowded_bucket: int = CROWDED_BUCKE
     """`(name_a, name_b, similarity)` for different stored names. Names with the same plain form are never missed."""
     names = distinct_names(clients).withColumn("form", plain_form("full_name")).where(F.length("form") >= 3)
     forms = names.groupBy("form").agg(F.count("*").alias("spellings"))
-    spread = forms.repartition(shuffle_partitions(clients.sparkSession), "form", "spellings")
-    members = materialized(_bucket_members(spread), "members")
+    members = materialized(_bucket_members(spread(forms, BANDS)), "members")
 
     same = forms.where(F.col("spellings") > 1).select("form", "spellings", "form", "spellings", F.lit(1.0))
     alike = _similar_forms(members, crowded_bucket).union(same)

@@ -7,6 +7,8 @@ If very many known and unknown names share a bucket, as numbered units of one bu
 be quadratic. Those are matched on wildcard patterns instead, at a cost per name that depends on its length alone.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,16 @@ from tallybook.operators.conform import named_rows
 from tallybook.scale.buckets import meet_in_buckets
 from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
-from tallybook.scale.sizing import shuffle_partitions
+from tallybook.scale.sizing import spread
 
 MAX_EDITS = 2
 SEGMENTS = 6
 
+# The rows that one name becomes: as a known name, as an unknown one, and as wildcard patterns of thirty characters.
+_KEYS_PER_TARGET = math.comb(SEGMENTS, MAX_EDITS)
+_KEYS_PER_PROBE = _KEYS_PER_TARGET * 3**MAX_EDITS
+_TYPICAL_PATTERNS = 2000
+
 
 def orphan_suggestions(documents: DataFrame, clients: DataFrame, snapshot: DataFrame) -> DataFrame:
     """For each exported document name that is neither stored nor in the snapshot, the nearest name that is."""
@@ -41,8 +48,8 @@ def nearest_known(names: DataFrame, pattern_cost: float = 1.0) -> DataFrame:
     names = materialized(names.withColumn("text", F.lower("full_name")), "names")
     unknown = names.where(~F.col("is_known"))
     targets = names.where("is_known").select(F.col("text").alias("target"), F.col("full_name").alias("suggestion"))
-    target_keys = _segment_buckets(_spread(targets), "target", max_shift=0)
-    probe_keys = _segment_buckets(_spread(unknown.select("text")).distinct(), "text", max_shift=1)
+    target_keys = _segment_buckets(spread(targets, _KEYS_PER_TARGET), "target", max_shift=0)
+    probe_keys = _segment_buckets(spread(unknown.select("text"), _KEYS_PER_PROBE).distinct(), "text", max_shift=1)
 
     buckets = materialized(_shared_buckets(probe_keys, target_keys, pattern_cost), "buckets")
     candidates = meet_in_buckets(probe_keys, target_keys, buckets.where(~F.col("is_crowded"))).drop("bucket")
@@ -57,14 +64,6 @@ def nearest_known(names: DataFrame, pattern_cost: float = 1.0) -> DataFrame:
     return unknown.join(nearest, "text", "left").select("full_name", "nearest.suggestion", "nearest.distance")
 
 
-def _spread(names: DataFrame) -> DataFrame:
-    """Deal names over all tasks before each becomes many keys. Judging by their size, Spark would use too few.
-
-    Call `distinct` after this and not before, or Spark keeps only the shuffle of `distinct` and shrinks that.
-    """
-    return names.repartition(shuffle_partitions(names.sparkSession), *names.columns)
-
-
 def _numbers(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
@@ -123,7 +122,7 @@ def _wildcard_patterns(names: DataFrame, text: str) -> DataFrame:
     A wildcard has a place from 0 to twice the length: an even place lies between characters, and an odd one covers
     a character. The place after the last stands for no wildcard.
     """
-    distinct = _spread(names).distinct()
+    distinct = spread(names, _TYPICAL_PATTERNS).distinct()
     none = 2 * F.length(text) + 1
     first, second = F.col("first"), F.col("second")
     places = distinct.withColumn("first", _numbers(0, none)).withColumn("second", _numbers(first, none))

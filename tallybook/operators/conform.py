@@ -87,12 +87,13 @@ def cast_columns(
     """
     if "tax" in fields and "sales_tax" in documents.columns:
         documents = documents.withColumn("tax", F.coalesce("tax", "sales_tax")).drop("sales_tax")
-    return documents.withColumns(_typed_columns(tuple(fields), tuple(date_formats)))
+    application = documents.sparkSession.sparkContext.applicationId
+    return documents.withColumns(_typed_columns(application, tuple(fields), tuple(date_formats)))
 
 
 @cache
-def _typed_columns(fields: tuple[str, ...], date_formats: tuple[str, ...]) -> dict[str, Column]:
-    """Kept, because they take a thousand calls into the JVM to build, and a stream needs them for every batch."""
+def _typed_columns(_application: str, fields: tuple[str, ...], date_formats: tuple[str, ...]) -> dict[str, Column]:
+    """Built once per application: that takes a thousand calls into its JVM, and a stream needs them for every batch."""
     values = {field: read_amount(field) for field in INVOICES.amounts if field in fields}
     values |= {field: read_date(field, date_formats) for field in DATE_FIELDS if field in fields}
     failures = [is_unreadable(field, value) for field, value in values.items()]

@@ -34,7 +34,8 @@ def upsert_clients(clients: DataFrame, current: DataFrame, load_date: date) -> D
     values = {field: F.when(has_version, incoming[field]).otherwise(F.col(field)) for field in details}
 
     missing = current.select(*CLIENT_FIELDS).join(distinct_names(clients), "full_name", "left_anti")
-    inserted = stamp_batch(missing, load_date).withColumn("change", F.lit("inserted"))
+    marks = {"batch_id": F.lit(f"merge-{load_date}"), "change": F.lit("inserted")}
+    inserted = stamp_batch(missing, load_date).withColumns(marks)
     return union_all([flagged.withColumns(values).drop("_incoming"), inserted])
 
 

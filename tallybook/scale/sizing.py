@@ -18,12 +18,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def task_count(rows: DataFrame) -> int:
-    """A task for every core, but more if they would be too large and fewer if they would be too small."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+def task_count(rows: DataFrame, growth: int = 1) -> int:
+    """A task for every core, but more if they would be too large and fewer if they would be too small.
+
+    `growth` is how many times larger the tasks are going to make the rows.
+    """
+    size, cores = estimated_bytes(rows) * growth, rows.sparkSession.sparkContext.defaultParallelism
     return max(size // MAX_BYTES_PER_TASK, min(cores, size // MIN_BYTES_PER_TASK + 1))
 
 
+def spread(rows: DataFrame, growth: int) -> DataFrame:
+    """Deal rows over enough tasks before each becomes about `growth` rows. Spark would go by their present size.
+
+    Call `distinct` after this and not before, or Spark keeps only the shuffle of `distinct` and shrinks that.
+    """
+    return rows.repartition(min(task_count(rows, growth), shuffle_partitions(rows.sparkSession)), *rows.columns)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

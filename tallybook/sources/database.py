@@ -29,9 +29,12 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
-        """The database named by `spark.tallybook.jdbc.url`, `.user`, `.password`, `.driver` and `.connections`."""
-        names = ("url", "user", "password", "driver", "connections")
-        settings = {name: value for name in names if (value := spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None))}
+        """The database named by `spark.tallybook.jdbc.url`, if any, with at most `.connections` connections.
+
+        Every other setting with that prefix, such as `.user` or `.password`, is passed on as a JDBC property.
+        """
+        prefix, session = f"{SETTINGS_PREFIX}.", spark.conf.getAll
+        settings = {key.removeprefix(prefix): value for key, value in session.items() if key.startswith(prefix)}
         url, connections = settings.pop("url", None), int(settings.pop("connections", cls.max_connections))
         return cls(url, settings, connections) if url else None
 

@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import nullcontext
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallybook.plans import database_copy
 from tallybook.schemas import LINEAGE, MAIN_TABLES
@@ -45,6 +46,8 @@ def test_columns_are_matched_by_name_whatever_their_order_and_case(spark):
     database.append_table("pairs", spark.sql("SELECT 1 AS a, 2 AS b, 3 AS c"))
     database.append_table("pairs", spark.sql("SELECT 6 AS C, 4 AS a"))
     assert rows_of(database.read_table(spark, "pairs")) == [(1, 2, 3), (4, None, 6)]
+    with pytest.raises(AnalysisException, match="`d` is not defined"):
+        database.append_table("pairs", spark.sql("SELECT 7 AS d"))
 
 
 def test_a_read_is_parallel_and_shows_no_password(spark, awkward_dir):

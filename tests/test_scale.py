@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallybook.queries import audits, clients, reports, sales
 from tallybook.scale.buckets import meet_in_buckets
 from tallybook.scale.components import connected_components
-from tallybook.scale.concurrency import run_together
-from tallybook.scale.lookup import lookup
+from tallybook.scale.concurrency import once, run_together
+from tallybook.scale.lookup import lookup, narrowed
 from tallybook.scale.ordering import ordered_scan
 from tallybook.scale.scratch import shared_folder
+from tallybook.scale.sizing import spread
 from tallybook.sources.local_rows import local_table
 from tests.support import physical_plan, rows_of
 
@@ -62,6 +63,19 @@ def test_an_ordered_scan_equals_a_window(skewed, as_if_large, group):
     assert largest_share(found.where("position > 0")) < 0.45
 
 
+def test_rows_that_are_about_to_grow_stay_spread_through_a_distinct(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id % 900 AS key")
+    assert largest_share(spread(rows, growth=1).distinct()) == 1
+    assert largest_share(spread(rows, growth=10**6).distinct()) < 0.2
+
+
+def test_narrowing_drops_rows_only_where_that_takes_no_shuffle(spark, skewed, request):
+    wanted = spark.range(1).toDF("key")
+    assert narrowed(skewed, wanted, "key").count() == skewed.where("key = 0").count()
+    request.getfixturevalue("as_if_large")
+    assert narrowed(skewed, wanted, "key") is skewed
+
+
 def test_tiles_hold_every_pair_once(spark):
     left = spark.range(40).selectExpr("id % 3 AS bucket", "id AS a")
     right = spark.range(25).selectExpr("id % 3 AS bucket", "id AS b")
@@ -87,6 +101,13 @@ def test_actions_all_finish_before_a_failure_is_raised(spark):
     assert finished == [3]
 
 
+def test_a_shared_step_is_taken_once(spark):
+    counts = []
+    step = once(lambda: counts.append(spark.range(3).count()))
+    run_together(spark, [step] * 4)
+    assert counts == [3]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})

@@ -1,4 +1,7 @@
-"""Streams that die at the worst moment: after writing a batch, and before Spark has noted it."""
+"""Streams that die at the worst moment: after writing a batch, and before Spark has noted it.
+
+All rows, the unreadable ones included, are made up for these tests.
+"""
 
 from datetime import date
 from functools import partial
