@@ -1,42 +1,36 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
 
-# Once the graph has shrunk to this many edges, one task finishes it faster than further shuffles would.
-EDGES_PER_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the nodes of the undirected text edges `(a, b)`, as `(node, component)`. A label is one of its nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of the undirected edges `(a, b)`, as `(node, component)`. A label is one of its nodes.
 
-    Each pass merges every node into its neighbour with the lowest hash. That shrinks any graph, a long chain as well
-    as a large star, by a constant factor on average, so the passes are logarithmic in number and shrink in cost.
+    Each pass merges every node into its lowest neighbour, until no edge is left. Under a random order that shrinks
+    any graph, a long chain as well as a large star, by a constant factor on average, so the passes are logarithmic
+    in number and shrink in cost. Every join is between shuffles, so adaptive execution splits a hub's edges.
     """
     merges = []
-    edges = materialized(edges, "edges")
-    while edges.count() > edges_per_task:
-        merge = materialized(_lowest_neighbours(edges, seed=len(merges)), "merges")
-        edges = materialized(_contract(edges, merge), "edges")
-        merges.append(merge)
+    edges = materialized(edges.select("a", "b"), "edges")
+    while not edges.isEmpty():
+        merges.append(materialized(_lowest_neighbours(edges, order=len(merges) // 2), "merges"))
+        edges = materialized(_contract(edges, merges[-1]), "edges")
 
-    labels = materialized(_label_remainder(edges), "labels")
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
-        resolved = lookup(merge, labels.withColumnRenamed("node", "into"), "into")
-        labels = materialized(resolved.select("node", F.coalesce("component", "into").alias("component")), "labels")
-    return labels
+        resolved = merge.join(labels.toDF("into", "component"), "into", "left")
+        labels = resolved.select("node", F.coalesce("component", "into").alias("component"))
+    return materialized(labels, "labels") if merges else labels
+
 
+def _lowest_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    """Order 0 is that of the values, and the others are random. Two passes in one order finish any star."""
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(order), node) if order else F.col(node)
 
     lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
@@ -44,26 +38,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    half_moved = lookup(edges, merge.toDF("a", "new_a"), "a", "inner").select("new_a", "b")
-    moved = lookup(materialized(half_moved, "edges"), merge.toDF("b", "new_b"), "b", "inner")
+    moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
     between_groups = moved.where(F.col("new_a") != F.col("new_b"))
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return between_groups.select(*ends).distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels to the executor by value and the package need not be installed there.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ends = pa.concat_arrays([batch.column(end) for end in ("a", "b") for batch in received]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
