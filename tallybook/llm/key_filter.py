@@ -1,0 +1,23 @@
+"""Keeping the texts that a join cannot match out of its shuffle."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many 64-bit words, whatever the number of keys.
+FILTER_WORDS = 1 << 20
+
+
+def split_by_key(rows: DataFrame, listed: DataFrame, words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose `key`, a 64-bit hash, may be in `listed` and those whose key surely is not.
+
+    The test is a broadcast Bloom filter with three bits per key in one word, so no row is shuffled. With ten listed
+    keys per word, 6% of the other rows come along in the first part; with far more keys, all of them do.
+    """
+    word = F.pmod("key", F.lit(words))
+    places = [F.shiftrightunsigned("key", shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
+    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    bitmap = F.broadcast(listed.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits")))
+    hit = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(mask) == mask)
+    return rows.join(bitmap, hit, "left_semi"), rows.join(bitmap, hit, "left_anti")
