@@ -1,4 +1,4 @@
-"""The next state of a stored table. Each function returns all rows of that table, changed or not."""
+"""The next state of a stored table, or of some of its batches, and the steps that decide it."""
 
 from datetime import date
 
@@ -9,7 +9,8 @@ from tallybook.functions.text import plain_form
 from tallybook.operators.combine import union_all
 from tallybook.operators.conform import filter_batch, loaded_on, stamp_batch
 from tallybook.operators.reconcile import attach_join_date, distinct_names, first_estimate_date
-from tallybook.scale.lookup import lookup, narrowed
+from tallybook.scale.key_filter import narrowed
+from tallybook.scale.lookup import lookup
 from tallybook.schemas import CLIENT_DETAILS, CLIENT_FIELDS, DocumentKind
 
 
@@ -48,12 +49,20 @@ def newest_per_number(documents: DataFrame, kind: DocumentKind) -> DataFrame:
 
 def upsert_documents(stored: DataFrame, winners: DataFrame, kind: DocumentKind) -> DataFrame:
     """Let each winner take the place of all stored rows with its number; `change` is kept, replaced or inserted."""
-    kept = lookup(stored, winners.select(kind.number), kind.number, "left_anti").withColumn("change", F.lit("kept"))
-    stored_numbers = stored.select(kind.number).distinct().withColumn("change", F.lit("replaced"))
-    incoming = winners.join(stored_numbers, kind.number, "left").fillna({"change": "inserted"})
+    numbers = winners.select(kind.number)
+    kept = lookup(stored, numbers, kind.number, "left_anti").withColumn("change", F.lit("kept"))
+    replaced = lookup(stored.select(kind.number), numbers, kind.number, "left_semi").distinct()
+    incoming = winners.join(replaced.withColumn("change", F.lit("replaced")), kind.number, "left")
+    incoming = incoming.fillna({"change": "inserted"})
     return union_all([kept, incoming]).select(*kept.columns)
 
 
+def doubled_numbers(documents: DataFrame, kind: DocumentKind) -> DataFrame:
+    """The numbers under which several rows seem to be alike, going by a hash. No whole row is shuffled."""
+    alike = documents.where(F.isnotnull(kind.number)).groupBy(kind.number, F.xxhash64(*kind.fields)).count()
+    return alike.where(F.col("count") > 1).select(kind.number).distinct()
+
+
 def without_double_loads(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     """Of rows that agree in their number and all their values, the one loaded first; `copies` counts them.
 

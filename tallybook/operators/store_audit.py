@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.values import read_whole_number
+from tallybook.functions.months import Month, after_file, file_batch, month_text
+from tallybook.functions.values import read_amount, read_whole_number, sum_or_zero
 from tallybook.operators.combine import stack
 from tallybook.operators.conform import conform_documents
 from tallybook.operators.merges import newest_per_number
 from tallybook.operators.reconcile import UNREADABLE, attach_join_date, first_estimate_date
-from tallybook.scale.lookup import lookup, narrowed
+from tallybook.scale.key_filter import narrowed
+from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
 from tallybook.schemas import MONEY_SUM, DocumentKind
 
@@ -63,9 +65,40 @@ def changes_since_load(stored: DataFrame, export: DataFrame, kind: DocumentKind)
     return changed.where(~F.equal_null("stored_value", "exported_value")).distinct()
 
 
+def reconcile_with_export(stored: DataFrame, export: DataFrame, kind: DocumentKind, last_stored: Month) -> DataFrame:
+    """Rows and totals per number, in the exported files up to `last_stored` and in the store, and how they compare.
+
+    A number is listed if such a file has it, or if one of its stored rows was created in the month of such a file.
+    """
+    checked = export.where(~after_file(last_stored))
+    months = [month for (month,) in checked.select(file_batch()).distinct().collect()]
+    sides = {
+        "exported": checked.select(kind.number, read_amount("total").alias("total"), F.lit(True).alias("is_checked")),
+        "stored": stored.select(kind.number, "total", month_text("date_created").isin(months).alias("is_checked")),
+    }
+    numbers = stack(sides, "side").where(F.isnotnull(kind.number)).groupBy(F.col(kind.number).alias("document_number"))
+    compared = numbers.agg(
+        *[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides],
+        *[sum_or_zero(F.when(F.col("side") == side, F.col("total"))).alias(f"{side}_total") for side in sides],
+        F.bool_or("is_checked").alias("is_checked"),
+    )
+    status = (
+        F.when(F.col("stored_rows") == 0, "not_stored")
+        .when(F.col("exported_rows") == 0, "not_exported")
+        .when(F.col("stored_rows") != F.col("exported_rows"), "count_differs")
+        .when(F.col("stored_total") != F.col("exported_total"), "total_differs")
+        .otherwise("matched")
+    )
+    return compared.where("is_checked").drop("is_checked").withColumn("status", status)
+
+
 def join_date_drift(clients: DataFrame, estimates: DataFrame) -> DataFrame:
-    """For each day on which clients were loaded, how many join dates a backfill would fill in, move and clear."""
+    """For each day on which clients were loaded, how many join dates a backfill would fill in, move and clear.
+
+    A backfill selects by `ingested_time`, so clients without one are left out.
+    """
     stamped = clients.select("full_name", "join_date", F.to_date("ingested_time").alias("load_date"))
+    stamped = stamped.where(F.isnotnull("load_date"))
     dated = attach_join_date(stamped, first_estimate_date(estimates, "date_issued"), "first_estimate")
     stored, due = F.col("join_date"), F.col("first_estimate")
     return dated.groupBy("load_date").agg(

@@ -1,85 +1,27 @@
-"""A join for rows whose key is skewed, such as the documents of one very large client.
-
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Here one side is nearly
-always an aggregate, such as the distinct client names, so hot keys are salted explicitly.
-"""
+"""A join for rows whose key is skewed, such as the documents of one very large client."""
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.scale.scratch import materialized
-from tallybook.scale.sizing import fits_broadcast, shuffle_partitions
-from tallybook.sources.local_rows import local_table
-
-# The share of keys that is counted to find the hot ones. It decides where rows are joined, not which.
-PROBE_FRACTION = 0.01
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
     """Join `rows` to `table`, which has one row or a few for each key. The result is that of a plain join.
 
-    `how` is left, inner, left_semi or left_anti. With `null_safe`, a null key matches a null key.
+    `how` is left, inner, left_semi or left_anti. With `null_safe`, a null key matches a null key. No job is run.
 
-    A table within the broadcast threshold is broadcast, so the rows are not shuffled at all. Otherwise each hot key
-    is dealt over as many tasks as its share calls for, and only the table rows of those keys are replicated.
+    Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the hot keys, but only if
+    both sides come straight from a shuffle, and a table that is an aggregate by the key would need none. So the key's
+    hash is made a second key, by which neither side is partitioned yet.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = _measured(table)
-    if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), keys, how, null_safe)
-
-    slices = hot_key_slices(rows, keys)
-    if not slices:
-        return _join(rows, table, keys, how, null_safe)
-
-    hot = F.broadcast(local_table(rows.sparkSession, slices.items(), "_key_hash bigint, _slices int"))
-    slice_count = F.coalesce("_slices", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(hot, "_key_hash", "left").withColumn("_salt", salt).drop("_key_hash", "_slices")
-
-    # The input partition spreads even identical rows, and unlike a random salt it is the same when a task is retried.
-    spread = salted(rows, F.spark_partition_id() % slice_count)
-    replicated = salted(table, F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return _join(spread, replicated, [*keys, "_salt"], how, null_safe).drop("_salt")
-
-
-def narrowed(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """Drop the rows whose key is not in `wanted` if that takes no shuffle, and otherwise keep them all.
-
-    It saves work ahead of an aggregation of whose result only the wanted keys are used.
-    """
-    keys = _measured(wanted.select(on).distinct())
-    return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) else rows
-
-
-def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would fill over half a shuffle partition, and the number of slices it needs.
-
-    So there are fewer than two such keys per partition, whatever the size of the data.
-    """
-    probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-    counts = probe.groupBy("key_hash").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession))
-    return dict(counts.where((F.col("count") > 1) & (slices > 1)).select("key_hash", slices).collect())
-
-
-def _measured(table: DataFrame) -> DataFrame:
-    """Spark's estimate is only the size of the table's sources. If that is large, writing it tells the true size."""
-    return table if fits_broadcast(table) else materialized(table, "lookup")
-
-
-def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in keys}
-    matches = [
-        F.equal_null(key, other) if null_safe else F.col(key) == F.col(other) for key, other in renamed.items()
-    ]
-    return rows.join(table.withColumnsRenamed(renamed), reduce(operator.and_, matches), how).drop(*renamed.values())
+    rows, table = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    renamed = {key: f"_table_{key}" for key in ("_key_hash", *keys)}
+    equal = F.equal_null if null_safe else operator.eq
+    matches = reduce(operator.and_, [equal(F.col(key), F.col(other)) for key, other in renamed.items()])
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop("_key_hash", *renamed.values())

@@ -11,12 +11,13 @@ from tallybook.queries import audits, clients, reports, sales
 from tallybook.scale.buckets import meet_in_buckets
 from tallybook.scale.components import connected_components
 from tallybook.scale.concurrency import once, run_together
-from tallybook.scale.lookup import lookup, narrowed
+from tallybook.scale.key_filter import split_by_key
+from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
 from tallybook.scale.scratch import shared_folder
 from tallybook.scale.sizing import spread
 from tallybook.sources.local_rows import local_table
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, values_of
 
 
 @pytest.fixture
@@ -26,6 +27,21 @@ def skewed(spark):
     return spark.range(30_000, numPartitions=16).withColumn("key", key)
 
 
+@pytest.fixture
+def skew_counts_early(spark, as_if_large):
+    """Adaptive execution takes a few kilobytes for a partition that is worth splitting."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 def largest_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -34,18 +50,18 @@ def largest_share(rows):
 @pytest.mark.parametrize(
     ("how", "null_safe"), [("left", False), ("inner", True), ("left_semi", True), ("left_anti", False)]
 )
-def test_a_salted_lookup_equals_a_join(spark, skewed, as_if_large, how, null_safe):
+def test_a_lookup_equals_a_join(spark, skewed, skew_counts_early, how, null_safe):
     table = local_table(spark, [(key, "x") for key in (None, 0, *range(0, 600, 2))], "other bigint, value string")
     matches = F.col("key").eqNullSafe(F.col("other")) if null_safe else F.col("key") == F.col("other")
     found = lookup(skewed, table.withColumnRenamed("other", "key"), "key", how, null_safe)
-    assert "_salt" in physical_plan(found)
     assert rows_of(found) == rows_of(skewed.join(table, matches, how).drop("other"))
 
 
-def test_a_salted_lookup_spreads_even_identical_rows(spark, skewed, as_if_large):
-    table = spark.range(500).selectExpr("id AS key", "id AS value")
-    assert largest_share(skewed.drop("id").join(table, "key", "left")) > 0.33
-    assert largest_share(lookup(skewed.drop("id"), table, "key")) < 0.3
+def test_a_lookup_in_an_aggregate_spreads_hot_keys_where_a_join_does_not(spark, skewed, skew_counts_early):
+    table = spark.range(1000).selectExpr("id % 500 AS key").groupBy("key").count()
+    uses_both_sides = "id + coalesce(count, 1) > 0"
+    assert largest_share(skewed.join(table, "key", "left").where(uses_both_sides)) > 0.33
+    assert largest_share(lookup(skewed, table, "key").where(uses_both_sides)) < 0.2
 
 
 def test_a_small_table_is_broadcast(spark, skewed):
@@ -69,11 +85,11 @@ def test_rows_that_are_about_to_grow_stay_spread_through_a_distinct(spark):
     assert largest_share(spread(rows, growth=10**6).distinct()) < 0.2
 
 
-def test_narrowing_drops_rows_only_where_that_takes_no_shuffle(spark, skewed, request):
-    wanted = spark.range(1).toDF("key")
-    assert narrowed(skewed, wanted, "key").count() == skewed.where("key = 0").count()
-    request.getfixturevalue("as_if_large")
-    assert narrowed(skewed, wanted, "key") is skewed
+@pytest.mark.parametrize(("words", "most"), [(1000, 1010), (1, 3000)], ids=["roomy", "full"])
+def test_a_key_filter_loses_no_row(spark, words, most):
+    rows = spark.range(3000).toDF("key")
+    maybe, rest = (values_of(part, "key") for part in split_by_key(rows, rows.where("key < 1000"), words=words))
+    assert maybe[:1000] == list(range(1000)) and len(maybe) <= most and sorted(maybe + rest) == list(range(3000))
 
 
 def test_tiles_hold_every_pair_once(spark):
@@ -84,12 +100,11 @@ def test_tiles_hold_every_pair_once(spark):
     assert rows_of(meet_in_buckets(left, right, buckets, tile_side=4)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 60], ids=["at once", "by contraction"])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = [f"chain {number}" for number in random.Random(0).sample(range(200), 200)]
     groups = [chain, [f"star {number}" for number in range(100)], *([f"a{n}", f"b{n}"] for n in range(20)), ["loop"]]
     edges = [*zip(chain, chain[1:]), *((group[-1], node) for group in groups[1:] for node in group)]
-    labels = connected_components(local_table(spark, edges, "a string, b string"), edges_per_task)
+    labels = connected_components(local_table(spark, edges, "a string, b string"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, groups))
 
