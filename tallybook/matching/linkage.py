@@ -1,178 +1,202 @@
 """Probabilistic record linkage (Fellegi and Sunter, 1969), learned from the client rows without labels.
 
-Two rows agree or not in each of name, email, phone and address. The model says how often a field agrees between
-rows of one person, and how often by chance. Expectation maximisation fits it to the number of pairs with each
-pattern of agreement.
+In each of name, email, phone and address, two rows are equal, close or different, or one of them has no value. The
+model says how often each outcome occurs between rows of one person, and how often by chance. The chance of being
+equal is that of the very value, so a placeholder such as 000-000-0000 is next to no evidence. A missing value is none.
 
-No pair is ever formed. The n rows that share the values of a set of fields make n(n-1)/2 pairs, so grouping by each
-of the fifteen sets counts all pairs exactly. Scoring groups in the same way, and links a row to its group's first.
+For each set of fields, a row is compared with the first of the rows that equal it there. That is a fixed number of
+comparisons per row, however many rows share a value.
 """
 
-import operator
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.emails import email_key
-from tallybook.functions.text import has_content, phone_digits, scrub
+from tallybook.functions.text import empty_to_null, has_content, phone_digits, scrub
 from tallybook.functions.values import read_client_id
 from tallybook.operators.combine import stack
 from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
-from tallybook.sources.local_rows import local_table
 
 FIELDS = ("name", "email", "phone", "address")
-
-# A pattern is a set of agreeing fields. Its number, which is its place here, has a bit set for each of them.
-PATTERNS = tuple(
-    frozenset(field for bit, field in enumerate(FIELDS) if number >> bit & 1) for number in range(2 ** len(FIELDS))
-)
-
-# A value that occurs with more different details than this, such as "Walk-in Customer", is no evidence of identity.
-# Its rows are still matched on their other fields. The bound saves no work, since no step forms pairs.
-PLACEHOLDER_PROFILES = 20
+OUTCOMES = EQUAL, CLOSE, DIFFERENT, MISSING = range(4)
 
 _RECORD = ("origin", "row_pos", "client_id", "full_name")
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The share of pairs that are one person, and per field the chance of agreeing if they are and if they are not."""
+    """The odds, in bits, that any two rows are one person, and per field the bits that each of `OUTCOMES` adds.
 
-    match_share: float
-    agree_if_match: Mapping[str, float]
-    agree_by_chance: Mapping[str, float]
+    An equal value adds its own rarity on top.
+    """
 
-    def weight(self, pattern: frozenset[str]) -> float:
-        """The evidence for one person, in bits."""
-        ratios = [
-            m / u if field in pattern else (1 - m) / (1 - u)
-            for field in FIELDS
-            for m, u in [(self.agree_if_match[field], self.agree_by_chance[field])]
-        ]
-        return float(np.log2(ratios).sum())
+    prior: float
+    weights: Mapping[str, list[float]]
 
-    def probability(self, pattern: frozenset[str]) -> float:
-        """The chance that two rows with this pattern are one person."""
-        odds = self.match_share / (1 - self.match_share) * 2 ** self.weight(pattern)
-        return odds / (1 + odds)
+    def weight(self) -> Column:
+        """The evidence for one person in a row of `compared_candidates`, in bits."""
+        return sum((F.lit(self.weights[field])[F.col(field)] for field in FIELDS), F.col("rarity"))
 
 
 def likely_duplicates(snapshot: DataFrame, clients: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Learn the model from all stored and exported client rows, and score them with it."""
     records = comparable_records(snapshot, clients)
-    return best_matches(records, fit_match_model(count_pairs(records)), min_probability)
+    candidates = compared_candidates(records)
+    return best_matches(candidates, fit_match_model(records, candidates), min_probability)
 
 
-def comparable_records(
-    snapshot: DataFrame, clients: DataFrame, placeholder_profiles: int = PLACEHOLDER_PROFILES
-) -> DataFrame:
-    """The distinct client rows as a struct `record` and a unique `id`, with a hash for each field.
+def comparable_records(snapshot: DataFrame, clients: DataFrame) -> DataFrame:
+    """The distinct client rows: `record`, `id`, each field as an array of plain values, and the values' `rarities`.
 
-    A hash is null where the field is no evidence.
+    Ids order the rows in the same way in every run, the stored ones first. Rows that are alike in their origin and in
+    all four fields have the same `profile`.
     """
     exported = snapshot.withColumn("client_id", read_client_id("client_id"))
     rows = stack({"stored": clients, "snapshot": exported}, "origin")
+    address = F.array_join(_words(F.concat_ws(" ", "address", "address_2", "city")), " ")
     values = {
-        "name": _name_key(F.col("full_name")),
-        "email": email_key(scrub("email_address")),
-        "phone": F.coalesce(phone_digits("phone_mobile"), phone_digits("phone_other")),
-        "address": F.when(has_content("address"), _words(F.concat_ws(" ", "address", "address_2", "city"))),
+        "name": [empty_to_null(F.array_join(F.sort_array(_words(F.col("full_name"))), " "))],
+        "email": [email_key(scrub("email_address"))],
+        "phone": [phone_digits("phone_mobile"), phone_digits("phone_other")],
+        "address": [F.when(has_content("address"), address)],
+    }
+    fields = [F.sort_array(F.array_distinct(F.array_compact(F.array(*values[f])))).alias(f) for f in FIELDS]
+    order = F.shiftrightunsigned(F.xxhash64("record", *FIELDS), 1)
+    names = {
+        "id": F.when(F.col("record.origin") == "stored", F.bitwise_not(order)).otherwise(order),
+        "profile": F.xxhash64("record.origin", *FIELDS),
     }
-    keyed = rows.select(F.struct(*_RECORD).alias("record"), *[value.alias(field) for field, value in values.items()])
-    hashes = {field: F.when(F.isnotnull(field), F.xxhash64(F.lit(field), field)) for field in FIELDS}
-    records = materialized(keyed.withColumns(hashes).distinct(), "records")
+    records = rows.select(F.struct(*_RECORD).alias("record"), *fields).distinct().withColumns(names)
+    records = materialized(records, "records")
+    return materialized(records.join(_rarities(records), "id"), "records")
+
+
+def compared_candidates(records: DataFrame) -> DataFrame:
+    """Each record beside the first one of every group that it is in, with the outcome for each field."""
+
+    def group(fields: tuple[str, ...], phone: int) -> Column:
+        values = F.array(*[F.get(field, phone if field == "phone" else 0) for field in fields])
+        return F.when(F.size(F.array_compact(values)) == len(fields), F.xxhash64(F.lit("+".join(fields)), values))
 
-    occurrences = records.select(*FIELDS).distinct().select(F.explode(F.array(*FIELDS)).alias("value")).dropna()
-    placeholders = occurrences.groupBy("value").count().where(F.col("count") > placeholder_profiles)
-    placeholders = materialized(placeholders, "placeholders")
-    for field in FIELDS:
-        flagged = lookup(records, placeholders.withColumnRenamed("value", field), field)
-        records = flagged.withColumn(field, F.when(F.isnull("count"), F.col(field))).drop("count")
-    return materialized(records.withColumn("id", F.monotonically_increasing_id()), "records")
+    subsets = [fields for size in range(len(FIELDS)) for fields in combinations(FIELDS, size + 1)]
+    groups = [group(fields, phone) for fields in subsets for phone in range(2 if "phone" in fields else 1)]
+    members = records.select("id", F.explode(F.array_compact(F.array(*groups))).alias("group"))
+    firsts = members.groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    pairs = lookup(members, firsts, "group", "inner").where("id != first").select("id", "first").distinct()
 
+    whole = records.select("id", F.struct("*").alias("a"))
+    both = lookup(pairs.join(whole, "id"), whole.toDF("first", "b"), "first", "inner")
+    people = F.col("a.record").alias("record"), F.col("b.record").alias("partner")
+    profiles = F.xxhash64("a.profile", "b.profile").alias("profiles")
+    return materialized(both.select("id", "first", *people, profiles, *_outcomes(), _shared_rarity()), "candidates")
 
-def count_pairs(records: DataFrame) -> list[int]:
-    """For each of `PATTERNS`, the number of pairs that agree in exactly those fields.
 
-    Rows that are alike in all four fields count once per origin, so that a heap of copies cannot outweigh the rest.
+def fit_match_model(records: DataFrame, candidates: DataFrame, iterations: int = 100) -> MatchModel:
+    """Expectation maximisation over the counts of the candidates' outcomes.
+
+    A pair of profiles counts once, so that a heap of copies cannot outweigh the rest.
     """
-    profiles = records.select("record.origin", *FIELDS).distinct()
-    groups = _by_pattern(profiles, range(len(PATTERNS))).groupBy("pattern", "values").count()
-    size = F.col("count").cast("decimal(19,0)")
-    doubled = dict(groups.groupBy("pattern").agg(F.sum(size * (size - 1))).collect())
-    at_least = {pattern: int(doubled.get(number, 0)) // 2 for number, pattern in enumerate(PATTERNS)}
-    return [
-        sum((-1) ** len(wider - pattern) * pairs for wider, pairs in at_least.items() if wider >= pattern)
-        for pattern in PATTERNS
-    ]
-
-
-def fit_match_model(pair_counts: Sequence[int], iterations: int = 200) -> MatchModel:
-    """Expectation maximisation over the sixteen pattern counts. Smoothing keeps every chance away from 0 and 1."""
-    counts = np.array(pair_counts, dtype=float)
-    agrees = np.array([[field in pattern for field in FIELDS] for pattern in PATTERNS], dtype=float)
-
-    def chances(pairs: np.ndarray) -> dict[str, float]:
-        return dict(zip(FIELDS, ((pairs @ agrees + 0.5) / (pairs.sum() + 1)).tolist()))
-
-    is_match = (agrees.sum(axis=1) >= 2).astype(float)
+    n_profiles = records.select("profile").distinct().count()
+    by_chance = np.log2(_shares(*_tally(_chance_pairs(records, n_profiles))[:2]))
+    by_chance[:, EQUAL] = 0
+    seen, counts, rarity = _tally(candidates.select("profiles", *FIELDS, F.round("rarity").alias("rarity")).distinct())
+
+    all_pairs = max(n_profiles * (n_profiles - 1) / 2, counts.sum())
+    is_match = (seen[:, :, EQUAL].sum(axis=1) >= 2).astype(float)
     for _ in range(iterations):
         matches = counts * is_match
-        match_share = float((matches.sum() + 0.5) / (counts.sum() + 1))
-        model = MatchModel(match_share, chances(matches), chances(counts - matches))
-        is_match = np.array([model.probability(pattern) for pattern in PATTERNS])
-    return model
+        prior = math.log2((matches.sum() + 0.5) / (all_pairs - matches.sum() + 0.5))
+        weights = np.log2(_shares(seen, matches)) - by_chance
+        is_match = 1 / (1 + 2 ** -(prior + rarity + (seen * weights).sum(axis=(1, 2))))
+    return MatchModel(prior, {field: [*row, 0.0] for field, row in zip(FIELDS, weights.tolist())})
 
 
-def best_matches(records: DataFrame, model: MatchModel, min_probability: float) -> DataFrame:
+def best_matches(candidates: DataFrame, model: MatchModel, min_probability: float) -> DataFrame:
     """Each record beside the earlier one that it most likely repeats. Stored rows come before exported ones."""
-    scores = [
-        (number, "+".join(field for field in FIELDS if field in pattern), model.weight(pattern), probability)
-        for number, pattern in enumerate(PATTERNS)
-        if pattern and (probability := model.probability(pattern)) >= min_probability
-    ]
-    # A hash orders the records in the same way in every run, and its sign puts the stored ones first.
-    order = F.shiftrightunsigned(F.xxhash64("record", *FIELDS), 1)
-    is_stored = F.col("record.origin") == "stored"
-    ranked = records.withColumn("rank", F.when(is_stored, F.bitwise_not(order)).otherwise(order))
-    members = _by_pattern(ranked, [score[0] for score in scores]).select("pattern", "values", "id", "rank")
-    groups = members.groupBy("pattern", "values").agg(F.min_by("id", "rank").alias("first"), F.count("*").alias("size"))
-    groups = materialized(groups.where(F.col("size") > 1).drop("size"), "groups")
-    links = lookup(members, groups, ["pattern", "values"], "inner").where(F.col("id") != F.col("first"))
-
-    weight = F.lit([model.weight(pattern) for pattern in PATTERNS])[F.col("pattern")]
-    best = links.groupBy("id").agg(*[F.max_by(column, weight).alias(column) for column in ("pattern", "first")])
-    partners = records.select(F.col("id").alias("first"), F.col("record").alias("partner"))
-    pairs = lookup(materialized(best, "links"), partners, "first", "inner").join(records.select("id", "record"), "id")
-    schema = "pattern int, agreement string, match_weight double, probability double"
-    return lookup(pairs, local_table(records.sparkSession, scores, schema), "pattern", "inner").select(
+    probability = 1 / (1 + F.pow(2.0, -(model.weight() + model.prior)))
+    match = F.struct(
         "record.*",
         *[F.col(f"partner.{column}").alias(f"match_{column}") for column in _RECORD],
-        "agreement",
-        "match_weight",
-        "probability",
+        F.concat_ws("+", *[F.when(F.col(field) == EQUAL, field) for field in FIELDS]).alias("agreement"),
+        model.weight().alias("match_weight"),
+        probability.alias("probability"),
     )
+    best = F.max_by(match, F.struct(model.weight(), F.bitwise_not("first"))).alias("best")
+    return candidates.where(probability >= min_probability).groupBy("id").agg(best).select("best.*")
+
 
+def _rarities(records: DataFrame) -> DataFrame:
+    """`(id, rarities)`: for each of a record's values, the bits that it takes to single out its holders.
 
-def _by_pattern(records: DataFrame, numbers: Sequence[int]) -> DataFrame:
-    """Each record once for each of these patterns in whose fields it has values, with the hash of those `values`."""
-    rows = records.withColumn("pattern", F.explode(F.lit(list(numbers)).cast("array<int>")))
-    in_pattern = {field: F.getbit("pattern", F.lit(bit)) == 1 for bit, field in enumerate(FIELDS)}
-    values = [F.when(in_pattern[field], F.col(field)).otherwise(0) for field in FIELDS]
-    is_complete = reduce(operator.and_, map(F.isnotnull, values))
-    return rows.where(is_complete).withColumn("values", F.xxhash64(*values))
+    One client's many versions must not make a value look common. So its holders are estimated from how many
+    different values the other three fields have beside it, by the middle one of those numbers. So is the population.
+    """
+    details = [F.coalesce(F.get(field, 0), F.xxhash64(*FIELDS).cast("string")).alias(field) for field in FIELDS]
+    held = records.select("id", F.explode(_value_keys("")).alias("value"), *details)
+    variety = F.sort_array(F.array(*[F.count_distinct(F.xxhash64(field)) for field in FIELDS]))
+    population = records.select(*details).agg(variety[2]).first()[0]
+    rarities = held.groupBy("value").agg(F.log2(population / variety[2]).alias("bits"))
+    known = lookup(held.select("id", "value"), rarities, "value", "inner")
+    return known.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("value", "bits"))).alias("rarities"))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{javaLetterOrDigit}+)"))
+def _value_keys(prefix: str) -> Column:
+    def keys(field: str) -> Column:
+        return F.transform(prefix + field, lambda value: F.xxhash64(F.lit(field), value))
+
+    return F.concat(*map(keys, FIELDS))
 
 
-def _name_key(name: Column) -> Column:
-    """A name up to case, punctuation, the order of its words and swapped letters within a word."""
-    anagrams = F.transform(_words(name), lambda word: F.array_join(F.sort_array(F.split(word, "")), ""))
-    return F.when(name.rlike(r"\p{javaLetterOrDigit}"), F.sort_array(anagrams))
+def _shared_rarity() -> Column:
+    shared = F.array_intersect(_value_keys("a."), _value_keys("b."))
+    return F.aggregate(shared, F.lit(0.0), lambda bits, value: bits + F.col("a.rarities")[value]).alias("rarity")
+
+
+def _outcomes() -> list[Column]:
+    """For the records `a` and `b`. Close means a slip per six characters, two at most, and none in a number."""
+
+    def outcome(field: str) -> Column:
+        def is_close(one: Column, other: Column) -> Column:
+            is_near = F.levenshtein(one, other, 2).between(0, F.length(one) / 6)
+            same_numbers = F.regexp_replace(one, r"\D", "") == F.regexp_replace(other, r"\D", "")
+            return is_near if field == "phone" else is_near & same_numbers
+
+        a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
+        return (
+            F.when(F.least(F.size(a), F.size(b)) == 0, MISSING)
+            .when(F.arrays_overlap(a, b), EQUAL)
+            .when(F.exists(a, lambda one: F.exists(b, lambda other: is_close(one, other))), CLOSE)
+            .otherwise(DIFFERENT)
+        )
+
+    return [outcome(field).alias(field) for field in FIELDS]
+
+
+def _chance_pairs(records: DataFrame, n_profiles: int) -> DataFrame:
+    """The outcomes between each record and its neighbour in a random order."""
+    shuffled = Window.partitionBy(F.pmod("id", F.lit(n_profiles // 100 + 1))).orderBy(F.xxhash64("id"))
+    pairs = records.select(F.struct(*FIELDS).alias("a"), F.lag(F.struct(*FIELDS)).over(shuffled).alias("b"))
+    return pairs.where(F.isnotnull("b")).select(*_outcomes(), F.lit(0.0).alias("rarity"))
+
+
+def _tally(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct pattern: indicators by field and outcome, all 0 for a missing value; its count; its rarity."""
+    patterns = np.array(sorted(pairs.groupBy(*FIELDS, "rarity").count().collect())).reshape(-1, len(FIELDS) + 2)
+    return patterns[:, : len(FIELDS), None] == np.arange(MISSING), patterns[:, -1], patterns[:, -2]
+
+
+def _shares(seen: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per field, the share of each outcome among the pairs that have both values. Smoothing keeps it from 0 and 1."""
+    totals = np.tensordot(counts, seen, axes=1) + 0.5
+    return totals / totals.sum(axis=1, keepdims=True)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{javaLetterOrDigit}+)"))
