@@ -2,7 +2,8 @@
 
 Candidates come from min-wise hashing. In each band the trigrams are put in a different random order, and a name's
 bucket is its first six. A pair at the threshold shares a band's bucket about one time in five, so all 32 bands miss
-it less than twice in a thousand. Every candidate's similarity is then computed exactly.
+it less than twice in a thousand. A pair becomes a candidate only in the first band that it shares, and its similarity
+is then computed exactly.
 
 A bucket that is crowded, because its names share a long common part, is split by each name's rarest trigrams. That
 is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006), and it loses no pair.
@@ -25,26 +26,50 @@ BANDS = 32
 TRIGRAMS_PER_BUCKET = 6
 CROWDED_BUCKET = 2000
 
-_MEMBER = ("form", "spellings", "size", "bits")
+# A member carries 16 bits of its bucket in every band, four to a column.
+_TAGS = tuple(f"tags{number}" for number in range(BANDS // 4))
+_MEMBER = ("id", "size", "bits", "band", *_TAGS)
 
 
 def near_duplicate_names(clients: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """`(name_a, name_b, similarity)` for different stored names. Names with the same plain form are never missed."""
     names = distinct_names(clients).withColumn("form", plain_form("full_name")).where(F.length("form") >= 3)
-    forms = names.groupBy("form").agg(F.count("*").alias("spellings"))
-    members = materialized(_bucket_members(spread(forms, BANDS)), "members")
+    forms = numbered_forms(names)
+    with_itself = forms.where(F.col("spellings") > 1).select("id", "id")
+    alike = materialized(_similar(candidate_pairs(forms, crowded_bucket).distinct().union(with_itself), forms), "alike")
 
-    same = forms.where(F.col("spellings") > 1).select("form", "spellings", "form", "spellings", F.lit(1.0))
-    alike = _similar_forms(members, crowded_bucket).union(same)
-    alike = materialized(alike.withColumn("bucket", F.struct("form_a", "form_b")), "alike")
+    is_one_pair = (F.col("left_rows") == 1) & (F.col("right_rows") == 1)
+    several = alike.where(~is_one_pair).withColumn("bucket", F.struct("form_a", "form_b"))
 
     def spellings(side: str, *columns: str) -> DataFrame:
-        partners = alike.select(F.col(f"form_{side}").alias("form"), "bucket", *columns)
+        partners = several.select(F.col(f"form_{side}").alias("form"), "bucket", *columns)
         return lookup(names, partners, "form", "inner").select("bucket", F.col("full_name").alias(side), *columns)
 
-    pairs = meet_in_buckets(spellings("a", "similarity"), spellings("b"), alike)
-    once = pairs.where((F.col("bucket.form_a") != F.col("bucket.form_b")) | (F.col("a") < F.col("b")))
-    return once.select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), "similarity")
+    spelt = meet_in_buckets(spellings("a", "similarity"), spellings("b"), several)
+    once = spelt.where((F.col("bucket.form_a") != F.col("bucket.form_b")) | (F.col("a") < F.col("b")))
+    pairs = once.select("a", "b", "similarity").union(alike.where(is_one_pair).select("a", "b", "similarity"))
+    return pairs.select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), "similarity")
+
+
+def numbered_forms(names: DataFrame) -> DataFrame:
+    """Each `form` with an `id`, the number of its `spellings`, one of those, and the `hashes` of its trigrams."""
+    forms = names.groupBy("form").agg(F.count("*").alias("spellings"), F.min("full_name").alias("spelling"))
+    hashes = F.transform(_trigrams("form"), lambda trigram: F.xxhash64(trigram))
+    numbered = spread(forms, BANDS).withColumns({"hashes": hashes, "id": F.monotonically_increasing_id()})
+    return materialized(numbered, "forms")
+
+
+def candidate_pairs(forms: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
+    """`(id_a, id_b)`. Only a pair of short names, or one from a crowded bucket, can occur more than once."""
+    members = materialized(_bucket_members(forms), "members")
+    sizes = _bucket_sizes(members)
+    crowded = sizes.where(F.col("left_rows") > crowded_bucket).select("bucket")
+    candidates = _candidates(members, sizes.where(F.col("left_rows") <= crowded_bucket))
+    if crowded.isEmpty():
+        return candidates
+    in_crowds = lookup(members, crowded, "bucket", "left_semi").join(forms.select("id", "hashes"), "id")
+    split = materialized(_split_by_rare_trigrams(in_crowds), "split")
+    return candidates.union(_candidates(split, _bucket_sizes(split)))
 
 
 def _trigrams(form: str) -> Column:
@@ -65,32 +90,37 @@ def _bucket_members(forms: DataFrame) -> DataFrame:
     def taken(size: Column) -> Column:
         return F.least(F.lit(TRIGRAMS_PER_BUCKET), F.shiftright(size + 1, 1))
 
-    hashed = forms.withColumn("hashes", F.transform(_trigrams("form"), lambda trigram: F.xxhash64(trigram)))
+    def bucket(band: Column) -> Column:
+        shuffled = F.sort_array(F.transform("hashes", lambda trigram: F.xxhash64(band, trigram)))
+        return F.xxhash64(F.slice(shuffled, 1, "length"))
+
+    def tags(first_band: int) -> Column:
+        return F.expr(" | ".join(f"shiftleft(buckets[{first_band + k}] & 65535, {16 * k})" for k in range(4)))
+
     bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63)))")
     size = F.col("size")
     banded = (
-        hashed.withColumns({"size": F.size("hashes"), "bits": bits})
+        forms.withColumns({"size": F.size("hashes"), "bits": bits})
         .withColumn("length", F.explode(F.sequence(taken(_fewest_shared(size)), taken(size))))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .withColumn("buckets", _once(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), bucket)))
+        .withColumns({name: tags(4 * number) for number, name in enumerate(_TAGS)})
     )
-    shuffled = F.sort_array(F.transform("hashes", lambda trigram: F.xxhash64("band", trigram)))
-    return banded.select(F.xxhash64(F.slice(shuffled, 1, "length")).alias("bucket"), *_MEMBER)
+    return banded.select("*", F.posexplode("buckets").alias("band", "bucket")).select("bucket", *_MEMBER)
 
 
-def _similar_forms(members: DataFrame, crowded_bucket: int) -> DataFrame:
-    """Pairs of different forms that reach the threshold, each form with its number of spellings."""
-    sizes = _bucket_sizes(members)
-    crowded = sizes.where(F.col("left_rows") > crowded_bucket).select("bucket")
-    candidates = _candidates(members, sizes.where(F.col("left_rows") <= crowded_bucket))
-    if not crowded.isEmpty():
-        split = materialized(_split_by_rare_trigrams(lookup(members, crowded, "bucket", "left_semi")), "split")
-        candidates = candidates.union(_candidates(split, _bucket_sizes(split)))
+def _once(value: Column) -> Column:
+    """A generator keeps Spark from copying a costly expression into the filters after it."""
+    return F.explode(F.array(value))
+
 
-    shared = F.size(F.array_intersect(_trigrams("form_a"), _trigrams("form_b")))
-    # A generator keeps Spark from copying this costly expression into the filter.
-    counted = candidates.distinct().withColumn("shared", F.explode(F.array(shared)))
-    scored = counted.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
-    return scored.where(F.col("similarity") >= float(MIN_SIMILARITY)).drop("shared", "sizes")
+def _similar(pairs: DataFrame, forms: DataFrame) -> DataFrame:
+    """The pairs that reach the threshold: both forms, a spelling `a` and `b` of each, and their spellings' counts."""
+    for side, rows in (("a", "left_rows"), ("b", "right_rows")):
+        described = forms.select("id", "form", "hashes", "spelling", "spellings")
+        pairs = lookup(pairs, described.toDF(f"id_{side}", f"form_{side}", f"set_{side}", side, rows), f"id_{side}")
+    counted = pairs.withColumn("shared", _once(F.size(F.array_intersect("set_a", "set_b"))))
+    scored = counted.withColumn("similarity", F.col("shared") / (F.size("set_a") + F.size("set_b") - F.col("shared")))
+    return scored.where(F.col("similarity") >= float(MIN_SIMILARITY)).drop("id_a", "id_b", "set_a", "set_b", "shared")
 
 
 def _bucket_sizes(members: DataFrame) -> DataFrame:
@@ -99,7 +129,7 @@ def _bucket_sizes(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The pairs within buckets that their summaries do not rule out.
+    """The pairs that meet here for the first time, and that their summaries do not rule out.
 
     Each bit in which two summaries differ takes a trigram that only one of the names has. That refutes nearly all
     chance meetings, at the price of one comparison and before they are shuffled.
@@ -108,16 +138,17 @@ def _candidates(members: DataFrame, buckets: DataFrame) -> DataFrame:
     sizes = F.col("size_a") + F.col("size_b")
     differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     may_be_similar = differing <= F.ceil(sizes * float((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)))
-    pairs = meet_in_buckets(left, right, buckets).where(may_be_similar & (F.col("form_a") < F.col("form_b")))
-    described = pairs.select("form_a", "spellings_a", "form_b", "spellings_b", sizes)
-    return described.toDF("form_a", "left_rows", "form_b", "right_rows", "sizes")
+    equal_tags = [f"(shiftright({tags}_a ^ {tags}_b, {16 * k}) & 65535) = 0" for tags in _TAGS for k in range(4)]
+    met_before = F.expr(" OR ".join(f"(band_a > {band} AND {equal})" for band, equal in enumerate(equal_tags)))
+    pairs = meet_in_buckets(left, right, buckets)
+    return pairs.where((F.col("id_a") < F.col("id_b")) & may_be_similar & ~met_before).select("id_a", "id_b")
 
 
 def _split_by_rare_trigrams(members: DataFrame) -> DataFrame:
     """Two similar names must share a trigram among the few that, within their bucket, are each one's rarest."""
-    tokens = materialized(members, "crowded").withColumn("trigram", F.explode(_trigrams("form")))
+    tokens = materialized(members, "crowded").withColumn("trigram", F.explode("hashes")).drop("hashes")
     frequencies = tokens.groupBy("bucket", "trigram").count()
-    rarity = F.row_number().over(Window.partitionBy("bucket", "form").orderBy("count", "trigram"))
+    rarity = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("count", "trigram"))
     ranked = lookup(tokens, materialized(frequencies, "frequencies"), ["bucket", "trigram"], "inner")
     prefix_length = F.col("size") - _fewest_shared(F.col("size")) + 1
     rarest = ranked.withColumn("rarity", rarity).where(F.col("rarity") <= prefix_length)

@@ -8,6 +8,7 @@ be quadratic. Those are matched on wildcard patterns instead, at a cost per name
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tallybook.operators.combine import stack, union_all
 from tallybook.operators.conform import named_rows
 from tallybook.scale.buckets import meet_in_buckets
+from tallybook.scale.concurrency import run_together
 from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
 from tallybook.scale.sizing import spread
@@ -50,6 +52,8 @@ def nearest_known(names: DataFrame, pattern_cost: float = 1.0) -> DataFrame:
     targets = names.where("is_known").select(F.col("text").alias("target"), F.col("full_name").alias("suggestion"))
     target_keys = _segment_buckets(spread(targets, _KEYS_PER_TARGET), "target", max_shift=0)
     probe_keys = _segment_buckets(spread(unknown.select("text"), _KEYS_PER_PROBE).distinct(), "text", max_shift=1)
+    writes = [partial(materialized, keys, "keys") for keys in (target_keys, probe_keys)]
+    target_keys, probe_keys = run_together(names.sparkSession, writes)
 
     buckets = materialized(_shared_buckets(probe_keys, target_keys, pattern_cost), "buckets")
     candidates = meet_in_buckets(probe_keys, target_keys, buckets.where(~F.col("is_crowded"))).drop("bucket")

@@ -6,7 +6,7 @@ from itertools import combinations, product
 import pytest
 
 from tallybook.matching import linkage
-from tallybook.matching.near_duplicates import near_duplicate_names
+from tallybook.matching.near_duplicates import candidate_pairs, near_duplicate_names, numbered_forms
 from tallybook.matching.spelling import nearest_known
 from tallybook.queries import clients, sql_terms
 from tallybook.sources.local_rows import local_table
@@ -90,6 +90,11 @@ class TestNearDuplicates:
         stored = table(spark, "stored_clients", [{"full_name": name} for name in names * 2])
         self.assert_nearly_all(rows_of(near_duplicate_names(stored, crowded_bucket)), similar_by_brute_force(names))
 
+    def test_a_family_of_names_gives_each_candidate_once(self, spark):
+        names = [f"harbour view property group, unit {number}" for number in range(1000, 1600)]
+        forms = numbered_forms(local_table(spark, zip(names, names), "full_name string, form string"))
+        assert 0.98 <= candidate_pairs(forms).count() / len(similar_by_brute_force(names)) <= 1.1
+
     def test_pairs_of_a_whole_table(self, spark, sample_dir):
         expected = similar_by_brute_force(names_in(sample_dir, "stored_clients"))
         self.assert_nearly_all(rows_of(clients.near_duplicate_client_names(spark, sample_dir)), expected)
@@ -98,8 +103,11 @@ class TestNearDuplicates:
 class TestLinkage:
     @pytest.fixture(scope="class")
     @staticmethod
-    def records(spark):
-        """600 stored people, half of whom are exported again with changes. The client id tells who is who."""
+    def links(spark):
+        """600 stored people, half of whom are exported again with changes, and some special cases.
+
+        The client id tells who is who.
+        """
         pick = random.Random(0)
 
         def details():
@@ -117,23 +125,45 @@ class TestLinkage:
             for person in stored[:300]
         ]
         again = [person | {"full_name": ", ".join(person["full_name"].upper().split()[::-1])} for person in again]
+        for client_id, versions in ((1021, 21), (1500, 500)):
+            contact = {"email_address": f"c{client_id}@x.example", "phone_mobile": f"166000{client_id}"}
+            person = contact | {"full_name": f"Group {client_id}", "client_id": str(client_id)}
+            again += [person | {"address": f"{number} Oak Rd"} for number in range(versions)]
+        special = [
+            (2001, "Ida Quill", "177 000 0001", "177 000 0002"),
+            (2001, "Ida Quill", "177 000 0003", "177 000 0002"),
+            (2003, "Amy Lee", "000-000-0000", None),
+            (2004, "May Lee", "000-000-0000", None),
+        ]
+        stored += [dict(zip(("client_id", "full_name", "phone_mobile", "phone_other"), row)) for row in special]
         snapshot = table(spark, "client_export", [*again, {}])
-        return linkage.comparable_records(snapshot, table(spark, "stored_clients", stored))
-
-    def test_pairs_are_counted_exactly_without_forming_them(self, records):
-        profiles = records.select("record.origin", *linkage.FIELDS).distinct().collect()
-        patterns = [
-            frozenset(field for field in linkage.FIELDS if a[field] is not None and a[field] == b[field])
-            for a, b in combinations([profile.asDict() for profile in profiles], 2)
+        return linkage.likely_duplicates(snapshot, table(spark, "stored_clients", stored)).collect()
+
+    def test_planted_duplicates_are_found(self, links):
+        right = [link for link in links if link.client_id == link.match_client_id]
+        assert len([link for link in right if link.client_id < 600 and link.match_origin == "stored"]) >= 0.9 * 300
+        assert len(links) - len(right) <= 0.02 * 300
+
+    def test_any_number_of_versions_link(self, links):
+        linked = [link.client_id for link in links if link.client_id == link.match_client_id]
+        assert (linked.count(1021), linked.count(1500)) == (20, 499)
+
+    def test_either_phone_counts_and_a_missing_field_is_no_objection(self, links):
+        assert [link.agreement for link in links if link.client_id == 2001] == ["name+phone"]
+
+    def test_a_placeholder_phone_and_an_anagram_link_nobody(self, links):
+        assert not [link for link in links if {link.client_id, link.match_client_id} & {2003, 2004}]
+
+    def test_fields_are_equal_close_different_or_missing(self, spark):
+        rows = [("Carol Diaz", "Unit 12"), ("DIAZ, Carol", "Unit 21"), ("Carol Dias", None), ("Carlo Diaz", "Unyt 12")]
+        first, *others = [{"full_name": name, "address": at, "email_address": "c@x.example"} for name, at in rows]
+        snapshot, stored = table(spark, "client_export", others), table(spark, "stored_clients", [first])
+        records = linkage.comparable_records(snapshot, stored)
+        assert rows_of(linkage.compared_candidates(records), "record.row_pos", "name", "address") == [
+            (1, linkage.EQUAL, linkage.DIFFERENT),
+            (2, linkage.CLOSE, linkage.MISSING),
+            (3, linkage.DIFFERENT, linkage.CLOSE),
         ]
-        assert linkage.count_pairs(records) == [patterns.count(pattern) for pattern in linkage.PATTERNS]
-
-    def test_planted_duplicates_are_found_and_placeholders_link_nobody(self, records):
-        model = linkage.fit_match_model(linkage.count_pairs(records))
-        assert model.weight(frozenset(["email"])) > model.weight(frozenset(["name"]))
-        links = rows_of(linkage.best_matches(records, model, 0.5), "client_id", "match_client_id", "match_origin")
-        right = [link for link in links if link[0] == link[1] and link[2] == "stored"]
-        assert len(right) >= 0.9 * 300 and len(right) >= 0.98 * len(links)
 
     def test_most_exported_clients_are_traced_to_their_stored_row(self, spark, sample_dir):
         """The model never sees the client id, so the id can be its check."""
