@@ -15,8 +15,8 @@ from tallybook.functions.values import money_or_zero
 from tallybook.operators.accounts import with_client_state
 from tallybook.scale.scratch import checkpointed
 
-HISTORY_MONTHS = 48
-LEVEL_MONTHS = 24
+# Every month counts, but with half the weight after this many: for trend and season, and for a state's level.
+CURVE_HALF_LIFE, LEVEL_HALF_LIFE = 24, 12
 
 
 def forecast_by_state(invoices: DataFrame, clients: DataFrame, first_month: date, months: int = 6) -> DataFrame:
@@ -28,14 +28,18 @@ def forecast_by_state(invoices: DataFrame, clients: DataFrame, first_month: date
     series = with_client_state(per_name.where(offset < months), clients).groupBy("state", offset)
     series = checkpointed(series.agg(money_or_zero(F.sum(value)).alias("value")))
 
-    overall = dict(series.where(offset.between(-HISTORY_MONTHS, -1)).groupBy(offset).agg(F.sum(value)).collect())
+    overall = dict(series.where(offset < 0).groupBy(offset).agg(F.sum(value)).collect())
     history = np.array([float(overall.get(month, 0)) for month in range(min(overall, default=-1), 0)])
-    recent = history[-LEVEL_MONTHS:]
-    shares = extend_series(history, months) / recent.sum() if recent.sum() > 0 else np.full(months, 1 / len(recent))
+    fading = _fading(len(history), LEVEL_HALF_LIFE)
+    level = history @ fading
+    shares = extend_series(history, months) / level if level > 0 else np.full(months, 1 / fading.sum())
 
+    # Added up in calendar order, so that every run rounds alike.
+    past = F.sort_array(F.collect_list(F.when(offset < 0, F.struct(offset, value))))
+    own_level = F.aggregate(past, F.lit(0.0), lambda sum_, m: sum_ + m.value * F.pow(2.0, m.offset / LEVEL_HALF_LIFE))
     states = series.groupBy("state").agg(
         F.bool_or(offset < 0).alias("has_history"),
-        F.sum(F.when(offset.between(-LEVEL_MONTHS, -1), value).otherwise(0)).cast("double").alias("recent_value"),
+        own_level.alias("recent_value"),
         F.map_from_entries(F.collect_list(F.when(offset >= -12, F.struct(offset, value)))).alias("values"),
     )
     ahead = states.where("has_history").select("*", F.posexplode(F.lit(shares.tolist())).alias("offset", "share"))
@@ -59,13 +63,17 @@ def extend_series(history: np.ndarray, months: int) -> np.ndarray:
 
     time = np.arange(len(history) + months)
     past, month_of_year = time[: len(history)], time[: len(history)] % 12
-    season = np.ones(12)
+    season, fading = np.ones(12), _fading(len(history), CURVE_HALF_LIFE)
     for _ in range(10):
         design = season[month_of_year, None] * np.column_stack([np.ones(len(past)), past])
-        level, slope = np.linalg.lstsq(design, history, rcond=None)[0]
+        level, slope = np.linalg.lstsq(design * np.sqrt(fading)[:, None], history * np.sqrt(fading), rcond=None)[0]
         trend = level + slope * past
-        weights = np.bincount(month_of_year, trend**2)
+        weights = np.bincount(month_of_year, fading * trend**2)
         if not weights.all():
             return flat
-        season = np.bincount(month_of_year, trend * history) / weights
+        season = np.bincount(month_of_year, fading * trend * history) / weights
     return np.maximum((level + slope * time) * season[time % 12], 0)[len(history) :]
+
+
+def _fading(months: int, half_life: int) -> np.ndarray:
+    return 2.0 ** (np.arange(-months, 0) / half_life)

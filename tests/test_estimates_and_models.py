@@ -120,6 +120,14 @@ class TestForecast:
         )
         assert first == second
 
+    def test_even_the_oldest_invoices_count(self, spark, sample_dir):
+        data, start = DataFolder(spark, sample_dir), date(2025, 1, 1)
+        first, second = (
+            rows_of(forecast.forecast_by_state(invoices, data.clients, start).agg(F.sum("forecast")))[0][0]
+            for invoices in (data.invoices, data.invoices.where("date_issued >= '2020-01-01'"))
+        )
+        assert first != pytest.approx(second) and first == pytest.approx(second, rel=0.1)
+
     def test_trend_and_season_are_continued(self):
         time = np.arange(54)
         series = (100 + 5 * time) * (1 + 0.3 * np.sin(time * np.pi / 6))
