@@ -63,6 +63,8 @@ INVOICE_HEADERS = {
     "Payment Received Less Refunds": PAYMENT,
 }
 
+HEADERS_BY_FOLDER = {"clients": CLIENT_HEADERS, "estimates": ESTIMATE_HEADERS, "invoices": INVOICE_HEADERS}
+
 CLIENT_FIELDS = tuple(CLIENT_HEADERS.values())
 CLIENT_TEXT_FIELDS = tuple(field for field in CLIENT_FIELDS if field != "client_id")
 CLIENT_DETAILS = tuple(field for field in CLIENT_TEXT_FIELDS if field != "full_name")
@@ -88,6 +90,9 @@ LINEAGE = ("batch_id", "file_path", "file_year", "file_month", "row_pos")
 # The raw text of a record that has more or fewer fields than its header; null for any other record.
 MALFORMED = "malformed_text"
 
+# A merge keeps the rows that it takes from a month's file in a batch of their own, such as merged-2025-06.
+MERGED = "merged"
+
 LOAD_COUNTERS = ("rows_read", "rows_added", "rows_rejected", "rows_malformed")
 
 
@@ -170,6 +175,9 @@ STORE_SCHEMAS = {
     "dup_name_clients": stored_schema(*CLIENT_FIELDS, *STAMPS, "batch_id", "file_path", "row_pos"),
     "load_counts": stored_schema("batch_id", "target", *LOAD_COUNTERS, "value_added"),
     "malformed_records": stored_schema("record_text", "batch_id", "file_path", "row_pos"),
+    "missing_columns": stored_schema("column_name", "batch_id", "file_path"),
     **{kind.name: stored_schema(*kind.fields, *STAMPS, *LINEAGE) for kind in DOCUMENT_KINDS},
     **{kind.quarantine: _quarantine_schema(kind) for kind in DOCUMENT_KINDS},
 }
+# The rows of undone loads, each with the batch that it was `loaded_in`.
+STORE_SCHEMAS |= {f"undone_{table}": stored_schema(*STORE_SCHEMAS[table].names, "loaded_in") for table in MAIN_TABLES}

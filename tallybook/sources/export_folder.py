@@ -5,7 +5,7 @@
     clients/2025/Clients.csv      all clients, for the monthly loads of that year
     estimates/2025/2025-7.csv     a new month; invoices/2025/ likewise, separated by tabs
 
-In place of a file there may be a folder of that name with parts that each start with the header, as Spark writes it.
+In place of a file there may be a folder of that name with parts that each start with a header, as Spark writes it.
 """
 
 import csv
@@ -13,19 +13,22 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from concurrent.futures import Executor, ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallybook.errors import LoadRefused
 from tallybook.functions.csv_text import BYTE_ORDER_MARK, COMMAS, NULL_TOKENS, SPECIAL_DIALECTS, Dialect
 from tallybook.functions.months import Month
 from tallybook.schemas import (
     CLIENT_HEADERS,
     DOCUMENT_KINDS,
     ESTIMATES,
+    HEADERS_BY_FOLDER,
     INVOICES,
     MALFORMED,
     DocumentKind,
@@ -42,6 +45,9 @@ FIRST_SNAPSHOT = "clients/clients.csv"
 # A file up to this size is parsed by one task, without a shuffle. A longer one is split.
 LONG_FILE_BYTES = 512 * 1024 * 1024
 
+# The first lines of this many parts are fetched at once.
+HEADER_READERS = 32
+
 # The low bits of `monotonically_increasing_id` count the rows of a task.
 ROWS_PER_TASK = 1 << 33
 
@@ -64,6 +70,11 @@ class Layout:
     header_line: str
     line_end: str
 
+    @classmethod
+    def of(cls, first_line: str, dialect: Dialect) -> "Layout":
+        """The layout of a file that has this text before its first line feed."""
+        return cls(dialect, first_line.removesuffix("\r"), "\r\n" if first_line.endswith("\r") else "\n")
+
     @property
     def headers(self) -> list[str]:
         """The column names in the header line."""
@@ -74,11 +85,14 @@ class Layout:
 
 @dataclass(frozen=True)
 class ExportFile:
-    """A file by its path in the export folder. It is its own only part, unless it is a folder of parts."""
+    """A file by its path in the export folder. It is its own only part, unless it is a folder of parts.
+
+    `headers` are those that all parts have, under their known names.
+    """
 
     file_path: str
-    parts: tuple[Entry, ...]
-    layout: Layout
+    parts: tuple[tuple[Entry, Layout], ...]
+    headers: frozenset[str]
 
 
 class ExportFolder:
@@ -147,9 +161,21 @@ class ExportFolder:
         """All history files of one kind."""
         return self.read_files(self.history_paths(kind), kind.headers)
 
+    def all_paths(self) -> list[str]:
+        """Every file under clients/, estimates/ and invoices/, at any depth."""
+        return [path for kind in HEADERS_BY_FOLDER for path in self._walk(kind)]
+
+    def describe(self, file_paths: Sequence[str]) -> list[ExportFile]:
+        """List the files' parts and read the first line of each, and nothing more."""
+        with ThreadPoolExecutor(HEADER_READERS) as readers:
+            return [self._describe(file_path, readers) for file_path in file_paths]
+
     def read_files(self, file_paths: Sequence[str], known_headers: Collection[str]) -> DataFrame:
-        """Read files whose headers may differ. One scan applies one header by position, so each layout gets its own."""
-        files = [self._describe(file_path) for file_path in file_paths]
+        """The records of files whose headers may differ."""
+        return self.parse(self.describe(file_paths), known_headers)
+
+    def parse(self, files: Sequence[ExportFile], known_headers: Collection[str]) -> DataFrame:
+        """The records of described files. One scan applies one header by position, so each layout gets its own."""
         common = ["uri", "row_pos", MALFORMED]
         scans = []
         for layout, parts in _parts_by_layout(files).items():
@@ -164,41 +190,51 @@ class ExportFolder:
         values = [f"CASE WHEN `{name}` NOT IN ({tokens}) THEN `{name}` END AS `{name}`" for name in known_headers]
         return self._located(records, files).selectExpr("file_path", "row_pos", MALFORMED, *values)
 
+    def raw_records(self, files: Sequence[ExportFile]) -> DataFrame:
+        """The unparsed records of described files, as `(row_pos, record_text, file_path)`.
+
+        The separator tells where a quoted field may begin. A file may have the wrong one, so it is taken as found.
+        """
+        alike = defaultdict(list)
+        for layout, parts in _parts_by_layout(files).items():
+            separator = max([layout.dialect.separator, *",\t;"], key=layout.header_line.count)
+            alike[replace(layout.dialect, separator=separator), layout.line_end] += parts
+        scans = [split_into_records(self.spark, _literal_paths(parts), *style) for style, parts in alike.items()]
+        none = empty_table(self.spark, export_schema("uri", "row_pos", "record_text"))
+        return self._located(reduce(DataFrame.union, scans, none), files)
+
     def to_archive(self) -> tuple[DataFrame, DataFrame]:
         """The whole folder, unparsed, as the two tables that the export audits take: its files and their records."""
-        files = [self._describe(path) for kind in ("clients", "estimates", "invoices") for path in self._walk(kind)]
-        listing = [(file_id, file.file_path, file.layout.header_line) for file_id, file in enumerate(files)]
+        files = self.describe(self.all_paths())
+        header_lines = [file.parts[0][1].header_line if file.parts else "" for file in files]
+        listing = [(file_id, file.file_path, header_lines[file_id]) for file_id, file in enumerate(files)]
         listing = local_table(self.spark, listing, "file_id bigint, file_path string, header_line string")
-        scans = [empty_table(self.spark, export_schema("uri", "row_pos", "record_text"))]
-        for line_end in ("\n", "\r\n"):
-            for dialect in {file.layout.dialect for file in files}:
-                alike = [file for file in files if (file.layout.dialect, file.layout.line_end) == (dialect, line_end)]
-                if paths := _literal_paths([part for file in alike for part in file.parts]):
-                    scans.append(split_into_records(self.spark, paths, dialect, line_end))
-        records = self._located(reduce(DataFrame.union, scans), files).join(listing, "file_path")
+        records = self.raw_records(files).join(listing, "file_path")
         return listing, records.select(F.col("row_pos").alias("record_pos"), "file_id", "record_text")
 
     def _walk(self, folder: str) -> list[str]:
         paths = []
         for entry in self._files.entries(f"{self.root}/{folder}"):
-            is_subfolder = entry.is_folder and "." not in entry.name
-            paths += self._walk(f"{folder}/{entry.name}") if is_subfolder else [f"{folder}/{entry.name}"]
+            if entry.is_folder and ".csv" not in entry.name:
+                paths += self._walk(f"{folder}/{entry.name}")
+            elif entry.name.endswith(".csv") or not _is_hidden(entry):
+                paths.append(f"{folder}/{entry.name}")
         return paths
 
-    def _describe(self, file_path: str) -> ExportFile:
-        """List a file's parts and read its first line, and nothing more."""
+    def _describe(self, file_path: str, readers: Executor) -> ExportFile:
         entries = self._files.entries(f"{self.root}/{file_path}")
         if not entries and not self.has_file(file_path):
             raise FileNotFoundError(f"{file_path} is not in the export folder {self.root}")
-        parts = [entry for entry in entries if entry.size and not entry.is_folder and entry.name[0] not in "._"]
+        if any(_is_hidden(entry) and entry.path.endswith(f"/{file_path}") for entry in entries):
+            raise LoadRefused(f"Rename {file_path}: Spark reads no file whose name starts with a dot or an underscore")
+        parts = [entry for entry in entries if entry.size and not entry.is_folder and not _is_hidden(entry)]
         parts.sort(key=lambda part: re.sub(r"\d+", lambda number: number[0].zfill(20), part.name))
-        if not parts:
-            log.warning("%s is empty or hidden, and is not read", file_path)
 
-        first_line = self._files.first_line(parts[0].path) if parts else ""
         dialect = next((dialect for path, dialect in self._dialects.items() if re.search(path, file_path)), COMMAS)
-        layout = Layout(dialect, first_line.removesuffix("\r"), "\r\n" if first_line.endswith("\r") else "\n")
-        return ExportFile(file_path, tuple(parts), layout)
+        first_lines = readers.map(self._files.first_line, [part.path for part in parts])
+        layouts = [Layout.of(first_line, dialect) for first_line in first_lines]
+        headers = [frozenset(self._aliases.get(name, name) for name in layout.headers) for layout in set(layouts)]
+        return ExportFile(file_path, tuple(zip(parts, layouts)), frozenset.intersection(*headers or [frozenset()]))
 
     def _known_columns(self, layout: Layout, known_headers: Collection[str]) -> list[str]:
         """For each known header, the SQL that takes it from its position in this layout."""
@@ -210,13 +246,9 @@ class ExportFolder:
 
     def _parse_whole(self, layout: Layout, parts: list[Entry]) -> DataFrame:
         positional = _positional_names(layout)
-        named = [*layout.headers, MALFORMED]
-        # Given the real names, Spark checks the header of every part against them. It cannot take repeated ones.
-        can_check = all(named) and len({name.lower() for name in named}) == len(named)
-        reader = self.spark.read.schema(_text_schema(named if can_check else positional)).options(
+        reader = self.spark.read.schema(_text_schema(positional)).options(
             **layout.dialect.options,
             header=True,
-            enforceSchema=not can_check,
             multiLine=True,
             lineSep=layout.line_end,
             columnNameOfCorruptRecord=MALFORMED,
@@ -234,12 +266,12 @@ class ExportFolder:
         fields = F.from_csv("record_text", _text_schema(_positional_names(layout)).toDDL(), options)
         return records.select("uri", "row_pos", F.inline(F.array(fields)))
 
-    def _located(self, records: DataFrame, files: list[ExportFile]) -> DataFrame:
+    def _located(self, records: DataFrame, files: Sequence[ExportFile]) -> DataFrame:
         """Turn each record's part and place in that part into its file and place in that file."""
         parts = []
         for file in files:
             first_pos = 0
-            for part in file.parts:
+            for part, _ in file.parts:
                 parts.append((self._files.uri(part.path), file.file_path, first_pos))
                 first_pos += max(part.size + 1, ROWS_PER_TASK)
         # This listing is no larger than the one Spark keeps for the scan itself.
@@ -259,10 +291,15 @@ def malformed_rows(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull(MALFORMED)).select("file_path", "row_pos", F.col(MALFORMED).alias("record_text"))
 
 
-def _parts_by_layout(files: list[ExportFile]) -> dict[Layout, list[Entry]]:
+def _is_hidden(entry: Entry) -> bool:
+    return entry.name.startswith((".", "_"))
+
+
+def _parts_by_layout(files: Sequence[ExportFile]) -> dict[Layout, list[Entry]]:
     parts = defaultdict(list)
     for file in files:
-        parts[file.layout] += file.parts
+        for part, layout in file.parts:
+            parts[layout].append(part)
     return parts
 
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallybook.errors import LoadRefused
 from tallybook.functions.months import Month
 from tallybook.schemas import ESTIMATES
 from tallybook.sources.export_archive import restore_export_folder
@@ -86,10 +87,18 @@ def test_the_parts_of_a_file_keep_their_order(spark, tmp_path, long_file_bytes):
     assert in_file_order(records, "Name") == [[letter] for letter in "abcdef"]
 
 
-def test_a_part_with_another_header_is_an_error(spark, tmp_path):
-    parts = {"clients/clients.csv/1": "Name,City\na,b\n", "clients/clients.csv/2": "City,Name\nb,a\n"}
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        ExportFolder(spark, write_files(tmp_path, parts)).read_client_snapshot().collect()
+@BOTH_WAYS
+def test_each_part_is_read_by_its_own_header(spark, tmp_path, long_file_bytes):
+    parts = {"clients/clients.csv/1": "Name,City\nAl,Rome\n", "clients/clients.csv/2": "City,Name\nOslo,Bo\n"}
+    records = ExportFolder(spark, write_files(tmp_path, parts), long_file_bytes=long_file_bytes).read_client_snapshot()
+    assert in_file_order(records, "Name", "City") == [["Al", "Rome"], ["Bo", "Oslo"]]
+
+
+@pytest.mark.parametrize("name", ["_2023-1.csv", ".2023-1.csv"])
+def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, name):
+    folder = ExportFolder(spark, write_files(tmp_path, {f"estimates/{name}": "Total\n1\n"}))
+    with pytest.raises(LoadRefused, match=f"Rename estimates/{name}"):
+        folder.read_export_folder(ESTIMATES)
 
 
 def test_an_archive_survives_being_restored_and_archived_again(spark, data_root):
