@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 from tallybook.functions.months import Month, file_batch, in_file
 from tallybook.operators.combine import union_all
 from tallybook.operators.conform import map_client_columns, map_estimate_columns, map_invoice_columns
+from tallybook.plans.header_check import HeaderVerdict, check_header, refuse_files
 from tallybook.scale.concurrency import run_together
 from tallybook.scale.scratch import materialized
-from tallybook.schemas import ESTIMATES, INVOICES, DocumentKind
-from tallybook.sources.export_folder import ExportFolder, malformed_rows, snapshot_path, well_formed
+from tallybook.schemas import DOCUMENT_KINDS, ESTIMATES, INVOICES, DocumentKind
+from tallybook.sources.export_folder import ExportFolder, malformed_rows, month_path, snapshot_path, well_formed
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The exported text of one or more months. Each month is a batch, which its document rows name in `batch_id`."""
+    """The exported text of one or more months. Each month is a batch, which its document rows name in `batch_id`.
+
+    One that comes from files also has their malformed records, the verdicts on their headers, and the kinds whose
+    file is still `awaited`.
+    """
 
     batches: tuple[str, ...]
     snapshot: DataFrame
     documents: Mapping[DocumentKind, DataFrame]
     malformed: DataFrame | None = None
+    headers: tuple[HeaderVerdict, ...] = ()
+    awaited: tuple[DocumentKind, ...] = ()
 
     @classmethod
     def from_tables(
@@ -36,19 +43,30 @@ class Delivery:
         return cls(tuple(map(str, months)), snapshot, documents)
 
     @classmethod
-    def from_folder(cls, folder: ExportFolder, month: Month) -> "Delivery":
-        """A month's three files. Each is parsed once, so that later steps read only the columns they need."""
+    def from_folder(cls, folder: ExportFolder, month: Month, allow_awaited: bool = False) -> "Delivery":
+        """A month's three files. Each is parsed once, so that later steps read only the columns they need.
+
+        A file without any known header raises `LoadRefused`. With `allow_awaited`, a document file may be absent.
+        """
+        paths = {kind: month_path(kind, month) for kind in DOCUMENT_KINDS}
+        awaited = tuple(kind for kind, path in paths.items() if allow_awaited and not folder.has_file(path))
+        present = [snapshot_path(month.year), *(path for kind, path in paths.items() if kind not in awaited)]
+        headers = tuple(map(check_header, folder.describe(present)))
+        refuse_files(verdict for verdict in headers if not verdict.is_recognised)
 
         def parsed(read: Callable[[], DataFrame]) -> DataFrame:
             return materialized(read(), "parsed")
 
+        def unless_awaited(kind: DocumentKind, read: Callable[[Month], DataFrame]) -> DataFrame:
+            return folder.read_files([], kind.headers) if kind in awaited else read(month)
+
         readers = [
             lambda: map_client_columns(folder.read_client_snapshot(snapshot_path(month.year))),
-            lambda: map_estimate_columns(folder.read_month_estimates(month)),
-            lambda: map_invoice_columns(folder.read_month_invoices(month)),
+            lambda: map_estimate_columns(unless_awaited(ESTIMATES, folder.read_month_estimates)),
+            lambda: map_invoice_columns(unless_awaited(INVOICES, folder.read_month_invoices)),
         ]
         files = run_together(folder.spark, [partial(parsed, read) for read in readers])
         origin = {"batch_id": F.lit(str(month)), "file_year": F.lit(month.year), "file_month": F.lit(month.number)}
         snapshot, estimates, invoices = map(well_formed, files)
         documents = {ESTIMATES: estimates.withColumns(origin), INVOICES: invoices.withColumns(origin)}
-        return cls((str(month),), snapshot, documents, union_all(map(malformed_rows, files)))
+        return cls((str(month),), snapshot, documents, union_all(map(malformed_rows, files)), headers, awaited)

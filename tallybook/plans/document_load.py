@@ -11,7 +11,8 @@ from tallybook.operators.combine import union_all
 from tallybook.operators.conform import clean_columns, conform_documents, keep_raw_values, stamp_batch
 from tallybook.operators.reconcile import LOADED, UNKNOWN_CLIENT, UNREADABLE, check_documents, names_without_client
 from tallybook.plans.options import LoadOptions
-from tallybook.schemas import DocumentKind
+from tallybook.scale.lookup import lookup
+from tallybook.schemas import MERGED, DocumentKind
 from tallybook.sources.local_rows import local_table
 from tallybook.sources.store import Store
 
@@ -28,15 +29,27 @@ def load_documents_month(
 
     Both take the place of whatever an earlier attempt left under these batches. A caller that already knows the
     names without a client passes them as `unstored`, which saves reading the client table.
+
+    A document whose number a merge has stored already is quarantined too, as 'merged', and so is not doubled.
     """
     checked = checked_export(store, kind, export, options, unstored)
     if options.strict:
         refuse_rejects(checked, kind)
+    if (merged := merged_numbers(store, kind)) is not None:
+        checked = lookup(checked, merged.withColumn(MERGED, F.lit(MERGED)), kind.number)
+        outcome = F.when(F.col("outcome") == LOADED, F.coalesce(MERGED, "outcome")).otherwise(F.col("outcome"))
+        checked = checked.withColumn("outcome", outcome).drop(MERGED)
     table = F.when(F.col("outcome") == LOADED, kind.name).otherwise(kind.quarantine)
     routed = stamp_batch(checked.drop(UNREADABLE, UNKNOWN_CLIENT), options.load_date).withColumn("table", table)
     store.replace_batches_of([kind.name, kind.quarantine], routed, batches)
 
 
+def merged_numbers(store: Store, kind: DocumentKind) -> DataFrame | None:
+    """The numbers whose stored row comes from a merge, and so is newer than any load's; None if there was no merge."""
+    batches = [batch for batch in store.batches(kind.name) if batch.startswith(MERGED)]
+    return store.read(kind.name, batches).select(kind.number) if batches else None
+
+
 def load_files_all_or_nothing(store: Store, kind: DocumentKind, export: DataFrame, options: LoadOptions) -> DataFrame:
     """Load each monthly file only if all of its rows are good, and return the verdicts, one row per file."""
     rows = export.withColumn("batch_id", file_batch())

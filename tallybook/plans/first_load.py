@@ -5,11 +5,15 @@ Besides `clients`, `dup_name_clients`, `estimates` and `invoices`, it writes wha
     malformed_records                       records with too many or too few fields, with their raw text
     rejected_estimates, rejected_invoices   rows without a name or with an unreadable value, with their raw values
     history_files                           the counts of each file, and whether it was skipped
+    missing_columns                         the columns that a file has no header for
+
+Each history file is a batch, named like history-estimates/2021-3.csv.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +32,20 @@ from tallybook.operators.conform import (
 )
 from tallybook.operators.reconcile import LOADED, UNREADABLE, stub_clients
 from tallybook.operators.versions import duplicate_name_clients, first_client_version
+from tallybook.plans.document_load import merged_numbers
+from tallybook.plans.header_check import MISSING_COLUMNS, check_header, missing_column_warnings, refuse_files
 from tallybook.plans.options import LoadOptions
 from tallybook.scale.concurrency import run_together
+from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
 from tallybook.schemas import DOCUMENT_KINDS, MALFORMED, DocumentKind
-from tallybook.sources.export_folder import FIRST_SNAPSHOT, ExportFolder, malformed_rows, well_formed
+from tallybook.sources.export_folder import FIRST_SNAPSHOT, ExportFile, ExportFolder, malformed_rows, well_formed
 from tallybook.sources.local_rows import local_table
 from tallybook.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_BATCH = "first-snapshot"
+SNAPSHOT_BATCH, HISTORY_PREFIX = "first-snapshot", "history-"
 MALFORMED_RECORD, NO_NAME = "malformed", "no_name"
 
 
@@ -69,6 +76,20 @@ def load_documents_full(store: Store, folder: ExportFolder, kind: DocumentKind,
     _store_all(store, None, [History(folder, kind, options)], options)
 
 
+def reload_history_files(store: Store, folder: ExportFolder, paths: Collection[str], options: LoadOptions) -> None:
+    """Load only these history files again, after they were corrected. No other file is read or rewritten."""
+    chosen = {kind: [path for path in folder.history_paths(kind) if path in paths] for kind in DOCUMENT_KINDS}
+    if unknown := sorted(set(paths).difference(*chosen.values())):
+        raise FileNotFoundError(f"{unknown[0]} is not a history file of the export folder {folder.root}")
+    _store_all(store, None, [History(folder, kind, options, own) for kind, own in chosen.items() if own], options)
+
+
+def files_that_would_load(folder: ExportFolder, options: LoadOptions) -> list[str]:
+    """The history files that a first load would accept. Nothing is stored."""
+    histories = run_together(folder.spark, [partial(History, folder, kind, options) for kind in DOCUMENT_KINDS])
+    return [path for history in histories for path in history.accepted_paths]
+
+
 def add_stub_clients(store: Store, documents: DataFrame, options: LoadOptions) -> None:
     """Give every name of the cleaned documents a client."""
     _add_clients(store, None, [documents], options)
@@ -77,12 +98,13 @@ def add_stub_clients(store: Store, documents: DataFrame, options: LoadOptions) -
 class History:
     """The history files of one kind: parsed once, with an `outcome` for each record and a verdict on each file."""
 
-    def __init__(self, folder: ExportFolder, kind: DocumentKind, options: LoadOptions):
+    def __init__(self, folder: ExportFolder, kind: DocumentKind, options: LoadOptions, paths: list[str] | None = None):
         self._kind = kind
         self._options = options
-        self._batches = [f"history-{kind.name}"]
-        self._paths = folder.history_paths(kind)
-        self._records = materialized(self._checked(folder.read_export_folder(kind)), "history")
+        self._paths = paths or folder.history_paths(kind)
+        described = folder.describe(self._paths)
+        self._missing = _missing_columns(folder, described, options)
+        self._records = materialized(self._checked(folder.parse(described, kind.headers)), "history")
 
         counts = {"malformed_records": MALFORMED_RECORD, "unreadable_rows": UNREADABLE, "dropped_rows": NO_NAME}
         files = self._records.groupBy("file_path").agg(
@@ -99,6 +121,11 @@ class History:
             log.warning("Skipping files with malformed records or unreadable values: %s", ", ".join(self._skipped))
         log.info("Dropping %d %s without a name", sum(file.dropped_rows for file in verdicts), kind.name)
 
+    @property
+    def accepted_paths(self) -> list[str]:
+        """The files that are not skipped."""
+        return [path for path in self._paths if path not in self._skipped]
+
     @property
     def accepted(self) -> DataFrame:
         """The documents to store."""
@@ -106,22 +133,21 @@ class History:
         return self._records.where(is_accepted).drop("outcome", "raw", MALFORMED)
 
     def store_documents(self, store: Store) -> None:
-        """Write the accepted files in place of their earlier rows. What other files brought before stays."""
-        table, documents = self._kind.name, stamp_batch(self.accepted, self._options.load_date)
-        if store.batches(table).issuperset(self._batches):
-            replaced = F.col("file_path").isin([path for path in self._paths if path not in self._skipped])
-            documents = union_all([documents, store.read(table, self._batches).where(~replaced).drop("batch_id")])
-        store.replace_batches(table, documents, self._batches)
+        """Write the accepted files in place of their earlier rows, except for the numbers that a merge has taken over."""
+        documents = stamp_batch(self.accepted, self._options.load_date)
+        if (merged := merged_numbers(store, self._kind)) is not None:
+            documents = lookup(documents, merged, self._kind.number, "left_anti")
+        _replace_files(store, self.accepted_paths, self._kind.name, documents)
 
     def store_findings(self, store: Store) -> None:
         """Write the verdicts on the files, and the records that were set aside."""
         findings = {
             "history_files": self._report,
+            MISSING_COLUMNS: self._missing,
             "malformed_records": malformed_rows(self._records),
             self._kind.quarantine: self._records.where(F.col("outcome").isin(NO_NAME, UNREADABLE)).drop(MALFORMED),
         }
-        writes = [partial(store.replace_batches, table, rows, self._batches) for table, rows in findings.items()]
-        run_together(store.spark, writes)
+        run_together(store.spark, [partial(_replace_files, store, self._paths, *table) for table in findings.items()])
 
     def _checked(self, records: DataFrame) -> DataFrame:
         scrubbed = clean_all_strings(keep_raw_values(map_columns(records, self._kind.headers), self._kind))
@@ -135,27 +161,49 @@ class History:
         return checked.withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw"))).drop(UNREADABLE)
 
 
-def _read_snapshot(folder: ExportFolder, options: LoadOptions) -> DataFrame | None:
+class _Snapshot(NamedTuple):
+    records: DataFrame
+    missing_columns: DataFrame
+
+
+def _read_snapshot(folder: ExportFolder, options: LoadOptions) -> _Snapshot | None:
     if not folder.has_file(FIRST_SNAPSHOT):
         log.warning("No clients are loaded: %s is not in the export folder", FIRST_SNAPSHOT)
         return None
+    missing = _missing_columns(folder, folder.describe([FIRST_SNAPSHOT]), options)
     records = materialized(conform_first_snapshot(map_client_columns(folder.read_client_snapshot())), "snapshot")
     if options.strict and (malformed := malformed_rows(records).count()):
         raise LoadRefused(f"{FIRST_SNAPSHOT} has {malformed} malformed records")
-    return records
+    return _Snapshot(records, missing)
+
+
+def _missing_columns(folder: ExportFolder, files: Sequence[ExportFile], options: LoadOptions) -> DataFrame:
+    """The warnings about the files' headers. The name is the one column that a strict first load insists on."""
+    verdicts = [check_header(file) for file in files]
+    refuse_files(verdict for verdict in verdicts if options.strict and "full_name" in verdict.missing)
+    return missing_column_warnings(folder.spark, verdicts)
+
 
+def _replace_files(store: Store, paths: Collection[str], table: str, rows: DataFrame) -> None:
+    in_batches = rows.withColumn("batch_id", F.concat(F.lit(HISTORY_PREFIX), "file_path"))
+    store.replace_batches(table, in_batches, [HISTORY_PREFIX + path for path in paths])
 
-def _store_all(store: Store, snapshot: DataFrame | None, histories: Sequence[History], options: LoadOptions) -> None:
+
+def _store_all(store: Store, snapshot: _Snapshot | None, histories: Sequence[History], options: LoadOptions) -> None:
     """Documents wait for their clients. What is only reported depends on neither, and is written meanwhile."""
+    clients = snapshot.records if snapshot else None
 
     def store_tables() -> None:
-        _add_clients(store, snapshot, [history.accepted for history in histories], options)
+        _add_clients(store, clients, [history.accepted for history in histories], options)
         run_together(store.spark, [partial(history.store_documents, store) for history in histories])
 
     writes = [store_tables, *(partial(history.store_findings, store) for history in histories)]
-    if snapshot is not None:
-        repeated = stamp_batch(duplicate_name_clients(well_formed(snapshot)), options.load_date)
-        findings = {"dup_name_clients": repeated, "malformed_records": malformed_rows(snapshot)}
+    if snapshot:
+        findings = {
+            "dup_name_clients": stamp_batch(duplicate_name_clients(well_formed(clients)), options.load_date),
+            "malformed_records": malformed_rows(clients),
+            MISSING_COLUMNS: snapshot.missing_columns,
+        }
         writes += [partial(store.replace_batches, table, rows, [SNAPSHOT_BATCH]) for table, rows in findings.items()]
     run_together(store.spark, writes)
 

@@ -17,9 +17,9 @@ from tallybook.operators.versions import current_clients
 from tallybook.plans.options import LoadOptions
 from tallybook.scale.concurrency import run_together
 from tallybook.scale.lookup import lookup
-from tallybook.scale.scratch import cached, materialized
-from tallybook.schemas import DOCUMENT_KINDS, INVOICES, LINEAGE, DocumentKind
-from tallybook.sources.store import Store
+from tallybook.scale.scratch import materialized
+from tallybook.schemas import DOCUMENT_KINDS, INVOICES, LINEAGE, MERGED, DocumentKind
+from tallybook.sources.store import Store, rows_per_batch
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ MONTHLY_TOTALS = "monthly_totals"
 
 def backfill_join_dates(store: Store, load_date: date) -> int:
     """Set the join date of the clients loaded on one day from their estimates, and return how many those are."""
-    per_batch = _rows_per_batch(filter_batch(store.read("clients"), load_date))
+    per_batch = rows_per_batch(filter_batch(store.read("clients"), load_date))
     backfill = partial(merges.backfill_join_date, estimates=store.read("estimates"), load_date=load_date)
     store.update("clients", backfill, per_batch)
     selected = sum(per_batch.values())
@@ -46,21 +46,30 @@ def upsert_snapshot(store: Store, snapshot: DataFrame, options: LoadOptions) ->
 def merge_reexported(store: Store, export: DataFrame, options: LoadOptions, kind: DocumentKind = INVOICES) -> DataFrame:
     """Merge exported documents into the store by number. Returns the table with each row's `change`.
 
-    Rows without a number or with an unreadable value go to the quarantine. Clients are not checked.
+    Rows without a number or with an unreadable value go to the quarantine, in place of those that an earlier merge
+    took from the same file. Clients are not checked. Only the batches that hold one of the numbers are rewritten,
+    and later loads leave these numbers alone.
     """
     outcome = F.when(F.isnull(kind.number), "no_number").when(F.col(UNREADABLE), UNREADABLE)
     checked = conform_documents(keep_raw_values(export, kind), kind, options.date_formats)
     checked = checked.withColumns({"outcome": outcome, "raw": F.when(outcome.isNotNull(), F.col("raw"))})
-    with cached(checked) as rows:
-        winners = merges.newest_per_number(rows.where(F.isnull("outcome")).drop("raw", "outcome", UNREADABLE), kind)
-        winners = stamp_batch(winners, options.load_date).withColumn("batch_id", file_batch())
-        set_aside = rows.where(F.isnotnull("outcome")).drop(UNREADABLE)
-        writes = [
-            partial(store.rewrite, kind.name, merges.upsert_documents(store.read(kind.name), winners, kind)),
-            partial(store.replace_batches, kind.quarantine, set_aside, [f"merge-{options.load_date}"]),
-        ]
-        run_together(store.spark, writes)
-    return store.last_written(kind.name)
+    rows = materialized(checked.withColumn("batch_id", F.concat_ws("-", F.lit(MERGED), file_batch())), "export")
+    files = rows_per_batch(rows)
+    winners = merges.newest_per_number(rows.where(F.isnull("outcome")).drop("raw", "outcome", UNREADABLE), kind)
+    winners = materialized(stamp_batch(winners, options.load_date), "winners")
+
+    stored = store.read(kind.name)
+    touched = {*files, *rows_per_batch(lookup(stored, winners.select(kind.number), kind.number, "left_semi"))}
+    writes = [
+        partial(store.update, kind.name, partial(merges.upsert_documents, winners=winners, kind=kind), touched),
+        partial(store.replace_batches, kind.quarantine, rows.where(F.isnotnull("outcome")).drop(UNREADABLE), files),
+    ]
+    run_together(store.spark, writes)
+    if None in touched:
+        return store.last_written(kind.name)
+    untouched = stored.where(F.isnull("batch_id") | ~F.col("batch_id").isin(*touched))
+    untouched = untouched.withColumn("change", F.lit("kept"))
+    return union_all([untouched, store.last_written(kind.name)]) if touched else untouched
 
 
 def consolidate_names(store: Store) -> DataFrame:
@@ -84,11 +93,22 @@ def consolidate_names(store: Store) -> DataFrame:
 
 
 def drop_double_loads(store: Store, kind: DocumentKind) -> DataFrame:
-    """Keep one row of each document that was loaded several times. Returns what each month of issue loses by that."""
-    store.rewrite(kind.name, merges.without_double_loads(store.read(kind.name), kind))
+    """Keep one row of each document that was loaded several times. Returns what each month of issue loses by that.
+
+    Only the batches that hold such a document are rewritten.
+    """
+    stored = store.read(kind.name)
+    doubled = materialized(merges.doubled_numbers(stored, kind), "doubled")
+    suspects = materialized(lookup(stored, doubled, kind.number, "left_semi"), "suspects")
+    survivors = materialized(merges.without_double_loads(suspects, kind), "survivors")
+
+    def with_survivors_only(rows: DataFrame) -> DataFrame:
+        return lookup(rows, doubled, kind.number, "left_anti").unionByName(survivors.drop("copies"))
+
+    store.update(kind.name, with_survivors_only, rows_per_batch(suspects))
     surplus = F.col("copies") - 1
     return monthly.per_month(
-        store.last_written(kind.name).where(F.col("copies") > 1),
+        survivors.where(F.col("copies") > 1),
         "date_issued",
         F.sum(surplus).alias("rows_removed"),
         sum_or_zero(F.col("total") * surplus).alias("value_removed"),
@@ -103,7 +123,7 @@ def release_quarantined(store: Store, kind: DocumentKind, options: LoadOptions)
     quarantine = store.read(kind.quarantine)
     waiting = quarantine.where(F.col("outcome") == UNKNOWN_CLIENT).select(*kind.fields, *LINEAGE)
     ready = materialized(lookup(waiting, distinct_names(store.read("clients")), "full_name", "left_semi"), "released")
-    if batches := _rows_per_batch(ready):
+    if batches := rows_per_batch(ready):
         row = ["batch_id", "file_year", "file_month", "row_pos"]
         missing = ready.join(store.read(kind.name, batches), row, "left_anti")
         store.append(kind.name, stamp_batch(missing, options.load_date), batches)
@@ -128,8 +148,3 @@ def refresh_monthly_totals(store: Store, export: DataFrame, month: Month) -> Dat
         saved = store.read(MONTHLY_TOTALS).select("month", "invoices_count", "total_invoices")
         store.rewrite(MONTHLY_TOTALS, monthly.add_to_totals(saved, typed.where(~F.col(UNREADABLE))), [str(month)])
     return store.read(MONTHLY_TOTALS)
-
-
-def _rows_per_batch(rows: DataFrame) -> dict[str | None, int]:
-    """One entry for each load that wrote some of these rows."""
-    return dict(rows.groupBy("batch_id").count().collect())

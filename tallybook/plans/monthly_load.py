@@ -4,6 +4,7 @@ Each month is a batch, named like 2025-07. Besides the three main tables, a load
 
     rejected_estimates, rejected_invoices   rows with an unreadable value or an unknown client, with their raw values
     malformed_records                       records with too many or too few fields
+    missing_columns                         the columns that a file has no header for
     orphan_estimates, case_mismatches       names that someone should look at
     load_counts                             rows read, added and rejected; written last, it marks the month finished
 """
@@ -22,6 +23,7 @@ from tallybook.operators.combine import union_all
 from tallybook.operators.conform import stamp_batch
 from tallybook.plans.delivery import Delivery
 from tallybook.plans.document_load import checked_export, load_documents_month, refuse_rejects
+from tallybook.plans.header_check import MISSING_COLUMNS, missing_column_warnings, refuse_files
 from tallybook.plans.options import LoadOptions
 from tallybook.scale.concurrency import once, run_together
 from tallybook.scale.scratch import materialized
@@ -47,10 +49,14 @@ def run_month(
 
 
 def run_new_months(store: Store, folder: ExportFolder, options: LoadOptions) -> DataFrame:
-    """Load the unfinished months of the export folder in calendar order, and return the counts of all its months."""
-    months = folder.new_months()
+    """Load the unfinished months of the export folder in calendar order, and return the counts of the finished ones.
+
+    Of a month with only one of its two files, that one is loaded. The month stays unfinished until the other arrives.
+    """
+    months, finished = folder.new_months(), store.batches(LOAD_COUNTS)
     for month in months:
-        run_month(store, folder, month, options)
+        if str(month) not in finished:
+            MonthlyLoad(store, Delivery.from_folder(folder, month, allow_awaited=True), options).run()
     return store.read(LOAD_COUNTS, [str(month) for month in months])
 
 
@@ -92,15 +98,22 @@ class MonthlyLoad:
 
         def add_rows() -> None:
             self.add_clients()
-            kinds = [kind for kind in DOCUMENT_KINDS if is_due(kind.name, kind.quarantine)]
+            # Estimates bring the new clients, so invoices that came before them are checked again.
+            due = [kind for kind in DOCUMENT_KINDS if is_due(ESTIMATES.name, kind.name, kind.quarantine)]
+            kinds = [kind for kind in due if kind not in self.delivery.awaited]
             run_together(self.store.spark, [partial(self.add_documents, kind) for kind in kinds])
 
-        run_together(self.store.spark, [add_rows, self.report_names, self.quarantine_malformed])
-        self.record_counts()
-        log.info("Loaded %s", ", ".join(self.delivery.batches))
+        run_together(self.store.spark, [add_rows, self.report_names, self.report_files])
+        months = ", ".join(self.delivery.batches)
+        if self.delivery.awaited:
+            log.warning("%s is not finished: its file of %s has not arrived", months, self.delivery.awaited[0].name)
+        else:
+            self.record_counts()
+            log.info("Loaded %s", months)
 
     def refuse_bad_input(self) -> None:
-        """Raise unless every row would load, given the clients that are about to be added."""
+        """Raise unless the files have their key headers and every row would load, given the clients to be added."""
+        refuse_files(verdict for verdict in self.delivery.headers if not verdict.has_keys)
         malformed = self.delivery.malformed
         if malformed is not None and not malformed.isEmpty():
             raise LoadRefused(f"The files have {malformed.count()} malformed records")
@@ -138,9 +151,10 @@ class MonthlyLoad:
 
         run_together(self.store.spark, [report_orphans, report_case])
 
-    def quarantine_malformed(self) -> None:
-        """Save the records that could not be split into fields."""
+    def report_files(self) -> None:
+        """Save the columns that the files lack, and the records that could not be split into fields."""
         if self.delivery.malformed is not None:
+            self._save(MISSING_COLUMNS, missing_column_warnings(self.store.spark, self.delivery.headers))
             self._save("malformed_records", self.delivery.malformed)
 
     def record_counts(self) -> None:

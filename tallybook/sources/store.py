@@ -187,6 +187,11 @@ class Store:
         return json.loads(self._files.first_line(path)) if self._files.exists(path) else None
 
 
+def rows_per_batch(rows: DataFrame) -> dict[str | None, int]:
+    """One entry for each load that wrote some of these rows."""
+    return dict(rows.groupBy("batch_id").count().collect())
+
+
 def _folders_to_read(commits: Sequence[Commit], wanted: Collection[str] | None) -> dict[frozenset[str], list[str]]:
     """The folders that may hold current rows of the wanted batches, grouped by the batches that are outdated there."""
     folders = defaultdict(list)
