@@ -109,8 +109,8 @@ def year_columns_grid(series: DataFrame, value: str, years: Collection[int] | No
 
 
 def mask_open_year(grid: DataFrame, as_of: date) -> DataFrame:
-    """Make the rest of the current year null, so that a chart ends there and does not fall to 0."""
-    is_ahead = (F.col("year") == as_of.year) & (F.col("month_number") > as_of.month)
+    """Make every month after that of `as_of` null, so that a chart ends there and does not fall to 0."""
+    is_ahead = 12 * F.col("year") + F.col("month_number") > 12 * as_of.year + as_of.month
     return grid.withColumn("value", F.when(~is_ahead, F.col("value")))
 
 

@@ -21,9 +21,19 @@ def invoices_with_clients(sums: DataFrame, clients: DataFrame) -> DataFrame:
     return sums.join(clients.groupBy("full_name").agg(F.count("*").alias("client_rows")), "full_name")
 
 
+def name_month_sums(invoices: DataFrame) -> DataFrame:
+    """The number of `invoices` and their `total` per month and name. Every invoice report can be made from these."""
+    sums = F.count("*").alias("invoices"), F.sum("total").alias("total")
+    return per_month(invoices, "date_issued", *sums, by=["full_name"])
+
+
 def client_month_value(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """Invoiced value per month and known client. A client who is stored twice counts twice."""
-    sums = per_month(invoices, "date_issued", F.sum("total").alias("total"), by=["full_name"])
+    return known_client_value(name_month_sums(invoices), clients)
+
+
+def known_client_value(sums: DataFrame, clients: DataFrame) -> DataFrame:
+    """`client_month_value` from `name_month_sums`."""
     value = (F.col("total") * F.col("client_rows")).cast(MONEY_SUM)
     return invoices_with_clients(sums, clients).select("month", "full_name", value.alias("total_value"))
 

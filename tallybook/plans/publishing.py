@@ -53,7 +53,7 @@ def run_contact_exports(store: Store, output: str, single_file: bool = False) ->
 def publish_series(store: Store, name: str, output: str) -> DataFrame:
     """Write one of `SERIES` as `<name>_per_month`, and return its rows."""
     aggregate, table = SERIES[name]
-    return _write_short_report(aggregate(store.read(table)), f"{output}/{name}_per_month", "month")
+    return _write_series(aggregate(store.read(table)), name, output)
 
 
 def publish_ranking(client_months: DataFrame, name: str, output: str) -> DataFrame:
@@ -66,8 +66,17 @@ def run_reports(store: Store, output: str, as_of: date, years: Collection[int] |
 
     The grid has twelve months for each report and each of `years`, with the months after `as_of` left open.
     """
-    with cached(rankings.client_month_value(store.read("invoices"), store.read("clients"))) as client_months:
-        writes = {name: partial(publish_series, store, name, output) for name in SERIES}
+    with (
+        cached(rankings.name_month_sums(store.read("invoices"))) as sums,
+        cached(rankings.known_client_value(sums, store.read("clients"))) as client_months,
+    ):
+        # The invoices are read once, for all four of their reports.
+        totals = {
+            "invoices": sums.groupBy("month").agg(F.sum("invoices").alias("invoices_count")),
+            "sum_invoices": sums.groupBy("month").agg(F.sum("total").cast(MONEY_SUM).alias("total_invoices")),
+        }
+        writes = {name: partial(publish_series, store, name, output) for name in SERIES if name not in totals}
+        writes |= {name: partial(_write_series, totals[name], name, output) for name in totals}
         writes |= {name: partial(publish_ranking, client_months, name, output) for name in RANKINGS}
         reports = dict(zip(writes, run_together(store.spark, writes.values())))
 
@@ -92,6 +101,10 @@ def sql_report(store: Store, query: str, path: str, args: Mapping[str, object] |
     return write_csv_report(store.spark.sql(f"({query.strip().rstrip(';')}\n)", args=args), path)
 
 
+def _write_series(series: DataFrame, name: str, output: str) -> DataFrame:
+    return _write_short_report(series, f"{output}/{name}_per_month", "month")
+
+
 def _write_short_report(report: DataFrame, path: str, *order: str) -> DataFrame:
     """A report whose length the calendar bounds is sorted by one task, into one file."""
     ordered = report.repartition(1).sortWithinPartitions(*[F.asc_nulls_last(column) for column in order])

@@ -61,7 +61,7 @@ grid AS (
     FROM (SELECT DISTINCT report, CAST(month[:4] AS INT) AS year FROM series)
     WHERE year IN (2019, 2020, 2021, 2024, 2025))
 SELECT g.report, year, month_number,
-    {t.money("CASE WHEN year = 2025 AND month_number > 6 THEN NULL WHEN month IS NULL THEN 0 ELSE value END")} AS value
+    {t.money("CASE WHEN (year, month_number) > (2025, 6) THEN NULL WHEN month IS NULL THEN 0 ELSE value END")} AS value
 FROM grid g LEFT JOIN series s ON s.report = g.report AND month = printf('%d-%02d', year, month_number)"""
 
 CLIENTS_JOINED_TIMELINE = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.plans.options import LoadOptions
 from tallybook.queries.defaults import CATCH_UP_DATE
-from tallybook.scale.sizing import task_count
+from tallybook.scale.sizing import shuffle_partitions, task_count
 from tallybook.schemas import ESTIMATES, INVOICES
 from tallybook.sources.tables import DataFolder
 from tallybook.streaming.inbox import replay
@@ -27,9 +27,9 @@ def stream_load_estimates(spark: SparkSession, data_dir: str, load_date: date =
 def stream_monthly_invoice_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number and value of invoices per month current. A late invoice lands in its own month."""
     data = DataFolder(spark, data_dir)
-    tables = [data.export(INVOICES)]
-    streams = _sized_for(data, tables)
-    replay(tables, streams.track_invoice_value)
+    # The state has one row per month, and each task sums its invoices before the shuffle.
+    streams = Streams(data.working_copy(), state_partitions=1)
+    replay([data.export(INVOICES)], streams.track_invoice_value)
     return streams.store.read("invoice_value")
 
 
@@ -61,5 +61,6 @@ def stream_client_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sized_for(data: DataFolder, tables: Sequence[DataFrame]) -> Streams:
-    """Streams into an empty store. Adaptive execution cannot resize state, so it is sized from the input."""
-    return Streams(data.working_copy(), state_partitions=max(map(task_count, tables)))
+    """Streams whose keys grow with the input. Adaptive execution cannot resize state, so it is sized beforehand."""
+    partitions = min(max(map(task_count, tables)), shuffle_partitions(data.spark))
+    return Streams(data.working_copy(), state_partitions=partitions)

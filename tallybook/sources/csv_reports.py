@@ -27,7 +27,14 @@ _REPORT_FILE = re.compile(r"part-\d+-.*\.csv|_SUCCESS|_temporary")
 
 
 def write_csv_report(report: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write the rows in their order as CSV parts with a header, in place of an earlier report, and return them.
+    """`save_csv_report` for a caller that goes on with the rows. They are computed once, and returned as written."""
+    finished = checkpointed(report)
+    save_csv_report(finished, path, single_file)
+    return finished
+
+
+def save_csv_report(report: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the rows in their order as CSV parts with a header, in place of an earlier report.
 
     The report is written beside `path` and takes that name only when it is complete, so a job that fails leaves the
     earlier one intact. Nothing is deleted: the earlier report is kept in `_replaced/` beside `path`, and a path that
@@ -39,12 +46,10 @@ def write_csv_report(report: DataFrame, path: str, single_file: bool = False) ->
 
     parent, _, name = files.qualified(path).rpartition("/")
     version = f"{name}-{uuid4().hex[:8]}"
-    finished = checkpointed(report)
-    _flat(finished.coalesce(1) if single_file else finished).write.options(**WRITE_OPTIONS).csv(f"{parent}/_{version}")
+    _flat(report.coalesce(1) if single_file else report).write.options(**WRITE_OPTIONS).csv(f"{parent}/_{version}")
     if files.exists(path):
         files.rename(path, f"{parent}/{REPLACED_FOLDER}/{version}")
     files.rename(f"{parent}/_{version}", path)
-    return finished
 
 
 def _flat(report: DataFrame) -> DataFrame:

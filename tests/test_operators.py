@@ -135,3 +135,4 @@ class TestReports:
         assert [row[2] for row in rows_of(grid)] == [180, 0, 540, *[0] * 9]
         masked = monthly.mask_open_year(grid, date(2025, 6, 30))
         assert [row[2] for row in rows_of(masked)] == [180, 0, 540, 0, 0, 0, *[None] * 6]
+        assert [row[2] for row in rows_of(monthly.mask_open_year(grid, date(2024, 6, 30)))] == [None] * 12
