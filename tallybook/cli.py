@@ -13,12 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.errors import LoadRefused
 from tallybook.functions.months import Month
 from tallybook.functions.values import DATE_FORMATS
-from tallybook.plans import audits, database_copy, first_load, maintenance, month_end, monthly_load, publishing, staging
+from tallybook.plans import (
+    audits,
+    change_feed,
+    checked_staging,
+    database_copy,
+    first_load,
+    maintenance,
+    month_end,
+    monthly_load,
+    publishing,
+    staging,
+    undo,
+)
 from tallybook.plans.options import LoadOptions, parse_load_date
 from tallybook.queries.catalog import all_queries
 from tallybook.schemas import DOCUMENT_KINDS, INVOICES
 from tallybook.session import build_session
-from tallybook.sources.csv_reports import write_csv_report
+from tallybook.sources.csv_reports import save_csv_report
 from tallybook.sources.database import SETTINGS_PREFIX, Database
 from tallybook.sources.export_folder import ExportFolder
 from tallybook.sources.filesystem import FileSystem
@@ -35,6 +47,11 @@ def _first_load(spark: SparkSession, args: Namespace) -> None:
     first_load.run_first_load(Store(spark, args.store), _exports(spark, args), _options(args))
 
 
+def _reload_files(spark: SparkSession, args: Namespace) -> None:
+    """Load some history files again after correcting them, and leave all others as they are."""
+    first_load.reload_history_files(_store(spark, args), _exports(spark, args), args.files, _options(args))
+
+
 def _monthly_load(spark: SparkSession, args: Namespace) -> None:
     """Load one month: new clients, then estimates and invoices."""
     counts = monthly_load.run_month(_store(spark, args), _exports(spark, args), args.month, _options(args), args.reload)
@@ -59,6 +76,16 @@ def _release(spark: SparkSession, args: Namespace) -> None:
         log.info("Released %d %s", released.count(), kind.name)
 
 
+def _undo(spark: SparkSession, args: Namespace) -> None:
+    """Move everything that was loaded on one day to an archive, except clients that other loads need."""
+    undo.undo_load(_store(spark, args), args.day).groupBy("target", "action").count().orderBy("target").show()
+
+
+def _client_changes(spark: SparkSession, args: Namespace) -> None:
+    """Save the clients who were added, removed, renamed or changed between two snapshots."""
+    _show_changes(change_feed.derive_change_feed(_store(spark, args), _exports(spark, args), args.older, args.newer))
+
+
 def _merge_clients(spark: SparkSession, args: Namespace) -> None:
     """Update the stored clients from the newest snapshot, and add its other clients."""
     snapshot = staging.newest_snapshot(_exports(spark, args))
@@ -73,7 +100,7 @@ def _merge_invoices(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_names(spark: SparkSession, args: Namespace) -> None:
     """Merge clients whose names differ only in case or spacing, and save a list of the merged names."""
-    write_csv_report(maintenance.consolidate_names(_store(spark, args)).orderBy("old_name"), args.output)
+    save_csv_report(maintenance.consolidate_names(_store(spark, args)).orderBy("old_name"), args.output)
 
 
 def _remove_doubles(spark: SparkSession, args: Namespace) -> None:
@@ -107,7 +134,7 @@ def _close(spark: SparkSession, args: Namespace) -> None:
 
 def _check_exports(spark: SparkSession, args: Namespace) -> None:
     """Report changed headers, missing months, repeated files and malformed records, without loading anything."""
-    audits.check_export_folder(_exports(spark, args), args.output)
+    audits.check_export_folder(_exports(spark, args), args.output, _options(args))
 
 
 def _stage_exports(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +142,12 @@ def _stage_exports(spark: SparkSession, args: Namespace) -> None:
     staging.stage_exports(_store(spark, args), _exports(spark, args))
 
 
+def _stage_files(spark: SparkSession, args: Namespace) -> None:
+    """Copy every CSV file into a staging table of its kind, but refuse those that lack a key header."""
+    files = checked_staging.stage_checked_files(Store(spark, args.store), _exports(spark, args), args.strict)
+    files.orderBy("file_path").show(ROWS_SHOWN, truncate=False)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the store current from the export rows that arrive in an inbox."""
     streams = Streams(Store(spark, args.store), args.every)
@@ -137,7 +170,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     given = {name: value for name in ("month", "year", "as_of") if (value := getattr(args, name))}
     if unknown := sorted(set(given).difference(inspect.signature(query).parameters)):
         raise SystemExit(f"The query {args.name} takes no --{unknown[0].replace('_', '-')}")
-    write_csv_report(query(spark, _existing(spark, args.data), **given), args.output)
+    save_csv_report(query(spark, _existing(spark, args.data), **given), args.output)
 
 
 OPTIONS = {
@@ -165,6 +198,10 @@ OPTIONS = {
     "--single-file": {"action": "store_true", "help": "write each list as one file; for lists that one task can write"},
     "--years": {"nargs": "+", "type": int, "help": "the years of the grid; all by default"},
     "--batches": {"nargs": "+", "help": "only these batches, such as 2025-07"},
+    "day": {"type": parse_load_date, "help": "the day of the load, as YYYY_MM_DD or YYYY-MM-DD"},
+    "files": {"nargs": "+", "help": "paths in the export folder, such as estimates/2021-3.csv"},
+    "older": {"help": "the path of the older snapshot in the export folder"},
+    "newer": {"help": "the path of the newer one"},
     "query": {"help": "the text of the query"},
     "table": {"choices": STREAMED_TABLES, "help": "the table to keep current"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -174,10 +211,13 @@ _LOAD = ("--exports", "--store", "--date", "--strict", "--date-formats", "--rena
 
 COMMANDS = {
     "first-load": (_first_load, _LOAD),
+    "reload-files": (_reload_files, ("files", *_LOAD)),
     "monthly-load": (_monthly_load, (*_LOAD, "--month", "--reload")),
     "catch-up": (_catch_up, _LOAD),
     "backfill": (_backfill, ("--store", "--date")),
     "release": (_release, ("--store", "--date")),
+    "undo": (_undo, ("day", "--store")),
+    "client-changes": (_client_changes, ("older", "newer", "--exports", "--store", "--rename")),
     "merge-clients": (_merge_clients, ("--exports", "--store", "--date", "--rename")),
     "merge-invoices": (_merge_invoices, ("--exports", "--store", "--months", "--date", "--date-formats", "--rename")),
     "merge-names": (_merge_names, ("--store", "--output")),
@@ -186,8 +226,9 @@ COMMANDS = {
     "reports": (_reports, ("--store", "--output", "--date", "--years")),
     "sql": (_sql, ("--store", "--output", "query")),
     "close": (_close, (*_LOAD, "--month", "--output", "--years")),
-    "check-exports": (_check_exports, ("--exports", "--output")),
+    "check-exports": (_check_exports, ("--exports", "--output", "--date-formats", "--rename")),
     "stage-exports": (_stage_exports, ("--exports", "--store", "--rename")),
+    "stage-files": (_stage_files, ("--exports", "--store", "--strict", "--rename")),
     "stream": (_stream, ("table", "--inbox", "--store", "--every", "--date")),
     "import-database": (_import_database, ("--store", "--rename")),
     "export-database": (_export_database, ("--store", "--batches")),

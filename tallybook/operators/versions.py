@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.text import clean, empty_to_null, has_content, strip
 from tallybook.functions.values import read_client_id
+from tallybook.operators.combine import stack
 from tallybook.operators.conform import clean_columns
 from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
-from tallybook.schemas import CLEANED_CLIENT_FIELDS, CLIENT_DETAILS, CLIENT_FIELDS, POSTAL_FIELDS
+from tallybook.schemas import CLEANED_CLIENT_FIELDS, CLIENT_DETAILS, CLIENT_FIELDS, CLIENT_TEXT_FIELDS, POSTAL_FIELDS
 
 
 def _versions(snapshot: DataFrame) -> DataFrame:
@@ -115,3 +116,24 @@ def drift_from_snapshot(clients: DataFrame, snapshot: DataFrame) -> DataFrame:
         empty_to_null("stored").alias("stored_value"),
         empty_to_null("newest").alias("snapshot_value"),
     )
+
+
+def snapshot_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Each client id that was added, removed, renamed or changed, with its old name and its newer fields.
+
+    All rows must have a readable id. Of several with one id in a snapshot, the first counts.
+    """
+    rows = _versions(stack({"old": older, "new": newer}, "side"))
+
+    def first(side: str) -> Column:
+        return F.min_by(F.struct(*CLIENT_TEXT_FIELDS), F.when(F.col("side") == side, F.col("row_pos"))).alias(side)
+
+    change = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(~F.equal_null("old.full_name", "new.full_name"), "renamed")
+        .when(F.col("old") != F.col("new"), "changed")
+    )
+    compared = rows.groupBy("client_id").agg(first("old"), first("new")).withColumn("change", change)
+    old_name = F.col("old.full_name").alias("old_name")
+    return compared.where(F.isnotnull("change")).select("client_id", "change", old_name, "new.*")

@@ -3,9 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybook.operators import export_audit
 from tallybook.plans.delivery import Delivery
+from tallybook.plans.first_load import files_that_would_load
+from tallybook.plans.options import LoadOptions
 from tallybook.scale.concurrency import run_together
 from tallybook.schemas import ESTIMATES, INVOICES
 from tallybook.sources.csv_reports import write_csv_report
@@ -20,12 +23,14 @@ FOLDER_CHECKS = {
 }
 
 
-def check_export_folder(folder: ExportFolder, output: str) -> dict[str, DataFrame]:
+def check_export_folder(folder: ExportFolder, output: str, options: LoadOptions) -> dict[str, DataFrame]:
     """Run all `FOLDER_CHECKS` over an export folder, write each as `<output>/<name>/`, and return them by name."""
-    archive = folder.to_archive()
+    files, records = folder.to_archive()
+    # Repeats matter only among the files that a first load would take.
+    scopes = {"repeated_records": files.where(F.col("file_path").isin(files_that_would_load(folder, options)))}
 
     def publish(name: str) -> DataFrame:
-        findings = FOLDER_CHECKS[name](*archive)
+        findings = FOLDER_CHECKS[name](scopes.get(name, files), records)
         return write_csv_report(findings.orderBy(*findings.columns), f"{output}/{name}")
 
     return dict(zip(FOLDER_CHECKS, run_together(folder.spark, [partial(publish, name) for name in FOLDER_CHECKS])))

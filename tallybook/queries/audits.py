@@ -1,14 +1,17 @@
 """Checks of the exports before a load, and of the store after one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.functions.months import Month
 from tallybook.operators import export_audit, reconcile, store_audit
 from tallybook.operators.combine import for_each_kind
-from tallybook.plans import audits
+from tallybook.plans import audits, first_load
 from tallybook.plans.delivery import Delivery
-from tallybook.queries.defaults import NEW_MONTH
+from tallybook.plans.options import LoadOptions
+from tallybook.queries.defaults import FIRST_LOAD_DATE, LAST_STORED_MONTH, NEW_MONTH
 from tallybook.schemas import INVOICES
+from tallybook.sources.export_archive import restore_export_folder
 from tallybook.sources.tables import DataFolder
 
 
@@ -30,7 +33,18 @@ def export_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document files that repeat records of another, and would double them in a first load."""
-    return export_audit.repeated_records(*DataFolder(spark, data_dir).archive)
+    files, records = DataFolder(spark, data_dir).archive
+    folder = restore_export_folder(files.where(~F.col("file_path").startswith("clients/")), records)
+    loading = first_load.files_that_would_load(folder, LoadOptions(FIRST_LOAD_DATE))
+    return export_audit.repeated_records(files.where(F.col("file_path").isin(loading)), records)
+
+
+def reconcile_loaded_months(spark: SparkSession, data_dir: str, month: Month = LAST_STORED_MONTH) -> DataFrame:
+    """Check by number, in both directions, the store against the re-exported months up to the last stored `month`."""
+    data = DataFolder(spark, data_dir)
+    return for_each_kind(
+        data.documents, lambda stored, kind: store_audit.reconcile_with_export(stored, data.export(kind), kind, month)
+    )
 
 
 def unreadable_document_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the functions of `audits` return, as DuckDB SQL."""
 
 from tallybook.queries import sql_terms as t
+from tallybook.queries.loads_sql import LOADED_HISTORY_FILES
 
 MALFORMED_EXPORT_RECORDS = f"""
 SELECT record_pos, file_path, CAST(len(headers) AS INT) AS expected_fields, CAST(len(fields) AS INT) AS found_fields,
@@ -44,8 +45,8 @@ OVERLAPPING_EXPORT_FILES = f"""
 SELECT kind, file_path, first_seen_in, count(*) AS repeated_records, record_count
 FROM (SELECT *, split_part(file_path, '/', 1) AS kind,
           first(file_path) OVER (PARTITION BY kind, record_text ORDER BY len(file_path), file_path) AS first_seen_in
-      FROM export_records JOIN {t.FILES} USING (file_id))
-WHERE kind <> 'clients' AND file_path <> first_seen_in GROUP BY ALL"""
+      FROM export_records JOIN {t.FILES} USING (file_id) WHERE file_path IN ({LOADED_HISTORY_FILES}))
+WHERE file_path <> first_seen_in GROUP BY ALL"""
 
 
 def _unreadable(kind: str, amounts: list[str]) -> str:
@@ -138,4 +139,20 @@ SELECT CAST(ingested_time AS DATE) AS load_date, count(*) AS clients,
     count(due) FILTER (join_date IS NULL) AS to_fill, count(*) FILTER (join_date <> due) AS to_move,
     count(join_date) FILTER (due IS NULL) AS to_clear
 FROM stored_clients
-LEFT JOIN (SELECT full_name, min(date_issued) AS due FROM stored_estimates GROUP BY 1) USING (full_name) GROUP BY 1"""
+LEFT JOIN (SELECT full_name, min(date_issued) AS due FROM stored_estimates GROUP BY 1) USING (full_name)
+WHERE ingested_time IS NOT NULL GROUP BY 1"""
+
+_RECONCILED = f"""(
+WITH checked AS (SELECT * FROM <name>_export WHERE (file_year, file_month) <= (2025, 6)),
+exported AS (SELECT <name>_number AS document_number, count(*) AS n, sum({t.amount("total")}) AS value
+    FROM checked GROUP BY 1),
+kept AS (SELECT <name>_number AS document_number, count(*) AS n, sum(total) AS value,
+    bool_or(100 * year(date_created) + month(date_created) IN (SELECT 100 * file_year + file_month FROM checked)) AS due
+    FROM stored_<name>s GROUP BY 1)
+SELECT '<name>s' AS kind, document_number, coalesce(e.n, 0) AS exported_rows, coalesce(s.n, 0) AS stored_rows,
+    {t.money("coalesce(e.value, 0)")} AS exported_total, {t.money("coalesce(s.value, 0)")} AS stored_total,
+    CASE WHEN s.n IS NULL THEN 'not_stored' WHEN e.n IS NULL THEN 'not_exported' WHEN s.n <> e.n THEN 'count_differs'
+         WHEN exported_total <> stored_total THEN 'total_differs' ELSE 'matched' END AS status
+FROM exported e FULL JOIN kept s USING (document_number) WHERE document_number IS NOT NULL AND (e.n > 0 OR due))"""
+
+RECONCILE_LOADED_MONTHS = t.each(_RECONCILED, ["estimate", "invoice"], " UNION ALL ")

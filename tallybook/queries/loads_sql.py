@@ -142,3 +142,43 @@ SELECT kind, file_year, file_month, count(*) AS rows_read, count(*) FILTER (unre
 FROM (SELECT 'estimates' AS kind, * FROM {t.typed_estimates()}
       UNION ALL BY NAME SELECT 'invoices' AS kind, * FROM {t.typed_invoices()})
 GROUP BY 1, 2, 3"""
+
+
+LOADED_HISTORY_FILES = " UNION ".join(f"SELECT file_path FROM {_history(kind)}" for kind in _TYPED)
+
+
+def _header_check(kind: str, keys: list[str]) -> str:
+    headers = {header: name.replace("sales_tax", "tax") for header, name in _COLUMNS[kind].items()}
+    found = ", ".join(f"if(list_contains(headers, '{header}'), '{name}', '')" for header, name in headers.items())
+    names = sorted(set(headers.values()))
+    return f"""
+SELECT file_path, '{kind}' AS kind, if(refused, 'refused', if(missing = [], 'complete', 'warned')) AS outcome,
+    coalesce(array_to_string(missing, '|'), '') AS missing_columns,
+    count(row_pos) FILTER (NOT (refused OR malformed)) AS rows_staged,
+    count(row_pos) FILTER (refused OR malformed) AS rows_quarantined,
+    count(DISTINCT full_name) FILTER (NOT (refused OR malformed)) AS name_count
+FROM (SELECT *, len(missing) = {len(names)} OR list_has_any(missing, {keys}) AS refused
+      FROM (SELECT file_path, [name FOR name IN {names} IF NOT list_contains([{found}], name)] AS missing
+            FROM {t.FILES} WHERE file_path LIKE '{kind}/%.csv'))
+LEFT JOIN {_records(kind, f"{kind}/.*")} USING (file_path) GROUP BY 1, 2, 3, 4"""
+
+
+_KEY_COLUMNS = {"clients": ["full_name", "client_id"], "estimates": ["full_name", "date_created"], "invoices": []}
+
+LOAD_WITH_HEADER_CHECK = " UNION ALL ".join(_header_check(kind, keys) for kind, keys in _KEY_COLUMNS.items())
+
+
+def _by_id(path_pattern: str) -> str:
+    rows = t.cleaned_names(_well_formed("clients", path_pattern))
+    return f"""(SELECT * FROM (SELECT * REPLACE ({t.client_id("client_id")} AS client_id) FROM {rows})
+        WHERE client_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY row_pos) = 1)"""
+
+
+CLIENT_CHANGE_FEED = f"""
+SELECT client_id,
+    CASE WHEN o.row_pos IS NULL THEN 'added' WHEN n.row_pos IS NULL THEN 'removed'
+         WHEN o.full_name IS DISTINCT FROM n.full_name THEN 'renamed'
+         WHEN {t.each("o.<name> IS DISTINCT FROM n.<name>", t.DETAILS, " OR ")} THEN 'changed' END AS change,
+    o.full_name AS old_name, n.full_name, {t.each("n.<name>", t.DETAILS)}
+FROM {_by_id("clients/clients")} o FULL JOIN {_by_id("clients/2025/Clients")} n USING (client_id)
+WHERE change IS NOT NULL"""

@@ -55,3 +55,15 @@ SELECT row_pos, file_year, file_month, {t.INVOICE_FIELDS} FROM checked
 WHERE kind = 'invoices' AND NOT unreadable AND added_in > period"""
 
 DATABASE_APPEND_AND_READ = f"SELECT {t.INVOICE_FIELDS}, ingested_date FROM stored_invoices"
+
+UNDO_LOAD = f"""
+WITH everything AS (
+    SELECT *, coalesce(CAST(ingested_time AS DATE), ingested_date) IS NOT DISTINCT FROM DATE '2025-07-22' AS undone
+    FROM (SELECT 'clients' AS kind, * FROM stored_clients UNION ALL BY NAME SELECT * FROM {t.STORED_DOCUMENTS})),
+other_clients AS (SELECT full_name FROM everything WHERE NOT undone AND kind = 'clients'),
+other_documents AS (SELECT full_name FROM everything WHERE NOT undone AND kind <> 'clients')
+SELECT kind AS target,
+    if(kind = 'clients' AND {t.name_in("other_documents")} AND NOT {t.name_in("other_clients")}, 'kept', 'removed')
+        AS action,
+    full_name, client_id, document_number, total, date_issued
+FROM everything WHERE undone"""

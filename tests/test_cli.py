@@ -10,7 +10,7 @@ FILES = {
     "estimates/2025-4.csv": "Client Name,Total,Date Issued\nAnn,1,1.4.2025\n",
     "estimates/2025-4 (1).csv": "Client Name,Total,Date Issued\nAnn,1,1.4.2025\nAnn\n",
     "invoices/2025-6.csv": "Client Name,Total,Date Issued\nAnn,2,1.6.2025\n",
-    "clients/2025/Clients.csv": "Name,Email Address\nBo,bo@x.example\n",
+    "clients/2025/Clients.csv": "Name,Email Address,**(Do not edit) Client ID\nBo,bo@x.example,1\n",
     "estimates/2025/2025-7.csv": "Client Name,Date Created\nBo,7/2/2025\n",
     "invoices/2025/2025-7.csv": "Client Name\tTotal\tDate Issued\nAnn\t3\t7/3/2025\n",
 }
@@ -112,3 +112,13 @@ def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit):
         main([command, "--help"])
     assert f"usage: tallybook {command}" in capsys.readouterr().out
+
+
+def test_reloading_staging_comparing_and_undoing(run, store):
+    assert run("stage-files --exports --store --strict") == 1
+    assert run("stage-files --exports --store") == 0
+    assert run("reload-files invoices/2025-6.csv --exports --store --date 2025-07-11 --date-formats d.M.yyyy") == 0
+    assert run("client-changes clients/clients.csv clients/2025/Clients.csv --exports --store") == 0
+    assert rows_of(store.read("client_changes"), "change", "full_name") == [("added", "Bo")]
+    assert run("undo 2025-07-11 --store") == 0
+    assert (store.read("invoices").count(), store.read("undone_invoices").count()) == (0, 1)

@@ -10,6 +10,8 @@ from tallybook.errors import LoadRefused
 from tallybook.functions.months import Month
 from tallybook.operators.reconcile import foreign_key_violations
 from tallybook.plans import audits, first_load, maintenance, month_end, monthly_load
+from tallybook.plans.change_feed import derive_change_feed
+from tallybook.plans.checked_staging import stage_checked_files
 from tallybook.plans.delivery import Delivery
 from tallybook.plans.document_load import load_documents_month
 from tallybook.plans.options import LoadOptions
@@ -131,6 +133,31 @@ class TestMonthlyLoad:
         mismatches = loaded.read("case_mismatches").where("NOT exact_match")
         assert rows_of(mismatches, "full_name", "other_spelling") == [("BO", "Bo")]
 
+    def test_missing_columns_are_recorded(self, loaded):
+        missing = loaded.read("missing_columns").where("file_path = 'estimates/2025/2025-7.csv'")
+        assert values_of(missing, "column_name") == ["subtotal", "tax"]
+
+    @pytest.mark.parametrize(
+        ("options", "path", "text", "reason"),
+        [
+            (OPTIONS, "invoices/2025/2025-7.csv", "Invoice #,Client Name\n1,Ann\n", "no known header"),
+            (STRICT, "clients/2025/Clients.csv", "Name,Id\nAnn,1\n", "no header for .*client_id"),
+        ],
+    )
+    def test_a_bad_header_is_refused_before_any_write(self, store, folder, options, path, text, reason):
+        with pytest.raises(LoadRefused, match=f"{path} has {reason}"):
+            monthly_load.run_month(store, folder(MONTH | {path: text}), JULY, options)
+        assert is_untouched(store)
+
+    def test_catching_up_gets_past_a_month_with_one_file_and_finishes_it_later(self, store, folder, loaded):
+        late = "estimates/2025/2025-7.csv"
+        august = {"estimates/2025/2025-8.csv": "Total\n8\n", "invoices/2025/2025-8.csv": "Total\n9\n"}
+        files = {path: text for path, text in MONTH.items() if path != late} | august
+        assert set(values_of(monthly_load.run_new_months(store, folder(files), OPTIONS), "batch_id")) == {"2025-08"}
+        monthly_load.run_new_months(store, folder({late: MONTH[late]}), OPTIONS)
+        for name in ("clients", "estimates", "invoices", "load_counts"):
+            assert rows_of(store.read(name, ["2025-07"])) == rows_of(loaded.read(name))
+
     def test_a_finished_month_is_not_even_read_again(self, loaded, folder):
         before = loaded.folders_in_use("load_counts")
         assert monthly_load.run_month(loaded, folder({}), JULY, OPTIONS).count() == 3
@@ -148,7 +175,7 @@ class TestMonthlyLoad:
         with pytest.raises(LoadRefused, match="malformed"):
             monthly_load.run_month(store, folder(MONTH), JULY, STRICT)
         mended = {"clients/2025/Clients.csv": CLIENTS + "Ann,a_b@x.example,,1\n"}
-        mended["estimates/2025/2025-7.csv"] = "Client Name\nAnn\n"
+        mended["estimates/2025/2025-7.csv"] = "Client Name,Date Created\nAnn,\n"
         with pytest.raises(LoadRefused, match="invoices.*unknown_client"):
             monthly_load.run_month(store, folder(mended), JULY, STRICT)
         assert is_untouched(store)
@@ -167,6 +194,77 @@ class TestMonthlyLoad:
         assert (store.read("invoices").count(), store.read("rejected_invoices").count()) == (2, 1)
 
 
+class TestMergesBesideLoads:
+    FILES = {
+        "invoices/2023-1.csv": "Invoice #,Client Name,Total\n1,Ann,100\n2,Ann,200\n",
+        "invoices/2023-2.csv": "Invoice #,Client Name,Total\n3,Ann,300\n",
+    }
+
+    @staticmethod
+    def export(spark, month, *totals):
+        rows = [{"file_year": 2023, "file_month": month, "invoice_number": n, "total": total} for n, total in totals]
+        return table(spark, "invoice_export", rows)
+
+    def test_no_load_brings_back_an_invoice_that_a_merge_replaced(self, spark, store, folder):
+        first_load.load_documents_full(store, folder(self.FILES), INVOICES, OPTIONS)
+        merged = maintenance.merge_reexported(store, self.export(spark, 1, ("1", "110"), ("7", "710")), OPTIONS)
+        assert values_of(merged, "change") == ["inserted", "kept", "kept", "replaced"]
+        assert values_of(store.last_written("invoices"), "total") == [110, 200, 710]
+
+        first_load.load_documents_full(store, folder({}), INVOICES, OPTIONS)
+        for _ in ("load", "reload"):
+            load_documents_month(store, INVOICES, self.export(spark, 1, ("7", "700"), ("8", "800")), ["2023-01"], STRICT)
+        assert values_of(store.read("invoices"), "total") == [110, 200, 300, 710, 800]
+        assert rows_of(store.read("rejected_invoices"), "total", "outcome") == [(700, "merged")]
+
+    def test_each_merged_file_keeps_its_own_quarantine_on_any_day(self, spark, store):
+        for month, day in ((1, 3), (2, 3), (2, 4)):
+            maintenance.merge_reexported(store, self.export(spark, month, ("1", "TBD")), LoadOptions(date(2025, 11, day)))
+        assert values_of(store.read("rejected_invoices"), "file_month") == [1, 2]
+
+    def test_corrections_rewrite_only_the_files_concerned(self, store, folder):
+        first_load.load_documents_full(store, folder(self.FILES), INVOICES, OPTIONS)
+        assert maintenance.drop_double_loads(store, INVOICES).isEmpty() and len(store.folders_in_use("invoices")) == 1
+
+        doubled = {"invoices/2023-2.csv": self.FILES["invoices/2023-2.csv"] + "3,Ann,300\n3,Ann,301\n"}
+        first_load.reload_history_files(store, folder(doubled), doubled, OPTIONS)
+        assert values_of(store.last_written("invoices"), "total") == [300, 300, 301]
+        assert rows_of(maintenance.drop_double_loads(store, INVOICES)) == [(None, 1, 300)]
+        assert values_of(store.last_written("invoices"), "total") == [300, 301]
+        assert values_of(store.read("invoices"), "total") == [100, 200, 300, 301]
+
+
+def test_staging_checks_every_header_and_a_rerun_replaces_each_file(store, folder):
+    files = MONTH | {"invoices/2025/2025-7.csv": 'Invoice #,Client Name\n1,"two\nlines"\n', "estimates/a.csv": "Total\n"}
+    with pytest.raises(LoadRefused, match="estimates/a.csv.*invoices/2025/2025-7.csv"):
+        stage_checked_files(store, folder(files), strict=True)
+    assert is_untouched(store)
+
+    assert rows_of(stage_checked_files(store, folder({})).drop("file_path", "missing_columns")) == [
+        ("clients", "warned", 4, 1, 3),
+        ("estimates", "refused", 0, 0, 0),
+        ("estimates", "warned", 6, 0, 4),
+        ("invoices", "refused", 0, 1, 0),
+    ]
+    stage_checked_files(store, folder(MONTH))
+    assert rows_of(store.read("staging_quarantine"), "reason", "record_text") == [("malformed", "Broken")]
+    assert [store.read(f"staged_{kind}").count() for kind in ("estimates", "invoices")] == [6, 2]
+
+
+def test_the_change_feed_follows_ids_through_two_snapshots(store, folder):
+    files = {
+        "clients/clients.csv": CLIENTS + "Ann,,,1\nBo,,,2\nCy,,,3\nDi,,,4\nLater,,,1\nNobody,,,x\n",
+        "clients/2025/Clients.csv": CLIENTS + "Ann;,,,01\nBob,,,2\nCy,,5,3\nEd,,,5\nBroken\n",
+    }
+    assert rows_of(derive_change_feed(store, folder(files), *files), "client_id", "change", "old_name", "full_name") == [
+        (2, "renamed", "Bo", "Bob"),
+        (3, "changed", "Cy", "Cy"),
+        (4, "removed", "Di", None),
+        (5, "added", None, "Ed"),
+    ]
+    assert values_of(store.read("client_changes_set_aside"), "reason") == ["malformed", "no_readable_id"]
+
+
 class TestCatchingUp:
     @pytest.fixture
     def exports(self, spark):

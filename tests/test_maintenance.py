@@ -9,9 +9,10 @@ from tallybook.functions.months import Month
 from tallybook.operators.monthly import invoice_totals
 from tallybook.plans import maintenance
 from tallybook.plans.options import LoadOptions
+from tallybook.plans.undo import undo_load
 from tallybook.schemas import INVOICES, MAIN_TABLES
 from tallybook.sources.tables import DataFolder
-from tests.support import DyingStore, Interrupted, contents, rows_of, sql_over, values_of
+from tests.support import DyingStore, Interrupted, contents, rows_of, sql_over, table, values_of
 
 OPTIONS = LoadOptions(date(2025, 11, 3))
 
@@ -78,3 +79,26 @@ def test_totals_are_refreshed_without_the_invoices_and_once_per_file(data):
     august = refresh(8)
     assert refresh(7) == august
     assert sum(row[1] for row in august) == sum(row[3] for row in july) > data.invoices.count()
+
+
+def test_an_undo_survives_a_stop_and_keeps_the_clients_that_other_loads_need(spark, data):
+    store, bad, good = data.working_copy(), date(2025, 7, 22), date(2025, 7, 1)
+    tables = {
+        "clients": [("needed", bad), ("twice", bad), ("twice", good), ("only here", bad)],
+        "estimates": [("needed", None), ("only here", bad), ("only here", bad)],
+        "invoices": [("twice", good), ("needed", bad)],
+    }
+    for name, rows in tables.items():
+        stamped = [{"full_name": full_name, "ingested_date": day} for full_name, day in rows]
+        store.append(name, table(spark, f"stored_{name}", stamped), ["load"])
+    with pytest.raises(Interrupted):
+        undo_load(DyingStore(store, "estimates"), bad)
+    assert store.read("clients").count() == 4
+
+    actions = rows_of(undo_load(store, bad), "target", "action", "full_name")
+    assert [row for row in actions if row[1] == "kept"] == [("clients", "kept", "needed")] and len(actions) == 6
+    left = {name: values_of(store.read(name), "full_name") for name in tables}
+    assert left == {"clients": ["needed", "twice"], "estimates": ["needed"], "invoices": ["twice"]}
+    folders = [store.folders_in_use(name) for name in store.tables()]
+    assert rows_of(undo_load(store, bad), "target", "action", "full_name") == actions
+    assert [store.folders_in_use(name) for name in store.tables()] == folders
