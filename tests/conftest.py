@@ -24,7 +24,7 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample data")
 
 
 @pytest.fixture(scope="session")

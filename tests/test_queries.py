@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybook.queries.catalog import all_queries
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 
@@ -20,6 +21,8 @@ def sql_of(name: str) -> str | None:
 
 EXACT = [name for name in QUERIES if sql_of(name)]
 
+NEED_FILES = ["run_monthly_load", "run_month_end_close", "client_change_feed"]
+
 # One query for each step that takes another way when a table is large.
 SKEW_PROOF = [
     "load_clients_full",
@@ -60,12 +63,33 @@ def result_on(spark, request, runs, name):
     return result_on
 
 
+def assert_scales(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]
+
+
+@pytest.fixture
+def checked_writes(spark, monkeypatch):
+    """Checks the plan of every frame that a job writes or checkpoints, since its result may only read those back."""
+
+    def check_before(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def checked(self, *args, **options):
+            assert_scales(frame_of(self))
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, method, checked)
+
+    check_before(DataFrameWriter, "parquet", lambda writer: writer._df)
+    check_before(type(spark.range(0)), "checkpoint", lambda frame: frame)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(result_on, sample_dir, name):
+def test_on_sample_data(result_on, sample_dir, checked_writes, name):
     result = result_on(sample_dir)
     assert_matches_sql(result, sql_of(name), sample_dir)
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]
+    assert_scales(result)
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -78,7 +102,7 @@ def test_without_broadcasts(result_on, awkward_dir, as_if_large, name):
     assert_matches_sql(result_on(awkward_dir), sql_of(name), awkward_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ("run_monthly_load", "run_month_end_close")])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_FILES])
 def test_on_empty_tables(result_on, empty_dir, name):
     result = result_on(empty_dir)
     if sql := sql_of(name):
@@ -87,9 +111,10 @@ def test_on_empty_tables(result_on, empty_dir, name):
         assert result.isEmpty()
 
 
-def test_a_month_without_its_files_is_an_error(spark, empty_dir):
-    with pytest.raises(FileNotFoundError, match="Clients.csv"):
-        QUERIES["run_monthly_load"](spark, empty_dir)
+@pytest.mark.parametrize("name", NEED_FILES)
+def test_a_missing_snapshot_is_an_error(spark, empty_dir, name):
+    with pytest.raises(FileNotFoundError, match="lients.csv"):
+        QUERIES[name](spark, empty_dir)
 
 
 def test_every_query_says_what_it_does():
