@@ -1,7 +1,7 @@
 """Packing documents into training sequences by bounded-space online best fit.
 
 Each task tokenizes and packs its own stream of documents, so no token is shuffled and the order of a mix survives.
-Its memory is fixed by the number of open bins, and a lost task is simply run again.
+Its memory is fixed by the open bins and one Arrow batch, and a lost task is simply run again.
 """
 
 from collections import defaultdict
@@ -86,7 +86,12 @@ def best_fit(pieces: Iterable[Piece], capacity: int, open_bins: int, look_ahead:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024, open_bins: int = 2048, look_ahead: int = 4096
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = 1024,
+    open_bins: int = 2048,
+    look_ahead: int = 4096,
 ) -> DataFrame:
     """One row per sequence of at most `capacity` tokens: `sequence_id`, `n_tokens`, `ids` and its `pieces`.
 
@@ -108,8 +113,8 @@ def pack_documents(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                yield from _cut(doc_id, encoder.encode(text.as_py() or "") + ending, capacity)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                yield from _cut(doc_id, ids.as_py() + ending, capacity)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = best_fit(arriving(batches), capacity, open_bins, look_ahead)

@@ -1,67 +1,114 @@
-"""Token ids for many texts, at the cost of tokenizing each distinct word once."""
+"""Token ids for a batch of texts, at the cost of tokenizing each of its distinct words once."""
 
 import json
 import re
-from collections.abc import Sequence
-from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-# The memo is emptied when it has grown to about this size.
-MEMO_BYTES, BYTES_PER_ENTRY = 128 << 20, 140
-WORDS_PER_CALL = 200
-
-# The byte-level pre-tokenizer never joins a space to a visible character before it, so a text can be cut there.
-_WORD_GAP = re.compile(r" (?<=\S )")
+WORDS_PER_CALL = 256
+# How the byte-level pre-tokenizer splits a text, and the bytes that stand for themselves in its vocabulary.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# tiktoken merges faster, but its time is quadratic in a word's length, and it has Unicode tables of its own. So it
+# only gets texts up to this length, without added tokens, and from the alphabets and punctuation that do not change.
+FAST_LENGTH, FAST_CHARACTERS = 16_384, r"\x00-\u052f\u2010-\u2027"
 
 
 class Encoder:
-    """Gives exactly the ids of a `tokenizers` definition without special tokens, as little-endian 32-bit bytes."""
+    """Gives exactly the ids of a `tokenizers` definition without special tokens, as little-endian 32-bit bytes.
+
+    Byte-level BPE never joins a space to a visible character before it. So texts can be cut there into words that
+    are encoded apart, and any such words can be encoded together.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_alone(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _is_plain_byte_level(parsed)
+        self._fast = _by_ranks(parsed["model"]) if self._by_word else None
+        self._added_tokens = [token["content"] for token in parsed.get("added_tokens", ())]
+        self._suits_fast = re.compile(f"[{FAST_CHARACTERS}]{{0,{FAST_LENGTH}}}+").fullmatch
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        words = _WORD_GAP.split(text) if self._by_word else [text]
-        if len(words) < 3:
-            return self._ids(text).tobytes()
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        # The first word has no space before it and the last may end in white space, so neither is remembered.
-        first, *inner, last = words
-        unknown = list(set(inner).difference(self._memo))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._remember(unknown[start : start + WORDS_PER_CALL])
-        known = map(self._memo.__getitem__, inner)
-        return b"".join(chain([self._ids(first).tobytes()], known, [self._ids(" " + last).tobytes()]))
-
-    def _remember(self, words: Sequence[str]) -> None:
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each whole text; none for null."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        if not self._by_word or not len(texts):
+            return self._one_by_one(texts)
+        bounds, data = _contents(texts)
+        spaces = np.flatnonzero(data == ord(" "))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces[_follows_visible(data, spaces)]] = is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _sliced(pa.large_string(), cuts, data).dictionary_encode()
+        word_bounds, ids = _contents(self._encode_words(words.dictionary).take(words.indices))
+        return _sliced(pa.large_binary(), word_bounds[np.searchsorted(cuts, bounds)], ids)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A text's first word may lack the space, and its last may end in white space. Those cannot be joined."""
+        bounds, data = _contents(words)
+        joins = (data[bounds[:-1]] == ord(" ")) & _follows_visible(data, bounds[1:])
+        inner = words.filter(joins)
+        runs = [self._together(inner[start : start + WORDS_PER_CALL]) for start in range(0, len(inner), WORDS_PER_CALL)]
+        encoded = pa.concat_arrays([self._one_by_one(words.filter(~joins)), *runs])
+        return encoded.take(pc.inverse_permutation(np.argsort(joins, kind="stable")))
+
+    def _together(self, words: pa.Array) -> pa.Array:
         """Encode the words as one text, and cut its ids apart by the number of bytes that each token stands for."""
-        ids = self._ids(" " + " ".join(words))
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, side="right") * ID_BYTES
-        packed = ids.tobytes()
-        self._memo.update(zip(words, [packed[start:end] for start, end in pairwise([0, *cuts.tolist()])]))
-        self._memo_bytes += len(packed) + int(word_ends[-1]) + BYTES_PER_ENTRY * len(words)
+        bounds, data = _contents(words)
+        ids = self._ids(data.tobytes().decode())
+        cuts = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, side="right")
+        return _sliced(pa.large_binary(), cuts * ID_BYTES, ids)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text.as_py()).tobytes() for text in texts], pa.large_binary())
 
     def _ids(self, text: str) -> np.ndarray:
+        if self._fast and self._suits_fast(text) and not any(token in text for token in self._added_tokens):
+            return np.array(self._fast.encode_ordinary(text), ID_TYPE)
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    """True for plain byte-level BPE. Any other tokenizer is given whole texts."""
+def _follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """True where the UTF-8 before is visible ASCII or from U+00C0 to U+07FF, which has no white space."""
+    last, lead = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
+    return (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+
+
+def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets, from 0, and the bytes of a large string or binary array. The bytes are not copied."""
+    bounds = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    return bounds - bounds[0], np.frombuffer(values.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _sliced(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _by_ranks(model: dict) -> tiktoken.Encoding | None:
+    """The same vocabulary for tiktoken, if the ids after the 256 bytes are in the order of the merges."""
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
+    as_bytes = {0x100 + number: byte for number, byte in enumerate(others)}
+    tokens = [*map(chr, (*PRINTABLE_BYTES, *as_bytes)), *merged]
+    if list(map(model["vocab"].get, tokens)) != list(range(len(tokens))):
+        return None
+    ranks = {token.translate(as_bytes).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Any other tokenizer is given whole texts."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None

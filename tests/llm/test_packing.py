@@ -7,6 +7,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,8 @@ from tallybook.llm.packing import Piece, best_fit, pack_documents, sequence_piec
 from tallybook.llm.tokens import Encoder
 from tests.llm.corpus import documents, odd_rows, table_rows
 
+FRAGMENTS = [*"    \n\n\t\r\x1c\x85\xa0aZé😀字7.'", "'s", "the", "<|endoftext|>"]
+
 
 @cache
 def encoders(name="byte_bpe_50k.json"):
@@ -24,6 +27,12 @@ def encoders(name="byte_bpe_50k.json"):
     return Tokenizer.from_str(definition), Encoder(definition)
 
 
+def check_ids(name, texts):
+    tokenizer, encoder = encoders(name)
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.string())).to_pylist()]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def check_pieces(pieces, rows):
     """Compare with cutting each document by hand, and return the number of sequences."""
     expected, sequences = Counter(), defaultdict(list)
@@ -43,10 +52,15 @@ def check_pieces(pieces, rows):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*"    \n\n\t\r\x1c\x85\xa0aZé😀字7.'", "'s", "the", "<|endoftext|>"]), max_size=40))
-def test_remembered_words_give_the_ids_of_the_whole_text(name, parts):
-    (tokenizer, encoder), text = encoders(name), "".join(parts)
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4))
+def test_distinct_words_give_the_ids_of_the_whole_texts(name, texts):
+    check_ids(name, texts)
+
+
+def test_ranks_merge_like_the_list_of_merges():
+    rng, tokenizer = random.Random(0), encoders()[0]
+    glued = [tokenizer.decode(rng.sample(range(50_000), 3)) for _ in range(5000)]
+    check_ids("byte_bpe_50k.json", glued + [f"a{chr(code)}1 {chr(code)} {chr(code)}." for code in range(0x2100)])
 
 
 @pytest.mark.parametrize("limit", [1, 3, 50])
