@@ -6,7 +6,7 @@ Its memory is fixed by the open bins and one Arrow batch, and a lost task is sim
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,6 +26,8 @@ SEQUENCE_COLUMNS = """
 """
 # Every stream ends with a few bins that are not full, so smaller input partitions are read as one.
 MIN_STREAM_BYTES = 4 << 20
+# Tokenizing takes about ten times the memory of the text, so it is done in portions of about this size.
+PORTION_BYTES = 12 << 20
 SEQUENCES_PER_BATCH = 256
 
 
@@ -111,7 +113,7 @@ def pack_documents(
 
     def arriving(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = None
-        for batch in batches:
+        for batch in chain.from_iterable(map(_portions, batches)):
             encoder = encoder or Encoder(definition)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 yield from _cut(doc_id, ids.as_py() + ending, capacity)
@@ -134,6 +136,12 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
+def _portions(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    if batch.nbytes <= PORTION_BYTES or batch.num_rows == 1:
+        return [batch]
+    return _portions(batch[: batch.num_rows // 2]) + _portions(batch[batch.num_rows // 2 :])
+
+
 def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[Piece]:
     total, start = len(ids) // ID_BYTES, 0
     for number, end in enumerate(range(total % capacity or capacity, total + 1, capacity)):
