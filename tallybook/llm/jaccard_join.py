@@ -13,21 +13,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.expressions import keyed_rows, row_key
-from tallybook.llm.key_filter import split_by_key
-from tallybook.llm.parity_sketch import Similarity, fingerprint
+from tallybook.llm.parity_sketch import Similarity, fingerprint, short_fingerprint
+from tallybook.llm.pigeonhole import neighbourhoods
 from tallybook.llm.tasks import map_texts
 from tallybook.scale.components import connected_components
+from tallybook.scale.key_filter import split_by_key
 from tallybook.scale.scratch import materialized
 from tallybook.scale.sizing import shuffle_partitions
 
-# A segment seen this often in this share of the documents is hot, and is not gathered in one task. The probe only
-# decides where and in which order segments are handled. At most MAX_HOT_SEGMENTS are broadcast.
-PROBE_FRACTION, HOT_IN_PROBE, MAX_HOT_SEGMENTS = 0.01, 20, 100_000
-
 
 @dataclass(frozen=True)
 class ChunkSize:
@@ -64,17 +61,18 @@ def keep_one_per_group(
 def _grouped(docs: DataFrame, similarity: Similarity, chunk: ChunkSize) -> DataFrame:
     """Each row's `key`, `doc_id` and `n_shingles`, with the id and key of the first row of its group."""
 
-    def describe(text: str) -> tuple[int, bytes | None]:
+    def describe(text: str) -> tuple[int, bytes | None, int]:
         shingles = similarity.shingles(text)
-        return len(shingles), fingerprint(shingles)
+        return len(shingles), fingerprint(shingles), short_fingerprint(shingles)
 
     texts = docs.select("doc_id", row_key().alias("key"), "text")
-    described = map_texts(F.col("text"), describe, "n_shingles long, node binary").alias("set")
+    described = map_texts(F.col("text"), describe, "n_shingles long, node binary, owner long").alias("set")
     rows = materialized(texts.select("doc_id", "key", described).select("doc_id", "key", "set.*"), "sets")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "key")).alias("first")
-    nodes = materialized(rows.dropna(subset="node").groupBy("node", "n_shingles").agg(first), "nodes")
+    nodes = materialized(rows.dropna(subset="node").groupBy("owner", "node", "n_shingles").agg(first), "nodes")
 
-    members = materialized(_sized(_neighbourhoods(texts, similarity), nodes, chunk), "neighbourhoods")
+    n_shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
+    members = materialized(_sized(neighbourhoods(texts, similarity, n_shingles), nodes, chunk), "neighbourhoods")
     labels = connected_components(_links(texts, _within_chunks(members), similarity))
     crossings = materialized(_between_chunks(members, labels), "crossings")
     if not crossings.isEmpty():
@@ -83,55 +81,13 @@ def _grouped(docs: DataFrame, similarity: Similarity, chunk: ChunkSize) -> DataF
     labelled = _with_component(nodes, labels)
     firsts = materialized(labelled.groupBy("component").agg(F.min("first").alias("first")), "firsts")
     resolved = rows.join(labelled.select("node", "component").join(firsts, "component"), "node", "left")
-    group = F.coalesce("first.doc_id", "doc_id").alias("component_id"), F.coalesce("first.key", "key").alias("first_key")
-    return resolved.select("key", "doc_id", "n_shingles", *group)
-
-
-def _segments(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(owner, below, spare, segment)`. The owner is a short hash of the node; a collision only adds candidates."""
-
-    def sketch(text: str) -> tuple[bytes | None, list[dict]]:
-        shingles = similarity.shingles(text)
-        return fingerprint(shingles), similarity.band_segments(shingles)
-
-    result_type = "node binary, bands array<struct<below int, spare int, segments array<long>>>"
-    sketches = texts.select(map_texts(F.col("text"), sketch, result_type).alias("sketch"))
-    bands = sketches.select(F.xxhash64("sketch.node").alias("owner"), F.inline("sketch.bands"))
-    return bands.select("owner", "below", "spare", F.explode("segments").alias("segment"))
+    group = {"component_id": F.coalesce("first.doc_id", "doc_id"), "first_key": F.coalesce("first.key", "key")}
+    return resolved.withColumns(group).select("key", "doc_id", "n_shingles", *group)
 
 
-def _neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(owner, pivot)`, such that any two linked nodes have a pivot in common.
-
-    A segment's pivot is its lowest owner. Near copies share hundreds of segments but only a few pivots. Each owner
-    leaves out its `spare` most frequent segments: all owners use one order, so linked ones still meet.
-    """
-    probed = _segments(texts.sample(PROBE_FRACTION, seed=0), similarity).groupBy("segment")
-    hot = probed.agg(F.count("*").alias("probed"), F.min("owner").alias("hot_pivot"))
-    hot = materialized(hot.where(F.col("probed") >= HOT_IN_PROBE).sort(F.desc("probed")).limit(MAX_HOT_SEGMENTS), "hot")
-
-    segments = _segments(texts, similarity).join(F.broadcast(hot), "segment", "left")
-    segments = segments.withColumn("salt", F.when(F.isnotnull("probed"), F.spark_partition_id()))
-    equal = Window.partitionBy("segment", "salt")
-    is_shared = F.min("owner").over(equal) != F.max("owner").over(equal)
-    # Owners that are all above the band meet in a higher one.
-    lowest_in_band = F.min(F.when(F.col("below") == 0, F.col("owner"))).over(equal)
-    found = {
-        "frequency": F.coalesce(F.col("probed") / PROBE_FRACTION, F.count("*").over(equal)),
-        "pivot": F.coalesce("hot_pivot", F.when(is_shared, lowest_in_band)),
-    }
-    shared = segments.withColumns(found).dropna(subset="pivot")
-
-    counted = shared.groupBy("owner", "below", "spare", *found).agg(F.count_distinct("segment").alias("n"))
-    frequent_first = Window.partitionBy("owner", "below").orderBy(F.desc("frequency"), "pivot")
-    needed = counted.withColumn("passed", F.sum("n").over(frequent_first)).where("passed > spare")
-    return needed.select("owner", "pivot").distinct()
-
-
-def _sized(neighbourhoods: DataFrame, nodes: DataFrame, chunk: ChunkSize) -> DataFrame:
+def _sized(pivots: DataFrame, nodes: DataFrame, chunk: ChunkSize) -> DataFrame:
     """`(pivot, node, key, n_members, chunk_rows)` for the neighbourhoods of two or more."""
-    owners = nodes.select(F.xxhash64("node").alias("owner"), "node", "n_shingles", "first.key")
-    members = materialized(neighbourhoods.join(owners, "owner"), "members")
+    members = materialized(pivots.join(nodes, "owner").select("pivot", "node", "n_shingles", "first.key"), "members")
     chunk_rows = F.least(F.lit(chunk.documents), F.ceil(chunk.shingles / F.avg("n_shingles")) + 1)
     sizes = members.groupBy("pivot").agg(F.count("*").alias("n_members"), chunk_rows.alias("chunk_rows"))
     return members.select("pivot", "node", "key").join(materialized(sizes.where("n_members > 1"), "sizes"), "pivot")

@@ -106,6 +106,11 @@ def fingerprint(shingles: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
 
 
+def short_fingerprint(shingles: np.ndarray) -> int:
+    """64 bits that stand for a set among the candidates. A collision can only add candidates."""
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _ODD
     return values ^ (values >> np.uint64(29))

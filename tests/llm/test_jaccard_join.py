@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybook.llm import jaccard_join, queries
+from tallybook.llm import pigeonhole, queries
 from tallybook.llm.jaccard_join import ChunkSize, keep_one_per_group, near_duplicate_groups
 from tallybook.llm.parity_sketch import Similarity, folded_sketch
 from tallybook.llm.queries_sql import NEAR_DUPLICATE_GROUPS
@@ -73,7 +73,7 @@ def test_a_whole_table_equals_sql(spark, sample_dir):
 
 @pytest.mark.parametrize("chunk, probe", [(ChunkSize(), 0.01), (ChunkSize(documents=12), 0.5)])
 def test_heaps_chains_and_ties_equal_brute_force(spark, as_if_large, monkeypatch, chunk, probe):
-    monkeypatch.setattr(jaccard_join, "PROBE_FRACTION", probe)
+    monkeypatch.setattr(pigeonhole, "PROBE_FRACTION", probe)
     rows = hard_corpus()
     assert bag(near_duplicate_groups(documents(spark, rows), chunk=chunk)) == brute_force(rows)
 
