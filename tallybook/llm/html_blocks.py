@@ -9,7 +9,8 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+    "form header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = frozenset(

@@ -54,7 +54,7 @@ class QualityModel:
     pseudo_labels: dict[str, int]
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, the probability `score` of label 1, `kept` if that is at least 0.5, and each view's own."""
+        """Per row: `doc_id`, the probability `score` of label 1, `kept` from 0.5 up, and each view's own score."""
         odds = features.select("doc_id", *[_log_odds(view, self.views[view]).alias(view) for view in VIEWS])
         combined = sum(F.col(view) * float(weight) for view, weight in zip(VIEWS, self.combiner.weights))
         score = _probability(combined + self.combiner.bias)

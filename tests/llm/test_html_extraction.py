@@ -29,7 +29,8 @@ LAYOUTS = [
     '<div class="cookie-notice">{note}</div><div class="content-sidebar-wrap"><div class="post has-comments">{h1}'
     '<div class="entry">{p}<div class="adSlot">{note}</div>{menu}</div></div><div class="sidebar">{note}</div></div>',
     "<div>{menu}</div><div>{note}</div><div>{h1}{p}</div><div>{talk}</div><div>{note}</div>",
-    '<div class="q1"><div class="q2">{note}</div><div class="q3">{h1}<div class="q4">{p}</div><div>{talk}</div></div></div>',
+    '<div class="q1"><div class="q2">{note}</div><div class="q3">{h1}<div class="q4">{p}</div>'
+    "<div>{talk}</div></div></div>",
     "<table><tr><td>{note}<tr><td>{menu}<td>{h1}{broken}<td>{note}<tr><td>{note}</table>",
     "<form><div>{menu}</div><div>{h1}{boxed}</div><footer>{note}</footer></form>",
     "<div>{note}</div><div><div>{menu}</div><div>{h1}{divs}</div><div>{note}</div></div>",
@@ -84,6 +85,7 @@ def test_odd_pages(spark):
         "<div>" * 20_000 + "Deep.": "Deep.",
         "<p>Long." * 20_000: "\n\n".join(["Long."] * 20_000),
     }
-    pages = local_table(spark, [(None, None, page, 1) for page in expected] * 2, "page_id long, url string, html string, text int")
+    rows = [(None, None, page, 1) for page in expected] * 2
+    pages = local_table(spark, rows, "page_id long, url string, html string, text int")
     assert [row.text for row in extract_main_text(pages).collect()] == [*expected.values()] * 2
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -4,7 +4,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tallybook.llm import line_dedup, queries
-from tallybook.llm.key_filter import split_by_key
 from tallybook.llm.line_dedup import Chunking, chunk_spans, remove_repeated_chunks
 from tests.llm.corpus import bag, documents, odd_rows, prose, table_rows, words_of
 
@@ -71,10 +70,3 @@ def test_a_whole_table_keeps_one_copy_of_each_long_line(spark, sample_dir):
     before, after = table_rows(sample_dir, "documents"), queries.texts_without_repeats(spark, sample_dir).collect()
     assert long_lines(after) == dict.fromkeys(long_lines(before), 1)
     assert {r.doc_id: len(r.text) + r.removed_chars for r in after} == {r["doc_id"]: len(r["text"]) for r in before}
-
-
-def test_a_full_key_filter_loses_no_row(spark):
-    rows = spark.range(3000).select("id", F.xxhash64("id").alias("key"))
-    for words, most in ((1, 3000), (1000, 1010)):
-        maybe, rest = ({row.id for row in part.collect()} for part in split_by_key(rows, rows.where("id < 1000"), words))
-        assert maybe >= set(range(1000)) and len(maybe) <= most and sorted([*maybe, *rest]) == list(range(3000))

@@ -90,4 +90,5 @@ def test_the_tree_deals_each_position_once_and_as_a_shuffle_would(spark):
     assert sorted(row[:2] for row in dealt) == [(s, at + 1) for s, quota in quotas.items() for at in range(quota)]
     shard_sizes = Counter(row.shard for row in dealt)
     assert set(shard_sizes) == set(range(300)) and set(shard_sizes.values()) == {100, 101}
-    assert pvariance(Counter(row.shard for row in dealt if row.source_id == 1).values()) == pytest.approx(22.2, rel=0.25)
+    first_source = Counter(row.shard for row in dealt if row.source_id == 1)
+    assert pvariance(first_source.values()) == pytest.approx(22.2, rel=0.25)

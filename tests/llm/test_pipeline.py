@@ -26,7 +26,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
 
     assert ids["quality_rules"] == Counter([4, 4, 4, None, 5, 10, 11, 12, 14, 15])
     assert ids["line_dedup"] == ids["quality_rules"] - Counter([11])
-    assert [(r.text, r.n_chars) for r in results["line_dedup"] if r.doc_id == 15] == [(prose(15, 55), len(prose(15, 55)))]
+    [shortened] = [row for row in results["line_dedup"] if row.doc_id == 15]
+    assert (shortened.text, shortened.n_chars) == (prose(15, 55), len(prose(15, 55)))
     assert ids["near_duplicates"] == ids["line_dedup"] - Counter([4, 12])
     assert set(results["source_mix"]) <= set(results["near_duplicates"]) and ids["source_mix"][10] == 3
     check_pieces(results["packing"], results["source_mix"])

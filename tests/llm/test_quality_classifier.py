@@ -29,16 +29,19 @@ def test_the_metadata_teaches_the_content_view_what_the_labels_do_not_show(spark
     labels = labels_table(spark, [(at, 1 - at % 2) for at in range(200)])
 
     def opinion_of_new_junk(model):
-        return mean(row.content_score for row in model.score(features).where("doc_id > 200 AND doc_id % 2 = 1").collect())
+        new_junk = features.where("doc_id > 200 AND doc_id % 2 = 1")
+        return mean(row.content_score for row in model.score(new_junk).collect())
 
-    alone, together = (co_train(features, labels, training=CoTraining(rounds=n, examples_per_round=200)) for n in (0, 2))
+    trainings = [CoTraining(rounds=rounds, examples_per_round=200) for rounds in (0, 2)]
+    alone, together = (co_train(features, labels, training=training) for training in trainings)
     assert min(together.pseudo_labels.values()) > 0
     assert opinion_of_new_junk(together) < min(0.05, opinion_of_new_junk(alone) / 2)
 
 
 def test_odd_rows_and_labels(spark):
     docs = documents(spark, odd_rows(), clashing=True)
-    labels = labels_table(spark, [(1, 0), (4, 1), (4, 1), (5, 1), (6, 0), (7, 0), (7, 1), (None, 1), (3, None), (99, 0)])
+    unusable = [(7, 0), (7, 1), (None, 1), (3, None), (99, 0)]
+    labels = labels_table(spark, [(1, 0), (4, 1), (4, 1), (5, 1), (6, 0), *unusable])
     scores = classify_quality(docs, labels, training=CoTraining(max_labelled=4, rounds=1))
     assert bag(scores.where("score BETWEEN 0 AND 1").select("doc_id")) == bag(docs.select("doc_id"))
     assert scores.where("doc_id = 4").distinct().count() == 2

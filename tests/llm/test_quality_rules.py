@@ -72,7 +72,7 @@ def test_ablations_equal_rerunning_the_policy_without_the_rule(spark, tmp_path):
     found = {row.rule: row for row in ablations(ledger).collect()}
     assert (found["too_short"].docs_failing, found["too_short"].docs_regained) == (2, 1)
     for rule in ("too_short", "unpunctuated", "few_letters"):
-        fatal, soft = ([name for name in names if name != rule] for names in (CURRENT_POLICY.fatal, CURRENT_POLICY.soft))
+        fatal, soft = (tuple(set(names) - {rule}) for names in (CURRENT_POLICY.fatal, CURRENT_POLICY.soft))
         changes = compare_policies(ledger, CURRENT_POLICY, Policy(fatal, soft, 1)).where("kept_before != kept_after")
         regained = [(row.n_docs, row.n_words) for row in changes.collect()] or [(0, 0)]
         assert regained == [(found[rule].docs_regained, found[rule].words_regained)]
