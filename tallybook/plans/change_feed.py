@@ -25,7 +25,8 @@ def derive_change_feed(store: Store, folder: ExportFolder, older: str, newer: st
     reason = F.when(F.isnotnull(MALFORMED), "malformed").when(read_client_id("client_id").isNull(), "no_readable_id")
 
     def read(path: str) -> DataFrame:
-        return materialized(map_client_columns(folder.read_client_snapshot(path)).withColumn("reason", reason), "parsed")
+        records = map_client_columns(folder.read_client_snapshot(path))
+        return materialized(records.withColumn("reason", reason), "parsed")
 
     before, after = run_together(store.spark, [partial(read, older), partial(read, newer)])
     tables = {

@@ -133,7 +133,7 @@ class History:
         return self._records.where(is_accepted).drop("outcome", "raw", MALFORMED)
 
     def store_documents(self, store: Store) -> None:
-        """Write the accepted files in place of their earlier rows, except for the numbers that a merge has taken over."""
+        """Write the accepted files in place of their earlier rows, except for numbers that a merge has taken over."""
         documents = stamp_batch(self.accepted, self._options.load_date)
         if (merged := merged_numbers(store, self._kind)) is not None:
             documents = lookup(documents, merged, self._kind.number, "left_anti")

@@ -84,14 +84,15 @@ def test_a_stream_catches_up_with_its_inbox_and_sql_sees_only_current_rows(spark
 
 
 def test_checking_an_export_folder(run, tmp_path):
-    assert run("check-exports --exports --output") == 0
+    write_files(tmp_path / "exports", {"estimates/april again.csv": FILES["estimates/2025-4.csv"] + "Bo,2,\n"})
+    assert run("check-exports --exports --output --date-formats d.M.yyyy") == 0
     months, malformed, repeated, headers = (
         read_report(tmp_path / "output" / name)[1:]
         for name in ("months", "malformed_records", "repeated_records", "headers")
     )
     assert [row[-1] for row in months] == ["repeated", "missing", "missing", "ok", "ok", "ok"]
     assert [row[1:] for row in malformed] == [["estimates/2025-4 (1).csv", "3", "1", "Ann"]]
-    assert repeated == [["estimates", "estimates/2025-4 (1).csv", "estimates/2025-4.csv", "1", "2"]]
+    assert repeated == [["estimates", "estimates/april again.csv", "estimates/2025-4.csv", "1", "2"]]
     assert [row[3] for row in headers if row[3]] == ["Customer"]
 
 

@@ -212,14 +212,16 @@ class TestMergesBesideLoads:
         assert values_of(store.last_written("invoices"), "total") == [110, 200, 710]
 
         first_load.load_documents_full(store, folder({}), INVOICES, OPTIONS)
+        month = self.export(spark, 1, ("7", "700"), ("8", "800"))
         for _ in ("load", "reload"):
-            load_documents_month(store, INVOICES, self.export(spark, 1, ("7", "700"), ("8", "800")), ["2023-01"], STRICT)
+            load_documents_month(store, INVOICES, month, ["2023-01"], STRICT)
         assert values_of(store.read("invoices"), "total") == [110, 200, 300, 710, 800]
         assert rows_of(store.read("rejected_invoices"), "total", "outcome") == [(700, "merged")]
 
     def test_each_merged_file_keeps_its_own_quarantine_on_any_day(self, spark, store):
         for month, day in ((1, 3), (2, 3), (2, 4)):
-            maintenance.merge_reexported(store, self.export(spark, month, ("1", "TBD")), LoadOptions(date(2025, 11, day)))
+            options = LoadOptions(date(2025, 11, day))
+            maintenance.merge_reexported(store, self.export(spark, month, ("1", "TBD")), options)
         assert values_of(store.read("rejected_invoices"), "file_month") == [1, 2]
 
     def test_corrections_rewrite_only_the_files_concerned(self, store, folder):
@@ -235,9 +237,9 @@ class TestMergesBesideLoads:
 
 
 def test_staging_checks_every_header_and_a_rerun_replaces_each_file(store, folder):
-    files = MONTH | {"invoices/2025/2025-7.csv": 'Invoice #,Client Name\n1,"two\nlines"\n', "estimates/a.csv": "Total\n"}
+    files = {"invoices/2025/2025-7.csv": 'Invoice #,Client Name\n1,"two\nlines"\n', "estimates/a.csv": "Total\n"}
     with pytest.raises(LoadRefused, match="estimates/a.csv.*invoices/2025/2025-7.csv"):
-        stage_checked_files(store, folder(files), strict=True)
+        stage_checked_files(store, folder(MONTH | files), strict=True)
     assert is_untouched(store)
 
     assert rows_of(stage_checked_files(store, folder({})).drop("file_path", "missing_columns")) == [
@@ -256,7 +258,8 @@ def test_the_change_feed_follows_ids_through_two_snapshots(store, folder):
         "clients/clients.csv": CLIENTS + "Ann,,,1\nBo,,,2\nCy,,,3\nDi,,,4\nLater,,,1\nNobody,,,x\n",
         "clients/2025/Clients.csv": CLIENTS + "Ann;,,,01\nBob,,,2\nCy,,5,3\nEd,,,5\nBroken\n",
     }
-    assert rows_of(derive_change_feed(store, folder(files), *files), "client_id", "change", "old_name", "full_name") == [
+    changes = derive_change_feed(store, folder(files), *files)
+    assert rows_of(changes, "client_id", "change", "old_name", "full_name") == [
         (2, "renamed", "Bo", "Bob"),
         (3, "changed", "Cy", "Cy"),
         (4, "removed", "Di", None),

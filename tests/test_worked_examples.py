@@ -88,7 +88,7 @@ def test_an_invoice_gets_the_latest_estimate_that_is_not_after_it(run):
 
 
 def test_reconciling_looks_both_ways_but_only_in_checked_months(run):
-    stored = [("same", 1, FEB), ("twice", 1, JAN), ("twice", 1, JAN), ("other", 2, JAN), ("lost", 1, JAN), ("x", 1, FEB)]
+    stored = [("same", 1, FEB), *[("twice", 1, JAN)] * 2, ("other", 2, JAN), ("lost", 1, JAN), ("x", 1, FEB)]
     exported = [(number, "1", 2025, 1) for number in ("same", "twice", "other", "new")] + [("y", "1", 2025, 7)]
     found = run(
         audits.reconcile_loaded_months,
