@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallybook.llm.parity_sketch import Similarity, short_fingerprint
 from tallybook.llm.tasks import map_texts
 
-# A bucket has about this many segments, and a task packs half as many at a time.
-SEGMENTS_PER_BUCKET = 2_000_000
+# A bucket, and what a task packs at a time, has about this many segments.
+SEGMENTS_PER_BUCKET = 500_000
 # A segment seen this often in this share of the documents is hot, and is spread over all buckets. The probe only
 # decides where and in which order segments are handled. At most MAX_HOT_SEGMENTS are sent to the tasks.
 PROBE_FRACTION, HOT_IN_PROBE, MAX_HOT_SEGMENTS = 0.01, 20, 500_000
@@ -83,7 +83,7 @@ def _entry_runs(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
             if (owner := short_fingerprint(shingles)) not in run:
                 run[owner] = _entries(shingles, similarity)
                 size += len(run[owner])
-            if 2 * size >= SEGMENTS_PER_BUCKET:
+            if size >= SEGMENTS_PER_BUCKET:
                 yield np.concatenate(list(run.values()))
                 run, size = {}, 0
     if size:
