@@ -41,15 +41,17 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     document and get one result. All other columns are passed on, whatever their names. No rows give no rows.
     """
     rows = keyed_rows(docs)
+    # The working tables grow with the corpus, so they are never broadcast and the plan is the same at every size.
     suspects = materialized(_suspect_spans(rows, chunking), "suspect-chunks")
     surplus = F.array_except("spans", F.coalesce("first_spans", F.array())).alias("spans")
-    removals = suspects.join(_first_occurrences(rows, suspects), "key", "left").select("key", surplus)
+    removals = suspects.hint("merge").join(_first_occurrences(rows, suspects), "key", "left").select("key", surplus)
     removals = materialized(removals.where(F.size("spans") > 0), "removed-chunks")
 
     touched, untouched = split_by_key(rows, removals)
     shortened = let(_lines(), lambda lines: _without(lines, F.col("spans")))
     new_text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(shortened)
-    rewritten = touched.join(removals, "key", "left").select(F.col("row").withField("text", new_text).alias("row"))
+    rewritten = touched.join(removals.hint("merge"), "key", "left")
+    rewritten = rewritten.select(F.col("row").withField("text", new_text).alias("row"))
     return untouched.select("row.*").union(rewritten.select("row.*"))
 
 
@@ -105,7 +107,8 @@ def _suspect_spans(rows: DataFrame, chunking: Chunking) -> DataFrame:
     chunks = materialized(rows.select("key", F.inline(let(_lines(), hashed))).dropna(subset="digest"), "chunks")
     # Written out so that the join has a shuffle on both sides, which lets adaptive execution split a hot chunk.
     repeated = materialized(chunks.groupBy("digest").count().where("count > 1").select("digest"), "repeated-chunks")
-    return chunks.join(repeated, "digest", "left_semi").groupBy("key").agg(F.collect_set("span").alias("spans"))
+    suspects = chunks.join(repeated.hint("merge"), "digest", "left_semi")
+    return suspects.groupBy("key").agg(F.collect_set("span").alias("spans"))
 
 
 def _first_occurrences(rows: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -115,7 +118,8 @@ def _first_occurrences(rows: DataFrame, suspects: DataFrame) -> DataFrame:
         return F.transform("spans", lambda span: F.struct(span.alias("span"), _text_of(lines, span).alias("chunk")))
 
     involved, _ = split_by_key(rows, suspects)
-    chunks = involved.join(suspects, "key").select("key", "row.doc_id", F.inline(let(_lines(), texts)))
+    involved = involved.join(suspects.hint("merge"), "key")
+    chunks = involved.select("key", "row.doc_id", F.inline(let(_lines(), texts)))
     place = F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "key", "span")
     firsts = chunks.groupBy(F.xxhash64("chunk"), "chunk").agg(F.min(place).alias("place"))
     return firsts.groupBy("place.key").agg(F.collect_list("place.span").alias("first_spans"))
