@@ -1,18 +1,20 @@
 """Removing runs of lines that the corpus repeats, by content-defined chunking.
 
 Whether a chunk ends after a line depends only on a rolling hash of the last few lines. A passage is therefore cut at
-the same places wherever it stands, and its inner chunks are equal in every document that has it.
+the same places wherever it stands, and its inner chunks are equal in every document that has it. A passage of a few
+long lines has no inner chunk, so such runs are chunks as well, bounded by their number of words.
 
 Chunks are first counted by their hashes. Only those whose hash repeats are then compared by their bytes.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.expressions import keyed_rows, let
+from tallybook.llm.expressions import WORD, keyed_rows, let
 from tallybook.scale.key_filter import split_by_key
 from tallybook.scale.scratch import materialized
 
@@ -28,14 +30,17 @@ class Chunking:
     min_bytes: int = 50
     """Shorter chunks, such as a few blank lines or closing braces, always stay."""
     passage_words: int | None = 50
-    """A line of more words is an unwrapped passage, and also counts as a chunk by itself. None turns that off."""
+    """A line or short run of lines with more words is a passage, and is a chunk too. None turns that off."""
+    passage_lines: int = 6
+    """The most lines of such a run. Passages overlap, and this bounds how often a line is compared."""
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row of `docs`, with each repeated chunk removed from `text` except for its first occurrence.
 
-    Lines end at \\n, and a chunk has at least two. First means the lowest `doc_id`, null last, and then the earliest
-    line; between texts with one id, a hash decides. Repeats within a text go too, and a copy may end up empty.
+    Lines end at \\n and are never cut. A chunk has at least two, unless it is a passage. First means the lowest
+    `doc_id`, null last, and then the earliest line; between texts with one id, a hash decides. Repeats within a text
+    go too, and a copy may end up empty, but the first occurrence of every line stays.
 
     Null and empty texts stay as they are, and texts of any length are cut whole. Rows with equal id and text are one
     document and get one result. All other columns are passed on, whatever their names. No rows give no rows.
@@ -65,9 +70,23 @@ def chunk_spans(lines: Column, chunking: Chunking) -> Column:
     spans = F.when(F.size(lines) >= 2, let(let(cuts, _chunk_starts), between)).otherwise(F.array())
     if chunking.passage_words is None:
         return spans
-    is_passage = rf"\A\s*+(?:\S++\s++){{{chunking.passage_words}}}\S"
-    passages = F.transform(lines, lambda line, i: F.when(line.rlike(is_passage), _span(i, i + 1)))
-    return F.concat(spans, F.array_compact(passages))
+    words = F.transform(lines, lambda line: F.regexp_count(line, F.lit(WORD)))
+    return F.array_union(spans, let(words, lambda counts: _passage_spans(counts, chunking)))
+
+
+def _passage_spans(words: Column, chunking: Chunking) -> Column:
+    """The shortest passage that begins with each line, and the shortest that ends with it.
+
+    Neither depends on a line outside itself, so together they cover a repeated run up to both of its ends.
+    """
+
+    def shortest(i: Column, step: int) -> Column:
+        offsets = range(0, step * chunking.passage_lines, step)
+        totals = accumulate(F.get(words, i + offset) for offset in offsets)
+        spans = [_span(i + min(offset, 0), i + max(offset, 0) + 1) for offset in offsets]
+        return F.coalesce(*[F.when(total > chunking.passage_words, span) for total, span in zip(totals, spans)])
+
+    return F.array_compact(F.flatten(F.transform(words, lambda _, i: F.array(shortest(i, 1), shortest(i, -1)))))
 
 
 def _cut_points(hashes: Column, chunking: Chunking) -> Column:

@@ -49,6 +49,23 @@ def test_it_equals_a_walk_through_the_corpus(spark, as_if_large):
     assert surviving == {line for text in texts.values() for line in text}
 
 
+def test_a_shared_passage_goes_up_to_both_its_ends_in_any_surroundings(spark):
+    shapes = [(51,), (26, 25), (1, 50), (50, 1), (3, 70, 2), (17, 17, 17), (9,) * 6, (12,) * 20, (5, 40, 60, 9, 30, 4)]
+    rows, expected = [], []
+    for shape in shapes:
+        passage = [prose(f"{shape}-{at}", n_words) for at, n_words in enumerate(shape)]
+        for copy in range(5):
+            before, after = [prose(f"before{len(rows)}", 30)] * (copy % 2), lines(f"after{len(rows)}", copy + 1)
+            expected.append((len(rows), "\n".join(before + ([] if copy else passage) + after)))
+            rows.append((len(rows), "\n".join(before + passage + after)))
+    assert bag(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")) == Counter(expected)
+
+
+def test_a_common_line_between_different_paragraphs_stays(spark):
+    rows = [(at, "\n".join([prose(at, 45), prose("common", 50), prose(-at - 0.5, 70)])) for at in range(20)]
+    assert bag(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")) == Counter(rows)
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     real_hash = F.xxhash64
     monkeypatch.setattr(line_dedup.F, "xxhash64", lambda *of: real_hash(*of) if len(of) > 1 else real_hash(*of) % 2)
