@@ -10,10 +10,11 @@ No link is lost, and no pair of candidates ever becomes a row.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.expressions import keyed_rows, row_key
@@ -34,6 +35,15 @@ class ChunkSize:
     shingles: int = 1_000_000
 
 
+class _Candidates(NamedTuple):
+    """The keyed `texts`, the node of each of their `rows`, the distinct `nodes`, and the `members` of each pivot."""
+
+    texts: DataFrame
+    rows: DataFrame
+    nodes: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk: ChunkSize = ChunkSize()
 ) -> DataFrame:
@@ -58,9 +68,37 @@ def keep_one_per_group(
     return safe.union(staying).select("row.*")
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, chunk: ChunkSize) -> DataFrame:
-    """Each row's `key`, `doc_id` and `n_shingles`, with the id and key of the first row of its group."""
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity(), chunk: ChunkSize = ChunkSize()) -> DataFrame:
+    """Per row of `docs`: `doc_id`, `n_shingles`, and `n_links`, the exact number of other rows that it links with.
+
+    Odd rows are treated as in `near_duplicate_groups`, so a repeated row links with its copies. Equal sets are only
+    counted. Every other link has to be verified, so unlike grouping this takes quadratic time in a heap of near
+    copies. That work is spread over tiles, which return one sum per member and no pairs.
+    """
+    texts, rows, _, members = _candidates(docs, similarity, chunk)
+    copies = materialized(rows.dropna(subset="node").groupBy("node").agg(F.count("*").alias("copies")), "copies")
+
+    def count(tile: pa.Table) -> pa.Table:
+        sides, weights = tile["side"].to_pylist(), tile["copies"].to_pylist()
+        lower_pivots, partners = [set(own) for own in tile["lower_pivots"].to_pylist()], np.zeros(len(tile), np.int64)
+
+        def belongs_here(one: int, other: int) -> bool:
+            return sides[one] + sides[other] == 0 and lower_pivots[one].isdisjoint(lower_pivots[other])
+
+        sets = [similarity.shingles(text.as_py()) for text in tile["text"]]
+        for one, other in similarity.linked_pairs(sets, belongs_here):
+            partners[one] += weights[other]
+            partners[other] += weights[one]
+        return pa.table({"node": tile["node"], "partners": partners})
+
+    placed = materialized(_all_chunk_pairs(members.join(copies, "node")), "tiles")
+    sums = _tiles(texts, placed).applyInArrow(count, "node binary, partners long")
+    own_copies = copies.select("node", (F.col("copies") - 1).alias("partners"))
+    totals = materialized(sums.union(own_copies).groupBy("node").agg(F.sum("partners").alias("n_links")), "totals")
+    return rows.join(totals, "node", "left").select("doc_id", "n_shingles", "n_links").fillna(0, "n_links")
+
 
+def _candidates(docs: DataFrame, similarity: Similarity, chunk: ChunkSize) -> _Candidates:
     def describe(text: str) -> tuple[int, bytes | None, int]:
         shingles = similarity.shingles(text)
         return len(shingles), fingerprint(shingles), short_fingerprint(shingles)
@@ -73,6 +111,12 @@ def _grouped(docs: DataFrame, similarity: Similarity, chunk: ChunkSize) -> DataF
 
     n_shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     members = materialized(_sized(neighbourhoods(texts, similarity, n_shingles), nodes, chunk), "neighbourhoods")
+    return _Candidates(texts, rows, nodes, members)
+
+
+def _grouped(docs: DataFrame, similarity: Similarity, chunk: ChunkSize) -> DataFrame:
+    """Each row's `key`, `doc_id` and `n_shingles`, with the id and key of the first row of its group."""
+    texts, rows, nodes, members = _candidates(docs, similarity, chunk)
     labels = connected_components(_links(texts, _within_chunks(members), similarity))
     crossings = materialized(_between_chunks(members, labels), "crossings")
     if not crossings.isEmpty():
@@ -118,8 +162,25 @@ def _between_chunks(members: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.select("key", "component", tile.alias("tile"))
 
 
+def _all_chunk_pairs(members: DataFrame) -> DataFrame:
+    """A tile for every two chunks of a neighbourhood, on `side` -1 and 1, and for each chunk alone, on side 0.
+
+    Two nodes may share several pivots. Their `lower_pivots` tell a task whether its own is the lowest of those.
+    """
+    pivots = F.collect_list("pivot").over(Window.partitionBy("node"))
+    n_chunks = _chunks_for("n_members")
+    own = _chunk_among(n_chunks)
+    placed = members.withColumn("pivots", pivots).withColumn("partner", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+    return placed.select(
+        *["key", "node", "copies"],
+        F.filter("pivots", lambda pivot: pivot < F.col("pivot")).alias("lower_pivots"),
+        F.signum(own - F.col("partner")).cast("int").alias("side"),
+        F.xxhash64("pivot", F.least(own, "partner"), F.greatest(own, "partner")).alias("tile"),
+    )
+
+
 def _links(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Bring the texts of each tile together, and return edges `(a, b)` between the components that link there."""
+    """Edges `(a, b)` between the components that link within a tile."""
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("component")
@@ -129,10 +190,14 @@ def _links(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataF
         moved = (after != before) & (np.diff(before, prepend=-1) > 0)
         return pa.table({"a": components.dictionary.take(after[moved]), "b": components.dictionary.take(before[moved])})
 
+    return _tiles(texts, placed).applyInArrow(link, "a binary, b binary")
+
+
+def _tiles(texts: DataFrame, placed: DataFrame) -> GroupedData:
+    """Bring the members of each tile together, with their texts."""
     wanted, _ = split_by_key(texts.select("key", "text"), placed)
-    tiles = wanted.dropDuplicates(["key"]).join(placed, "key").select("tile", "component", "text")
-    spread = tiles.repartition(shuffle_partitions(texts.sparkSession), "tile")
-    return spread.groupBy("tile").applyInArrow(link, "a binary, b binary")
+    tiles = wanted.dropDuplicates(["key"]).join(placed, "key").drop("key")
+    return tiles.repartition(shuffle_partitions(texts.sparkSession), "tile").groupBy("tile")
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:

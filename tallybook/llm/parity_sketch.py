@@ -6,7 +6,7 @@ cut into more than d segments, some segment must be equal in both.
 """
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,18 +72,36 @@ class Similarity:
 
         Sets of one group are not compared, so a heap of near copies costs one comparison for each copy.
         """
-        groups, sizes = groups.copy(), np.array([len(shingles) for shingles in sets])
-        width = 64 * -(-int(sizes.mean()) * BITS_PER_SHINGLE // 64)
-        sketches = np.stack([folded_sketch(shingles, width) for shingles in sets])
+        groups, near = groups.copy(), self._hamming_filter(sets)
         for one in range(len(sets) - 1):
-            others = one + 1 + np.flatnonzero(groups[one + 1 :] != groups[one])
-            distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-            for other in others[self._allows(distances, sizes[others] + sizes[one])]:
+            for other in near(one, one + 1 + np.flatnonzero(groups[one + 1 :] != groups[one])):
                 if groups[other] != groups[one] and self._links(sets[one], sets[other]):
                     low, high = sorted((groups[one], groups[other]))
                     groups[groups == high] = low
         return groups
 
+    def linked_pairs(
+        self, sets: Sequence[np.ndarray], is_wanted: Callable[[int, int], bool]
+    ) -> Iterator[tuple[int, int]]:
+        """The numbers of each wanted pair of non-empty sets that link, the lower one first."""
+        near = self._hamming_filter(sets)
+        for one in range(len(sets) - 1):
+            for other in near(one, np.arange(one + 1, len(sets))).tolist():
+                if is_wanted(one, other) and self._links(sets[one], sets[other]):
+                    yield one, other
+
+    def _hamming_filter(self, sets: Sequence[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that keeps those of some other sets whose sketches are near enough to that of one set."""
+        sizes = np.array([len(shingles) for shingles in sets])
+        width = 64 * -(-int(sizes.mean()) * BITS_PER_SHINGLE // 64)
+        sketches = np.stack([folded_sketch(shingles, width) for shingles in sets])
+
+        def near(one: int, others: np.ndarray) -> np.ndarray:
+            distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+            return others[self._allows(distances, sizes[others] + sizes[one])]
+
+        return near
+
     def _segments_needed(self, smaller_size: int) -> int:
         return smaller_size * (100 - self.percent) // self.percent + 1
 

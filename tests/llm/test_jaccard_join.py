@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallybook.llm import pigeonhole, queries
-from tallybook.llm.jaccard_join import ChunkSize, keep_one_per_group, near_duplicate_groups
+from tallybook.llm.jaccard_join import ChunkSize, keep_one_per_group, link_counts, near_duplicate_groups
 from tallybook.llm.parity_sketch import Similarity, folded_sketch
 from tallybook.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.corpus import bag, documents, odd_rows, prose, sql_bag
@@ -25,16 +25,22 @@ def edited(text, edits, rng):
     return " ".join(words)
 
 
-def brute_force(rows):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+def shingles(text):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
 
-    sets, group = [shingles(row[1]) for row in rows], list(range(len(rows)))
-    for one, other in combinations(range(len(rows)), 2):
+
+def all_links(sets):
+    for one, other in combinations(range(len(sets)), 2):
         common = len(sets[one] & sets[other])
         if common and 100 * common >= 80 * (len(sets[one]) + len(sets[other]) - common):
-            group = [group[one] if each == group[other] else each for each in group]
+            yield one, other
+
+
+def brute_force(rows):
+    sets, group = [shingles(row[1]) for row in rows], list(range(len(rows)))
+    for one, other in all_links(sets):
+        group = [group[one] if each == group[other] else each for each in group]
     ids = {g: [row[0] for row, own in zip(rows, group) if own == g and row[0] is not None] for g in set(group)}
     return Counter((row[0], len(own), min(ids[g], default=None)) for row, own, g in zip(rows, sets, group))
 
@@ -86,5 +92,14 @@ def test_odd_rows(spark):
     assert bag(keep_one_per_group(docs)) == bag(docs.where(f"NOT ({has_lower_twin})").distinct())
 
 
-def test_no_rows(spark):
-    assert keep_one_per_group(documents(spark, [])).collect() == []
+def test_every_link_is_counted_once(spark):
+    rows = hard_corpus() + odd_rows()
+    sets = [shingles(row[1]) for row in rows]
+    links = Counter(end for pair in all_links(sets) for end in pair)
+    found = link_counts(documents(spark, rows, clashing=True), chunk=ChunkSize(documents=30))
+    assert bag(found) == Counter((row[0], len(sets[at]), links[at]) for at, row in enumerate(rows))
+
+
+@pytest.mark.parametrize("operator", [keep_one_per_group, link_counts])
+def test_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
