@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from tallybook.schemas import LINEAGE, MAIN_TABLES, STORE_SCHEMAS
 from tallybook.sources.database import Database
@@ -10,8 +11,12 @@ from tallybook.sources.store import Store
 
 IMPORT_BATCH = "database-import"
 
-# The column by which each table is read in parallel.
-SPREAD_COLUMNS = {"clients": "join_date", "estimates": "date_created", "invoices": "date_created"}
+# The columns by which each table is read in parallel. The second serves for the rows that lack the first.
+SPREAD_COLUMNS = {
+    "clients": ("join_date", "client_id"),
+    "estimates": ("date_created", "date_issued"),
+    "invoices": ("date_created", "date_issued"),
+}
 
 
 def import_tables(store: Store, database: Database, renamed: Mapping[str, str] | None = None) -> None:
@@ -19,9 +24,12 @@ def import_tables(store: Store, database: Database, renamed: Mapping[str, str] |
 
     `renamed` maps database columns to those of the store. Columns that the store does not have are left behind.
     """
+    renamed = dict(renamed or {})
     for table in MAIN_TABLES:
-        rows = database.read_table(store.spark, table, spread_by=SPREAD_COLUMNS[table])
-        rows = rows.withColumnsRenamed(dict(renamed or {}))
+        schema = database.read_table(store.spark, table).schema
+        ranged = [field.name for field in schema if isinstance(field.dataType, (DateType, IntegralType))]
+        keys = [name for column in SPREAD_COLUMNS[table] for name in ranged if renamed.get(name, name) == column]
+        rows = database.read_table(store.spark, table, spread_by=keys).withColumnsRenamed(renamed)
         shared = [field for field in STORE_SCHEMAS[table] if field.name in rows.columns and field.name not in LINEAGE]
         store.replace_batches(table, rows.select([F.col(f.name).cast(f.dataType) for f in shared]), [IMPORT_BATCH])
 

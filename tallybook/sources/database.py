@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.scale.scratch import is_single_process
 from tallybook.sources.local_rows import empty_table
@@ -77,23 +78,28 @@ class Database:
         raise RuntimeError(f"Nothing was appended to {table}: no attempt staged every row exactly once")
 
     def read_table(
-        self, spark: SparkSession, table: str, columns: Sequence[str] = ("*",), spread_by: str | None = None
+        self, spark: SparkSession, table: str, columns: Sequence[str] = ("*",), spread_by: str | Sequence[str] = ()
     ) -> DataFrame:
         """Read some columns of a table; only those are fetched.
 
         `spread_by` names a date or number whose range is shared among the connections. Without it one task reads all.
+        If it names several, the rows in which one is null are shared out by the next.
         """
 
         def read(**options) -> DataFrame:
             reader = spark.read.options(fetchsize=ROWS_PER_TRIP, preferTimestampNTZ=True, **options)
             return reader.format("jdbc").options(url=self.url, **self.properties).load()
 
-        ranges = {}
-        if spread_by:
-            low, high = read(query=f'SELECT MIN("{spread_by}") AS lo, MAX("{spread_by}") AS hi FROM {table}').first()
-            if low is not None:
-                ranges = {"partitionColumn": spread_by, "lowerBound": str(low), "upperBound": str(high)}
-        return read(dbtable=table, numPartitions=self.max_connections, **ranges).select(*columns)
+        def in_ranges(key: str, *fallbacks: str) -> DataFrame:
+            low, high = read(query=f'SELECT MIN("{key}") AS lo, MAX("{key}") AS hi FROM {table}').first()
+            ranges = {} if low is None else {"partitionColumn": key, "lowerBound": str(low), "upperBound": str(high)}
+            rows = read(dbtable=table, numPartitions=self.max_connections, **ranges)
+            if not fallbacks:
+                return rows
+            return rows.where(F.isnotnull(key)).union(in_ranges(*fallbacks).where(F.isnull(key)))
+
+        keys = [spread_by] if isinstance(spread_by, str) else spread_by
+        return (in_ranges(*keys) if keys else read(dbtable=table)).select(*columns).coalesce(self.max_connections)
 
     def _write(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.options(batchsize=ROWS_PER_TRIP, numPartitions=self.max_connections)

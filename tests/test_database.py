@@ -59,6 +59,16 @@ def test_a_read_is_parallel_and_shows_no_password(spark, awkward_dir):
     assert "made-up" not in plan + repr(database)
 
 
+def test_rows_without_the_first_key_are_shared_out_by_the_next(spark):
+    database = Database(Database.in_process(spark).url, max_connections=3)
+    database.append_table("visits", spark.sql("SELECT id, IF(id % 10 = 0, id, NULL) AS rare FROM range(300)"))
+    visits = database.read_table(spark, "visits", spread_by=["rare", "id"])
+    assert sorted(values_of(visits, "id")) == list(range(300))
+    assert "*IsNull(rare)" in physical_plan(visits)
+    per_task = Counter(values_of(visits.selectExpr("spark_partition_id() AS task"), "task"))
+    assert len(per_task) == 3 and max(per_task.values()) <= 200
+
+
 def test_the_session_can_name_the_database(spark):
     assert Database.from_session(spark) is None
     session = spark.newSession()
