@@ -7,7 +7,7 @@ linked across documents and runs without any table of them, and the holder of th
 
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ DIGITS, LETTERS, CAPITALS = string.digits, string.ascii_lowercase, string.ascii_
 # The small letters of Latin-1 that have a capital there.
 ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+MONTHS = "January February March April May June July August September October November December".split()
 # The values that an octet of an IP address can have, by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that social security numbers are issued with.
@@ -69,15 +70,32 @@ def _ssn(value: str, moves: Permutation) -> str | None:
 
 
 def _date(value: str, moves: Permutation) -> str | None:
-    """yyyy-MM-dd, M/d/yyyy or d.M.yyyy. A day has one pseudonym in all three, written with two-digit fields."""
-    mark = re.search(r"\D", value)[0]
-    order = {"-": ("year", "month", "day"), "/": ("month", "day", "year"), ".": ("day", "month", "year")}[mark]
+    """yyyy-MM-dd, yyyy/MM/dd, M/d/yyyy, d.M.yyyy, or with an English month name. A day has one pseudonym in them all.
+
+    d/M/yyyy can only be told by a day over 12, so such a date moves on until its day is over 12 again.
+    """
+    fields = re.findall(r"\w+", value)
+    numbers = [MONTHS.index(field) + 1 if field in MONTHS else int(field) for field in fields]
+    is_named = any(field in MONTHS for field in fields)
+    if len(fields[2]) == 2:
+        order = "year", "month", "day"
+    elif fields[0] in MONTHS or "/" in value and numbers[0] <= 12:
+        order = "month", "day", "year"
+    else:
+        order = "day", "month", "year"
+
+    def following(day: date) -> date:
+        return date.fromordinal(DAYS[moves.number(DAYS.index(day.toordinal()), len(DAYS), "date")])
+
     try:
-        place = DAYS.index(date(**dict(zip(order, map(int, value.split(mark))))).toordinal())
+        moved = following(date(**dict(zip(order, numbers))))
     except ValueError:
         return None
-    moved = date.fromordinal(DAYS[moves.number(place, len(DAYS), "date")])
-    return mark.join(f"{getattr(moved, field):02}" for field in order)
+    while "/" in value and order[0] == "day" and moved.day <= 12:
+        moved = following(moved)
+    named = {"year": str(moved.year), "month": MONTHS[moved.month - 1], "day": str(moved.day)}
+    written = (named[field] if is_named else f"{getattr(moved, field):02}" for field in order)
+    return re.sub(r"\w+", lambda _: next(written), value)
 
 
 def _ip_address(value: str, moves: Permutation) -> str | None:
@@ -100,13 +118,18 @@ def _phone(value: str, moves: Permutation) -> str | None:
     return _written_like(value, [*kept, *moves.fields(digits[len(kept) :], domains, f"phone {kept or 1}")])
 
 
+_MONTH = f"(?:{'|'.join(MONTHS)})"
 # Each kind with its pattern and the function that validates and moves a value. The first pattern that fits is taken.
 FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
+    "iban": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
     "card": (r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
     "ssn": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
-    "date": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}", _date),
+    "date": (
+        r"[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}|[0-9]{1,2}(?:/[0-9]{1,2}/|\.[0-9]{1,2}\.)[0-9]{4}"
+        rf"|(?:[0-9][0-9]? {_MONTH}|{_MONTH} [0-9][0-9]?),? [0-9]{{4}}",
+        _date,
+    ),
     "ip": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1 ?[2-9][0-9]{9}"
@@ -128,14 +151,24 @@ def replace_values(text: str, moves: Permutation) -> tuple[str, list[tuple[str,
     """The text with each valid value moved, and `(kind, start, end)` of those values in the original."""
     parts, spans, reached = [], [], 0
     for line in _LINE_WITH_CLUE.finditer(text):
-        for match in _VALUE.finditer(text, *line.span()):
-            if (pseudonym := FORMATS[match.lastgroup][1](match[0], moves)) is not None:
-                parts += [text[reached : match.start()], pseudonym]
-                spans.append((match.lastgroup, *match.span()))
-                reached = match.end()
+        for match, pseudonym in _valid_values(text, *line.span(), moves):
+            parts += [text[reached : match.start()], pseudonym]
+            spans.append((match.lastgroup, *match.span()))
+            reached = match.end()
     return "".join(parts) + text[reached:], spans
 
 
+def _valid_values(text: str, start: int, end: int, moves: Permutation) -> Iterator[tuple[re.Match, str]]:
+    """An invalid match may hide a valid one, so it is tried without its last words, and then from further on."""
+    while match := _VALUE.search(text, start, end):
+        start = match.start() + 1
+        while match and (pseudonym := FORMATS[match.lastgroup][1](match[0], moves)) is None:
+            match = _VALUE.match(text, match.start(), text.rindex(" ", *match.span())) if " " in match[0] else None
+        if match:
+            yield match, pseudonym
+            start = match.end()
+
+
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """`docs` with pseudonyms in `text`, and `replaced`, an array of `(kind, start, end)` in the old text's code points.
 
@@ -149,7 +182,10 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo `pseudonymize`. The texts come back exactly, except that days and months of dates have two digits."""
+    """Undo `pseudonymize`. The texts come back exactly, except for the leading zeros of days and months.
+
+    A card or IBAN in groups of four can be misread if another such group adjoins it and happens to pass the check.
+    """
     return _with_moved_values(docs, Permutation(key, step=-1))
 
 

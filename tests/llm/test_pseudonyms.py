@@ -1,12 +1,12 @@
 # All personal data in this file is made up for the tests.
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from tallybook.llm import queries
 from tallybook.llm.feistel import Permutation
-from tallybook.llm.pseudonyms import pseudonymize, replace_values, restore
+from tallybook.llm.pseudonyms import DAYS, pseudonymize, replace_values, restore
 from tests.llm.corpus import bag, documents, odd_rows
 
 KEY = b"test key"
@@ -80,3 +80,30 @@ def test_odd_rows(spark):
     docs, card = documents(spark, rows(VALUES["card"][0]), clashing=True), pseudonym(VALUES["card"][0])
     assert bag(pseudonymize(docs, KEY).drop("replaced")) == bag(documents(spark, rows(card), clashing=True))
     assert pseudonymize(documents(spark, []), KEY).collect() == []
+
+
+@pytest.mark.parametrize(
+    "before, value, after",
+    [
+        ("ref 2024 ", "4111 1111 1111 1111", " ok"),
+        ("IBAN ", "BE68 5390 0754 7034", " FROM ME"),
+        ("to ", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "."),
+        ("born ", "25/12/1980", ""),
+        ("born ", "1980/12/25", ""),
+        ("on ", "March 5, 1980", ", at noon"),
+        ("on ", "5 March 1980", ""),
+    ],
+)
+def test_a_value_is_found_whatever_stands_beside_it(before, value, after):
+    text, spans = replace_values(before + value + after, Permutation(KEY))
+    assert [span[1:] for span in spans] == [(len(before), len(before + value))]
+    assert text.startswith(before) and text.endswith(after) and value not in text
+
+
+def test_a_day_has_one_pseudonym_in_figures_and_in_words():
+    notations = ["{0:%Y-%m-%d}", "{0:%Y/%m/%d}", "{0:%m/%d/%Y}", "{0:%B} {0.day}, {0.year}", "{0.day} {0:%B %Y}"]
+    for day in map(date.fromordinal, DAYS[::97]):
+        text = "; ".join([*notations, "{0:%d/%m/%Y}"]).format(day)
+        hidden, spans = replace_values(text, Permutation(KEY))
+        assert len(spans) == 6 and hidden.startswith("; ".join(notations).format(date.fromisoformat(hidden[:10])))
+        assert replace_values(hidden, Permutation(KEY, step=-1))[0] == text
