@@ -4,6 +4,7 @@ Texts are read once. That pass records a few counts per document and one bit for
 their comparisons and ablations then need only the ledger, which is about a hundredth of the size of the corpus.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -63,26 +64,28 @@ def rule_mask(*names: str) -> int:
     return sum(1 << list(RULES).index(name) for name in set(names))
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
+def rule_ledger(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the counts that the rules name, and the bits `failures`. No shuffle.
 
+    `insults` are the words that the rule "abusive" counts, in any case. The default covers only English.
+
     A null text counts as empty: all its counts are 0 and it is too short. Texts of any length are measured whole.
     Null and repeated ids are passed on as they are, other columns are ignored, and no rows give no rows.
     """
-    measured = docs.select("doc_id", computed_once(_measurements()).alias("counts"))
+    measured = docs.select("doc_id", computed_once(_measurements(insults)).alias("counts"))
     return measured.select("doc_id", "counts.*").withColumn("failures", _failures())
 
 
-def store_ledger(docs: DataFrame, path: str) -> DataFrame:
+def store_ledger(docs: DataFrame, path: str, insults: Collection[str] = INSULTS) -> DataFrame:
     """Write the ledger to a new Parquet folder and return it from there."""
-    ledger = rule_ledger(docs)
+    ledger = rule_ledger(docs, insults)
     ledger.write.parquet(path)
     return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
-def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY, insults: Collection[str] = INSULTS) -> DataFrame:
     """The rows that `policy` keeps, with all their columns. They are judged in passing, so no text is shuffled."""
-    measured = docs.select(F.struct("*").alias("row"), computed_once(_measurements()).alias("counts"))
+    measured = docs.select(F.struct("*").alias("row"), computed_once(_measurements(insults)).alias("counts"))
     return measured.select("row", "counts.*").where(policy.keeps(_failures())).select("row.*")
 
 
@@ -117,7 +120,7 @@ def _failures() -> Column:
     return reduce(Column.bitwiseOR, bits)
 
 
-def _measurements() -> Column:
+def _measurements(insults: Collection[str]) -> Column:
     text = text_or_empty()
     parts = F.struct(
         words_of(text).alias("words"),
@@ -141,15 +144,15 @@ def _measurements() -> Column:
             "n_letters": word_chars - characters(outside=r"[\p{L}\p{M}]+"),
             "n_capitals": characters(outside=r"\P{Lu}+"),
             "n_sentence_ends": characters(outside="[^.!?。！？।]+"),
-            "n_insults": F.size(F.filter(part.words, _is_insult)),
+            "n_insults": F.size(F.filter(part.words, lambda word: _is_among(word, insults))),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
 
     return let(parts, counts)
 
 
-def _is_insult(word: Column) -> Column:
-    return F.lower(F.rtrim(word, F.lit(".,!?"))).isin(*INSULTS)
+def _is_among(word: Column, listed: Collection[str]) -> Column:
+    return F.lower(F.rtrim(word, F.lit(".,!?"))).isin([each.lower() for each in listed])
 
 
 def _repeated_words(words: Column, width: int = 3) -> Column:

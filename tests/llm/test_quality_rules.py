@@ -76,3 +76,10 @@ def test_ablations_equal_rerunning_the_policy_without_the_rule(spark, tmp_path):
         changes = compare_policies(ledger, CURRENT_POLICY, Policy(fatal, soft, 1)).where("kept_before != kept_after")
         regained = [(row.n_docs, row.n_words) for row in changes.collect()] or [(0, 0)]
         assert regained == [(found[rule].docs_regained, found[rule].words_regained)]
+
+
+def test_the_caller_can_name_the_insults(spark):
+    # The insult is made up for the test.
+    docs = documents(spark, [(1, prose(1, 80)), (2, prose(2, 80) + " Grönk! grönk")])
+    for insults, kept in [((), [1, 2]), (["GRÖNK"], [1])]:
+        assert sorted(row.doc_id for row in keep_passing(docs, insults=insults).collect()) == kept
