@@ -11,27 +11,37 @@ from pyspark.sql import functions as F
 from tallybook.llm.expressions import let
 from tallybook.scale.sizing import shuffle_partitions
 
+# The most sources in one tree, and so in one row.
+FAMILY_SIZE = 1024
 # The nodes are dealt out to tasks anew after this many levels.
 LEVELS_PER_STAGE = 6
 # A draw considers the outcomes within this many standard deviations, plus as many counts, of the mean.
 REACH = 9
 
 
-def deal_to_shards(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
+def deal_to_shards(quotas: DataFrame, n_shards: int, seed: int, family_size: int = FAMILY_SIZE) -> DataFrame:
     """Turn `(source_id, quota)` into `(source_id, position, shard)`, with positions from 1 to the source's quota.
 
-    Shards are numbered from 0 and differ in size by at most one. A node holds three numbers for each of its sources.
+    Ids are not negative. Shards are numbered from 0 and differ in size by at most one.
+
+    A node holds at most `family_size` sources. If there are more, each family first deals its blocks to places of
+    one block each, which shuffles them, and then counts as a single source. The distribution is the same.
     """
+    if family_size < 2:
+        raise ValueError("A family must have room for two sources")
     share = F.struct("source_id", F.lit(1).cast("long").alias("first"), F.col("quota").cast("long").alias("n"))
-    nodes = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(share)).alias("shares"))
-    nodes = nodes.select(F.lit(0).alias("shard"), F.lit(n_shards).alias("n_shards"), "shares")
-    children = F.inline(_children(seed))
-    for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.select(children)
-        if level % LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(min(2**level, shuffle_partitions(quotas.sparkSession)), "shard")
-    positions = F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("position")
-    return nodes.select("shard", F.inline("shares")).select("source_id", positions, "shard")
+    by_family = quotas.where("quota > 0").groupBy(F.expr(f"source_id div {family_size}").alias("family"))
+    families = by_family.agg(F.sum("quota").alias("quota"), F.sort_array(F.collect_list(share)).alias("shares"))
+    n_families, largest = families.agg(F.count("*"), F.max("quota")).first()
+    if n_families <= 1:
+        dealt = _leaves(families.withColumn("n_shards", F.lit(n_shards)), 1, n_shards, seed)
+        return dealt.select("source_id", "position", F.col("shard").cast("int"))
+
+    shuffled = _leaves(families.withColumn("n_shards", F.col("quota")), n_families, largest, seed)
+    as_sources = families.select(F.col("family").alias("source_id"), "quota")
+    places = deal_to_shards(as_sources, n_shards, seed + 1, family_size).toDF("family", "place", "shard")
+    lined_up = shuffled.select("family", (F.col("shard") + 1).alias("place"), "source_id", "position")
+    return lined_up.join(places, ["family", "place"]).select("source_id", "position", "shard")
 
 
 def hypergeometric(population: Column, marked: Column, drawn: Column, entropy: Column) -> Column:
@@ -56,6 +66,18 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, entropy: C
     return F.aggregate(F.sequence(least, most), state(F.lit(1.0), F.lit(0.0), least), consider).pick
 
 
+def _leaves(roots: DataFrame, n_roots: int, most_shards: int, seed: int) -> DataFrame:
+    """Split each `(family, n_shards, shares)` down to single shards, as `(family, source_id, position, shard)`."""
+    nodes = roots.select("family", F.lit(0).cast("long").alias("shard"), F.col("n_shards").cast("long"), "shares")
+    children, most_tasks = F.inline(_children(seed)), shuffle_partitions(roots.sparkSession)
+    for level in range(1, (most_shards - 1).bit_length() + 1):
+        nodes = nodes.select("family", children)
+        if level % LEVELS_PER_STAGE == 0:
+            nodes = nodes.repartition(min(n_roots * 2**level, most_tasks), "family", "shard")
+    positions = F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("position")
+    return nodes.select("family", "shard", F.inline("shares")).select("family", "source_id", positions, "shard")
+
+
 def _children(seed: int) -> Column:
     """The two halves of a node. A node of one shard has only the second, which is itself."""
     left_shards = F.shiftright("n_shards", 1)

@@ -92,3 +92,20 @@ def test_the_tree_deals_each_position_once_and_as_a_shuffle_would(spark):
     assert set(shard_sizes) == set(range(300)) and set(shard_sizes.values()) == {100, 101}
     first_source = Counter(row.shard for row in dealt if row.source_id == 1)
     assert pvariance(first_source.values()) == pytest.approx(22.2, rel=0.25)
+
+
+def test_families_of_sources_are_dealt_as_one_tree_would(spark):
+    quotas = {1: 1000, 2: 1000, 3: 3000, 4: 0, 5: 993, 7: 7}
+    table = local_table(spark, quotas.items(), "source_id long, quota long")
+    dealt = sorted(deal_to_shards(table, 300, seed=1, family_size=2).collect())
+    assert [row[:2] for row in dealt] == [(s, at + 1) for s, quota in quotas.items() for at in range(quota)]
+    assert Counter(row.shard for row in dealt) == dict.fromkeys(range(300), 20)
+    for source in (1, 2, 3):
+        shards, share = [row.shard for row in dealt if row.source_id == source], quotas[source] / 6000
+        assert shards == sorted(shards)
+        assert pvariance(map(shards.count, range(300))) == pytest.approx(20 * share * (1 - share), rel=0.25)
+
+
+def test_more_sources_than_one_tree_holds(spark):
+    rows = [(at, "one two", f"site {at % 1500}") for at in range(3000)]
+    check_usage(plan_mix(documents(spark, rows), (1, 2, 3)).usage().collect(), rows, {"abs": 0.5})
