@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.expressions import WORD, computed_once, let, text_or_empty, words_of
+from tallybook.llm.expressions import WORD, computed_once, keyed_rows, let, row_key, text_or_empty, words_of
+from tallybook.scale.key_filter import split_by_key
 
 # Each rule with the condition under which it fails. Its place is its bit in stored ledgers, so add rules at the end.
 RULES = {
@@ -65,15 +66,15 @@ def rule_mask(*names: str) -> int:
 
 
 def rule_ledger(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, the counts that the rules name, and the bits `failures`. No shuffle.
+    """One row per row of `docs`: `doc_id`, a hash `key`, the counts that the rules name, and the bits `failures`.
 
     `insults` are the words that the rule "abusive" counts, in any case. The default covers only English.
 
     A null text counts as empty: all its counts are 0 and it is too short. Texts of any length are measured whole.
     Null and repeated ids are passed on as they are, other columns are ignored, and no rows give no rows.
     """
-    measured = docs.select("doc_id", computed_once(_measurements(insults)).alias("counts"))
-    return measured.select("doc_id", "counts.*").withColumn("failures", _failures())
+    measured = docs.select("doc_id", row_key().alias("key"), computed_once(_measurements(insults)).alias("counts"))
+    return measured.select("doc_id", "key", "counts.*").withColumn("failures", _failures())
 
 
 def store_ledger(docs: DataFrame, path: str, insults: Collection[str] = INSULTS) -> DataFrame:
@@ -89,6 +90,17 @@ def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY, insults: Coll
     return measured.select("row", "counts.*").where(policy.keeps(_failures())).select("row.*")
 
 
+def drop_rejected(docs: DataFrame, ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """Apply a policy to `docs` from their stored ledger, without measuring any text again.
+
+    Rows are matched by id and text, so those with a null or repeated id each get their own verdict, and a row that
+    the ledger has not seen stays. All columns are passed on. Only texts that may be rejected are shuffled.
+    """
+    rejected = ledger.where(~policy.keeps(F.col("failures"))).select("key")
+    doubtful, safe = split_by_key(keyed_rows(docs), rejected)
+    return safe.union(doubtful.join(rejected, "key", "left_anti")).select("row.*")
+
+
 def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """Per rule: the documents that fail it, and the documents and words that would come back without it."""
     rules = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(rule_mask(name)).alias("bit")) for name in RULES])

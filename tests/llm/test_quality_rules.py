@@ -8,6 +8,7 @@ from tallybook.llm.quality_rules import (
     Policy,
     ablations,
     compare_policies,
+    drop_rejected,
     keep_passing,
     rule_ledger,
     rule_mask,
@@ -65,6 +66,16 @@ def test_filtering_keeps_whole_rows(spark):
     assert keep_passing(documents(spark, [])).collect() == []
 
 
+def test_a_stored_ledger_filters_as_measuring_again_would(spark, tmp_path):
+    docs = documents(spark, odd_rows() + [(4, SPOILT["shouting"])], clashing=True)
+    ledger = store_ledger(docs, str(tmp_path / "ledger"))
+    for policy in (BASE_POLICY, CURRENT_POLICY):
+        assert bag(drop_rejected(docs, ledger, policy)) == bag(keep_passing(docs, policy))
+    unseen = documents(spark, [(1, "changed since")])
+    assert bag(drop_rejected(unseen, ledger)) == bag(unseen)
+    assert drop_rejected(documents(spark, []), ledger).collect() == []
+
+
 def test_ablations_equal_rerunning_the_policy_without_the_rule(spark, tmp_path):
     two_soft_failures = SPOILT["unpunctuated"] + "\nagain" * 3
     texts = [CLEAN, *SPOILT.values(), two_soft_failures, SPOILT["too_short"].upper()]
