@@ -8,6 +8,7 @@ its vector is null, empty, zero, or holds a null or non-finite value. A query me
 and never its own id. Rows that share an id count as one, with their best score. No rows give no rows.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -21,9 +22,10 @@ from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
 
 SHARD_ROWS = 32_768
-QUERIES_PER_BLOCK = 2048
+# The index is shuffled once for each block of queries, so blocks grow as far as all cores still have a few tiles.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS, TILES_PER_CORE = 2048, 32_768, 4
 INDEX_COLUMNS = "shard long, dims int, node int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
-MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+MATCH = np.dtype([("query_id", np.int64), ("vec_id", np.int64), ("score", np.float64)])
 
 # Given a shard's rows, its vectors and the query vectors: the nodes to score exactly, for each query.
 Finder = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
@@ -87,22 +89,28 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0))), F.lit(1.0))).first()[0]
 
 
+def block_rows(n_queries: int, n_shards: int, cores: int) -> int:
+    """How many queries a task answers from one copy of a shard. The result of a search does not depend on it."""
+    return min(max(n_queries * n_shards // (TILES_PER_CORE * cores), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+
+
 def _nearest(index: DataFrame, queries: DataFrame, k: int, find: Finder) -> DataFrame:
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
-            return MATCHES.empty_table()
+            return _match_table(np.empty(0, MATCH))
         shard = shard.sort_by("node")
         vectors, asked = _matrix(shard), _matrix(block)
         ids, matches = pc.list_slice(shard["vec_ids"], 0, k + 1).to_pylist(), []
         for query_id, query, nodes in zip(block["vec_id"].to_pylist(), asked, find(shard, vectors, asked)):
             nodes = nodes[nodes >= 0]
             best = _best_ids(query_id, nodes, (vectors[nodes] * query).cumsum(axis=1)[:, -1], ids, k)
-            matches += [{"query_id": query_id, "vec_id": vec_id, "score": score} for vec_id, score in best]
-        return pa.Table.from_pylist(matches, MATCHES)
+            matches.append(np.array([(query_id, *match) for match in best], MATCH))
+        return _match_table(np.concatenate(matches))
 
     asked = materialized(_usable(queries).distinct(), "queries")
-    blocks = _part_counts(asked, QUERIES_PER_BLOCK)
     shards = materialized(index.groupBy("dims").agg((F.max("shard") + 1).alias("n_parts")), "shards")
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    blocks = _part_counts(asked, block_rows(asked.count(), _total(shards), cores))
     tile, tasks = ["dims", "shard", "block"], _tasks_for(shards, blocks)
     index_tiles = _for_each_part(index, blocks, "block").repartition(tasks, *tile)
     query_tiles = _for_each_part(_in_parts(asked, blocks, "block"), shards, "shard").repartition(tasks, *tile)
@@ -114,6 +122,10 @@ def _nearest(index: DataFrame, queries: DataFrame, k: int, find: Finder) -> Data
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _match_table(matches: np.ndarray) -> pa.Table:
+    return pa.table({name: matches[name] for name in MATCH.names})
+
+
 def _best_ids(own_id: int, nodes: np.ndarray, scores: np.ndarray, ids: list[list[int]], k: int) -> list[tuple]:
     best, last_score = {}, None
     for place in np.argsort(-scores):
@@ -147,8 +159,11 @@ def _for_each_part(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
 
 def _tasks_for(*part_counts: DataFrame) -> int:
     """A few partitions per group, so that groups seldom share a task. Spark would go by bytes, not by their work."""
-    groups = np.prod([counts.agg(F.sum("n_parts")).first()[0] or 1 for counts in part_counts], dtype=float)
-    return int(min(4 * groups + 1, 200_000))
+    return min(4 * math.prod(map(_total, part_counts)) + 1, 200_000)
+
+
+def _total(part_counts: DataFrame) -> int:
+    return part_counts.agg(F.sum("n_parts")).first()[0] or 1
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallybook.llm import nearest_neighbours, queries
-from tallybook.llm.nearest_neighbours import build_index, exact_search, recall, search
+from tallybook.llm.nearest_neighbours import block_rows, build_index, exact_search, recall, search
 from tallybook.llm.small_world import GraphShape, build_layers, search_layers
 from tallybook.sources.local_rows import local_table
 from tests.llm.corpus import table_rows
@@ -50,7 +50,7 @@ def test_a_whole_table(spark, data_root):
 
 
 def test_shards_and_query_blocks_are_merged(spark, monkeypatch):
-    monkeypatch.setattr(nearest_neighbours, "QUERIES_PER_BLOCK", 40)
+    monkeypatch.setattr(nearest_neighbours, "MAX_BLOCK_ROWS", 40)
     ids, vectors = np.arange(1500), np.random.default_rng(1).normal(size=(1500, 16)).astype(np.float32)
     table = vectors_table(spark, zip(ids.tolist(), vectors.tolist()))
     index, asked = build_index(table, shard_rows=500, shape=GraphShape(8, 32)), table.where("vec_id % 20 = 0")
@@ -60,6 +60,12 @@ def test_shards_and_query_blocks_are_merged(spark, monkeypatch):
     assert recall(search(index, asked, 10, beam=30), exact) >= 0.9
 
 
+def test_blocks_of_queries_grow_once_all_cores_are_busy():
+    assert block_rows(n_queries=0, n_shards=1, cores=8) == block_rows(10_000, 6, 4000) == 2048
+    assert block_rows(n_queries=100_000, n_shards=64, cores=200) == 8000
+    assert block_rows(n_queries=10**8, n_shards=60_000, cores=4000) == 32_768
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0])] * 2 + [(at, [2.0, 5.0]) for at in range(99, 5, -1)] + [(5, [2.0, -1.0]), (5, [1.0, 1.0])]
