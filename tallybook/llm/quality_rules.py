@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.expressions import WORD, computed_once, keyed_rows, let, row_key, text_or_empty, words_of
+from tallybook.llm.insults import INSULTS, count_listed
 from tallybook.scale.key_filter import split_by_key
 
 # Each rule with the condition under which it fails. Its place is its bit in stored ledgers, so add rules at the end.
@@ -27,12 +28,6 @@ RULES = {
     "abusive": "n_insults >= 2 AND 100 * n_insults >= n_words",
 }
 
-# Common English insults. The rule needs several in one text, since some have harmless uses.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "idiots", "imbecile", "jerk",
-    "loser", "losers", "moron", "morons", "pathetic", "scum", "scumbag", "stupid", "trash", "vermin", "worthless",
-)
-
 
 @dataclass(frozen=True)
 class Policy:
@@ -68,7 +63,8 @@ def rule_mask(*names: str) -> int:
 def rule_ledger(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
     """One row per row of `docs`: `doc_id`, a hash `key`, the counts that the rules name, and the bits `failures`.
 
-    `insults` are the words that the rule "abusive" counts, in any case. The default covers only English.
+    `insults` are the words, or stems like "idiot*", that the rule "abusive" counts. The default covers only English;
+    `learn_insults` finds those of other languages.
 
     A null text counts as empty: all its counts are 0 and it is too short. Texts of any length are measured whole.
     Null and repeated ids are passed on as they are, other columns are ignored, and no rows give no rows.
@@ -156,17 +152,13 @@ def _measurements(insults: Collection[str]) -> Column:
             "n_letters": word_chars - characters(outside=r"[\p{L}\p{M}]+"),
             "n_capitals": characters(outside=r"\P{Lu}+"),
             "n_sentence_ends": characters(outside="[^.!?。！？।]+"),
-            "n_insults": F.size(F.filter(part.words, lambda word: _is_among(word, insults))),
+            "n_insults": count_listed(part.words, insults),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
 
     return let(parts, counts)
 
 
-def _is_among(word: Column, listed: Collection[str]) -> Column:
-    return F.lower(F.rtrim(word, F.lit(".,!?"))).isin([each.lower() for each in listed])
-
-
 def _repeated_words(words: Column, width: int = 3) -> Column:
     """The number of words inside windows that occur twice or more. Sorting puts equal windows side by side."""
     n_windows = F.greatest(F.size(words) - (width - 1), F.lit(0))

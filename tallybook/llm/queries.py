@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import quality_rules, secret_scan
 from tallybook.llm.html_extraction import extract_main_text
+from tallybook.llm.insults import INSULTS, learn_insults
 from tallybook.llm.jaccard_join import near_duplicate_groups
 from tallybook.llm.line_dedup import remove_repeated_chunks
 from tallybook.llm.mixing import plan_mix
@@ -19,6 +20,7 @@ from tallybook.llm.packing import pack_documents, sequence_pieces
 from tallybook.llm.pseudonyms import pseudonymize
 from tallybook.llm.quality_classifier import classify_quality
 from tallybook.scale.scratch import scratch_folder
+from tallybook.sources.filesystem import FileSystem
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_OF_DOCUMENT = 2
@@ -39,6 +41,14 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def known_insults(docs: DataFrame, data_dir: str) -> list[str]:
+    """The English insults and, if the folder has `labels` for some of `docs`, the words that mark the toxic ones."""
+    spark = docs.sparkSession
+    if not FileSystem(spark, data_dir).exists(f"{data_dir}/labels.parquet"):
+        return list(INSULTS)
+    return [*INSULTS, *learn_insults(docs, read_table(spark, data_dir, "labels"))]
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -79,7 +89,8 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of every document, with the verdicts of the first policy and of the current one."""
-    ledger = quality_rules.store_ledger(read_table(spark, data_dir, "documents"), scratch_folder(spark, "ledger"))
+    docs = read_table(spark, data_dir, "documents")
+    ledger = quality_rules.store_ledger(docs, scratch_folder(spark, "ledger"), known_insults(docs, data_dir))
     return ledger.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         (~quality_rules.BASE_POLICY.keeps(ledger.failures)).alias("base_failed"),

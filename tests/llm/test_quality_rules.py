@@ -92,5 +92,5 @@ def test_ablations_equal_rerunning_the_policy_without_the_rule(spark, tmp_path):
 def test_the_caller_can_name_the_insults(spark):
     # The insult is made up for the test.
     docs = documents(spark, [(1, prose(1, 80)), (2, prose(2, 80) + " Grönk! grönk")])
-    for insults, kept in [((), [1, 2]), (["GRÖNK"], [1])]:
+    for insults, kept in [((), [1, 2]), (["GRÖNK"], [1]), (["grö"], [1, 2]), (["grö*", "other*"], [1])]:
         assert sorted(row.doc_id for row in keep_passing(docs, insults=insults).collect()) == kept
