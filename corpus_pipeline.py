@@ -13,13 +13,13 @@ from tallybook.llm.line_dedup import remove_repeated_chunks
 from tallybook.llm.mixing import plan_mix
 from tallybook.llm.packing import pack_documents, sequence_pieces
 from tallybook.llm.quality_rules import keep_passing
-from tallybook.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, read_table, tokenizer_file
+from tallybook.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, known_insults, read_table, tokenizer_file
 from tallybook.scale.scratch import materialized
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current policy rejects, which include those with a null or empty text."""
-    return keep_passing(docs)
+    return keep_passing(docs, insults=known_insults(docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
