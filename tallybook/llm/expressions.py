@@ -19,11 +19,16 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def row_key() -> Column:
-    """A hash of `doc_id` and `text`. It tells rows apart even where ids are null or repeated."""
+def row_hash() -> Column:
+    """A hash of `doc_id` and `text`. Among billions of rows, a few unrelated ones share it."""
     return F.xxhash64("doc_id", "text")
 
 
+def row_key() -> Column:
+    """The bytes of `row_hash` and `doc_id`. Different ids never share a key, and the hash tells repeated ids apart."""
+    return F.concat(F.unhex(F.lpad(F.hex(row_hash()), 16, "0")), F.coalesce(F.unhex(F.hex("doc_id")), F.lit(b"")))
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """`(key, row)`, with all columns inside the struct `row`, where no working column can clash with them."""
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))

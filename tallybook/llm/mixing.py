@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.expressions import WORD, keyed_rows, row_key, text_or_empty, words_of
+from tallybook.llm.expressions import WORD, row_hash, text_or_empty, words_of
 from tallybook.llm.splitting_tree import deal_to_shards
 from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
@@ -42,7 +42,8 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mix itself: each row of `docs` once for every time it is drawn. Partition i is shard i, shuffled."""
-        rows = keyed_rows(self.docs.where(F.col("text").rlike(WORD))).withColumn("source", F.col("row.source"))
+        with_words = self.docs.where(F.col("text").rlike(WORD))
+        rows = with_words.select(row_hash().alias("key"), F.struct("*").alias("row"), "source")
         drawn = self._with_draws(rows).select("key", "row", F.inline("draws")).drop("left_out")
         order = F.xxhash64(F.lit(self.seed), "key", "epoch")
         return drawn.repartitionById(self.n_shards, "shard").sortWithinPartitions(order).select("row.*")
@@ -73,7 +74,7 @@ def plan_mix(
     and are drawn together. Null ids and other columns do not matter, and no rows give an empty mix.
     """
     size = F.size(words_of(text_or_empty())).cast("long").alias("size")
-    sizes = materialized(docs.select("doc_id", "source", row_key().alias("key"), size), "sizes")
+    sizes = materialized(docs.select("doc_id", "source", row_hash().alias("key"), size), "sizes")
     sources = _source_targets(sizes, weights, budget, max_epochs)
     sources = materialized(sources.withColumn("n_blocks", F.ceil(F.col("n_docs") / block_docs)), "sources")
 
