@@ -5,8 +5,10 @@ language. Where some documents are labelled as toxic or not, it is extended by t
 ones use and the others hardly ever do.
 """
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ INSULTS = (
 )
 # The letters of a learned stem. Each inflected form of an insult may be too rare to be learned on its own.
 STEM_LETTERS = 5
+# A longer word is learned only through its stem.
+WORD_LETTERS = 64
+# Marks that are ignored at the end of a word. With * among them, no word is taken for a stem.
+TRAILING = ".,!?*"
 
 
 @dataclass(frozen=True)
@@ -37,18 +43,10 @@ class Evidence:
     """The vocabulary of the fit: this many of the words and stems that most toxic texts use."""
 
 
-def count_listed(words: Column, listed: Collection[str]) -> Column:
-    """How many of an array of words are listed, in any case and with any punctuation after them."""
-    entries = sorted({entry.lower() for entry in listed})
-    stems = [entry[:-1] for entry in entries if entry.endswith("*")]
-
-    def is_listed(word: Column) -> Column:
-        found = word.isin([entry for entry in entries if not entry.endswith("*")])
-        for length in sorted(set(map(len, stems))):
-            found |= F.substring(word, 1, length).isin([stem for stem in stems if len(stem) == length])
-        return found
-
-    return F.size(F.filter(_plain(words), is_listed))
+def count_listed(text: Column, listed: Collection[str]) -> Column:
+    """How many words of a text are listed, in any case and with any punctuation after them. It is scanned once."""
+    pattern = r"\s" + _prefix_tree(sorted({entry.lower() for entry in listed if entry.rstrip("*")}))
+    return F.regexp_count(F.concat(F.lit(" "), F.lower(text)), F.lit(pattern))
 
 
 def learn_insults(docs: DataFrame, labels: DataFrame, evidence: Evidence = Evidence()) -> list[str]:
@@ -74,6 +72,17 @@ def learn_insults(docs: DataFrame, labels: DataFrame, evidence: Evidence = Evide
     return sorted(row.word for row in vocabulary.join(excused, "word", "left").where(is_insult).collect())
 
 
+def _prefix_tree(entries: list[str]) -> str:
+    """A pattern for sorted entries that tries each common beginning once, so that a long list costs little more."""
+    if "*" in entries:
+        return ""
+    branches = [
+        re.escape(first) + _prefix_tree([entry[1:] for entry in alike]) if first else rf"[{TRAILING}]*+(?!\S)"
+        for first, alike in groupby(entries, key=lambda entry: entry[:1])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
+
+
 def _labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     given = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     agreed = given.groupBy("doc_id").agg(F.avg("toxic").alias("share")).where("share IN (0, 1)")
@@ -99,9 +108,12 @@ def _independent_uses(texts: DataFrame) -> DataFrame:
 
 def _entries_for(word: Column) -> Column:
     stem = F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("*"))
-    return F.when(F.length(word) >= STEM_LETTERS, F.array(word, stem)).otherwise(F.array(word))
+    return (
+        F.when(F.length(word) < STEM_LETTERS, F.array(word))
+        .when(F.length(word) > WORD_LETTERS, F.array(stem))
+        .otherwise(F.array(word, stem))
+    )
 
 
 def _plain(words: Column) -> Column:
-    """Without the * after it, a word cannot be taken for a stem."""
-    return F.transform(words, lambda word: F.lower(F.rtrim(word, F.lit(".,!?*"))))
+    return F.transform(words, lambda word: F.lower(F.rtrim(word, F.lit(TRAILING))))

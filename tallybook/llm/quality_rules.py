@@ -4,7 +4,7 @@ Texts are read once. That pass records a few counts per document and one bit for
 their comparisons and ablations then need only the ledger, which is about a hundredth of the size of the corpus.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -61,7 +61,7 @@ def rule_mask(*names: str) -> int:
 
 
 def rule_ledger(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, a hash `key`, the counts that the rules name, and the bits `failures`.
+    """One row per row of `docs`: `doc_id`, the row's `key`, the counts that the rules name, and the bits `failures`.
 
     `insults` are the words, or stems like "idiot*", that the rule "abusive" counts. The default covers only English;
     `learn_insults` finds those of other languages.
@@ -152,7 +152,7 @@ def _measurements(insults: Collection[str]) -> Column:
             "n_letters": word_chars - characters(outside=r"[\p{L}\p{M}]+"),
             "n_capitals": characters(outside=r"\P{Lu}+"),
             "n_sentence_ends": characters(outside="[^.!?。！？।]+"),
-            "n_insults": count_listed(part.words, insults),
+            "n_insults": count_listed(text, insults),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
 
@@ -160,17 +160,31 @@ def _measurements(insults: Collection[str]) -> Column:
 
 
 def _repeated_words(words: Column, width: int = 3) -> Column:
-    """The number of words inside windows that occur twice or more. Sorting puts equal windows side by side."""
-    n_windows = F.greatest(F.size(words) - (width - 1), F.lit(0))
-    windows = F.arrays_zip(*[F.slice(words, shift + 1, n_windows) for shift in range(width)])
-    # The leading hash only makes comparisons cheap; the words decide.
-    placed = F.transform(windows, lambda w, at: F.struct(F.xxhash64(w).alias("h"), w.alias("words"), at.alias("at")))
+    """The number of words inside windows that occur twice or more.
 
-    def same(one: Column, other: Column) -> Column:
-        return (one.h == other.h) & (one.words == other.words)
+    Windows are first sorted as plain numbers, a hash above their place. The words decide among the few whose hash
+    has a twin.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at + shift) for shift in range(width)]
 
-    def twins(ordered: Column) -> Column:
-        return F.filter(ordered, lambda w, i: same(w, F.get(ordered, i - 1)) | same(w, F.get(ordered, i + 1)))
+    def spelled_out(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
-    covered = F.transform(let(F.sort_array(placed), twins), lambda w: F.array(*[w.at + k for k in range(width)]))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+    numbers = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    suspects = F.transform(_twins(numbers, lambda number: F.shiftright(number, 32)), spelled_out)
+    repeated = _twins(suspects, lambda each: each.words)
+    covered = F.transform(repeated, lambda each: F.array(*[each.at + shift for shift in range(width)]))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key` with another. Sorting the items must put equal keys side by side."""
+
+    def beside_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return let(F.sort_array(items), beside_equal)

@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tallybook.llm import queries
-from tallybook.llm.insults import INSULTS, Evidence, learn_insults
+from tallybook.llm.insults import INSULTS, Evidence, count_listed, learn_insults
 from tallybook.llm.quality_rules import rule_ledger, rule_mask
 from tallybook.sources.local_rows import local_table
 from tests.llm.corpus import documents, odd_rows, prose
@@ -16,6 +16,12 @@ def labels_table(spark, rows):
     return local_table(spark, [(*row, "clashing") for row in rows], "doc_id long, toxic int, text string")
 
 
+def test_entries_match_whole_words_and_stems_their_beginnings(spark):
+    docs = documents(spark, [(1, "Ab ab!? abc\tABCD xab a.b a-b (b* 😀x ab.c\nab")])
+    lists = [[], ["ab"], ["ab", "abcd"], ["abc*"], ["ab*", "abc"], ["a.b", "(b", "😀*"], ["", "*"]]
+    assert list(docs.select(*[count_listed(docs.text, listed) for listed in lists]).first()) == [0, 3, 4, 2, 6, 3, 0]
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_insults(spark):
     copies = [(at, f"{TEXTS[0][1]} copy{at}") for at in range(100, 130)]
     labels = labels_table(spark, LABELS + [(at, 1) for at, _ in copies])
