@@ -2,19 +2,18 @@
 
 Whether a chunk ends after a line depends only on a rolling hash of the last few lines. A passage is therefore cut at
 the same places wherever it stands, and its inner chunks are equal in every document that has it. A passage of a few
-long lines has no inner chunk, so such runs are chunks as well, bounded by their number of words.
+lines may have no inner chunk, so the shortest runs with enough words are chunks as well, however many lines they take.
 
 Chunks are first counted by their hashes. Only those whose hash repeats are then compared by their bytes.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.expressions import WORD, keyed_rows, let
+from tallybook.llm.expressions import WORD, computed_once, keyed_rows, let
 from tallybook.scale.key_filter import split_by_key
 from tallybook.scale.scratch import materialized
 
@@ -30,9 +29,7 @@ class Chunking:
     min_bytes: int = 50
     """Shorter chunks, such as a few blank lines or closing braces, always stay."""
     passage_words: int | None = 50
-    """A line or short run of lines with more words is a passage, and is a chunk too. None turns that off."""
-    passage_lines: int = 6
-    """The most lines of such a run. Passages overlap, and this bounds how often a line is compared."""
+    """A run of any number of lines with more words is a passage, and is a chunk too. None turns that off."""
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -79,14 +76,28 @@ def _passage_spans(words: Column, chunking: Chunking) -> Column:
 
     Neither depends on a line outside itself, so together they cover a repeated run up to both of its ends.
     """
+    enough = chunking.passage_words + 1
 
-    def shortest(i: Column, step: int) -> Column:
-        offsets = range(0, step * chunking.passage_lines, step)
-        totals = accumulate(F.get(words, i + offset) for offset in offsets)
-        spans = [_span(i + min(offset, 0), i + max(offset, 0) + 1) for offset in offsets]
-        return F.coalesce(*[F.when(total > chunking.passage_words, span) for total, span in zip(totals, spans)])
+    def spans(line_of: Column, words_before: Column) -> Column:
+        def shortest(_: Column, i: Column) -> Column:
+            last = F.get(line_of, F.get(words_before, i) + enough - 1)
+            first = F.get(line_of, F.get(words_before, i + 1) - enough)
+            return F.array(_span(i, last + 1), _span(first, i + 1))
 
-    return F.array_compact(F.flatten(F.transform(words, lambda _, i: F.array(shortest(i, 1), shortest(i, -1)))))
+        return F.array_compact(F.flatten(F.transform(words, shortest)))
+
+    # The line of each word. A line with enough words completes every run that reaches it, so more would change nothing.
+    owners = F.flatten(F.transform(words, lambda count, i: F.array_repeat(i, F.least(count, F.lit(enough)))))
+    return let(owners, lambda line_of: let(_words_before(line_of, F.size(words)), partial(spans, line_of)))
+
+
+def _words_before(line_of: Column, n_lines: Column) -> Column:
+    """The running total of words before each line and after the last, in one pass over the line of each word."""
+
+    def for_lines_reached(line: Column, at: Column) -> Column:
+        return F.array_repeat(at, line - F.coalesce(F.get(line_of, at - 1), F.lit(-1)))
+
+    return F.flatten(F.transform(F.concat(line_of, F.array(n_lines)), for_lines_reached))
 
 
 def _cut_points(hashes: Column, chunking: Chunking) -> Column:
@@ -132,13 +143,12 @@ def _suspect_spans(rows: DataFrame, chunking: Chunking) -> DataFrame:
 
 def _first_occurrences(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     """`(key, first_spans)`. Grouping by the text itself is the byte comparison; a hot chunk shrinks in each task."""
-
-    def texts(lines: Column) -> Column:
-        return F.transform("spans", lambda span: F.struct(span.alias("span"), _text_of(lines, span).alias("chunk")))
-
     involved, _ = split_by_key(rows, suspects)
     involved = involved.join(suspects.hint("merge"), "key")
-    chunks = involved.select("key", "row.doc_id", F.inline(let(_lines(), texts)))
+    # Passages overlap, so their texts are made one row at a time and not as one array per document.
+    texts = involved.select("key", "row.doc_id", "spans", computed_once(_lines()).alias("lines"))
+    spans = texts.select("key", "doc_id", "lines", F.explode("spans").alias("span"))
+    chunks = spans.select("key", "doc_id", "span", _text_of(F.col("lines"), F.col("span")).alias("chunk"))
     place = F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "key", "span")
     firsts = chunks.groupBy(F.xxhash64("chunk"), "chunk").agg(F.min(place).alias("place"))
     return firsts.groupBy("place.key").agg(F.collect_list("place.span").alias("first_spans"))

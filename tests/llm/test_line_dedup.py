@@ -17,11 +17,26 @@ def chunks_of(docs, chunking=Chunking()):
     return {doc_id: [range(s >> 32, (s >> 32) + (s & 0xFFFFFFFF)) for s in spans] for doc_id, spans in found}
 
 
+def shortest_passages(text):
+    counts, found = [len(words_of(line)) for line in text], set()
+    for at in range(len(text)):
+        onward = (range(at, end) for end in range(at + 1, len(text) + 1))
+        backward = (range(start, at + 1) for start in range(at, -1, -1))
+        for runs in (onward, backward):
+            found.add(next((run for run in runs if sum(counts[run.start : run.stop]) > 50), None))
+    return found - {None}
+
+
 def test_chunks_tile_a_text_and_do_not_move_with_it(spark):
     passage = lines("passage", 60)
     texts = {shift: lines(shift, shift) + passage + lines(-shift, 3) for shift in range(8)}
     inner = []
-    for shift, chunks in chunks_of(documents(spark, [(k, "\n".join(v)) for k, v in texts.items()])).items():
+    docs = documents(spark, [(k, "\n".join(v)) for k, v in texts.items()])
+    for shift, found in chunks_of(docs).items():
+        passages = shortest_passages(texts[shift])
+        n_tiles = 1 + [chunk.stop for chunk in found].index(len(texts[shift]))
+        chunks = found[:n_tiles]
+        assert set(found[n_tiles:]) == passages - set(chunks)
         assert [at for chunk in chunks for at in chunk] == list(range(len(texts[shift])))
         assert min(map(len, chunks)) >= 2
         inner.append([chunk.start - shift for chunk in chunks if 3 <= chunk.start - shift <= 60])
@@ -61,6 +76,28 @@ def test_a_shared_passage_goes_up_to_both_its_ends_in_any_surroundings(spark):
     assert bag(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")) == Counter(expected)
 
 
+def test_a_shared_passage_of_short_lines_goes_however_many_they_are(spark):
+    shapes = [(8,) * 7, (6,) * 10, (8,) * 20, (1,) * 51, (1, 0, 0) * 50 + (1,), (25, *(0,) * 300, 26)]
+    rows, expected = [], []
+    for shape in shapes:
+        passage = [prose(f"{shape}-{at}", n_words) for at, n_words in enumerate(shape)]
+        for copy in range(12):
+            before, after = lines(f"before{len(rows)}", copy % 4), lines(f"after{len(rows)}", copy % 3)
+            expected.append((len(rows), "\n".join(before + ([] if copy else passage) + after)))
+            rows.append((len(rows), "\n".join(before + passage + after)))
+    assert bag(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")) == Counter(expected)
+
+
+def test_passages_equal_a_search_from_every_line(spark):
+    rng = random.Random(0)
+    sizes = [[0], [0, 0, 1], [0, 1, 2, 8], [0, 3, 25, 50, 51, 52, 200]]
+    texts = [[prose(n, n) for n in rng.choices(sizes[at % 4], k=rng.randint(1, 200))] for at in range(40)]
+    docs = documents(spark, [(at, "\n".join(text)) for at, text in enumerate(texts)])
+    tiles = chunks_of(docs, Chunking(passage_words=None))
+    for at, chunks in chunks_of(docs).items():
+        assert set(chunks) == set(tiles[at]) | shortest_passages(texts[at])
+
+
 def test_a_common_line_between_different_paragraphs_stays(spark):
     rows = [(at, "\n".join([prose(at, 45), prose("common", 50), prose(-at - 0.5, 70)])) for at in range(20)]
     assert bag(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")) == Counter(rows)
