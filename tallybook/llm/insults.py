@@ -13,7 +13,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.expressions import let, words_of
+from tallybook.llm.expressions import WORD, let, words_of
 from tallybook.scale.scratch import materialized
 
 # Common English insults. The rule needs several in one text, since some have harmless uses.
@@ -45,8 +45,21 @@ class Evidence:
 
 def count_listed(text: Column, listed: Collection[str]) -> Column:
     """How many words of a text are listed, in any case and with any punctuation after them. It is scanned once."""
-    pattern = r"\s" + _prefix_tree(sorted({entry.lower() for entry in listed if entry.rstrip("*")}))
-    return F.regexp_count(F.concat(F.lit(" "), F.lower(text)), F.lit(pattern))
+    return F.regexp_count(F.concat(F.lit(" "), F.lower(text)), F.lit(_pattern(listed)))
+
+
+def most_listed_within(text: Column, listed: Collection[str], width: int) -> Column:
+    """The largest `count_listed` of any `width` words in a row, across line ends. A shorter text is one such run."""
+
+    def most(totals: Column) -> Column:
+        inside = F.transform(totals, lambda total, at: total - F.coalesce(F.get(totals, at - width), F.lit(0)))
+        return F.coalesce(F.array_max(inside), F.lit(0))
+
+    # With a line break before each listed word and nowhere else, a word's line is the number of listed ones so far.
+    one_line = F.concat(F.lit(" "), F.replace(F.lower(text), F.lit("\n"), F.lit(" ")))
+    lines = F.split(F.regexp_replace(one_line, _pattern(listed), "\n*"), "\n")
+    totals = F.transform(lines, lambda line, i: F.array_repeat(i, F.regexp_count(line, F.lit(WORD))))
+    return let(F.flatten(totals), most)
 
 
 def learn_insults(docs: DataFrame, labels: DataFrame, evidence: Evidence = Evidence()) -> list[str]:
@@ -72,6 +85,10 @@ def learn_insults(docs: DataFrame, labels: DataFrame, evidence: Evidence = Evide
     return sorted(row.word for row in vocabulary.join(excused, "word", "left").where(is_insult).collect())
 
 
+def _pattern(listed: Collection[str]) -> str:
+    return r"\s" + _prefix_tree(sorted({entry.lower() for entry in listed if entry.rstrip("*")}))
+
+
 def _prefix_tree(entries: list[str]) -> str:
     """A pattern for sorted entries that tries each common beginning once, so that a long list costs little more."""
     if "*" in entries:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.expressions import WORD, computed_once, keyed_rows, let, row_key, text_or_empty, words_of
-from tallybook.llm.insults import INSULTS, count_listed
+from tallybook.llm.insults import INSULTS, count_listed, most_listed_within
 from tallybook.scale.key_filter import split_by_key
 
 # Each rule with the condition under which it fails. Its place is its bit in stored ledgers, so add rules at the end.
@@ -26,7 +26,11 @@ RULES = {
     "few_letters": "100 * n_letters < 70 * word_chars",
     "unpunctuated": "n_words > 100 * (n_sentence_ends + 1)",
     "abusive": "n_insults >= 2 AND 100 * n_insults >= n_words",
+    "diluted_abuse": "n_passage_insults >= 2 AND 100 * n_insults < n_words",
 }
+# `n_passage_insults` is the most insults among this many words in a row. Two insults are 1% of them, so a passage that
+# would be "abusive" as a text of its own is caught in a text of any length.
+PASSAGE_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -51,8 +55,13 @@ POLICIES = {
         soft=("repeated_lines", "odd_word_length", "few_letters", "unpunctuated"),
         tolerated=1,
     ),
+    3: Policy(
+        fatal=("too_short", "repeated_phrases", "many_symbols", "shouting", "abusive", "diluted_abuse"),
+        soft=("repeated_lines", "odd_word_length", "few_letters", "unpunctuated"),
+        tolerated=1,
+    ),
 }
-BASE_POLICY, CURRENT_POLICY = POLICIES[1], POLICIES[2]
+BASE_POLICY, CURRENT_POLICY = POLICIES[1], POLICIES[3]
 
 
 def rule_mask(*names: str) -> int:
@@ -63,8 +72,8 @@ def rule_mask(*names: str) -> int:
 def rule_ledger(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the row's `key`, the counts that the rules name, and the bits `failures`.
 
-    `insults` are the words, or stems like "idiot*", that the rule "abusive" counts. The default covers only English;
-    `learn_insults` finds those of other languages.
+    `insults` are the words, or stems like "idiot*", that "abusive" and "diluted_abuse" count. The default covers only
+    English; `learn_insults` finds those of other languages.
 
     A null text counts as empty: all its counts are 0 and it is too short. Texts of any length are measured whole.
     Null and repeated ids are passed on as they are, other columns are ignored, and no rows give no rows.
@@ -135,6 +144,7 @@ def _measurements(insults: Collection[str]) -> Column:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         # Little is left of prose without its small letters and spaces, so the counts of characters share one scan.
         F.regexp_replace(text, r"[a-z\s]+", "").alias("rest"),
+        count_listed(text, insults).alias("n_insults"),
     )
 
     def counts(part: Column) -> Column:
@@ -142,6 +152,7 @@ def _measurements(insults: Collection[str]) -> Column:
             return F.length(F.regexp_replace(part.rest, outside, ""))
 
         word_chars = F.length(F.concat_ws("", part.words))
+        in_passage = most_listed_within(text, insults, PASSAGE_WORDS)
         found = {
             "n_words": F.size(part.words),
             "word_chars": word_chars,
@@ -152,7 +163,8 @@ def _measurements(insults: Collection[str]) -> Column:
             "n_letters": word_chars - characters(outside=r"[\p{L}\p{M}]+"),
             "n_capitals": characters(outside=r"\P{Lu}+"),
             "n_sentence_ends": characters(outside="[^.!?。！？।]+"),
-            "n_insults": count_listed(text, insults),
+            "n_insults": part.n_insults,
+            "n_passage_insults": F.when(part.n_insults > 1, in_passage).otherwise(part.n_insults),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
 

@@ -4,6 +4,7 @@ from tallybook.llm import queries
 from tallybook.llm.quality_rules import (
     BASE_POLICY,
     CURRENT_POLICY,
+    POLICIES,
     RULES,
     Policy,
     ablations,
@@ -30,6 +31,7 @@ SPOILT = {
     "few_letters": " ".join(f"{word}{at:03}" for at, word in enumerate(CLEAN.split())),
     "unpunctuated": CLEAN.replace(".", ""),
     "abusive": CLEAN + " Stupid, pathetic idiot!",
+    "diluted_abuse": prose(1, 400) + " Stupid, pathetic idiot!",
 }
 
 
@@ -60,6 +62,21 @@ def test_each_rule_has_its_own_bit(spark):
     assert [row.failures for row in ledger.sort("doc_id").collect()] == [0, *map(rule_mask, RULES)]
 
 
+def test_a_long_text_does_not_dilute_an_abusive_passage(spark):
+    # Made up for the test: long clean prose with insults at the given places.
+    places = [(0, 1), (19_998, 19_999), (1050, 1249), range(700, 899), (1050, 1250), (5,), ()]
+    rows = []
+    for doc_id, insulting in enumerate(places):
+        words = ["Idiots!" if at in insulting else word for at, word in enumerate(prose(doc_id, 20_000).split())]
+        rows.append((doc_id, "".join(word + (" ", "\n", " \t\r\n")[at % 3] for at, word in enumerate(words))))
+    docs = documents(spark, rows)
+    for insults in (["idiots"], ["idiot*"]):
+        assert sorted(row.doc_id for row in keep_passing(docs, insults=insults).collect()) == [4, 5, 6]
+        ledger = rule_ledger(docs, insults).sort("doc_id")
+        assert [row.n_passage_insults for row in ledger.collect()] == [2, 2, 2, 199, 1, 1, 0]
+    assert keep_passing(docs, POLICIES[2]).count() == len(rows)
+
+
 def test_filtering_keeps_whole_rows(spark):
     docs = documents(spark, odd_rows(), clashing=True)
     assert bag(keep_passing(docs)) == bag(docs.where("n_chars > 200 AND NOT doc_id <=> 6"))
