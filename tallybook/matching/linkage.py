@@ -5,7 +5,8 @@ model says how often each outcome occurs between rows of one person, and how oft
 equal is that of the very value, so a placeholder such as 000-000-0000 is next to no evidence. A missing value is none.
 
 For each set of fields, a row is compared with the first of the rows that equal it there. That is a fixed number of
-comparisons per row, however many rows share a value.
+comparisons per row, however many rows share a value. Among the rows that equal it in one field, it is also compared
+with the first holder of every close spelling of another field, so an unrelated row cannot keep the two apart.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.emails import email_key
 from tallybook.functions.text import empty_to_null, has_content, phone_digits, scrub
 from tallybook.functions.values import read_client_id
+from tallybook.matching.spelling import MAX_EDITS, near_in_groups
 from tallybook.operators.combine import stack
 from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
@@ -44,6 +46,15 @@ class MatchModel:
         """The evidence for one person in a row of `compared_candidates`, in bits."""
         return sum((F.lit(self.weights[field])[F.col(field)] for field in FIELDS), F.col("rarity"))
 
+    def preference(self) -> Column:
+        """`weight` for choosing among partners, where a close value never counts for more than the equal one would."""
+
+        def excess(field: str) -> Column:
+            bits = self.weights[field][CLOSE] - self.weights[field][EQUAL] - F.col(f"own_rarity.{field}")
+            return F.when((F.col(field) == CLOSE) & (bits > 0), bits).otherwise(0.0)
+
+        return F.round(self.weight() - sum(map(excess, FIELDS)), 9)
+
 
 def likely_duplicates(snapshot: DataFrame, clients: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Learn the model from all stored and exported client rows, and score them with it."""
@@ -79,7 +90,7 @@ def comparable_records(snapshot: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def compared_candidates(records: DataFrame) -> DataFrame:
-    """Each record beside the first one of every group that it is in, with the outcome for each field."""
+    """Each record beside its close partners and the first of each of its groups, with the outcome for each field."""
 
     def group(fields: tuple[str, ...], phone: int) -> Column:
         values = F.array(*[F.get(field, phone if field == "phone" else 0) for field in fields])
@@ -89,13 +100,15 @@ def compared_candidates(records: DataFrame) -> DataFrame:
     groups = [group(fields, phone) for fields in subsets for phone in range(2 if "phone" in fields else 1)]
     members = records.select("id", F.explode(F.array_compact(F.array(*groups))).alias("group"))
     firsts = members.groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    pairs = lookup(members, firsts, "group", "inner").where("id != first").select("id", "first").distinct()
+    pairs = lookup(members, firsts, "group", "inner").where("id != first").select("id", "first")
+    pairs = pairs.union(_close_partners(records)).distinct()
 
     whole = records.select("id", F.struct("*").alias("a"))
     both = lookup(pairs.join(whole, "id"), whole.toDF("first", "b"), "first", "inner")
     people = F.col("a.record").alias("record"), F.col("b.record").alias("partner")
     profiles = F.xxhash64("a.profile", "b.profile").alias("profiles")
-    return materialized(both.select("id", "first", *people, profiles, *_outcomes(), _shared_rarity()), "candidates")
+    evidence = *_outcomes(), _shared_rarity(), _own_rarity()
+    return materialized(both.select("id", "first", *people, profiles, *evidence), "candidates")
 
 
 def fit_match_model(records: DataFrame, candidates: DataFrame, iterations: int = 100) -> MatchModel:
@@ -128,10 +141,27 @@ def best_matches(candidates: DataFrame, model: MatchModel, min_probability: floa
         model.weight().alias("match_weight"),
         probability.alias("probability"),
     )
-    best = F.max_by(match, F.struct(model.weight(), F.bitwise_not("first"))).alias("best")
+    best = F.max_by(match, F.struct(model.preference(), F.bitwise_not("first"))).alias("best")
     return candidates.where(probability >= min_probability).groupBy("id").agg(best).select("best.*")
 
 
+def _close_partners(records: DataFrame) -> DataFrame:
+    """`(id, first)`: the earliest records that have one value of a record and a close spelling of another."""
+
+    def values(field: str) -> Column:
+        return F.transform(field, lambda text: F.struct(F.lit(field).alias("field"), text.alias("text")))
+
+    held = records.select("id", F.concat(*map(values, FIELDS)).alias("held")).withColumn("equal", F.explode("held"))
+    others = held.select("id", "equal", F.inline("held")).where("field != equal.field")
+    numbers = F.when(F.col("field") != "phone", _digits(F.col("text")))
+    members = others.select("id", F.xxhash64("equal", "field", numbers).alias("group"), "text")
+    spellings = materialized(members.groupBy("group", "text").agg(F.min("id").alias("first")), "spellings")
+
+    close = near_in_groups(spellings).where(_is_near(F.col("text"), F.col("target")))
+    partners = lookup(close, spellings.withColumnRenamed("text", "target"), ["group", "target"], "inner")
+    return lookup(members, partners, ["group", "text"], "inner").where("first < id").select("id", "first")
+
+
 def _rarities(records: DataFrame) -> DataFrame:
     """`(id, rarities)`: for each of a record's values, the bits that it takes to single out its holders.
 
@@ -159,13 +189,19 @@ def _shared_rarity() -> Column:
     return F.aggregate(shared, F.lit(0.0), lambda bits, value: bits + F.col("a.rarities")[value]).alias("rarity")
 
 
+def _own_rarity() -> Column:
+    def bits(field: str) -> Column:
+        return F.transform(f"a.{field}", lambda value: F.col("a.rarities")[F.xxhash64(F.lit(field), value)])
+
+    return F.struct(*[F.array_max(bits(field)).alias(field) for field in FIELDS]).alias("own_rarity")
+
+
 def _outcomes() -> list[Column]:
     """For the records `a` and `b`. Close means a slip per six characters, two at most, and none in a number."""
 
     def outcome(field: str) -> Column:
         def is_close(one: Column, other: Column) -> Column:
-            is_near = F.levenshtein(one, other, 2).between(0, F.length(one) / 6)
-            same_numbers = F.regexp_replace(one, r"\D", "") == F.regexp_replace(other, r"\D", "")
+            is_near, same_numbers = _is_near(one, other), _digits(one) == _digits(other)
             return is_near if field == "phone" else is_near & same_numbers
 
         a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
@@ -179,6 +215,14 @@ def _outcomes() -> list[Column]:
     return [outcome(field).alias(field) for field in FIELDS]
 
 
+def _is_near(one: Column, other: Column) -> Column:
+    return F.levenshtein(one, other, MAX_EDITS).between(0, F.length(one) / 6)
+
+
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"\D", "")
+
+
 def _chance_pairs(records: DataFrame, n_profiles: int) -> DataFrame:
     """The outcomes between each record and its neighbour in a random order."""
     shuffled = Window.partitionBy(F.pmod("id", F.lit(n_profiles // 100 + 1))).orderBy(F.xxhash64("id"))

@@ -68,6 +68,26 @@ def nearest_known(names: DataFrame, pattern_cost: float = 1.0) -> DataFrame:
     return unknown.join(nearest, "text", "left").select("full_name", "nearest.suggestion", "nearest.distance")
 
 
+def near_in_groups(texts: DataFrame, small_group: int = _KEYS_PER_PROBE) -> DataFrame:
+    """For distinct `(group, text)`: each text beside every other one of its group within two edits, as `target`.
+
+    Up to `small_group` texts are all compared, and more meet by their segments. That chooses the way, never the result.
+    """
+    sizes = texts.groupBy("group").count().where("count > 1")
+    sized = materialized(lookup(texts.select("group", "text"), sizes, "group", "inner"), "grouped-texts")
+    few = sized.where(F.col("count") <= small_group).select(F.col("group").alias("bucket"), "group", "text")
+    many = spread(sized.where(F.col("count") > small_group).drop("count"), _KEYS_PER_PROBE)
+
+    def keys(max_shift: int) -> DataFrame:
+        by_segments = _segment_buckets(many, "text", max_shift).withColumn("bucket", F.xxhash64("group", "bucket"))
+        return few.unionByName(by_segments)
+
+    probes, targets = keys(max_shift=1), keys(max_shift=0).select("bucket", F.col("text").alias("target"))
+    buckets = materialized(_shared_buckets(probes, targets, pattern_cost=1.0).drop("is_crowded"), "buckets")
+    near = meet_in_buckets(probes, targets, buckets).where(F.levenshtein("text", "target", MAX_EDITS) > 0)
+    return near.select("group", "text", "target").distinct()
+
+
 def _numbers(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 

@@ -161,10 +161,37 @@ class TestLinkage:
         records = linkage.comparable_records(snapshot, stored)
         assert rows_of(linkage.compared_candidates(records), "record.row_pos", "name", "address") == [
             (1, linkage.EQUAL, linkage.DIFFERENT),
+            (1, linkage.CLOSE, linkage.MISSING),
             (2, linkage.CLOSE, linkage.MISSING),
             (3, linkage.DIFFERENT, linkage.CLOSE),
         ]
 
+    @pytest.mark.parametrize("n_strangers", [1, 200])
+    def test_close_rows_meet_whoever_else_has_their_phone(self, spark, n_strangers):
+        # Made up for the test: strangers, and then one person in three spellings, all with one phone.
+        rng = random.Random(0)
+        strangers = ["".join(rng.choices("abcdefghijklmnop", k=14)) for _ in range(n_strangers)]
+        spellings = ["Marianne Thistlewood", "Mairanne Thistlewood", "Marianne Thistlewoodes"]
+        stored, exported = (
+            [{"full_name": name, "phone_mobile": "202-555-0143"} for name in names] for names in (strangers, spellings)
+        )
+        snapshot = table(spark, "client_export", exported)
+        records = linkage.comparable_records(snapshot, table(spark, "stored_clients", stored))
+        close = linkage.compared_candidates(records).where(f"name = {linkage.CLOSE}").collect()
+        found = sorted(sorted(spellings.index(side.full_name) for side in (row.record, row.partner)) for row in close)
+        assert found == [[0, 1], [0, 2]]
+
+    def test_a_misspelt_copy_is_not_preferred_to_an_equal_row(self, spark):
+        names = ["Marianne Thistlewood", "Mairanne Thistlewood"]
+        right, misspelt = ({"full_name": name, "email_address": "m@x.example"} for name in names)
+        snapshot = table(spark, "client_export", [misspelt] * 10 + [right] * 10)
+        records = linkage.comparable_records(snapshot, table(spark, "stored_clients", [right]))
+        candidates = linkage.compared_candidates(records)
+        assert names[1] in {row.partner.full_name for row in candidates.collect() if row.record.full_name == names[0]}
+        model = linkage.MatchModel(0.0, dict.fromkeys(linkage.FIELDS, [1.0, 10.0, -5.0, 0.0]))
+        links = linkage.best_matches(candidates, model, 0.5).collect()
+        assert [link.match_origin for link in links if link.full_name == names[0]] == ["stored"] * 10
+
     def test_most_exported_clients_are_traced_to_their_stored_row(self, spark, sample_dir):
         """The model never sees the client id, so the id can be its check."""
         links = clients.learned_client_matching(spark, sample_dir).where("origin = 'snapshot'").collect()
