@@ -5,6 +5,7 @@ bucket is its first six. A pair at the threshold shares a band's bucket about on
 it less than twice in a thousand. A pair becomes a candidate only in the first band that it shares, and its similarity
 is then computed exactly.
 
+Nearly all buckets are small, and their names meet after one shuffle of four numbers each. Large ones are tiled.
 A bucket that is crowded, because its names share a long common part, is split by each name's rarest trigrams. That
 is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006), and it loses no pair.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.text import plain_form
 from tallybook.operators.reconcile import distinct_names
 from tallybook.scale.buckets import meet_in_buckets
+from tallybook.scale.key_filter import split_by_frequency
 from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
 from tallybook.scale.sizing import spread
@@ -61,7 +63,35 @@ def numbered_forms(names: DataFrame) -> DataFrame:
 
 def candidate_pairs(forms: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """`(id_a, id_b)`. Only a pair of short names, or one from a crowded bucket, can occur more than once."""
-    members = materialized(_bucket_members(forms), "members")
+    tags = {name: _tags(first_band=4 * number) for number, name in enumerate(_TAGS)}
+    banded = materialized(_banded(forms), "banded").withColumns(tags)
+    members = banded.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    in_large, in_small = split_by_frequency(members, "bucket", identity="id")
+    return _from_small_buckets(in_small, banded).union(_from_large_buckets(in_large, forms, crowded_bucket))
+
+
+def _from_small_buckets(members: DataFrame, banded: DataFrame) -> DataFrame:
+    """The tags are most of a member's size, so only the few pairs that may be similar fetch them.
+
+    Both sides of the join have the same columns and so read one shuffle. Its key ends in the length and the band.
+    """
+    key = F.shiftleft("bucket", 16) + F.shiftleft("length", 8) + F.col("band")
+    # For a nullable key Spark would add a filter to one side only, and then shuffle each side on its own.
+    slim = members.select(F.coalesce(key, F.lit(0)), "id", "size", "bits")
+    left, right = (slim.toDF("key", f"id_{side}", f"size_{side}", f"bits_{side}") for side in "ab")
+    meetings = left.join(right.hint("merge"), "key").where(_may_be_similar())
+    length, band = F.shiftright("key", 8).bitwiseAND(255).cast("int"), F.col("key").bitwiseAND(255)
+    pairs = meetings.groupBy("id_a", "id_b", length.alias("length")).agg(F.min(band).alias("band_a"))
+    for side in "ab":
+        tags = banded.select(F.col("id").alias(f"id_{side}"), "length", *_TAGS)
+        tags = tags.withColumnsRenamed({name: f"{name}_{side}" for name in _TAGS})
+        pairs = lookup(pairs, tags, [f"id_{side}", "length"], "inner")
+    return pairs.where(~_met_before()).select("id_a", "id_b")
+
+
+def _from_large_buckets(members: DataFrame, forms: DataFrame, crowded_bucket: int) -> DataFrame:
+    """Here the members carry their tags, so that the pairs of a large family are not shuffled once for every band."""
+    members = materialized(members.select("bucket", *_MEMBER), "members")
     sizes = _bucket_sizes(members)
     crowded = sizes.where(F.col("left_rows") > crowded_bucket).select("bucket")
     candidates = _candidates(members, sizes.where(F.col("left_rows") <= crowded_bucket))
@@ -81,10 +111,10 @@ def _fewest_shared(size: Column) -> Column:
     return F.ceil(size * F.lit(MIN_SIMILARITY)).cast("int")
 
 
-def _bucket_members(forms: DataFrame) -> DataFrame:
-    """Each form in each of its buckets, with its number of trigrams and a 64-bit summary of them.
+def _banded(forms: DataFrame) -> DataFrame:
+    """Each form with its `buckets`, its number of trigrams and a 64-bit summary of them.
 
-    A short name uses half its trigrams for a bucket, and also as many as a shorter partner would.
+    A short name uses half its trigrams for a bucket, and also as many as a shorter partner would: a row per `length`.
     """
 
     def taken(size: Column) -> Column:
@@ -94,18 +124,18 @@ def _bucket_members(forms: DataFrame) -> DataFrame:
         shuffled = F.sort_array(F.transform("hashes", lambda trigram: F.xxhash64(band, trigram)))
         return F.xxhash64(F.slice(shuffled, 1, "length"))
 
-    def tags(first_band: int) -> Column:
-        return F.expr(" | ".join(f"shiftleft(buckets[{first_band + k}] & 65535, {16 * k})" for k in range(4)))
-
     bits = F.expr("aggregate(hashes, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63)))")
     size = F.col("size")
-    banded = (
+    return (
         forms.withColumns({"size": F.size("hashes"), "bits": bits})
         .withColumn("length", F.explode(F.sequence(taken(_fewest_shared(size)), taken(size))))
-        .withColumn("buckets", _once(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), bucket)))
-        .withColumns({name: tags(4 * number) for number, name in enumerate(_TAGS)})
+        .withColumn("buckets", F.transform(F.sequence(F.lit(1), F.lit(BANDS)), bucket))
+        .select("id", "size", "bits", "length", "buckets")
     )
-    return banded.select("*", F.posexplode("buckets").alias("band", "bucket")).select("bucket", *_MEMBER)
+
+
+def _tags(first_band: int) -> Column:
+    return F.expr(" | ".join(f"shiftleft(buckets[{first_band + k}] & 65535, {16 * k})" for k in range(4)))
 
 
 def _once(value: Column) -> Column:
@@ -129,19 +159,26 @@ def _bucket_sizes(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The pairs that meet here for the first time, and that their summaries do not rule out.
+    """The pairs that meet here for the first time, and that their summaries do not rule out."""
+    left, right = (members.toDF("bucket", *(f"{column}_{side}" for column in _MEMBER)) for side in "ab")
+    return meet_in_buckets(left, right, buckets).where(_may_be_similar() & ~_met_before()).select("id_a", "id_b")
+
+
+def _may_be_similar() -> Column:
+    """For the members `a` and `b`, in one of their two orders.
 
     Each bit in which two summaries differ takes a trigram that only one of the names has. That refutes nearly all
     chance meetings, at the price of one comparison and before they are shuffled.
     """
-    left, right = (members.toDF("bucket", *(f"{column}_{side}" for column in _MEMBER)) for side in "ab")
     sizes = F.col("size_a") + F.col("size_b")
     differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
-    may_be_similar = differing <= F.ceil(sizes * float((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)))
+    allowed = F.ceil(sizes * float((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)))
+    return (F.col("id_a") < F.col("id_b")) & (differing <= allowed)
+
+
+def _met_before() -> Column:
     equal_tags = [f"(shiftright({tags}_a ^ {tags}_b, {16 * k}) & 65535) = 0" for tags in _TAGS for k in range(4)]
-    met_before = F.expr(" OR ".join(f"(band_a > {band} AND {equal})" for band, equal in enumerate(equal_tags)))
-    pairs = meet_in_buckets(left, right, buckets)
-    return pairs.where((F.col("id_a") < F.col("id_b")) & may_be_similar & ~met_before).select("id_a", "id_b")
+    return F.expr(" OR ".join(f"(band_a > {band} AND {equal})" for band, equal in enumerate(equal_tags)))
 
 
 def _split_by_rare_trigrams(members: DataFrame) -> DataFrame:

@@ -5,9 +5,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.scale.scratch import materialized
+
 # The filter has at most this many 64-bit words, whatever the number of keys.
 FILTER_WORDS = 1 << 20
 
+# A key is frequent from about this many rows, which one row in `_ROWS_PER_PROBE` is enough to tell.
+FREQUENT_ROWS = 256
+_ROWS_PER_PROBE = 32
+
 
 def split_by_key(
     rows: DataFrame, listed: DataFrame, on: str = "key", words: int = FILTER_WORDS
@@ -29,3 +35,14 @@ def split_by_key(
 def narrowed(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """The rows whose key is in `wanted`, and some others. It saves work ahead of an aggregation by that key."""
     return split_by_key(rows, wanted, on)[0]
+
+
+def split_by_frequency(rows: DataFrame, on: str, identity: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose key may be frequent and those whose key has few enough rows for one task.
+
+    Every row is in one part, with all others of its key. `identity` tells the rows of a key apart. The counts are
+    estimated, so a key near the threshold can go either way, and both parts must be given the same meaning.
+    """
+    probes = rows.where(F.pmod(F.xxhash64(identity), F.lit(_ROWS_PER_PROBE)) == 0)
+    frequent = probes.groupBy(on).count().where(F.col("count") * _ROWS_PER_PROBE >= FREQUENT_ROWS)
+    return split_by_key(rows, materialized(frequent, "frequent"), on)

@@ -2,9 +2,10 @@
 
 import csv
 import io
+import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -74,6 +75,26 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """What the tasks of an action write to shuffles, by an event log that is kept in the empty `folder`."""
+    java, context = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = java.org.apache.spark.scheduler.EventLoggingListener(
+        "events", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    tasks = (json.loads(line).get("Task Metrics") for line in (folder / "events").read_bytes().splitlines())
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks if task)
+
+
 def write_files(root: Path, files: Mapping[str, str]) -> str:
     """Write text files under a folder, byte for byte, and return the folder."""
     for name, text in files.items():

@@ -10,7 +10,7 @@ from tallybook.matching.near_duplicates import candidate_pairs, near_duplicate_n
 from tallybook.matching.spelling import nearest_known
 from tallybook.queries import clients, sql_terms
 from tallybook.sources.local_rows import local_table
-from tests.support import in_order, rows_of, sql_over, table
+from tests.support import in_order, rows_of, shuffled_bytes, sql_over, table
 
 
 def edits(a: str, b: str, allowed: int = 2) -> int:
@@ -95,6 +95,18 @@ class TestNearDuplicates:
         forms = numbered_forms(local_table(spark, zip(names, names), "full_name string, form string"))
         assert 0.98 <= candidate_pairs(forms).count() / len(similar_by_brute_force(names)) <= 1.1
 
+    def test_unrelated_names_are_shuffled_little(self, spark, as_if_large, tmp_path):
+        # Made up for the test: random letters as names, and a longer spelling of ten of them.
+        pick = random.Random(0)
+        names = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(5000)]
+        pairs = sorted((name, name + "s") for name in names[:10])
+        stored = local_table(spark, zip(names + [longer for _, longer in pairs]), "full_name string")
+
+        def find():
+            assert rows_of(near_duplicate_names(stored), "name_a", "name_b") == pairs
+
+        assert 0 < shuffled_bytes(spark, tmp_path, find) / len(names) < 1600
+
     def test_pairs_of_a_whole_table(self, spark, sample_dir):
         expected = similar_by_brute_force(names_in(sample_dir, "stored_clients"))
         self.assert_nearly_all(rows_of(clients.near_duplicate_client_names(spark, sample_dir)), expected)

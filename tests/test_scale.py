@@ -11,7 +11,7 @@ from tallybook.queries import audits, clients, reports, sales
 from tallybook.scale.buckets import meet_in_buckets
 from tallybook.scale.components import connected_components
 from tallybook.scale.concurrency import once, run_together
-from tallybook.scale.key_filter import split_by_key
+from tallybook.scale.key_filter import split_by_frequency, split_by_key
 from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
 from tallybook.scale.scratch import shared_folder
@@ -92,6 +92,12 @@ def test_a_key_filter_loses_no_row(spark, words, most):
     assert maybe[:1000] == list(range(1000)) and len(maybe) <= most and sorted(maybe + rest) == list(range(3000))
 
 
+def test_frequent_keys_are_split_off_whole(spark):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 500 END AS key")
+    frequent, rare = (values_of(part, "id") for part in split_by_frequency(rows, "key", identity="id"))
+    assert rare == list(range(1, 9000, 3)) and sorted(frequent + rare) == list(range(9000))
+
+
 def test_tiles_hold_every_pair_once(spark):
     left = spark.range(40).selectExpr("id % 3 AS bucket", "id AS a")
     right = spark.range(25).selectExpr("id % 3 AS bucket", "id AS b")
