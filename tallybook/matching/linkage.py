@@ -7,11 +7,16 @@ equal is that of the very value, so a placeholder such as 000-000-0000 is next t
 For each set of fields, a row is compared with the first of the rows that equal it there. That is a fixed number of
 comparisons per row, however many rows share a value. Among the rows that equal it in one field, it is also compared
 with the first holder of every close spelling of another field, so an unrelated row cannot keep the two apart.
+
+The holders of most values agree in the other fields too, and then none of this leads past the value's first holder.
+So each row learns once in which fields the holders of its values vary, and is shuffled again only for those.
 """
 
 import math
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +28,7 @@ from tallybook.functions.text import empty_to_null, has_content, phone_digits, s
 from tallybook.functions.values import read_client_id
 from tallybook.matching.spelling import MAX_EDITS, near_in_groups
 from tallybook.operators.combine import stack
+from tallybook.scale.key_filter import narrowed, split_by_frequency
 from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
 
@@ -31,6 +37,9 @@ OUTCOMES = EQUAL, CLOSE, DIFFERENT, MISSING = range(4)
 
 _RECORD = ("origin", "row_pos", "client_id", "full_name")
 
+# The values that a record can have, each as a field and a place in it.
+_SLOTS = (("name", 0), ("email", 0), ("phone", 0), ("phone", 1), ("address", 0))
+
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -64,7 +73,7 @@ def likely_duplicates(snapshot: DataFrame, clients: DataFrame, min_probability:
 
 
 def comparable_records(snapshot: DataFrame, clients: DataFrame) -> DataFrame:
-    """The distinct client rows: `record`, `id`, each field as an array of plain values, and the values' `rarities`.
+    """The distinct client rows: `record`, `id`, each field as an array of plain values, and the values' `holders`.
 
     Ids order the rows in the same way in every run, the stored ones first. Rows that are alike in their origin and in
     all four fields have the same `profile`.
@@ -86,25 +95,19 @@ def comparable_records(snapshot: DataFrame, clients: DataFrame) -> DataFrame:
     }
     records = rows.select(F.struct(*_RECORD).alias("record"), *fields).distinct().withColumns(names)
     records = materialized(records, "records")
-    return materialized(records.join(_rarities(records), "id"), "records")
+    return materialized(records.join(_value_holders(records), "id"), "records")
 
 
 def compared_candidates(records: DataFrame) -> DataFrame:
     """Each record beside its close partners and the first of each of its groups, with the outcome for each field."""
-
-    def group(fields: tuple[str, ...], phone: int) -> Column:
-        values = F.array(*[F.get(field, phone if field == "phone" else 0) for field in fields])
-        return F.when(F.size(F.array_compact(values)) == len(fields), F.xxhash64(F.lit("+".join(fields)), values))
-
-    subsets = [fields for size in range(len(FIELDS)) for fields in combinations(FIELDS, size + 1)]
-    groups = [group(fields, phone) for fields in subsets for phone in range(2 if "phone" in fields else 1)]
-    members = records.select("id", F.explode(F.array_compact(F.array(*groups))).alias("group"))
-    firsts = members.groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    pairs = lookup(members, firsts, "group", "inner").where("id != first").select("id", "first")
-    pairs = pairs.union(_close_partners(records)).distinct()
-
-    whole = records.select("id", F.struct("*").alias("a"))
-    both = lookup(pairs.join(whole, "id"), whole.toDF("first", "b"), "first", "inner")
+    firsts = records.select("id", F.explode(F.array_distinct(F.map_values("holders")["first"])).alias("first"))
+    pairs = firsts.union(_equal_partners(records)).union(_close_partners(records)).where("first < id").distinct()
+
+    # The partner is the narrower side, so it is the one that is carried through the second shuffle.
+    whole = F.struct("record", "profile", *FIELDS)
+    partners = records.select(F.col("id").alias("first"), whole.alias("b"))
+    rarities = F.array(*[F.col("holders")[slot]["bits"] for slot in range(len(_SLOTS))]).alias("rarities")
+    both = lookup(pairs, partners, "first", "inner").join(records.select("id", whole.alias("a"), rarities), "id")
     people = F.col("a.record").alias("record"), F.col("b.record").alias("partner")
     profiles = F.xxhash64("a.profile", "b.profile").alias("profiles")
     evidence = *_outcomes(), _shared_rarity(), _own_rarity()
@@ -145,55 +148,108 @@ def best_matches(candidates: DataFrame, model: MatchModel, min_probability: floa
     return candidates.where(probability >= min_probability).groupBy("id").agg(best).select("best.*")
 
 
-def _close_partners(records: DataFrame) -> DataFrame:
-    """`(id, first)`: the earliest records that have one value of a record and a close spelling of another."""
+def _equal_partners(records: DataFrame) -> DataFrame:
+    """`(id, first)`: the earliest records that equal a record in several fields.
+
+    If the holders of one of those values agree in the other fields, the group is just they, and is left out.
+    """
+    slots = range(len(_SLOTS))
+    subsets = [
+        [_field_flags(*chosen), sum(1 << slot for slot in chosen)]
+        for size in range(2, len(FIELDS) + 1)
+        for chosen in combinations(slots, size)
+        if _field_flags(*chosen).bit_count() == size
+    ]
+    varied = F.array(*[F.col("holders")[slot]["varied"] for slot in slots]).alias("varied")
+    choices = records.select("id", _texts().alias("texts"), varied).withColumn("subset", F.explode(F.lit(subsets)))
+    fields, is_chosen = F.col("subset")[0], [F.col("subset")[1].bitwiseAND(1 << slot) != 0 for slot in slots]
+    are_split = [~is_chosen[slot] | (F.col("varied")[slot].bitwiseAND(fields) != 0) for slot in slots]
+    group = F.xxhash64(fields, *[F.when(is_chosen[slot], F.col("texts")[slot]) for slot in slots])
+    members = choices.where(reduce(operator.and_, are_split)).select("id", group.alias("group"))
+    firsts = members.groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    return lookup(members, firsts, "group", "inner").select("id", "first")
 
-    def values(field: str) -> Column:
-        return F.transform(field, lambda text: F.struct(F.lit(field).alias("field"), text.alias("text")))
 
-    held = records.select("id", F.concat(*map(values, FIELDS)).alias("held")).withColumn("equal", F.explode("held"))
-    others = held.select("id", "equal", F.inline("held")).where("field != equal.field")
-    numbers = F.when(F.col("field") != "phone", _digits(F.col("text")))
-    members = others.select("id", F.xxhash64("equal", "field", numbers).alias("group"), "text")
+def _close_partners(records: DataFrame) -> DataFrame:
+    """`(id, first)`: the earliest records that have one value of a record and a close spelling of another."""
+    held = records.select("id", "holders", _texts().alias("texts"))
+    held = held.select("id", "texts", F.explode("holders").alias("equal", "known"))
+    others = held.select("*", F.posexplode("texts").alias("other", "text"))
+    field = _field_flag("other")
+    others = others.where(F.isnotnull("text") & (F.col("known.varied").bitwiseAND(field) != 0))
+    numbers = F.when(field != _field_flags(_SLOTS.index(("phone", 0))), _digits(F.col("text")))
+    group = F.xxhash64(_field_flag("equal"), F.col("texts")[F.col("equal")], field, numbers)
+    members = others.select("id", group.alias("group"), "text")
     spellings = materialized(members.groupBy("group", "text").agg(F.min("id").alias("first")), "spellings")
 
-    close = near_in_groups(spellings).where(_is_near(F.col("text"), F.col("target")))
+    close = materialized(near_in_groups(spellings).where(_is_near(F.col("text"), F.col("target"))), "close")
+    members, spellings = (narrowed(rows, close, "group") for rows in (members, spellings))
     partners = lookup(close, spellings.withColumnRenamed("text", "target"), ["group", "target"], "inner")
-    return lookup(members, partners, ["group", "text"], "inner").where("first < id").select("id", "first")
+    return lookup(members, partners, ["group", "text"], "inner").select("id", "first")
+
 
+def _value_holders(records: DataFrame) -> DataFrame:
+    """`(id, holders)`: by the number of its slot, what is known of the holders of each of a record's values.
 
-def _rarities(records: DataFrame) -> DataFrame:
-    """`(id, rarities)`: for each of a record's values, the bits that it takes to single out its holders.
+    That is the `bits` that it takes to single them out, the `first` of them, and as `varied` a flag for each other
+    field in which they may differ.
 
     One client's many versions must not make a value look common. So its holders are estimated from how many
     different values the other three fields have beside it, by the middle one of those numbers. So is the population.
     """
-    details = [F.coalesce(F.get(field, 0), F.xxhash64(*FIELDS).cast("string")).alias(field) for field in FIELDS]
-    held = records.select("id", F.explode(_value_keys("")).alias("value"), *details)
-    variety = F.sort_array(F.array(*[F.count_distinct(F.xxhash64(field)) for field in FIELDS]))
-    population = records.select(*details).agg(variety[2]).first()[0]
-    rarities = held.groupBy("value").agg(F.log2(population / variety[2]).alias("bits"))
-    known = lookup(held.select("id", "value"), rarities, "value", "inner")
-    return known.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("value", "bits"))).alias("rarities"))
+    details = {field: F.xxhash64(F.coalesce(F.get(field, 0), F.xxhash64(*FIELDS).cast("string"))) for field in FIELDS}
+    details["second_phone"] = F.xxhash64(F.get("phone", 1))
+    counts = [F.count_distinct(detail).alias(detail) for detail in details]
+    variety = F.sort_array(F.array(*FIELDS))[2]
+    population = records.withColumns(details).agg(*counts).select(variety).first()[0]
+
+    keys = [F.when(F.size(field) > place, F.xxhash64(F.lit(field), F.get(field, place))) for field, place in _SLOTS]
+    held = records.withColumns({**details, "values": F.array(*keys)})
+    held = held.select("id", *details, F.posexplode("values").alias("slot", "value")).where(F.isnotnull("value"))
+    frequent, rare = split_by_frequency(held, "value", identity="id")
+
+    # A window takes a single shuffle, but would leave all holders of a frequent value to one task.
+    by_value = Window.partitionBy("value")
+    counts_over = [F.size(F.collect_set(detail).over(by_value)).alias(detail) for detail in details]
+    rare = rare.select("value", "id", "slot", F.min("id").over(by_value).alias("first"), *counts_over)
+    totals = frequent.groupBy("value").agg(F.min("id").alias("first"), *counts)
+    counted = rare.unionByName(lookup(frequent.select("value", "id", "slot"), totals, "value", "inner"))
+
+    beside = [field if place == 0 else "second_phone" for field, place in _SLOTS]
+    flags = [F.when(F.col(detail) > 1, _field_flags(slot)).otherwise(0) for slot, detail in enumerate(beside)]
+    varied = reduce(Column.bitwiseOR, flags).bitwiseAND(F.bitwise_not(_field_flag("slot")))
+    known = F.struct(F.log2(population / variety).alias("bits"), "first", varied.alias("varied"))
+    return counted.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("slot", known))).alias("holders"))
+
 
+def _texts() -> Column:
+    return F.array(*[F.get(field, place) for field, place in _SLOTS])
 
-def _value_keys(prefix: str) -> Column:
-    def keys(field: str) -> Column:
-        return F.transform(prefix + field, lambda value: F.xxhash64(F.lit(field), value))
 
-    return F.concat(*map(keys, FIELDS))
+def _field_flags(*slots: int) -> int:
+    """The fields of these slots, a bit for each."""
+    return sum({1 << FIELDS.index(_SLOTS[slot][0]) for slot in slots})
+
+
+def _field_flag(slot: str) -> Column:
+    return F.lit([_field_flags(number) for number in range(len(_SLOTS))])[F.col(slot)]
+
+
+def _rarities(field: str) -> list[Column]:
+    return [F.col("rarities")[number] for number, slot in enumerate(_SLOTS) if slot[0] == field]
 
 
 def _shared_rarity() -> Column:
-    shared = F.array_intersect(_value_keys("a."), _value_keys("b."))
-    return F.aggregate(shared, F.lit(0.0), lambda bits, value: bits + F.col("a.rarities")[value]).alias("rarity")
+    shared = [
+        F.when(F.array_contains(f"b.{field}", F.get(f"a.{field}", place)), bits).otherwise(0.0)
+        for field in FIELDS
+        for place, bits in enumerate(_rarities(field))
+    ]
+    return sum(shared).alias("rarity")
 
 
 def _own_rarity() -> Column:
-    def bits(field: str) -> Column:
-        return F.transform(f"a.{field}", lambda value: F.col("a.rarities")[F.xxhash64(F.lit(field), value)])
-
-    return F.struct(*[F.array_max(bits(field)).alias(field) for field in FIELDS]).alias("own_rarity")
+    return F.struct(*[F.array_max(F.array(*_rarities(field))).alias(field) for field in FIELDS]).alias("own_rarity")
 
 
 def _outcomes() -> list[Column]:

@@ -17,6 +17,7 @@ from tallybook.operators.combine import stack, union_all
 from tallybook.operators.conform import named_rows
 from tallybook.scale.buckets import meet_in_buckets
 from tallybook.scale.concurrency import run_together
+from tallybook.scale.key_filter import narrowed
 from tallybook.scale.lookup import lookup
 from tallybook.scale.scratch import materialized
 from tallybook.scale.sizing import spread
@@ -75,17 +76,20 @@ def near_in_groups(texts: DataFrame, small_group: int = _KEYS_PER_PROBE) -> Data
     """
     sizes = texts.groupBy("group").count().where("count > 1")
     sized = materialized(lookup(texts.select("group", "text"), sizes, "group", "inner"), "grouped-texts")
-    few = sized.where(F.col("count") <= small_group).select(F.col("group").alias("bucket"), "group", "text")
+    few = sized.where(F.col("count") <= small_group).drop("count")
     many = spread(sized.where(F.col("count") > small_group).drop("count"), _KEYS_PER_PROBE)
 
     def keys(max_shift: int) -> DataFrame:
-        by_segments = _segment_buckets(many, "text", max_shift).withColumn("bucket", F.xxhash64("group", "bucket"))
-        return few.unionByName(by_segments)
+        return _segment_buckets(many, "text", max_shift).withColumn("bucket", F.xxhash64("group", "bucket"))
 
     probes, targets = keys(max_shift=1), keys(max_shift=0).select("bucket", F.col("text").alias("target"))
-    buckets = materialized(_shared_buckets(probes, targets, pattern_cost=1.0).drop("is_crowded"), "buckets")
-    near = meet_in_buckets(probes, targets, buckets).where(F.levenshtein("text", "target", MAX_EDITS) > 0)
-    return near.select("group", "text", "target").distinct()
+    # A text probes its own buckets too, so a bucket with a single probe holds no pair.
+    shared = _shared_buckets(probes, targets, pattern_cost=1.0).where(F.col("left_rows") > 1)
+    buckets = materialized(shared.drop("is_crowded"), "buckets")
+    probes, targets = (narrowed(side, buckets, "bucket") for side in (probes, targets))
+    among_many = meet_in_buckets(probes, targets, buckets).select("group", "text", "target")
+    among_few = few.join(few.withColumnRenamed("text", "target").hint("merge"), "group")
+    return among_many.unionByName(among_few).where(F.levenshtein("text", "target", MAX_EDITS) > 0).distinct()
 
 
 def _numbers(first: Column | int, last: Column | int) -> Column:

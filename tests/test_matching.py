@@ -204,6 +204,42 @@ class TestLinkage:
         links = linkage.best_matches(candidates, model, 0.5).collect()
         assert [link.match_origin for link in links if link.full_name == names[0]] == ["stored"] * 10
 
+    def test_unchanged_clients_are_shuffled_little(self, spark, as_if_large, tmp_path):
+        # Made up for the test: people of random letters, each stored and exported with the same details.
+        pick = random.Random(0)
+        names = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(2000)]
+        people = [
+            {"full_name": name, "email_address": f"{name}@x.example", "phone_mobile": f"155{n:07d}", "address": name}
+            for n, name in enumerate(names)
+        ]
+        snapshot, stored = table(spark, "client_export", people), table(spark, "stored_clients", people)
+
+        def link():
+            links = linkage.likely_duplicates(snapshot, stored)
+            assert rows_of(links, "full_name", "match_full_name") == sorted(zip(names, names))
+
+        assert 0 < shuffled_bytes(spark, tmp_path, link) / (2 * len(people)) < 2000
+
+    def test_a_row_meets_the_first_of_its_equals_in_every_set_of_fields(self, spark):
+        # Made up for the test: rows drawn from few values, of which the first of each field is very frequent.
+        pick = random.Random(0)
+        formats = {"full_name": "N{}", "email_address": "e{}@x.example", "address": "{} Elm St"}
+        formats |= dict.fromkeys(["phone_mobile", "phone_other"], "1{0:03d}{0:03d}{0:03d}")
+        rows = [
+            {column: text.format(pick.choice([0, pick.randrange(400)])) for column, text in formats.items()}
+            for _ in range(1000)
+        ]
+        again = [row | {pick.choice(list(formats)): None} for row in rows[:500]]
+        snapshot, stored = table(spark, "client_export", again), table(spark, "stored_clients", rows)
+        records = linkage.comparable_records(snapshot, stored)
+
+        firsts, expected = {}, set()
+        for record in sorted(records.collect(), key=lambda record: record.id):
+            for values in filter(any, product(*[[None, *record[field]] for field in linkage.FIELDS])):
+                if firsts.setdefault(values, record.id) != record.id:
+                    expected.add((record.id, firsts[values]))
+        assert expected <= set(rows_of(linkage.compared_candidates(records), "id", "first"))
+
     def test_most_exported_clients_are_traced_to_their_stored_row(self, spark, sample_dir):
         """The model never sees the client id, so the id can be its check."""
         links = clients.learned_client_matching(spark, sample_dir).where("origin = 'snapshot'").collect()
