invoice_to_estimate_match: shuffle most documents only once

Symptom: Matching 36 MB of estimates and invoices wrote and read 146 MB of shuffle.
Evidence: Reducing to days shuffled 57 MB and removed only a quarter of the rows; the window shuffled them again (54 MB), and joining the invoices back took 35 MB.
Fix: Names with few documents meet their estimates in one window after one shuffle. Only busy names, found by a name count and a Bloom filter of bounded size, are still reduced to days and looked up, so they stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 288 -> 255 s, shuffle 1.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.57 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 958 -> 860 s, shuffle 10.07 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 3.38 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 276 -> 259 s, shuffle 1.34 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.55 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,7 +1,7 @@
 """The way from estimate to invoice, per client.
 
-Wherever a client's documents must be walked in order, they are first reduced to one row per day. The calendar then
-bounds every window, however many documents the client has.
+Wherever a busy client's documents must be walked in order, they are first reduced to one row per day. The calendar
+then bounds every window, however many documents the client has. Other clients can do without that extra shuffle.
 """
 
 from datetime import date, timedelta
@@ -13,6 +13,7 @@ from tallybook.functions.emails import is_valid_email
 from tallybook.functions.values import sum_or_zero
 from tallybook.operators.combine import stack, union_all
 from tallybook.operators.monthly import per_month
+from tallybook.scale.key_filter import split_busy_names
 from tallybook.scale.lookup import lookup
 
 CONVERSION_DAYS = 90
@@ -86,20 +87,31 @@ def retention_by_cohort(invoices: DataFrame) -> DataFrame:
 def match_invoices_to_estimates(invoices: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each invoice beside the latest estimate that its client was issued on or before the same day."""
     key = ["full_name", "date_issued"]
-    sightings = stack({"estimate": _dated(estimates), "invoice": _dated(invoices).select(*key)}, "side")
-    is_estimate = F.col("side") == "estimate"
-    best_of_day = F.max(F.when(is_estimate, F.struct("date_issued", "date_created", "estimate_number", "total")))
-    days = sightings.groupBy(*key).agg(best_of_day.alias("quote"), F.bool_or(~is_estimate).alias("has_invoice"))
-
-    latest = F.last("quote", ignorenulls=True).over(Window.partitionBy("full_name").orderBy("date_issued"))
+    sides = {
+        "estimate": _dated(estimates).select(*key, "date_created", F.col("estimate_number").alias("number"), "total"),
+        "invoice": invoices.select(*key, F.col("invoice_number").alias("number"), "total"),
+    }
+    documents = stack(sides, "side").withColumn("is_invoice", F.col("side") == "invoice").drop("side")
+    busy, ordinary = split_busy_names(documents)
+
+    best_quote = F.max(F.when(~F.col("is_invoice"), F.struct("date_issued", "date_created", "number", "total")))
+    # The frame takes in the whole day. Undated invoices come first, and so see no estimate.
+    up_to_day = Window.partitionBy("full_name").orderBy("date_issued")
+    # Left to the window, the shuffle and the sort would carry each estimate twice: as columns and as a struct.
+    in_order = ordinary.repartition("full_name").sortWithinPartitions(*key)
+    matched = in_order.withColumn("quote", best_quote.over(up_to_day)).where("is_invoice")
+
+    days = _dated(busy).groupBy(*key).agg(best_quote.alias("quote"), F.bool_or("is_invoice").alias("has_invoice"))
+    latest = F.last("quote", ignorenulls=True).over(up_to_day)
     quotes = days.withColumn("quote", latest).where("has_invoice").select(*key, "quote")
-    billed = invoices.select("invoice_number", *key, "total")
-    return lookup(billed, quotes, key).select(
-        "invoice_number",
+    # A task then holds one quote for each of its days, and need not sort the many invoices of those days.
+    busy_matched = lookup(busy.where("is_invoice"), quotes.hint("shuffle_hash"), key)
+    return union_all([matched, busy_matched]).select(
+        F.col("number").alias("invoice_number"),
         "full_name",
         F.col("date_issued").alias("invoice_date"),
         F.col("total").alias("invoice_total"),
-        "quote.estimate_number",
+        F.col("quote.number").alias("estimate_number"),
         F.col("quote.date_issued").alias("estimate_date"),
         F.col("quote.total").alias("estimate_total"),
         F.datediff("date_issued", "quote.date_issued").alias("days_between"),

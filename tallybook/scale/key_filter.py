@@ -14,6 +14,10 @@ FILTER_WORDS = 1 << 20
 FREQUENT_ROWS = 256
 _ROWS_PER_PROBE = 32
 
+# A name is busy from about half the rows that a window holds in memory. Such names are few, so their filter is small.
+BUSY_NAME_ROWS = 2048
+BUSY_NAME_WORDS = 1 << 16
+
 
 def split_by_key(
     rows: DataFrame, listed: DataFrame, on: str = "key", words: int = FILTER_WORDS
@@ -23,13 +27,26 @@ def split_by_key(
     The test is a broadcast Bloom filter with three bits per key in one word, so no row is shuffled. With ten listed
     keys per word, 6% of the other rows come along in the first part; with far more keys, all of them do.
     """
+    return _split_by_bitmap(rows, _bitmap(listed, on, words), on, words)
+
+
+def _word_and_mask(on: str, words: int) -> tuple[Column, Column]:
     digest = F.xxhash64(on)
     word = F.pmod(digest, F.lit(words))
     places = [F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
     mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
-    bitmap = F.broadcast(listed.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits")))
+    return word, mask
+
+
+def _bitmap(listed: DataFrame, on: str, words: int) -> DataFrame:
+    word, mask = _word_and_mask(on, words)
+    return listed.groupBy(word.alias("_filter_word")).agg(F.bit_or(mask).alias("_filter_bits"))
+
+
+def _split_by_bitmap(rows: DataFrame, bitmap: DataFrame, on: str, words: int) -> tuple[DataFrame, DataFrame]:
+    word, mask = _word_and_mask(on, words)
     hit = (word == F.col("_filter_word")) & (F.bitwise_not("_filter_bits").bitwiseAND(mask) == 0)
-    return rows.join(bitmap, hit, "left_semi"), rows.join(bitmap, hit, "left_anti")
+    return rows.join(F.broadcast(bitmap), hit, "left_semi"), rows.join(F.broadcast(bitmap), hit, "left_anti")
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
@@ -37,12 +54,22 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     return split_by_key(rows, wanted, on)[0]
 
 
-def split_by_frequency(rows: DataFrame, on: str, identity: str) -> tuple[DataFrame, DataFrame]:
+def split_by_frequency(
+    rows: DataFrame, on: str, identity: Column | str, frequent_rows: int = FREQUENT_ROWS, words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
     """Split `rows` into those whose key may be frequent and those whose key has few enough rows for one task.
 
     Every row is in one part, with all others of its key. `identity` tells the rows of a key apart. The counts are
     estimated, so a key near the threshold can go either way, and both parts must be given the same meaning.
     """
     probes = rows.where(F.pmod(F.xxhash64(identity), F.lit(_ROWS_PER_PROBE)) == 0)
-    frequent = probes.groupBy(on).count().where(F.col("count") * _ROWS_PER_PROBE >= FREQUENT_ROWS)
-    return split_by_key(rows, materialized(frequent, "frequent"), on)
+    frequent = probes.groupBy(on).count().where(F.col("count") * _ROWS_PER_PROBE >= frequent_rows)
+    return _split_by_bitmap(rows, materialized(_bitmap(frequent, on, words), "frequent"), on, words)
+
+
+def split_busy_names(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose name may have thousands of rows and all others. It runs a job to count names.
+
+    Stored rows may repeat in every column, so they are told apart by their place in the table.
+    """
+    return split_by_frequency(rows, "full_name", F.monotonically_increasing_id(), BUSY_NAME_ROWS, BUSY_NAME_WORDS)
