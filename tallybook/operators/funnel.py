estimate_revision_runs: shuffle most estimates only once

Symptom: Finding the runs in 26 MB of estimates wrote and read 62 MB of shuffle.
Evidence: Reducing to days kept 1.1 of 1.5 million rows, which were shuffled twice at 31 MB each: by name and day, then by name for the window.
Fix: Only busy names are still reduced to days first. All other estimates go straight to the window's shuffle, sorted so that they compress well. Runs are read off their first and last rows, so the extra rows need no extra memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 211 -> 174 s, shuffle 0.63 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.30 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 226 -> 134 MB; at 6 GB of input CPU 589 -> 487 s, shuffle 3.89 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.78 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 165 -> 190 s, shuffle 0.54 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.29 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 226 -> 101 MB.

@@ -6,7 +6,7 @@ then bounds every window, however many documents the client has. Other clients c
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.emails import is_valid_email
@@ -121,17 +121,46 @@ def match_invoices_to_estimates(invoices: DataFrame, estimates: DataFrame) -> Da
 def revision_runs(estimates: DataFrame, max_pause_days: int = REVISION_DAYS) -> DataFrame:
     """Group each name's estimates into runs. A longer pause between two creation dates starts the next run."""
     created = estimates.where(F.isnotnull("full_name") & F.isnotnull("date_created"))
-    days = created.groupBy("full_name", "date_created").agg(F.count("*").alias("rows"), F.max("total").alias("highest"))
-
-    in_order = Window.partitionBy("full_name").orderBy("date_created")
-    paused = days.withColumn("pause", F.datediff("date_created", F.lag("date_created").over(in_order)))
-    numbered = paused.withColumn("run_number", F.count_if(F.col("pause") > max_pause_days).over(in_order) + 1)
-    return numbered.groupBy("full_name", "run_number").agg(
-        F.min("date_created").alias("first_created"),
-        F.max("date_created").alias("last_created"),
-        F.sum("rows").alias("estimates_count"),
-        F.min_by("highest", "date_created").alias("first_total"),
-        F.max_by("highest", "date_created").alias("last_total"),
+    key = ["full_name", "date_created"]
+    busy, ordinary = split_busy_names(created.select(*key, "total"))
+    days = busy.groupBy(*key).agg(F.max("total").alias("total"), F.count("*").alias("rows"))
+    # A name's rows compress far better in the shuffle when they are neighbours.
+    singles = ordinary.sortWithinPartitions(*key).withColumn("rows", F.lit(1))
+    return _runs(union_all([days, singles]), max_pause_days)
+
+
+def _runs(estimates: DataFrame, max_pause_days: int) -> DataFrame:
+    """The runs of rows that each stand for `rows` estimates of one day, with `total` as their highest.
+
+    A run is read off its first and last row. All windows share one sort, so no task needs a table of its runs.
+    """
+    day, in_order = F.col("date_created"), Window.partitionBy("full_name").orderBy("date_created")
+
+    def is_break(earlier: Column, later: Column) -> Column:
+        return F.coalesce(F.datediff(later, earlier) > max(max_pause_days, 0), F.lit(True))
+
+    marked = estimates.select(
+        "full_name",
+        day,
+        is_break(F.lag(day).over(in_order), day).alias("starts_run"),
+        is_break(day, F.lead(day).over(in_order)).alias("ends_run"),
+        F.max("total").over(in_order.rangeBetween(Window.currentRow, Window.currentRow)).alias("highest_of_day"),
+        F.sum("rows").over(in_order).alias("rows_up_to_day"),
+    )
+    start_day = F.when(F.col("starts_run"), day)
+    edges = marked.where("starts_run OR ends_run").select(
+        "*",
+        F.max(start_day).over(in_order).alias("first_created"),
+        F.max_by("highest_of_day", start_day).over(in_order).alias("first_total"),
+    )
+    return edges.where("ends_run").select(
+        "full_name",
+        F.count("*").over(in_order).alias("run_number"),
+        "first_created",
+        day.alias("last_created"),
+        (F.col("rows_up_to_day") - F.lag("rows_up_to_day", default=0).over(in_order)).alias("estimates_count"),
+        "first_total",
+        F.col("highest_of_day").alias("last_total"),
     )
 
 

@@ -8,11 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallybook.operators import funnel
 from tallybook.queries import sales, sales_sql
 from tallybook.scale.key_filter import BUSY_NAME_ROWS, split_busy_names
 from tallybook.sources.tables import DataFolder
 from tests.awkward_data import write_folder
-from tests.support import assert_matches_sql, rows_of, shuffled_bytes
+from tests.support import assert_matches_sql, rows_of, shuffled_bytes, table
 
 BUSY = ["Big", "", None]
 ORDINARY = ["big", "Big ", " ", *(f"Client {number}" for number in range(200))]
@@ -72,16 +73,22 @@ def plain_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def times_shuffled(spark, plain_dir, tmp_path_factory, as_if_large):
-    """Gives the bytes that a query shuffles, as a multiple of shuffling the given tables once by name."""
+def cost(spark, tmp_path_factory, as_if_large):
+    """Gives the bytes that are shuffled to build a frame from some arguments and to collect it."""
+
+    def cost(build, *arguments):
+        return shuffled_bytes(spark, tmp_path_factory.mktemp("events"), lambda: build(*arguments).collect())
+
+    return cost
 
-    def cost(make):
-        return shuffled_bytes(spark, tmp_path_factory.mktemp("events"), lambda: make().collect())
+
+@pytest.fixture
+def times_shuffled(spark, plain_dir, cost):
+    """Gives the bytes that a query shuffles, as a multiple of shuffling the given tables once by name."""
 
     def times_shuffled(query, *tables):
-        data = DataFolder(spark, plain_dir)
-        once = sum(cost(lambda table=table: data.read_table(table).repartition("full_name")) for table in tables)
-        return cost(lambda: query(spark, plain_dir)) / once
+        once = sum(cost(DataFolder(spark, plain_dir).read_table(name).repartition, "full_name") for name in tables)
+        return cost(query, spark, plain_dir) / once
 
     return times_shuffled
 
@@ -105,3 +112,26 @@ class TestInvoicesBesideEstimates:
         placed = sales.invoice_to_estimate_match(spark, odd_dir).withColumn("task", F.spark_partition_id())
         tasks = Counter(row.task for row in placed.collect() if row.full_name == "Big")
         assert max(tasks.values()) < tasks.total() / 2
+
+
+class TestRevisionRuns:
+    def test_nulls_ties_and_repeats(self, spark, odd_dir, as_if_large):
+        assert_matches_sql(sales.estimate_revision_runs(spark, odd_dir), sales_sql.ESTIMATE_REVISION_RUNS, odd_dir)
+
+    @pytest.mark.parametrize("max_pause_days", [0, -1])
+    def test_estimates_of_one_day_always_share_a_run(self, spark, max_pause_days):
+        made = [(0, Decimal(5)), (0, Decimal(7)), (0, None), (1, None)]
+        rows = [{"full_name": "Ann", "date_created": FIRST_DAY + timedelta(n), "total": total} for n, total in made]
+        runs = funnel.revision_runs(table(spark, "stored_estimates", rows), max_pause_days)
+        found = rows_of(runs, "run_number", "estimates_count", "first_total", "last_total")
+        assert found == [(1, 3, 7, 7), (2, 1, None, None)]
+
+    def test_ordinary_estimates_are_shuffled_once(self, times_shuffled):
+        assert 0 < times_shuffled(sales.estimate_revision_runs, "stored_estimates") < 1
+
+    def test_a_busy_name_is_reduced_before_it_is_shuffled(self, spark, cost):
+        day = F.date_add(F.lit(FIRST_DAY), (F.col("id") % 10).cast("int")).alias("date_created")
+        estimates = spark.range(100_000, numPartitions=4).select(
+            F.lit("Big").alias("full_name"), day, F.col("id").alias("total")
+        )
+        assert cost(funnel.revision_runs, estimates) < cost(estimates.repartition, "full_name") / 10
