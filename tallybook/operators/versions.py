snapshot_drift: do not shuffle the newest versions a second time

Symptom: Comparing 16 MB of stored and exported clients wrote and read 64 MB of shuffle.
Evidence: The newest versions were already partitioned by name after a 24 MB shuffle, yet all of them were shuffled again (21 MB) so that the lookup could split a hot stored name.
Fix: Ordinary names join the newest versions where those lie. Only busy stored names and their own versions still go through the lookup, so a hot name is still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 176 -> 164 s, shuffle 0.65 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 435 -> 360 s, shuffle 3.88 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.99 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 197 -> 171 s, shuffle 0.68 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 109 MB.

@@ -13,6 +13,7 @@ from tallybook.functions.text import clean, empty_to_null, has_content, strip
 from tallybook.functions.values import read_client_id
 from tallybook.operators.combine import stack
 from tallybook.operators.conform import clean_columns
+from tallybook.scale.key_filter import narrowed, split_busy_names
 from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
 from tallybook.schemas import CLEANED_CLIENT_FIELDS, CLIENT_DETAILS, CLIENT_FIELDS, CLIENT_TEXT_FIELDS, POSTAL_FIELDS
@@ -105,12 +106,25 @@ def drift_from_snapshot(clients: DataFrame, snapshot: DataFrame) -> DataFrame:
     def details(name: str) -> Column:
         return F.array(*[F.coalesce(clean(field), F.lit("")) for field in CLIENT_DETAILS]).alias(name)
 
-    newest = latest_client_version(snapshot.where(has_content("full_name"))).select("full_name", details("newest"))
-    compared = lookup(clients.select("full_name", details("stored")), newest, "full_name", "inner")
-    field_names = F.lit(list(CLIENT_DETAILS)).alias("column_name")
-    fields = compared.select("full_name", F.inline(F.arrays_zip(field_names, "stored", "newest")))
-    differences = fields.where(F.col("stored") != F.col("newest")).distinct()
-    return differences.select(
+    def newest(versions: DataFrame) -> DataFrame:
+        return latest_client_version(versions).select("full_name", details("newest"))
+
+    def differences(compared: DataFrame) -> DataFrame:
+        field_names = F.lit(list(CLIENT_DETAILS)).alias("column_name")
+        fields = compared.select("full_name", F.inline(F.arrays_zip(field_names, "stored", "newest")))
+        return fields.where(F.col("stored") != F.col("newest"))
+
+    named = snapshot.where(has_content("full_name"))
+    busy, ordinary = split_busy_names(clients.select("full_name", details("stored")))
+
+    # The newest versions already lie by name. A plain join leaves them there, but could not spread a busy name.
+    drift = differences(ordinary.join(newest(named), "full_name"))
+    # Dropping repeats in the join's own tasks would add to the memory of their two sorts.
+    drift = drift.repartition(*drift.columns).distinct()
+
+    busy_versions = narrowed(named.withColumn("full_name", clean("full_name")), busy, "full_name")
+    busy_drift = differences(lookup(busy, newest(busy_versions), "full_name", "inner")).distinct()
+    return drift.unionByName(busy_drift).select(
         "full_name",
         "column_name",
         empty_to_null("stored").alias("stored_value"),

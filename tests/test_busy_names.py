@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybook.operators import funnel
-from tallybook.queries import sales, sales_sql
+from tallybook.queries import clients, clients_sql, sales, sales_sql
 from tallybook.scale.key_filter import BUSY_NAME_ROWS, split_busy_names
 from tallybook.sources.tables import DataFolder
 from tests.awkward_data import write_folder
@@ -40,6 +40,20 @@ def odd_documents(pick, number):
     return rows + rows[::10]
 
 
+def odd_clients(pick, names):
+    """Values that are equal only once they are cleaned, and ids that are tied, missing or unreadable."""
+    values = [None, "", " ; ", "Elm", "elm", " Elm_", "Oak\tRow", "Oak Row"]
+    return [
+        {
+            "full_name": name,
+            "client_id": pick.choice([None, "x", "9", " 10"]),
+            "city": pick.choice(values),
+            "private_notes": pick.choice([*values, str(pick.randrange(50))]),
+        }
+        for name in names
+    ]
+
+
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory):
     pick = random.Random(0)
@@ -48,13 +62,18 @@ def odd_dir(tmp_path_factory):
     tables = {
         "stored_estimates": odd_documents(pick, "estimate_number"),
         "stored_invoices": odd_documents(pick, "invoice_number") + unquoted + later,
+        "stored_clients": [row | {"client_id": None} for row in odd_clients(pick, odd_names(pick))],
+        "client_export": [
+            *odd_clients(pick, [*BUSY, "Nobody", *ORDINARY[:150]] * 3),
+            {"full_name": "'Big'\xa0", "client_id": "11", "city": "Elm;"},
+        ],
     }
     return write_folder(tmp_path_factory.mktemp("odd"), tables)
 
 
 @pytest.fixture(scope="module")
 def plain_dir(tmp_path_factory):
-    """Clients with a handful of documents each, nearly all on different days."""
+    """Clients with a handful of documents each, nearly all on different days. A few have moved."""
     pick = random.Random(0)
     names = [pick.randbytes(8).hex() for _ in range(2000)]
 
@@ -65,7 +84,10 @@ def plain_dir(tmp_path_factory):
             for n, day in enumerate(days)
         ]
 
+    people = [{"full_name": name, "private_notes": pick.randbytes(40).hex()} for name in names]
     tables = {
+        "stored_clients": people,
+        "client_export": [person | {"city": "Elm"} for person in people[:100]] + people[100:],
         "stored_estimates": documents("estimate_number", 12_000),
         "stored_invoices": documents("invoice_number", 4000),
     }
@@ -135,3 +157,14 @@ class TestRevisionRuns:
             F.lit("Big").alias("full_name"), day, F.col("id").alias("total")
         )
         assert cost(funnel.revision_runs, estimates) < cost(estimates.repartition, "full_name") / 10
+
+
+class TestDrift:
+    def test_nulls_ties_and_repeats(self, spark, odd_dir):
+        assert_matches_sql(clients.snapshot_drift(spark, odd_dir), clients_sql.SNAPSHOT_DRIFT, odd_dir)
+
+    def test_the_same_without_broadcasts(self, spark, odd_dir, as_if_large):
+        assert_matches_sql(clients.snapshot_drift(spark, odd_dir), clients_sql.SNAPSHOT_DRIFT, odd_dir)
+
+    def test_ordinary_clients_and_versions_are_shuffled_once(self, times_shuffled):
+        assert 0 < times_shuffled(clients.snapshot_drift, "stored_clients", "client_export") < 1.3

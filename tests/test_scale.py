@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallybook.operators.versions import drift_from_snapshot
 from tallybook.queries import audits, clients, reports, sales
 from tallybook.scale.buckets import meet_in_buckets
 from tallybook.scale.components import connected_components
@@ -16,6 +17,7 @@ from tallybook.scale.lookup import lookup
 from tallybook.scale.ordering import ordered_scan
 from tallybook.scale.scratch import shared_folder
 from tallybook.scale.sizing import spread
+from tallybook.schemas import CLIENT_FIELDS
 from tallybook.sources.local_rows import local_table
 from tests.support import physical_plan, rows_of, values_of
 
@@ -64,6 +66,15 @@ def test_a_lookup_in_an_aggregate_spreads_hot_keys_where_a_join_does_not(spark,
     assert largest_share(lookup(skewed, table, "key").where(uses_both_sides)) < 0.2
 
 
+def test_the_search_for_drift_spreads_a_hot_stored_name(skewed, skew_counts_early):
+    blank = dict.fromkeys(CLIENT_FIELDS, F.lit(""))
+    filled = {"full_name": F.col("key").cast("string"), "city": F.col("id").cast("string"), "row_pos": F.col("id")}
+    people = skewed.withColumns(blank | filled)
+    drift = drift_from_snapshot(people, people)
+    assert len(drift.collect()) == 20_000 - 500
+    assert "skew=true" in physical_plan(drift)
+
+
 def test_a_small_table_is_broadcast(spark, skewed):
     plan = physical_plan(lookup(skewed, spark.range(5).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
